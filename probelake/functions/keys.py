@@ -1,6 +1,6 @@
 """What the name of an object says about its content."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from probelake.catalog import TESTS
 
 
-def named_tests(key: str, tests: Iterable[str] = TESTS, delimiter: str = "-") -> Column:
+def named_tests(key: str, tests: Collection[str] = TESTS, delimiter: str = "-") -> Column:
     """The array of those ``tests`` whose name stands in ``key`` between two delimiters.
 
     The hyphens are what keeps the objects of ``vanilla_tor`` out of the load of ``tor``.
     """
-    text = F.col(key)
-    named = [F.when(text.contains(f"{delimiter}{test}{delimiter}"), test) for test in tests]
-    return F.array_compact(F.array(*named))
+    found = [F.col(key).contains(f"{delimiter}{test}{delimiter}") for test in tests]
+    named = [F.when(is_there, test).otherwise("") for is_there, test in zip(found, tests)]
+    # Unlike array_compact, this compiles into the scan's loop, so raw lines are not copied for it.
+    return F.array_remove(F.array(*named), "")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from probelake.catalog import Unit, units_of
 from probelake.functions.times import calendar_fields
 from probelake.operators.groups import add_up
+from probelake.operators.skew import find_hot_keys, salted_join
 from probelake.schemas import CALENDAR_COLUMNS, FACT_COLUMNS, UNIT_COLUMNS, UNIT_FIELDS
 from probelake.sources.dataset import read_table, read_tables
 from probelake.sources.literals import literal_frame
@@ -94,21 +95,27 @@ def audit_time_zones(times: DataFrame) -> DataFrame:
 
 
 def audit_repeated_ids(facts: DataFrame) -> DataFrame:
-    """The measurements stored in several months or in several variants, and what differs."""
-    values = [name for name in FACT_COLUMNS if name != "id"]
+    """The measurements stored in several months or in several variants, and what differs.
+
+    A plain count finds them first, so that only their few rows are compared column by column.
+    """
+    key, values = ["test_name", "id"], [name for name in FACT_COLUMNS if name != "id"]
+    identified = facts.where(F.isnotnull("id"))
+    stored = identified.groupBy(*UNIT_COLUMNS, *FACT_COLUMNS).agg(F.count("*").alias("copies"))
+    several = (F.sum("copies") > F.max("copies")).alias("several")
+    repeated = stored.groupBy(*key).agg(several).where("several")
     differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in values]
     return (
-        facts.where(F.isnotnull("id"))
-        .groupBy("test_name", "id")
+        salted_join(stored, repeated, key, *find_hot_keys(identified, key))
+        .groupBy(*key)
         .agg(
-            F.count("*").alias("row_count"),
+            F.sum("copies").alias("row_count"),
             F.count_distinct(F.struct(*values)).alias("variant_count"),
             F.size(F.collect_set("bucket_month")).cast("long").alias("month_count"),
             F.min("bucket_month").alias("first_month"),
             F.max("bucket_month").alias("last_month"),
             F.concat_ws(",", *differing).alias("differing_columns"),
         )
-        .where(F.greatest("variant_count", "month_count") > 1)
     )
 
 

@@ -16,8 +16,8 @@ from probelake.schemas import (
     TIME,
     struct_of,
 )
-from probelake.scratch import new_folder
-from probelake.sources.dataset import read_table
+from probelake.scratch import cached, new_folder
+from probelake.sources.dataset import read_lines_to_parse
 from probelake.sources.tables import PartitionedTable
 
 _LINE = ("object_key", "line_no", "test_name")
@@ -58,7 +58,8 @@ def rejected_lines(object_lines: DataFrame) -> DataFrame:
 def quarantine(object_lines: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` with the ``rejected_lines``, and return it."""
     table = PartitionedTable(object_lines.sparkSession, path, _QUARANTINE_FIELDS, ("reason",))
-    table.overwrite(rejected_lines(object_lines))
+    with cached(rejected_lines(object_lines)) as rejected:
+        table.overwrite(rejected)
     return table.read()
 
 
@@ -103,15 +104,15 @@ def salvaged_facts(object_lines: DataFrame) -> DataFrame:
 
 def parse_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw lines under their tests' full schemas, results included."""
-    return typed_records(read_table(spark, data_dir, "object_lines"))
+    return typed_records(read_lines_to_parse(spark, data_dir))
 
 
 def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside every line that a load would drop, and say why."""
-    object_lines = read_table(spark, data_dir, "object_lines")
+    object_lines = read_lines_to_parse(spark, data_dir)
     return quarantine(object_lines, new_folder(spark, "quarantine")).drop("raw_line")
 
 
 def salvage_partial_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the facts of records with wrongly typed fields, and name those fields."""
-    return salvaged_facts(read_table(spark, data_dir, "object_lines"))
+    return salvaged_facts(read_lines_to_parse(spark, data_dir))

@@ -7,7 +7,7 @@ from probelake.functions.json_lines import json_type, latin1, members
 from probelake.operators.measurements import of_tests
 from probelake.operators.records import tag_tests
 from probelake.schemas import BASE_FIELDS, RESULT_FIELDS
-from probelake.sources.dataset import read_table
+from probelake.sources.dataset import read_lines_to_parse, read_table
 
 _KNOWN_RESULTS = [f"{test}.{name}" for test, results in RESULT_FIELDS.items() for name in results]
 
@@ -74,7 +74,7 @@ def byte_kinds(object_lines: DataFrame) -> DataFrame:
 
 def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the fields that probes send but no schema keeps."""
-    return unknown_fields(read_table(spark, data_dir, "object_lines"))
+    return unknown_fields(read_lines_to_parse(spark, data_dir))
 
 
 def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:

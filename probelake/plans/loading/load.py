@@ -8,6 +8,7 @@ import logging
 import time
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,18 +66,18 @@ def run_load(
     store: Callable[[Star], Written],
 ) -> DataFrame:
     """Build the star of the described ``keys``, have ``store`` write it, and audit the units."""
-    with cached(keys), cached(source.records(keys)) as records:
+    with ExitStack() as held:
+        held.enter_context(cached(keys))
+        records = held.enter_context(cached(source.records(keys)))
         tallies = _tally(keys, records, units)
-        written, _ = concurrently(
-            lake.spark,
-            [
-                partial(store, build_star(records)),
-                partial(_report_absent, lake, keys, tallies),
-            ],
-        )
+        star = build_star(records)
+        for rows in star.values():
+            held.enter_context(cached(rows))
+        steps = [partial(store, star), partial(_report_absent, lake, keys, tallies)]
+        written, _ = concurrently(lake.spark, steps)
     for table, sizes in written.items():
-        for partition, rows in sizes.items():
-            tallies[partition[: len(UNIT_COLUMNS)]][SIZE_COLUMNS[table]] += rows
+        for partition, size in sizes.items():
+            tallies[partition[: len(UNIT_COLUMNS)]][SIZE_COLUMNS[table]] += size
     return _audit(lake, tallies)
 
 

@@ -56,6 +56,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_lines_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``object_lines``, and spread them if they lie in too few pieces to occupy the cores.
+
+    JSON compresses so well that a file too small to be split can still take long to parse.
+    """
+    lines = read_table(spark, data_dir, "object_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * lines.rdd.getNumPartitions() > cores:
+        return lines
+    return lines.repartition(cores, "object_key", "line_no")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from probelake.operators.records import accepted_records
 from probelake.operators.units import UNIT_RECORD_COLUMNS, unit_keys, unit_records
 from probelake.schemas import TIME
 from probelake.sources import filesystem
-from probelake.sources.dataset import read_table, table_path
+from probelake.sources.dataset import read_lines_to_parse, read_table, table_path
 from probelake.sources.manifests import MANIFEST_PREFIX, listed_keys, read_manifests
 from probelake.sources.object_store import describe_objects, fetch_lines
 
@@ -76,7 +76,7 @@ class PackedSource(RawSource):
         return keys.join(self._listing(), "object_key", "left")
 
     def records(self, keys: DataFrame) -> DataFrame:
-        return unit_records(self._table("object_lines"), keys)
+        return unit_records(read_lines_to_parse(self.spark, self.data_dir), keys)
 
     def _listing(self) -> DataFrame:
         """The store's listing or, in a dataset without one, as much of it as the lines tell."""

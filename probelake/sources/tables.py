@@ -6,8 +6,10 @@ A table takes one writer at a time. Stored files are only ever replaced by Spark
 import json
 import math
 import secrets
+import threading
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
@@ -22,14 +24,56 @@ from probelake.scratch import cached
 from probelake.sources import filesystem
 from probelake.sources.literals import literal_frame
 
-# Values of a table's leading partition columns: all of them, or just the first few.
+# Values of a table's partition columns: all of them, or just the first few.
 Partition = tuple
 
+# Some partitions, each with the same number of values.
+Scope = Collection[Partition]
+
 ROWS_PER_FILE = 4_000_000
 
+# No part of a write of up to this many rows is large enough to be worth splitting.
+SMALL_WRITE_ROWS = 500_000
+
 # How Spark names the folder of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
+# On a local or mounted disk, leave out Hadoop's checksum file beside each Parquet file, which has
+# checksums of its own. That saves a third of the time of a write into many folders.
+_PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
+
+
+@contextmanager
+def _listing_per_core(spark: SparkSession) -> Iterator[None]:
+    """List folders with a task per core and not per folder, unless the session says otherwise."""
+    with _listing_lock:
+        if spark.conf.get(_LISTING_TASKS, None):
+            yield
+            return
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_TASKS)
+
+
+def _writer(rows: DataFrame, mode: str, reach: str = "static") -> DataFrameWriter:
+    # All writes would otherwise share one work folder, and this one would commit the files that a
+    # killed write left there along with its own.
+    work_folder = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+    options = {"maxRecordsPerFile": ROWS_PER_FILE, "partitionOverwriteMode": reach}
+    return rows.write.mode(mode).options(**options, **work_folder, **_PLAIN_LOCAL_FILES)
+
+
+def _depth(scope: Scope) -> int:
+    return len(next(iter(scope), ()))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -49,77 +93,67 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        self._writer(rows.select(*self.fields)).mode("append").parquet(self.path)
+        _writer(rows.select(*self.fields), "append").parquet(self.path)
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return literal_frame(self.spark, [], self.fields)
         reader = self.spark.read.schema(struct_of(self.fields)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.fields)
-
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        # All writes would otherwise share one work folder, and this one would commit the files
-        # that a killed write left there along with its own.
-        work_folder = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        return rows.write.options(maxRecordsPerFile=ROWS_PER_FILE, **work_folder)
+        with _listing_per_core(self.spark):
+            return reader.parquet(*folders).select(*self.fields)
 
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
     """A table whose partitions are read and replaced on their own.
 
-    Every write returns the number of rows that it put into each partition.
+    A write first counts its rows by partition, and returns those counts. Rows that are costly to
+    compute should therefore be cached.
     """
 
     partition_by: tuple[str, ...]
 
-    def read(self, scope: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, scope: Scope | None = None) -> DataFrame:
         """All rows, or those of the partitions in ``scope``; no other files are even listed."""
         return super().read() if scope is None else self._read(self._folders(scope).values())
 
     def append(self, rows: DataFrame) -> Counter[Partition]:
         """Add ``rows`` as new files."""
-        with cached(rows.select(*self.fields)) as rows:
-            return self._write(rows, self.sizes(rows), "append")
+        return self._write(rows, self._sizes(rows), "append")
 
     def append_new(self, rows: DataFrame) -> Counter[Partition]:
         """Add those of some distinct ``rows`` that are not stored yet. Safe to repeat."""
-        with cached(rows.select(*self.fields)) as rows:
-            sizes = self.sizes(rows)
-            folders = self._folders(sizes)
-            if not folders:
-                return self._write(rows, sizes, "append")
-            stored = self._read(folders.values())
-            return self.append(join_null_safe(rows, stored, list(self.fields), "left_anti"))
+        sizes = self._sizes(rows)
+        folders = self._folders(sizes)
+        if not folders:
+            return self._write(rows, sizes, "append")
+        stored = self._read(folders.values())
+        with cached(join_null_safe(rows, stored, list(self.fields), "left_anti")) as new:
+            return self.append(new)
 
     def overwrite(self, rows: DataFrame) -> Counter[Partition]:
         """Make ``rows`` the whole table."""
-        with cached(rows.select(*self.fields)) as rows:
-            return self._write(rows, self.sizes(rows), "overwrite")
+        return self._write(rows, self._sizes(rows), "overwrite")
 
-    def replace(self, rows: DataFrame, scope: Collection[Partition]) -> Counter[Partition]:
+    def replace(self, rows: DataFrame, scope: Scope) -> Counter[Partition]:
         """Make ``rows`` the content of the partitions in ``scope``, and touch no other.
 
         A dynamic overwrite only reaches folders that get new rows. A partition of which some
         folder gets none is therefore first overwritten with an empty table.
         """
-        with cached(rows.select(*self.fields)) as rows:
-            sizes = self.sizes(rows)
-            depth = _depth(scope)
-            if strays := {partition[:depth] for partition in sizes} - set(scope):
-                raise ValueError(f"rows for partitions that are not to be replaced: {strays}")
-            stored = self._folders(scope, len(self.partition_by))
-            unreached = stored.keys() - {self._names(partition) for partition in sizes}
-            stale = {names[:depth] for names in unreached}
-            below = len(self.partition_by) - depth
-            folders = {stored[names].rsplit("/", below)[0] for names in unreached}
-            concurrently(self.spark, [partial(self._write_empty, path, depth) for path in folders])
-            if all(names[:depth] in stale for names in stored):
-                return self._write(rows, sizes, "append")
-            return self._write(rows, sizes, "overwrite", "dynamic")
-
-    def sizes(self, rows: DataFrame) -> Counter[Partition]:
+        sizes, depth = self._sizes(rows), _depth(scope)
+        if strays := {partition[:depth] for partition in sizes} - set(scope):
+            raise ValueError(f"rows for partitions that are not to be replaced: {strays}")
+        stored = self._folders(scope, len(self.partition_by))
+        unreached = stored.keys() - {self._names(partition) for partition in sizes}
+        levels_up = len(self.partition_by) - depth
+        stale = {names[:depth]: stored[names].rsplit("/", levels_up)[0] for names in unreached}
+        self._write_empty(stale.values(), depth)
+        if all(names[:depth] in stale for names in stored):
+            return self._write(rows, sizes, "append")
+        return self._write(rows, sizes, "overwrite", "dynamic")
+
+    def _sizes(self, rows: DataFrame) -> Counter[Partition]:
         """How many of ``rows`` belong in each partition: one number per folder."""
         counts = rows.groupBy(*self.partition_by).count().collect()
         return Counter({tuple(row[:-1]): row[-1] for row in counts})
@@ -127,20 +161,29 @@ class PartitionedTable(Table):
     def _write(
         self, rows: DataFrame, sizes: Counter[Partition], mode: str, reach: str = "static"
     ) -> Counter[Partition]:
-        """Write by ranges: a huge partition is shared among tasks, a small one gets one file."""
-        if not sizes and mode == "append":
-            return sizes
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(math.ceil(sizes.total() / ROWS_PER_FILE), min(len(sizes), 2 * cores), 1)
-        arranged = rows.repartitionByRange(tasks, *self.partition_by, F.spark_partition_id())
-        writer = self._writer(arranged).mode(mode).option("partitionOverwriteMode", reach)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        if sizes or mode == "overwrite":
+            arranged = self._arranged(rows.select(*self.fields), sizes)
+            _writer(arranged, mode, reach).partitionBy(*self.partition_by).parquet(self.path)
         return sizes
 
-    def _write_empty(self, folder: str, depth: int) -> None:
-        writer = self._read([]).drop(*self.partition_by[:depth]).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by[depth:]).parquet(folder)
+    def _arranged(self, rows: DataFrame, sizes: Counter[Partition]) -> DataFrame:
+        """Shuffle so that a small partition gets one file and a huge one is shared among tasks."""
+        busy = 2 * self.spark.sparkContext.defaultParallelism
+        if sizes.total() <= SMALL_WRITE_ROWS:
+            groups = {partition[:2] for partition in sizes}
+            return rows.repartition(min(len(groups), busy) or 1, *self.partition_by[:2])
+        tasks = max(math.ceil(sizes.total() / ROWS_PER_FILE), busy)
+        return rows.repartitionByRange(tasks, *self.partition_by, F.spark_partition_id())
+
+    def _write_empty(self, folders: Collection[str], depth: int) -> None:
+        if folders:
+            nothing = self._read([]).drop(*self.partition_by[:depth])
+
+            def write(folder: str) -> None:
+                writer = _writer(nothing, "overwrite").partitionBy(*self.partition_by[depth:])
+                writer.parquet(folder)
+
+            concurrently(self.spark, [partial(write, folder) for folder in folders])
 
     def _names(self, partition: Partition) -> tuple[str, ...]:
         """The unescaped folder names on the way to a partition."""
@@ -149,23 +192,19 @@ class PartitionedTable(Table):
             for column, value in zip(self.partition_by, partition)
         )
 
-    def _folders(self, scope: Collection[Partition], depth: int = 0) -> dict[tuple[str, ...], str]:
+    def _folders(self, scope: Scope, depth: int = 0) -> dict[tuple[str, ...], str]:
         """The paths of the existing folders of ``scope``, or of those under them at ``depth``."""
-        wanted = {self._names(partition) for partition in scope}
+        wanted, given = {self._names(partition) for partition in scope}, _depth(scope)
         found = {(): self.path} if scope else {}
-        for level in range(1, max(depth, _depth(scope)) + 1):
+        for level, column in enumerate(self.partition_by[: max(depth, given)], 1):
             on_the_way = {names[:level] for names in wanted}
             children = {
                 (*names, unquote(child)): f"{folder}/{child}"
                 for names, folder in found.items()
                 for child in filesystem.names_in(self.spark, folder)
-                if child.startswith(f"{self.partition_by[level - 1]}=")
-            }
-            found = {
-                names: folder
-                for names, folder in children.items()
-                if names[: _depth(scope)] in on_the_way
+                if child.startswith(f"{column}=")
             }
+            found = {names: path for names, path in children.items() if names[:given] in on_the_way}
         return found
 
 
@@ -183,20 +222,22 @@ class KeyedTable(PartitionedTable):
         """Insert or replace rows by key. A key must always fall into the same partition."""
         self.recover()
         with cached(changes.select(*self.fields)) as changes:
-            sizes = self.sizes(changes)
-            folders = self._folders(sizes)
-            if not folders:
+            sizes = self._sizes(changes)
+            if folders := self._folders(sizes):
+                stored = self._read(folders.values())
+                unchanged = join_null_safe(stored, changes, self.key, "left_anti")
+                self.rewrite(unchanged.unionByName(changes), sizes)
+            else:
                 self._write(changes, sizes, "append")
-                return
-            unchanged = join_null_safe(self._read(folders.values()), changes, self.key, "left_anti")
-            self.rewrite(unchanged.unionByName(changes), sizes)
 
-    def rewrite(self, rows: DataFrame, scope: Collection[Partition]) -> None:
+    def rewrite(self, rows: DataFrame, scope: Scope) -> None:
         """Like ``replace``, for ``rows`` that were read from this table after ``recover``."""
-        if scope:
-            rows.select(*self.fields).write.mode("overwrite").parquet(self._pending("rows"))
+        if self._folders(scope):
+            _writer(rows.select(*self.fields), "overwrite").parquet(self._pending("rows"))
             filesystem.write_note(self.spark, self._pending("scope"), json.dumps(list(scope)))
             self.recover()
+        elif scope:
+            self.replace(rows, scope)
 
     def recover(self) -> None:
         """Complete the pending change, if there is one."""
@@ -211,7 +252,3 @@ class KeyedTable(PartitionedTable):
 
     def _pending(self, name: str) -> str:
         return f"{self.path}/_pending/{name}"
-
-
-def _depth(scope: Collection[Partition]) -> int:
-    return len(next(iter(scope), ()))

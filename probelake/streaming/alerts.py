@@ -55,7 +55,8 @@ class JointFailures:
             months = [tuple(row) for row in new.select(reach).distinct().collect()]
         nearby = self.failures.read(months)
         tunnel, web = of_tests(nearby, VANILLA_TOR), of_tests(nearby, HTTP_REQUESTS)
-        self.alerts.append_new(near_any(tunnel, web, NETWORK, "failed_at", NEAR_MINUTES))
+        with cached(near_any(tunnel, web, NETWORK, "failed_at", NEAR_MINUTES)) as alerts:
+            self.alerts.append_new(alerts)
 
 
 def stream_joint_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,10 +22,13 @@ def store_lines(keys: DataFrame, lake: Lake, object_lines: DataFrame) -> None:
     The lake itself is the memory of what was seen. Repeats are thus caught however late they come,
     also of rows that a batch load stored, and a half-stored batch is completed by storing it again.
     """
+
+    def store(table: str, rows: DataFrame) -> None:
+        with cached(rows):
+            lake.star[table].append_new(rows)
+
     with cached(unit_records(object_lines, keys)) as records:
-        star = build_star(records)
-        appends = [partial(lake.star[name].append_new, rows) for name, rows in star.items()]
-        concurrently(lake.spark, appends)
+        concurrently(lake.spark, [partial(store, *table) for table in build_star(records).items()])
 
 
 def start_star_load(
