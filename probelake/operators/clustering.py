@@ -1,6 +1,5 @@
 """K-means that does not hang on one lucky or unlucky start."""
 
-from collections.abc import Iterable
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -11,21 +10,14 @@ from probelake.parallel import concurrently
 MAX_ITERATIONS = 100
 
 
-def fit_kmeans(
-    points: DataFrame, cluster_counts: Iterable[int], starts: int, weight: str | None = None
-) -> list[KMeansModel]:
-    """For each of ``cluster_counts``, the tightest of several seeded fits to ``features``.
+def fit_kmeans(points: DataFrame, clusters: int, starts: int) -> KMeansModel:
+    """The tightest of several seeded fits to the ``features`` of some cached ``points``.
 
-    ``points`` should be cached. The models put their assignments into the column ``cluster``.
+    The model puts its assignments into the column ``cluster``.
     """
-    settings = {"predictionCol": "cluster", "maxIter": MAX_ITERATIONS, "weightCol": weight}
     estimators = [
-        KMeans(k=count, seed=seed, **{name: value for name, value in settings.items() if value})
-        for count in cluster_counts
+        KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster")
         for seed in range(starts)
     ]
     models = concurrently(points.sparkSession, [partial(each.fit, points) for each in estimators])
-    return [
-        min(models[first : first + starts], key=lambda model: model.summary.trainingCost)
-        for first in range(0, len(models), starts)
-    ]
+    return min(models, key=lambda model: model.summary.trainingCost)

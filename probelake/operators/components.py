@@ -6,23 +6,21 @@ grows with the logarithm of a chain's length. Between passes, each task also mer
 it happens to hold, which saves many of them.
 """
 
-import sys
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.operators.groups import add_up
 from probelake.operators.skew import find_hot_keys, salted_join
+from probelake.parallel import send_with_jobs
 from probelake.scratch import staged
 
-# Executors get this module's functions with the job, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_jobs(__name__)
 
 # A task merges about this many edges at a time, which bounds its memory.
 EDGES_AT_ONCE = 1_000_000

@@ -11,8 +11,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is shared among several tasks.
-ROWS_PER_TASK = 1_000_000
+from probelake.parallel import shuffle_tasks
+
+# A key with no more rows than this is never worth splitting.
+SMALL_KEY_ROWS = 50_000
 
 # How many of the most frequent keys are examined. That covers each with 0.1% of the rows or more.
 KEYS_EXAMINED = 1_000
@@ -26,23 +28,30 @@ class HotKeys(NamedTuple):
 
 
 def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
-    """The hot values of each of ``key_sets``, found in one scan with fixed-size sketches.
+    """For each of ``key_sets``, the values that alone would be half the work of a task.
 
-    The answer only decides where rows are joined, never whether, so it may be taken from any
-    table that is cheaper to read than the one to be joined and has the same keys.
+    They are found in one scan, with sketches of a fixed size. The answer only decides where rows
+    are joined, never whether, so it may be taken from any table that is cheaper to read than the
+    one to be joined and has the same keys.
     """
-    counters = [
-        F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(KEYS_EXAMINED))
-        for keys in key_sets
+    counters = {
+        f"keys_{number}": F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(KEYS_EXAMINED))
+        for number, keys in enumerate(key_sets)
+    }
+    half_share = F.count("*") / (2 * shuffle_tasks(frame.sparkSession))
+    counted = frame.agg(
+        F.greatest(half_share, F.lit(SMALL_KEY_ROWS)).alias("bearable"),
+        *(counter.alias(name) for name, counter in counters.items()),
+    )
+    heavy = [f"filter({name}, key -> key.count > bearable)" for name in counters]
+    bearable, *found = counted.selectExpr("bearable", *heavy).first()
+    return [
+        HotKeys(
+            tuple(key["item"] for key in keys),
+            max((math.ceil(2 * key["count"] / bearable) for key in keys), default=1),
+        )
+        for keys in found
     ]
-    heavy = [F.filter(counter, lambda key: key["count"] > ROWS_PER_TASK) for counter in counters]
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = []
-    for keys in frame.agg(*heavy).first():
-        most = max((key["count"] for key in keys), default=1)
-        parts = min(math.ceil(most / ROWS_PER_TASK), 4 * tasks)
-        found.append(HotKeys(tuple(key["item"] for key in keys), parts))
-    return found
 
 
 def salted_join(

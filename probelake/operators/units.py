@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.catalog import TESTS, Unit
+from probelake.functions.sets import is_among
 from probelake.operators.records import accepted_records, tag_tests
 from probelake.operators.skew import find_hot_keys, salted_join
 from probelake.schemas import FACT_COLUMNS, UNIT_COLUMNS
@@ -14,14 +15,14 @@ _STAR_INPUTS = (*FACT_COLUMNS, "report_filename")
 UNIT_RECORD_COLUMNS = (*UNIT_COLUMNS, *_STAR_INPUTS, "times_listed")
 
 # Keys are broadcast up to this measured size, counting a fixed overhead for each.
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_ROW = 128
 
 
 def unit_keys(listed: DataFrame, units: Collection[Unit]) -> DataFrame:
     """One row per unit and key in its month's ``listed`` keys, with ``times_listed``."""
     tagged = tag_tests(listed, sorted({unit.test_name for unit in units}))
-    wanted = F.concat_ws("/", *UNIT_COLUMNS).isin(["/".join(unit) for unit in units])
+    wanted = is_among("test_name || '/' || bucket_month", ["/".join(unit) for unit in units])
     return (
         tagged.where(wanted)
         .groupBy(*UNIT_COLUMNS, "object_key")

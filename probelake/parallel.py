@@ -1,10 +1,11 @@
-"""Running independent Spark actions side by side."""
+"""Handing work to the cluster."""
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -21,3 +22,13 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Among how many tasks the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def send_with_jobs(module_name: str) -> None:
+    """Have a module's functions travel with their jobs, so executors need not have the package."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

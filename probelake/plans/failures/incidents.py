@@ -8,23 +8,19 @@
 4. A blocked stretch is an incident if several networks and several tests failed in it.
 """
 
-import sys
-from functools import partial
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.catalog import UNKNOWN_COUNTRY, UNKNOWN_NETWORK
 from probelake.functions.verdicts import derived_verdict
 from probelake.operators.measurements import SERIES, count_failures, of_tests, outcomes
+from probelake.parallel import send_with_jobs
 from probelake.scratch import checkpointed
 from probelake.sources.dataset import read_table
 
-# Executors get this module's functions with the job, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_jobs(__name__)
 
 # Blocking is taken to break this share of the attempts that would otherwise have worked.
 BLOCKED_SHARE = 0.6
@@ -72,7 +68,7 @@ def blocked_days(evidence: np.ndarray, switch_cost: float) -> np.ndarray:
     return blocked[:-1]
 
 
-def _blocked_stretches(switch_cost: float, days: pd.DataFrame) -> pd.DataFrame:
+def _blocked_stretches(days: pd.DataFrame, switch_cost: float) -> pd.DataFrame:
     """One country's blocked days, each with the ``first_day`` of its stretch."""
     days = days.sort_values("day", ignore_index=True)
     blocked = pd.Series(blocked_days(days["evidence"].to_numpy(), switch_cost))
@@ -88,14 +84,16 @@ def find_incidents(
     min_tests: int = 2,
 ) -> DataFrame:
     """One row per country and incident: its days, its failing networks and tests, and its size."""
+
+    def split(days: pd.DataFrame) -> pd.DataFrame:
+        return _blocked_stretches(days, switch_cost)
+
     votes = checkpointed(daily_votes(measurements))
     stretches = (
         votes.groupBy("probe_cc", "day")
         .agg(F.sum("evidence").alias("evidence"))
         .groupBy("probe_cc")
-        .applyInPandas(
-            partial(_blocked_stretches, switch_cost), "probe_cc string, day date, first_day date"
-        )
+        .applyInPandas(split, "probe_cc string, day date, first_day date")
     )
     failing = F.col("vote") > 0.5
     networks = F.sort_array(F.collect_set(F.when(failing, F.col("probe_asn"))))

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.json_lines import is_mistyped, is_object, latin1, members, parse_time
+from probelake.functions.json_lines import (
+    is_mistyped,
+    is_object,
+    latin1,
+    members,
+    parse_time,
+    read_object,
+)
 from probelake.operators.records import accepted_records, parse_lines, tag_tests
 from probelake.schemas import (
     ALL_RESULT_FIELDS,
@@ -102,6 +109,29 @@ def salvaged_facts(object_lines: DataFrame) -> DataFrame:
     )
 
 
+def garbled_texts(object_lines: DataFrame) -> DataFrame:
+    """The text fields of accepted lines that were sent as UTF-8: as loaded, and as meant.
+
+    Whole lines are read again, because a field can mix raw bytes with escapes that were right.
+    """
+    base, results = (
+        {name: kind for name, kind in fields.items() if kind == STRING}
+        for fields in (BASE_FIELDS, ALL_RESULT_FIELDS)
+    )
+    readings = [
+        f"('{path}' AS field_name, {name} AS loaded_text, meant.{path} AS repaired_text)"
+        for name, path in [*zip(base, base), *((name, f"test_keys.{name}") for name in results)]
+    ]
+    utf8 = F.try_validate_utf8(F.col("raw_line").cast(STRING))
+    suspects = object_lines.where(F.char_length(utf8) < F.octet_length("raw_line"))
+    return (
+        accepted_records(tag_tests(suspects))
+        .withColumn("meant", read_object(utf8, {**base, "test_keys": struct_of(results)}))
+        .selectExpr(*_LINE, f"inline(array({', '.join(readings)}))")
+        .where("loaded_text != repaired_text")
+    )
+
+
 def parse_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the raw lines under their tests' full schemas, results included."""
     return typed_records(read_lines_to_parse(spark, data_dir))
@@ -116,3 +146,8 @@ def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def salvage_partial_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the facts of records with wrongly typed fields, and name those fields."""
     return salvaged_facts(read_lines_to_parse(spark, data_dir))
+
+
+def garbled_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the texts that a load garbles because probes sent them as UTF-8."""
+    return garbled_texts(read_lines_to_parse(spark, data_dir))

@@ -1,24 +1,33 @@
-"""A writable lake from the star tables that a dataset folder holds."""
+"""Filling a lake from star tables that were stored in another form."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from probelake.catalog import Unit
 from probelake.operators.measurements import of_tests
+from probelake.parallel import concurrently
 from probelake.schemas import FACT_TABLE, REPORT_TABLE, STAR_TABLES, TIME_TABLE
 from probelake.scratch import new_folder
 from probelake.sources.dataset import read_table
 from probelake.sources.lake import Lake
+from probelake.sources.monthly_folders import MonthlyFolders
 
 _EXPORTS = {FACT_TABLE: "lake_facts", TIME_TABLE: "lake_times", REPORT_TABLE: "lake_reports"}
 
 
-def restore(
-    lake: Lake, data_dir: str, tables: Collection[str] = STAR_TABLES, test: str | None = None
-) -> None:
-    """Copy the dataset's star ``tables`` into an empty lake, row for row, or those of one test."""
-    rows = {table: read_table(lake.spark, data_dir, _EXPORTS[table]) for table in tables}
-    lake.append({table: of_tests(rows[table], test) if test else rows[table] for table in tables})
+def import_monthly_folders(source: MonthlyFolders, lake: Lake, units: Collection[Unit]) -> None:
+    """Copy each folder that ``source`` has for ``units`` into its slice, row for row.
+
+    The slice is replaced, so importing twice does no harm. Slices without a folder stay.
+    """
+
+    def copy(table: str) -> None:
+        if stored := source.stored(table, units):
+            lake.star[table].replace(source.read(table, stored), stored)
+
+    concurrently(lake.spark, [partial(copy, table) for table in STAR_TABLES])
 
 
 def restored_lake(
@@ -27,7 +36,8 @@ def restored_lake(
     tables: Collection[str] = STAR_TABLES,
     test: str | None = None,
 ) -> Lake:
-    """A new lake in the shared scratch folder, filled by ``restore``."""
+    """A new, writable lake with the rows of a dataset's star ``tables``, or those of one test."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    restore(lake, data_dir, tables, test)
+    rows = {table: read_table(spark, data_dir, _EXPORTS[table]) for table in tables}
+    lake.append({table: of_tests(rows[table], test) if test else rows[table] for table in tables})
     return lake

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.functions.sets import is_among
 from probelake.operators.measurements import of_tests
 from probelake.operators.star import fact_rows
 from probelake.parallel import concurrently
@@ -74,7 +75,7 @@ class CurrentFacts:
         affected = F.explode(F.array_compact(F.array("bucket_month", "former_month")))
         changes = merged.where(F.col("action") != "kept")
         months = [month for (month,) in changes.select(affected).distinct().collect()]
-        rows = merged.where(F.col("bucket_month").isin(months))
+        rows = merged.where(is_among("bucket_month", months))
         self.current.rewrite(rows, [(month,) for month in months])
         return merged.drop("former_month")
 

@@ -47,7 +47,8 @@ def export_wide(wide: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with the wide table, in a folder per test, and return it as stored."""
     writer = wide.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("test_name").parquet(path)
-    return wide.sparkSession.read.schema(wide.schema).parquet(path).select(*wide.columns)
+    stored = wide.sparkSession.read.schema(wide.schema).parquet(path)
+    return stored.fillna("", ["test_name"]).select(*wide.columns)
 
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
         return profiles.withColumn("cluster", F.lit(0))
     assembler = VectorAssembler(inputCols=list(_RATES), outputCol="features")
     with cached(assembler.transform(profiles)) as points:
-        (model,) = fit_kmeans(points, [clusters], _STARTS)
+        model = fit_kmeans(points, clusters, _STARTS)
     severity = [centre.sum() for centre in model.clusterCenters()]
     in_order = sorted(range(len(severity)), key=severity.__getitem__)
     number = F.array_position(F.lit(in_order), F.col("cluster")).cast("int") - 1

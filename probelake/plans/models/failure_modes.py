@@ -1,110 +1,123 @@
-"""Recurring kinds of vanilla_tor failure, discovered from the warnings in its logs."""
+"""Recurring kinds of vanilla_tor failure, discovered from the warnings in its logs.
 
-from functools import partial
+Warnings with a common cause follow each other in logs far more often than chance would have it.
+Such templates are linked, and each connected set of them is a mode. Neither the number of modes
+nor any wording is given beforehand, so warnings in any language take part.
+"""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import VANILLA_TOR
 from probelake.functions.tor_logs import warning_templates
-from probelake.operators.clustering import fit_kmeans
+from probelake.operators.components import connected_components
 from probelake.operators.measurements import NETWORK, of_tests
-from probelake.parallel import concurrently
-from probelake.schemas import INT, LONG, STRING
-from probelake.scratch import cached, checkpointed
+from probelake.operators.skew import find_hot_keys, salted_join
+from probelake.scratch import checkpointed, staged
 from probelake.sources.dataset import read_table
-from probelake.sources.literals import literal_frame
 
-MOST_MODES = 8
-SILENT_LABEL = "no warnings logged"
+# Two templates are linked if their affinity is at least this share of the best that either has.
+# A warning that goes with every kind of failure thus ties none of them together.
+LINK_SHARE = 0.5
+
+# Added to the number of meetings that chance would bring, so that one or two prove little.
+PRIOR_MEETINGS = 3
+
+# A template must occur in this many attempts to stand for a mode. Cut-off lines do not.
+FEWEST_ATTEMPTS = 3
+
+SILENT_MODE = "no warnings logged"
+RARE_MODE = "only rare warnings"
 
 _ATTEMPT = ("id", *NETWORK, "measurement_start_time")
-_SILENT = -1
-_FEATURES = 2**12
-_STARTS = 2
-_TEMPLATES_IN_LABEL = 3
 
 
 def failed_attempts(measurements: DataFrame) -> DataFrame:
-    """Each failed attempt once, with the sorted, distinct ``templates`` of its log's warnings."""
-    log = F.coalesce("test_keys.tor_log", F.lit(""))
-    templates = F.sort_array(F.array_distinct(warning_templates(log)))
+    """Each failed attempt once, with the ``templates`` of its fullest log's warnings in order."""
+    templates = warning_templates(F.coalesce("test_keys.tor_log", F.lit("")))
+    fullest = F.max(F.struct(F.size("templates"), "templates"))["templates"]
     return (
         of_tests(measurements, VANILLA_TOR)
         .where(~F.col("test_keys.success"))
         .select(*_ATTEMPT, templates.alias("templates"))
         .groupBy(*_ATTEMPT)
-        .agg(F.max("templates").alias("templates"))
+        .agg(fullest.alias("templates"))
     )
 
 
-def _clustered(attempts: DataFrame, most: int) -> DataFrame:
-    """Add a ``cluster``, from k-means on TF-IDF vectors with the k of the best silhouette.
-
-    Attempts with equal templates are one weighted point, so the fits see far fewer rows.
-    """
-    warned = F.size("templates") > 0
-    signatures = checkpointed(attempts.where(warned).groupBy("templates").count().sort("templates"))
-    kinds = signatures.count()
-    if kinds < 2:
-        return attempts.withColumn("cluster", F.when(warned, 0).otherwise(_SILENT))
-    stages = [
-        HashingTF(inputCol="templates", outputCol="present", numFeatures=_FEATURES),
-        IDF(inputCol="present", outputCol="telling"),
-        Normalizer(inputCol="telling", outputCol="features"),
-    ]
-    vectoriser = Pipeline(stages=stages).fit(signatures)
-    silhouette = ClusteringEvaluator(predictionCol="cluster", weightCol="count")
-    with cached(vectoriser.transform(signatures).select("features", "count")) as points:
-        # With a cluster for nearly every point, any silhouette would be perfect.
-        counts = range(2, max(2, min(most, kinds // 2)) + 1)
-        models = fit_kmeans(points, counts, _STARTS, weight="count")
-        trials = [partial(silhouette.copy().evaluate, model.transform(points)) for model in models]
-        scores = concurrently(attempts.sparkSession, trials) if len(models) > 1 else [0]
-    best = PipelineModel([vectoriser, models[scores.index(max(scores))]])
-    cluster = F.when(warned, F.col("cluster")).otherwise(_SILENT).alias("cluster")
-    return best.transform(attempts).select(*attempts.columns, cluster)
-
-
-def _modes(clustered: DataFrame) -> DataFrame:
-    """One row per cluster, with its ``mode`` number, its label and its size."""
-    by_count = Window.partitionBy("cluster").orderBy(F.desc("count"), "template")
-    leading = F.sort_array(F.collect_list(F.struct("rank", "template")))["template"]
-    labels = (
-        clustered.select("cluster", F.explode("templates").alias("template"))
-        .groupBy("cluster", "template")
-        .count()
-        .withColumn("rank", F.row_number().over(by_count))
-        .where(F.col("rank") <= _TEMPLATES_IN_LABEL)
-        .groupBy("cluster")
-        .agg(F.array_join(leading, " | ").alias("label"))
-    )
-    summaries = clustered.groupBy("cluster").count().join(labels, "cluster", "left").collect()
-    ranked = sorted(
-        (row for row in summaries if row.label), key=lambda row: (-row["count"], row.label)
+def _meetings(attempts: DataFrame) -> DataFrame:
+    """In how many logs a warning ``a`` stands directly before or after a warning ``b``."""
+    steps = "slice(templates, 1, size(templates) - 1), slice(templates, 2, size(templates) - 1)"
+    forward = f"zip_with({steps}, (x, y) -> named_struct('a', x, 'b', y))"
+    backward = f"zip_with({steps}, (x, y) -> named_struct('a', y, 'b', x))"
+    return (
+        attempts.where(F.size("templates") > 1)
+        .selectExpr(f"inline(array_union({forward}, {backward}))")
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("meetings"))
     )
-    numbers = {row.cluster: number for number, row in enumerate(ranked, 1)}
-    modes = [
-        (row.cluster, numbers.get(row.cluster, 0), row.label or SILENT_LABEL, row["count"])
-        for row in summaries
-    ]
-    fields = {"cluster": INT, "mode": INT, "mode_label": STRING, "mode_size": LONG}
-    return literal_frame(clustered.sparkSession, modes, fields)
 
 
-def assign_modes(attempts: DataFrame, most: int = MOST_MODES) -> DataFrame:
-    """Assign each of the ``failed_attempts`` to one of at ``most`` so many discovered modes.
+def template_links(attempts: DataFrame) -> DataFrame:
+    """The pairs of templates that belong to one mode."""
+    meetings = checkpointed(_meetings(attempts))
+    total = meetings.agg(F.sum("meetings")).first()[0] or 1
+    (hot,) = find_hot_keys(meetings, ["a"])
 
-    Modes are numbered from 1 by size, and labelled with their commonest warnings. Attempts that
-    logged no warning make up mode 0.
-    """
-    clustered = _clustered(checkpointed(attempts), most)
-    return clustered.join(_modes(clustered), "cluster").drop("cluster", "templates")
+    def with_both_ends(pairs: DataFrame, name: str, aggregate: str) -> DataFrame:
+        per_template = pairs.groupBy("a").agg(F.expr(aggregate))
+        for end in ("a", "b"):
+            pairs = salted_join(pairs, per_template.toDF(end, f"{name}_{end}"), [end], hot)
+        return pairs
+
+    by_chance = F.col("all_a") / total * F.col("all_b")
+    rated = with_both_ends(meetings, "all", "sum(meetings)").select(
+        "a", "b", (F.col("meetings") / (by_chance + PRIOR_MEETINGS)).alias("affinity")
+    )
+    close = F.col("affinity") >= LINK_SHARE * F.greatest("best_a", "best_b")
+    compared = with_both_ends(checkpointed(rated), "best", "max(affinity)")
+    return compared.where(close & (F.col("a") < F.col("b"))).select("a", "b")
+
+
+def discover_modes(attempts: DataFrame) -> DataFrame:
+    """Each recurring ``template`` with its ``mode``, which is named after its commonest one."""
+    groups = connected_components(template_links(attempts)).toDF("template", "group")
+    recurring = checkpointed(
+        attempts.select(F.explode(F.array_distinct("templates")).alias("template"))
+        .groupBy("template")
+        .count()
+        .where(F.col("count") >= FEWEST_ATTEMPTS)
+        .join(groups, "template", "left")
+        .withColumn("group", F.coalesce("group", "template"))
+    )
+    commonest = F.min_by("template", F.struct(-F.col("count"), "template"))
+    names = recurring.groupBy("group").agg(commonest.alias("mode"))
+    named = salted_join(recurring, names, ["group"], *find_hot_keys(recurring, ["group"]))
+    return named.select("template", "mode")
+
+
+def assign_modes(attempts: DataFrame, modes: DataFrame) -> DataFrame:
+    """Each attempt with the ``mode`` of most of its templates, and that ``mode_share`` of them."""
+    seen = attempts.select(*_ATTEMPT, F.array_distinct("templates").alias("templates")).select(
+        *_ATTEMPT,
+        F.size("templates").alias("template_count"),
+        F.explode_outer("templates").alias("template"),
+    )
+    winner = F.min(F.struct((-F.col("votes")).alias("lead"), "mode"))
+    fallback = F.when(F.col("template_count") == 0, SILENT_MODE).otherwise(RARE_MODE)
+    return (
+        salted_join(seen, modes, ["template"], *find_hot_keys(seen, ["template"]), "left")
+        .groupBy(*_ATTEMPT, "template_count", "mode")
+        .agg(F.count("mode").alias("votes"))
+        .groupBy(*_ATTEMPT, "template_count")
+        .agg(
+            F.coalesce(winner["mode"], fallback).alias("mode"),
+            F.try_divide(F.max("votes"), "template_count").alias("mode_share"),
+        )
+    )
 
 
 def tor_log_failure_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the kinds of failure in the logs, and assign each failed attempt to one."""
-    return assign_modes(failed_attempts(read_table(spark, data_dir, "measurements")))
+    attempts = staged(failed_attempts(read_table(spark, data_dir, "measurements")), "attempts")
+    return assign_modes(attempts, discover_modes(attempts))

@@ -1,31 +1,42 @@
-"""A network dimension with history."""
+"""The country that each network reports from, over time."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.catalog import UNKNOWN_COUNTRY, UNKNOWN_NETWORK
 from probelake.functions.times import month_start
+from probelake.operators.groups import add_up
 from probelake.operators.measurements import NETWORK
 from probelake.operators.runs import number_runs
+from probelake.operators.star import distinct_facts
+from probelake.scratch import checkpointed
 from probelake.sources.dataset import read_table
 
 
+def _monthly_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*NETWORK, month_start("measurement_start_time").alias("month")).count()
+
+
+def _located() -> Column:
+    return (F.col("probe_asn") != UNKNOWN_NETWORK) & (F.col("probe_cc") != UNKNOWN_COUNTRY)
+
+
+def _main_country() -> Column:
+    """The known country with the most rows among some ``_monthly_counts``; ties to the smallest."""
+    return F.min_by("probe_cc", F.when(_located(), F.struct(-F.col("count"), "probe_cc")))
+
+
 def country_history(measurements: DataFrame) -> DataFrame:
     """The periods in which each network mainly reported from one country.
 
     Each month goes to its most frequent country, ties to the smallest code. A period lasts until
     the next begins, through silent months too, and the last one has no ``valid_to``.
     """
-    located = (F.col("probe_asn") != UNKNOWN_NETWORK) & (F.col("probe_cc") != UNKNOWN_COUNTRY)
-    main_country = F.min_by("probe_cc", F.struct(-F.col("count"), "probe_cc"))
+    located = measurements.where(_located() & F.isnotnull("measurement_start_time"))
     monthly = (
-        measurements.where(located & F.isnotnull("measurement_start_time"))
-        .select("id", *NETWORK, "measurement_start_time")
-        .distinct()
-        .groupBy(*NETWORK, month_start("measurement_start_time").alias("month"))
-        .count()
+        _monthly_counts(located.select("id", *NETWORK, "measurement_start_time").distinct())
         .groupBy("probe_asn", "month")
-        .agg(main_country.alias("probe_cc"))
+        .agg(_main_country().alias("probe_cc"))
     )
     valid_to = F.lead("valid_from").over(Window.partitionBy("probe_asn").orderBy("valid_from"))
     return (
@@ -36,6 +47,32 @@ def country_history(measurements: DataFrame) -> DataFrame:
     )
 
 
+def attribute_unknown(facts: DataFrame) -> DataFrame:
+    """Per country and year, the facts that name it and those without a country that belong to it.
+
+    A fact without a country goes to the one that its network mainly reported from in that month,
+    or else last did before. Those that nothing places are attributed to the unknown country.
+    """
+    dated = distinct_facts(facts.where(F.isnotnull("measurement_start_time")))
+    counts = checkpointed(_monthly_counts(dated.fillna(UNKNOWN_COUNTRY, ["probe_cc"])))
+    unknown, year = F.col("probe_cc") == UNKNOWN_COUNTRY, F.year("month").alias("year")
+    home = F.last("home", ignorenulls=True).over(Window.partitionBy("probe_asn").orderBy("month"))
+    unplaced = F.sum(F.when(unknown, F.col("count"))).alias("attributed_count")
+    attributed = (
+        counts.groupBy("probe_asn", "month")
+        .agg(_main_country().alias("home"), unplaced)
+        .select(F.ifnull(home, F.lit(UNKNOWN_COUNTRY)).alias("probe_cc"), year, "attributed_count")
+        .where(F.isnotnull("attributed_count"))
+    )
+    named = counts.where(~unknown).select("probe_cc", year, F.col("count").alias("reported_count"))
+    return add_up([named, attributed], ["probe_cc", "year"])
+
+
 def network_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell from which country each network mainly reported, and when."""
     return country_history(read_table(spark, data_dir, "measurements"))
+
+
+def unknown_country_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the facts of the unknown country out among the countries of their networks."""
+    return attribute_unknown(read_table(spark, data_dir, "lake_facts"))

@@ -82,7 +82,8 @@ REPORT_FIELDS: Fields = {name: BASE_FIELDS[name] for name in REPORT_COLUMNS}
 FACT_TABLE = "test_table"
 TIME_TABLE = "start_time_table"
 REPORT_TABLE = "report_table"
-STAR_TABLES = (FACT_TABLE, TIME_TABLE, REPORT_TABLE)
+STAR_FIELDS = {FACT_TABLE: FACT_FIELDS, TIME_TABLE: TIME_FIELDS, REPORT_TABLE: REPORT_FIELDS}
+STAR_TABLES = tuple(STAR_FIELDS)
 
 
 def struct_of(*groups: Fields) -> T.StructType:

@@ -21,18 +21,15 @@ from probelake.catalog import Unit
 from probelake.operators.groups import add_up
 from probelake.parallel import concurrently
 from probelake.schemas import (
-    FACT_FIELDS,
     FACT_TABLE,
     LONG,
-    REPORT_FIELDS,
     REPORT_TABLE,
+    STAR_FIELDS,
     STRING,
     TIME,
-    TIME_FIELDS,
     TIME_TABLE,
     UNIT_COLUMNS,
     UNIT_FIELDS,
-    Fields,
 )
 from probelake.sources.load_log import ENTRY_FIELDS, LoadLog
 from probelake.sources.tables import Partition, PartitionedTable, Table
@@ -60,16 +57,15 @@ class Lake:
     """The tables under one root folder, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str):
-        def star_table(name: str, fields: Fields, *folders: str) -> PartitionedTable:
-            return PartitionedTable(
-                spark, f"{root}/{name}", {**fields, **UNIT_FIELDS}, (*UNIT_COLUMNS, *folders)
-            )
+        def star_table(name: str, *folders: str) -> PartitionedTable:
+            fields = {**STAR_FIELDS[name], **UNIT_FIELDS}
+            return PartitionedTable(spark, f"{root}/{name}", fields, (*UNIT_COLUMNS, *folders))
 
         self.spark = spark
         self.root = root
-        self.facts = star_table(FACT_TABLE, FACT_FIELDS)
-        self.times = star_table(TIME_TABLE, TIME_FIELDS, "year", "month")
-        self.reports = star_table(REPORT_TABLE, REPORT_FIELDS)
+        self.facts = star_table(FACT_TABLE)
+        self.times = star_table(TIME_TABLE, "year", "month")
+        self.reports = star_table(REPORT_TABLE)
         self.star = {FACT_TABLE: self.facts, TIME_TABLE: self.times, REPORT_TABLE: self.reports}
         self.log = LoadLog(Table(spark, f"{root}/load_log", ENTRY_FIELDS))
         self.audit = Table(spark, f"{root}/load_audit", AUDIT_FIELDS)
@@ -80,12 +76,14 @@ class Lake:
         appends = [partial(self.star[name].append, rows) for name, rows in star.items()]
         return dict(zip(star, concurrently(self.spark, appends)))
 
+    def read_star(self, units: Collection[Unit] | None = None) -> list[DataFrame]:
+        """The facts, times and reports of every slice, or of those of ``units``."""
+        return concurrently(self.spark, [partial(each.read, units) for each in self.star.values()])
+
     def slice_sizes(self, units: Collection[Unit] | None = None) -> DataFrame:
         """The rows that each star table stores, for every slice or those of ``units``."""
-
-        def counted(name: str) -> DataFrame:
-            one = F.lit(1).alias(SIZE_COLUMNS[name])
-            return self.star[name].read(units).select(*UNIT_COLUMNS, one)
-
-        listed = concurrently(self.spark, [partial(counted, name) for name in self.star])
-        return add_up(listed, UNIT_COLUMNS)
+        counted = [
+            rows.select(*UNIT_COLUMNS, F.lit(1).alias(SIZE_COLUMNS[name]))
+            for name, rows in zip(self.star, self.read_star(units))
+        ]
+        return add_up(counted, UNIT_COLUMNS)

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.functions.sets import is_among
 from probelake.sources import filesystem
 
 # A manifest is named by this prefix, its month and the extension.
@@ -28,7 +29,7 @@ def listed_keys(
 
     Only the manifests of ``months`` count, not backups or other files beside them.
     """
-    wanted = F.col("manifest_name").isin([_manifest_name(prefix, month) for month in months])
+    wanted = is_among("manifest_name", [_manifest_name(prefix, month) for month in months])
     return manifest_lines.where(wanted).select(_month_in("manifest_name"), "object_key")
 
 
@@ -47,7 +48,7 @@ def read_manifests(
 def write_manifests(keys: DataFrame, folder: str, months: Collection[str]) -> str:
     """Write a manifest for each of ``months`` into a new ``folder``, and return their prefix."""
     spark = keys.sparkSession
-    lines = keys.where(F.col("bucket_month").isin(*months)).select("bucket_month", "object_key")
+    lines = keys.where(is_among("bucket_month", months)).select("bucket_month", "object_key")
     tasks = spark.sparkContext.defaultParallelism
     arranged = lines.repartitionByRange(tasks, "bucket_month", F.spark_partition_id())
     arranged.write.partitionBy("bucket_month").text(folder)

@@ -6,7 +6,6 @@ name hundreds of millions of small objects, so here the keys stay a DataFrame th
 
 import io
 import re
-import sys
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -14,16 +13,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from probelake.parallel import send_with_jobs, shuffle_tasks
 from probelake.schemas import BINARY, LONG, TIME, Fields, struct_of
 from probelake.sources import filesystem
 
-# Executors get this module's functions with the job, and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_jobs(__name__)
 
 # A larger object is read in several pieces, by different tasks.
 PIECE_BYTES = 8 * 2**20
@@ -84,8 +82,7 @@ def _fetch(
 
 def _spread(requests: DataFrame, *columns: str) -> DataFrame:
     """Share out rows that are tiny but slow to serve, which Spark would pack into few tasks."""
-    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return requests.repartition(tasks, *columns)
+    return requests.repartition(shuffle_tasks(requests.sparkSession), *columns)
 
 
 def _schema_with(frame: DataFrame, fields: Fields) -> T.StructType:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from probelake.operators.groups import join_null_safe
 from probelake.parallel import concurrently
-from probelake.schemas import Fields, struct_of
+from probelake.schemas import STRING, Fields, struct_of
 from probelake.scratch import cached
 from probelake.sources import filesystem
 from probelake.sources.literals import literal_frame
@@ -33,7 +33,7 @@ Scope = Collection[Partition]
 ROWS_PER_FILE = 4_000_000
 
 # No part of a write of up to this many rows is large enough to be worth splitting.
-SMALL_WRITE_ROWS = 500_000
+SMALL_WRITE_ROWS = 200_000
 
 # How Spark names the folder of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -108,7 +108,8 @@ class PartitionedTable(Table):
     """A table whose partitions are read and replaced on their own.
 
     A write first counts its rows by partition, and returns those counts. Rows that are costly to
-    compute should therefore be cached.
+    compute should therefore be cached. Spark gives null and empty text the same folder, so a text
+    column to partition by must not be null; the folder is read back as empty text.
     """
 
     partition_by: tuple[str, ...]
@@ -153,6 +154,10 @@ class PartitionedTable(Table):
             return self._write(rows, sizes, "append")
         return self._write(rows, sizes, "overwrite", "dynamic")
 
+    def _read(self, folders: Collection[str]) -> DataFrame:
+        text_folders = [name for name in self.partition_by if self.fields[name] == STRING]
+        return super()._read(folders).fillna("", text_folders)
+
     def _sizes(self, rows: DataFrame) -> Counter[Partition]:
         """How many of ``rows`` belong in each partition: one number per folder."""
         counts = rows.groupBy(*self.partition_by).count().collect()

@@ -59,10 +59,12 @@ class JointFailures:
             self.alerts.append_new(alerts)
 
 
-def stream_joint_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_joint_failures(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream all typed records, and return the tunnel failures that had a web failure nearby."""
-    folder = new_folder(spark, "joint-failures")
+    folder = folder or new_folder(spark, "joint-failures")
     joint = JointFailures(spark, folder)
     measurements = arrivals(spark, data_dir, "measurements")
-    joint.start(measurements, f"{folder}/checkpoint").awaitTermination()
+    joint.start(measurements, f"{folder}/checkpoint", every).awaitTermination()
     return joint.alerts.read().drop("year_month")

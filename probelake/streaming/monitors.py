@@ -74,19 +74,23 @@ def start_network_status(
     return start(latest, table.upsert, checkpoint, every, "update")
 
 
-def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_windows(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream all typed records into sliding 24-hour failure rates per test and country."""
-    folder = new_folder(spark, "failure-windows")
+    folder = folder or new_folder(spark, "failure-windows")
     measurements = arrivals(spark, data_dir, "measurements")
     table = window_table(spark, f"{folder}/windows")
-    start_failure_windows(measurements, table, f"{folder}/checkpoint").awaitTermination()
+    start_failure_windows(measurements, table, f"{folder}/checkpoint", every).awaitTermination()
     return table.read().drop(*table.partition_by)
 
 
-def stream_network_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_network_status(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream all typed records into the latest known result of each test on each network."""
-    folder = new_folder(spark, "network-status")
+    folder = folder or new_folder(spark, "network-status")
     measurements = arrivals(spark, data_dir, "measurements")
     table = status_table(spark, f"{folder}/status")
-    start_network_status(measurements, table, f"{folder}/checkpoint").awaitTermination()
+    start_network_status(measurements, table, f"{folder}/checkpoint", every).awaitTermination()
     return table.read().drop(*table.partition_by)

@@ -37,10 +37,13 @@ def start_population_report(
     return start(counts, refresh, checkpoint, every, "complete")
 
 
-def stream_population_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_population_report(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream all typed records into the population report, and return its last state."""
-    folder = new_folder(spark, "streamed-report")
+    folder = folder or new_folder(spark, "streamed-report")
     reported = reported_countries(*read_tables(spark, data_dir, "population", "country_codes"))
     measurements, path = arrivals(spark, data_dir, "measurements"), f"{folder}/report.csv"
-    start_population_report(measurements, reported, path, f"{folder}/checkpoint").awaitTermination()
+    query = start_population_report(measurements, reported, path, f"{folder}/checkpoint", every)
+    query.awaitTermination()
     return read_report(spark, path, REPORT_SCHEMA)

@@ -38,10 +38,12 @@ def start_star_load(
     return start(object_lines, partial(store_lines, keys, lake), checkpoint, every)
 
 
-def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Stream all raw lines into a new lake, and return its fact table."""
-    folder = new_folder(spark, "streamed-lake")
+    folder = folder or new_folder(spark, "streamed-lake")
     lake, keys = Lake(spark, f"{folder}/lake"), PackedSource(spark, data_dir).keys(units_of())
     object_lines = arrivals(spark, data_dir, "object_lines")
-    start_star_load(object_lines, keys, lake, f"{folder}/checkpoint").awaitTermination()
+    start_star_load(object_lines, keys, lake, f"{folder}/checkpoint", every).awaitTermination()
     return lake.facts.read().select(*UNIT_COLUMNS, *FACT_COLUMNS)
