@@ -6,13 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
-
-
 def is_among(expression: str, values: Collection[str]) -> Column:
     """Like ``isin``, for long lists: they go to the JVM in one call and not value by value."""
-    if not values:
-        return F.lit(False)
-    return F.expr(f"{expression} IN ({', '.join(map(_quoted, values))})")
+    # Spelt as bytes, no value can be mistaken for a quote, an escape or a variable.
+    literals = ", ".join(f"string(x'{value.encode().hex()}')" for value in values)
+    return F.expr(f"{expression} IN ({literals})") if values else F.lit(False)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from probelake.catalog import TESTS
 from probelake.functions.json_lines import TEXT_PARSERS, UNREADABLE, latin1, read_object
 from probelake.functions.keys import named_tests
-from probelake.schemas import ALL_RESULT_FIELDS, BASE_FIELDS, RESULT_FIELDS, record_schema
+from probelake.schemas import (
+    ALL_RESULT_FIELDS,
+    BASE_FIELDS,
+    RESULT_FIELDS,
+    fields_of,
+    record_schema,
+)
 
 
 def tag_tests(rows: DataFrame, tests: Collection[str] = TESTS) -> DataFrame:
@@ -21,7 +27,7 @@ def _sent_values(lines: DataFrame, tests: Collection[str]) -> DataFrame:
     text, test_name = latin1("raw_line"), F.col("test_name")
     readings = {}
     for test in tests:
-        fields = {field.name: field.dataType for field in record_schema(test)}
+        fields = fields_of(record_schema(test))
         readings[f"_{test}"] = F.when(test_name == test, read_object(text, fields))
 
     def value(path: str, owners: Collection[str] = tests, kind: str = "void") -> str:

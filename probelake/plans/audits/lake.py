@@ -33,11 +33,12 @@ def _key_faults(
         for fault, column in roles.items()
     ]
     stored = dimension.select(*UNIT_COLUMNS, key, F.lit(1).alias(unused))
-    tally = add_up([*uses, stored], [*UNIT_COLUMNS, key]).where(F.isnotnull(key))
-    return tally.select(
+    dangling = F.isnotnull(key) & (F.col(unused) == 0)
+    needless = F.isnotnull(key) & (sum(map(F.col, roles)) == 0)
+    return add_up([*uses, stored], [*UNIT_COLUMNS, key]).select(
         *UNIT_COLUMNS,
-        *(F.when(F.col(unused) == 0, F.col(fault)).alias(fault) for fault in roles),
-        F.when(sum(map(F.col, roles)) == 0, F.col(unused)).alias(unused),
+        *(F.when(dangling, F.col(fault)).alias(fault) for fault in roles),
+        F.when(needless, F.col(unused)).alias(unused),
     )
 
 

@@ -1,11 +1,12 @@
 """Country-wide blocking incidents, from the failures of all five tests on all networks.
 
 1. Each test casts one vote per network and day, its share of failures, so no probe can flood.
-2. A vote is weighed against what is usual for that test on that network. A network that always
-   fails is thus no sign of an incident.
-3. The evidence is added up per country and day, and each country's days are split into the most
-   likely stretches of normal and blocked.
-4. A blocked stretch is an incident if several networks and several tests failed in it.
+2. A vote is weighed against what is usual for that test on that network, and against how the test
+   fared in other countries that week. Neither a network that always fails nor a faulty release is
+   thus a sign of blocking.
+3. The evidence is added up per country, day and test, and each country's days are split into the
+   most likely stretches in which some set of tests is blocked.
+4. Such a stretch is an incident if it rests on more than one network.
 """
 
 import numpy as np
@@ -25,96 +26,136 @@ send_with_jobs(__name__)
 # Blocking is taken to break this share of the attempts that would otherwise have worked.
 BLOCKED_SHARE = 0.6
 
-# The evidence, in nats, that it takes to start an incident, and again to end one.
-SWITCH_COST = 4.0
+# The evidence, in nats, that it takes to start an incident, to change its tests or to end it.
+# Any lower, and incidents turn up in measurements whose days were shuffled.
+SWITCH_COST = 5.0
 
 # Until it has votes of its own, a network is expected to fail at this rate, on this many votes.
 PRIOR_RATE = 0.2
 PRIOR_VOTES = 3
 
+# The rest of the world is likewise expected to have an ordinary week, on this many votes.
+PRIOR_WORLD_VOTES = 20
 
-def daily_votes(measurements: DataFrame) -> DataFrame:
-    """Per test, network and ``day``, its ``vote`` and the ``evidence`` of blocking that this is.
 
-    The evidence is the log of how much likelier the vote is under blocking than normally.
-    """
+def daily_votes(measurements: DataFrame) -> DataFrame:
+    """Per test, network and ``day``, its ``vote`` and what is ``usual`` there."""
     located = (F.col("probe_cc") != UNKNOWN_COUNTRY) & (F.col("probe_asn") != UNKNOWN_NETWORK)
     judged = outcomes(of_tests(measurements).where(located), derived_verdict())
-    vote, series = F.col("vote"), Window.partitionBy(*SERIES)
-    votes = F.count("*").over(series) + PRIOR_VOTES
-    usual = (F.sum(vote).over(series) + PRIOR_RATE * PRIOR_VOTES) / votes
-    blocked = usual + (1 - usual) * BLOCKED_SHARE
-    evidence = vote * F.log(blocked / usual) + (1 - vote) * F.log(F.lit(1 - BLOCKED_SHARE))
+    series = Window.partitionBy(*SERIES)
+    failed = F.sum("vote").over(series) + PRIOR_RATE * PRIOR_VOTES
     return (
         count_failures(judged, *SERIES, F.to_date("measurement_start_time").alias("day"))
         .withColumn("vote", F.col("failure_count") / F.col("outcome_count"))
-        .withColumns({"usual": usual, "evidence": evidence})
+        .withColumn("usual", failed / (F.count("*").over(series) + PRIOR_VOTES))
     )
 
 
-def blocked_days(evidence: np.ndarray, switch_cost: float) -> np.ndarray:
-    """The days to call blocked so that their evidence, less the cost of all switches, is greatest.
+def weigh_votes(votes: DataFrame) -> DataFrame:
+    """Add each vote's ``evidence``: the log of how much likelier blocking would make it."""
+    vote, usual = F.col("vote"), F.col("usual")
+    votes = votes.withColumn("week", F.trunc("day", "week"))
+    world = Window.partitionBy("test_name", "week")
+    excess, room = (F.sum(name).over(world) - F.col(name) for name in ("excess", "room"))
+    broken_abroad = F.greatest(excess / (room + PRIOR_WORLD_VOTES), F.lit(0.0))
+    weeks = (
+        votes.groupBy("test_name", "week", "probe_cc")
+        .agg(F.sum(vote - usual).alias("excess"), F.sum(1 - usual).alias("room"))
+        .select("test_name", "week", "probe_cc", broken_abroad.alias("broken_abroad"))
+    )
+    expected = usual + (1 - usual) * F.col("broken_abroad")
+    blocked = expected + (1 - expected) * BLOCKED_SHARE
+    evidence = vote * F.log(blocked / expected) + (1 - vote) * F.log(F.lit(1 - BLOCKED_SHARE))
+    return votes.join(weeks, ["test_name", "week", "probe_cc"]).withColumn("evidence", evidence)
 
-    This is the Viterbi path of a model with two states that starts and ends in the normal one.
+
+def blocked_tests(evidence: np.ndarray, switch_cost: float) -> np.ndarray:
+    """For ``evidence`` by day and test, the cells to call blocked.
+
+    Their evidence, less the cost of each change from one day to the next, is the greatest that can
+    be. This is a Viterbi path through the sets of tests that starts and ends in the empty one.
     """
-    lead = np.empty(len(evidence))
-    carried = -switch_cost
-    for day, gain in enumerate(evidence):
-        lead[day] = carried + gain
-        carried = min(max(lead[day], -switch_cost), switch_cost)
-    blocked = np.zeros(len(evidence) + 1, bool)
-    for day in reversed(range(len(evidence))):
-        blocked[day] = lead[day] > (-switch_cost if blocked[day + 1] else switch_cost)
-    return blocked[:-1]
-
-
-def _blocked_stretches(days: pd.DataFrame, switch_cost: float) -> pd.DataFrame:
-    """One country's blocked days, each with the ``first_day`` of its stretch."""
-    days = days.sort_values("day", ignore_index=True)
-    blocked = pd.Series(blocked_days(days["evidence"].to_numpy(), switch_cost))
-    starts = blocked & ~blocked.shift(fill_value=False)
-    first_days = days["day"][starts].to_numpy()[starts.cumsum()[blocked] - 1]
-    return days.loc[blocked, ["probe_cc", "day"]].assign(first_day=first_days)
-
-
-def find_incidents(
-    measurements: DataFrame,
-    switch_cost: float = SWITCH_COST,
-    min_networks: int = 2,
-    min_tests: int = 2,
-) -> DataFrame:
-    """One row per country and incident: its days, its failing networks and tests, and its size."""
-
-    def split(days: pd.DataFrame) -> pd.DataFrame:
-        return _blocked_stretches(days, switch_cost)
-
-    votes = checkpointed(daily_votes(measurements))
-    stretches = (
-        votes.groupBy("probe_cc", "day")
-        .agg(F.sum("evidence").alias("evidence"))
-        .groupBy("probe_cc")
-        .applyInPandas(split, "probe_cc string, day date, first_day date")
-    )
-    failing = F.col("vote") > 0.5
-    networks = F.sort_array(F.collect_set(F.when(failing, F.col("probe_asn"))))
-    tests = F.sort_array(F.collect_set(F.when(failing, F.col("test_name"))))
+    days, tests = evidence.shape
+    states = np.arange(2**tests)
+    members = (states[:, None] >> np.arange(tests) & 1).astype(bool)
+    worth = np.where(states == 0, 0, -np.inf)
+    came_from = np.empty((days + 1, len(states)), int)
+    for day, gains in enumerate([*(evidence @ members.T), 0]):
+        switched = worth.max() - switch_cost
+        came_from[day] = np.where(worth >= switched, states, worth.argmax())
+        worth = np.maximum(worth, switched) + gains
+    path = np.zeros(days + 1, int)
+    for day in reversed(range(days)):
+        path[day] = came_from[day + 1, path[day + 1]]
+    return members[path[:-1]]
+
+
+def _blocked_stretches(cells: pd.DataFrame, switch_cost: float) -> pd.DataFrame:
+    """One country's blocked days and tests, each with the ``first_day`` of its stretch."""
+    days, row = np.unique(cells["day"], return_inverse=True)
+    tests, column = np.unique(cells["test_name"], return_inverse=True)
+    evidence = np.zeros((len(days), len(tests)))
+    evidence[row, column] = cells["evidence"]
+    blocked = blocked_tests(evidence, switch_cost)
+    starts = np.diff(blocked.any(axis=1), prepend=False)
+    start = np.maximum.accumulate(np.where(starts, np.arange(len(days)), 0))
+    return cells.drop(columns="evidence").assign(first_day=days[start[row]])[blocked[row, column]]
+
+
+def _summarise(blocked_votes: DataFrame) -> DataFrame:
+    """One row per stretch that still speaks for blocking without its strongest network.
+
+    Not all networks of a country take part in blocking. Each is given even odds of doing so, which
+    limits how much those that stay open can count against it.
+    """
+    totals = ("outcome_count", "failure_count", "vote", "usual", "evidence")
+    evidence = F.col("evidence")
+    support = F.greatest(evidence, F.lit(0)) + F.log((1 + F.exp(-F.abs(evidence))) / 2)
+    involved = F.collect_list(F.when(evidence > 0, F.col("probe_asn")))
+    tests = F.array_distinct(F.flatten(F.collect_set("tests")))
     return (
-        votes.join(stretches, ["probe_cc", "day"])
-        .groupBy("probe_cc", "first_day")
+        blocked_votes.groupBy("probe_cc", "first_day", "probe_asn")
         .agg(
             F.max("day").alias("last_day"),
-            F.size(networks).alias("network_count"),
-            F.array_join(networks, ",").alias("networks"),
-            F.size(tests).alias("test_count"),
-            F.array_join(tests, ",").alias("tests"),
+            F.count("*").alias("votes"),
+            F.collect_set(F.when(evidence > 0, F.col("test_name"))).alias("tests"),
+            *(F.sum(name).alias(name) for name in totals),
+        )
+        .groupBy("probe_cc", "first_day")
+        .agg(
+            F.max("last_day").alias("last_day"),
+            F.array_join(F.sort_array(tests), ",").alias("tests"),
+            F.size(involved).alias("network_count"),
+            F.array_join(F.sort_array(involved), ",").alias("networks"),
             F.sum("outcome_count").alias("outcome_count"),
             F.sum("failure_count").alias("failure_count"),
-            F.avg("vote").alias("incident_rate"),
-            F.avg("usual").alias("usual_rate"),
+            (F.sum("vote") / F.sum("votes")).alias("incident_rate"),
+            (F.sum("usual") / F.sum("votes")).alias("usual_rate"),
             F.sum("evidence").alias("evidence"),
+            (F.sum(support) - F.max(support)).alias("corroboration"),
         )
-        .where((F.col("network_count") >= min_networks) & (F.col("test_count") >= min_tests))
+        .where("network_count > 1 AND corroboration > 0")
+        .drop("corroboration")
+    )
+
+
+def find_incidents(measurements: DataFrame, switch_cost: float = SWITCH_COST) -> DataFrame:
+    """One row per country and incident: its days, its blocked tests and networks, and its size.
+
+    Python sees one number per day and test for a country, however many measurements it has.
+    """
+
+    def split(cells: pd.DataFrame) -> pd.DataFrame:
+        return _blocked_stretches(cells, switch_cost)
+
+    votes = checkpointed(weigh_votes(checkpointed(daily_votes(measurements))))
+    stretches = (
+        votes.groupBy("probe_cc", "day", "test_name")
+        .agg(F.sum("evidence").alias("evidence"))
+        .groupBy("probe_cc")
+        .applyInPandas(split, "probe_cc string, day date, test_name string, first_day date")
     )
+    return _summarise(votes.join(stretches, ["probe_cc", "day", "test_name"]))
 
 
 def blocking_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from probelake.schemas import (
     TIME,
     struct_of,
 )
-from probelake.scratch import cached, new_folder
+from probelake.scratch import new_folder
 from probelake.sources.dataset import read_lines_to_parse
 from probelake.sources.tables import PartitionedTable
 
@@ -65,8 +65,7 @@ def rejected_lines(object_lines: DataFrame) -> DataFrame:
 def quarantine(object_lines: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` with the ``rejected_lines``, and return it."""
     table = PartitionedTable(object_lines.sparkSession, path, _QUARANTINE_FIELDS, ("reason",))
-    with cached(rejected_lines(object_lines)) as rejected:
-        table.overwrite(rejected)
+    table.overwrite_directly(rejected_lines(object_lines))
     return table.read()
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from probelake.operators.skew import find_hot_keys, salted_join
 from probelake.operators.star import fact_rows
-from probelake.schemas import FACT_COLUMNS, UNIT_COLUMNS
+from probelake.schemas import FACT_COLUMNS, UNIT_COLUMNS, fields_of
 from probelake.scratch import new_folder
 from probelake.sources.dataset import read_tables
+from probelake.sources.tables import PartitionedTable
 
 
 def _lookup(dimension: DataFrame, keys: Sequence[str], own_key: str, **values: str) -> DataFrame:
@@ -45,10 +46,9 @@ def widen(
 
 def export_wide(wide: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with the wide table, in a folder per test, and return it as stored."""
-    writer = wide.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("test_name").parquet(path)
-    stored = wide.sparkSession.read.schema(wide.schema).parquet(path)
-    return stored.fillna("", ["test_name"]).select(*wide.columns)
+    table = PartitionedTable(wide.sparkSession, path, fields_of(wide.schema), ("test_name",))
+    table.overwrite_directly(wide)
+    return table.read()
 
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,13 @@ Such templates are linked, and each connected set of them is a mode. Neither the
 nor any wording is given beforehand, so warnings in any language take part.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import VANILLA_TOR
 from probelake.functions.tor_logs import warning_templates
 from probelake.operators.components import connected_components
+from probelake.operators.groups import add_up
 from probelake.operators.measurements import NETWORK, of_tests
 from probelake.operators.skew import find_hot_keys, salted_join
 from probelake.scratch import checkpointed, staged
@@ -58,61 +59,78 @@ def _meetings(attempts: DataFrame) -> DataFrame:
     )
 
 
-def template_links(attempts: DataFrame) -> DataFrame:
-    """The pairs of templates that belong to one mode."""
-    meetings = checkpointed(_meetings(attempts))
-    total = meetings.agg(F.sum("meetings")).first()[0] or 1
+def _mark_links(meetings: DataFrame, total: int) -> DataFrame:
+    """Add whether the two templates are ``linked``, given the ``total`` of all meetings."""
     (hot,) = find_hot_keys(meetings, ["a"])
 
-    def with_both_ends(pairs: DataFrame, name: str, aggregate: str) -> DataFrame:
-        per_template = pairs.groupBy("a").agg(F.expr(aggregate))
+    def at_both_ends(pairs: DataFrame, name: str, aggregate: Column) -> DataFrame:
+        per_template = pairs.groupBy("a").agg(aggregate)
         for end in ("a", "b"):
             pairs = salted_join(pairs, per_template.toDF(end, f"{name}_{end}"), [end], hot)
         return pairs
 
     by_chance = F.col("all_a") / total * F.col("all_b")
-    rated = with_both_ends(meetings, "all", "sum(meetings)").select(
-        "a", "b", (F.col("meetings") / (by_chance + PRIOR_MEETINGS)).alias("affinity")
+    rated = at_both_ends(meetings, "all", F.sum("meetings")).select(
+        *meetings.columns, (F.col("meetings") / (by_chance + PRIOR_MEETINGS)).alias("affinity")
     )
     close = F.col("affinity") >= LINK_SHARE * F.greatest("best_a", "best_b")
-    compared = with_both_ends(checkpointed(rated), "best", "max(affinity)")
-    return compared.where(close & (F.col("a") < F.col("b"))).select("a", "b")
+    compared = at_both_ends(checkpointed(rated), "best", F.max("affinity"))
+    return compared.select(*meetings.columns, (close | (F.col("a") == F.col("b"))).alias("linked"))
 
 
 def discover_modes(attempts: DataFrame) -> DataFrame:
-    """Each recurring ``template`` with its ``mode``, which is named after its commonest one."""
-    groups = connected_components(template_links(attempts)).toDF("template", "group")
+    """Each recurring ``template`` with its ``mode``, that mode's ``size``, and its own ``weight``.
+
+    A mode is named after its commonest template. The weight is the log of how much likelier the
+    template is beside a warning of its own mode than beside any other.
+    """
+    meetings = checkpointed(_meetings(attempts))
+    total = meetings.agg(F.sum("meetings")).first()[0] or 1
+    pairs = checkpointed(_mark_links(meetings, total))
+    groups = connected_components(pairs.where("linked AND a < b").select("a", "b"))
+    tallies = [
+        attempts.selectExpr("explode(array_distinct(templates)) AS template", "1 AS logs"),
+        pairs.selectExpr("a AS template", "meetings", "if(linked, meetings, 0) AS inside"),
+    ]
     recurring = checkpointed(
-        attempts.select(F.explode(F.array_distinct("templates")).alias("template"))
-        .groupBy("template")
-        .count()
-        .where(F.col("count") >= FEWEST_ATTEMPTS)
-        .join(groups, "template", "left")
+        add_up(tallies, ["template"])
+        .where(F.col("logs") >= FEWEST_ATTEMPTS)
+        .join(groups.toDF("template", "group"), "template", "left")
         .withColumn("group", F.coalesce("group", "template"))
     )
-    commonest = F.min_by("template", F.struct(-F.col("count"), "template"))
-    names = recurring.groupBy("group").agg(commonest.alias("mode"))
-    named = salted_join(recurring, names, ["group"], *find_hot_keys(recurring, ["group"]))
-    return named.select("template", "mode")
+    modes = recurring.groupBy("group").agg(
+        F.min_by("template", F.struct(-F.col("logs"), "template")).alias("mode"),
+        F.sum("logs").alias("size"),
+        F.sum("meetings").alias("mode_meetings"),
+    )
+    beside_own = (F.col("inside") + 1) / (F.col("mode_meetings") + 2)
+    beside_others = (F.col("meetings") - F.col("inside") + 1) / (total - F.col("mode_meetings") + 2)
+    return salted_join(recurring, modes, ["group"], *find_hot_keys(recurring, ["group"])).select(
+        "template", "mode", "size", F.log(beside_own / beside_others).alias("weight")
+    )
 
 
 def assign_modes(attempts: DataFrame, modes: DataFrame) -> DataFrame:
-    """Each attempt with the ``mode`` of most of its templates, and that ``mode_share`` of them."""
+    """Each attempt with the likeliest ``mode`` for its templates, by naive Bayes.
+
+    ``mode_share`` is the share of its ``template_count`` distinct templates that are of that mode.
+    """
     seen = attempts.select(*_ATTEMPT, F.array_distinct("templates").alias("templates")).select(
         *_ATTEMPT,
         F.size("templates").alias("template_count"),
         F.explode_outer("templates").alias("template"),
     )
-    winner = F.min(F.struct((-F.col("votes")).alias("lead"), "mode"))
+    score = F.log(F.max("size")) + F.sum("weight")
+    winner = F.max(F.struct("score", "mode", "votes"))
     fallback = F.when(F.col("template_count") == 0, SILENT_MODE).otherwise(RARE_MODE)
     return (
         salted_join(seen, modes, ["template"], *find_hot_keys(seen, ["template"]), "left")
         .groupBy(*_ATTEMPT, "template_count", "mode")
-        .agg(F.count("mode").alias("votes"))
+        .agg(score.alias("score"), F.count("mode").alias("votes"))
         .groupBy(*_ATTEMPT, "template_count")
         .agg(
             F.coalesce(winner["mode"], fallback).alias("mode"),
-            F.try_divide(F.max("votes"), "template_count").alias("mode_share"),
+            F.try_divide(winner["votes"], "template_count").alias("mode_share"),
         )
     )
 

@@ -28,6 +28,6 @@ def dataset_queries() -> dict[str, Query]:
     return {
         name: function
         for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and _is_query(function)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
     }

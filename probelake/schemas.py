@@ -93,6 +93,11 @@ def struct_of(*groups: Fields) -> T.StructType:
     )
 
 
+def fields_of(struct: T.StructType) -> Fields:
+    """The reverse of ``struct_of``."""
+    return {field.name: field.dataType for field in struct}
+
+
 def record_schema(test: str) -> T.StructType:
     """The full schema of a test's records: the base fields plus its own ``test_keys``."""
     return struct_of(BASE_FIELDS, {"test_keys": struct_of(RESULT_FIELDS[test])})

@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from probelake.parallel import send_with_jobs, shuffle_tasks
-from probelake.schemas import BINARY, LONG, TIME, Fields, struct_of
+from probelake.schemas import BINARY, LONG, TIME, fields_of, struct_of
 from probelake.sources import filesystem
 
 send_with_jobs(__name__)
@@ -85,14 +84,10 @@ def _spread(requests: DataFrame, *columns: str) -> DataFrame:
     return requests.repartition(shuffle_tasks(requests.sparkSession), *columns)
 
 
-def _schema_with(frame: DataFrame, fields: Fields) -> T.StructType:
-    return struct_of({field.name: field.dataType for field in frame.schema}, fields)
-
-
 def describe_objects(keys: DataFrame, root: str) -> DataFrame:
     """Add each ``object_key``'s ``size_bytes`` and ``modified_at``, null if it is absent."""
     describe = partial(_describe, filesystem.full_uri(keys.sparkSession, root))
-    schema = _schema_with(keys, {"size_bytes": LONG, "modified_at": TIME})
+    schema = struct_of(fields_of(keys.schema), {"size_bytes": LONG, "modified_at": TIME})
     return _spread(keys, "object_key").mapInArrow(describe, schema)
 
 
@@ -105,5 +100,5 @@ def fetch_lines(objects: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -
     starts = F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))
     pieces = objects.where(size > 0).withColumn("_start", F.explode(starts))
     fetch = partial(_fetch, filesystem.full_uri(objects.sparkSession, root), piece_bytes)
-    schema = _schema_with(pieces, {"raw_line": BINARY})
+    schema = struct_of(fields_of(pieces.schema), {"raw_line": BINARY})
     return _spread(pieces, "object_key", "_start").mapInArrow(fetch, schema).drop("_start")

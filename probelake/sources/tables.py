@@ -136,6 +136,11 @@ class PartitionedTable(Table):
         """Make ``rows`` the whole table."""
         return self._write(rows, self._sizes(rows), "overwrite")
 
+    def overwrite_directly(self, rows: DataFrame) -> None:
+        """Like ``overwrite``, in one pass and without a shuffle; for tables of a few partitions."""
+        writer = _writer(rows.select(*self.fields), "overwrite")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
+
     def replace(self, rows: DataFrame, scope: Scope) -> Counter[Partition]:
         """Make ``rows`` the content of the partitions in ``scope``, and touch no other.
 

@@ -24,11 +24,13 @@ def _definitions(statement: str) -> dict[str, str]:
     return found
 
 
+def with_definitions(statement: str) -> str:
+    """``statement`` together with the shared definitions that it uses, ready to run."""
+    shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _definitions(statement).items())
+    return f"WITH {shared}\nSELECT * FROM (\n{statement})" if shared else statement
+
+
 def statement_of(query: Callable) -> str | None:
     """The complete SQL statement for ``query``, or None if it has none."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not path.exists():
-        return None
-    statement = path.read_text(encoding="utf-8")
-    shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _definitions(statement).items())
-    return f"WITH {shared}\nSELECT * FROM (\n{statement})" if shared else statement
+    return with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None

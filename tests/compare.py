@@ -8,7 +8,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from probelake.sources.dataset import TABLE_FIELDS, table_path
-from probelake.statements import statement_of
+from probelake.statements import statement_of, with_definitions
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -24,6 +24,12 @@ def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """The rows that DuckDB gives for ``statement`` over the tables in ``data_dir``."""
+    with database(data_dir) as connection:
+        return connection.sql(with_definitions(statement)).fetchall()
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
