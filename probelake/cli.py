@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from probelake.catalog import HTTP_REQUESTS, MONTHS, TESTS, month_range, units_of
 from probelake.operators.countries import RANKING_YEAR, TOP_COUNTRIES
 from probelake.plans.audits.lake import audit_integrity, audit_repeated_ids, audit_time_zones
+from probelake.plans.loading.datasets import extract, pack
 from probelake.plans.loading.incremental import append_new_objects, resume
 from probelake.plans.loading.load import load
 from probelake.plans.loading.restore import import_monthly_folders
@@ -26,6 +27,12 @@ from probelake.sources.raw import FileSource, PackedSource, RawSource
 # A command may return a summary of what it did, whose first rows are printed.
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_FILES_OPTION = {
+    "nargs": 2,
+    "metavar": ("MANIFEST_PREFIX", "OBJECT_ROOT"),
+    "help": "a manifest's path up to its month, and the folder that its keys are relative to",
+}
+
 
 def _source(spark: SparkSession, options: Namespace) -> RawSource:
     if options.dataset:
@@ -73,6 +80,16 @@ def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     return lake.slice_sizes(units)
 
 
+def _pack(spark: SparkSession, options: Namespace) -> None:
+    """Pack manifests and their objects, line by line, into the tables of a dataset folder."""
+    pack(FileSource(spark, *options.files), options.months, options.output)
+
+
+def _extract(spark: SparkSession, options: Namespace) -> None:
+    """Write typed records with their results as the measurements of a dataset folder."""
+    extract(_source(spark, options), units_of(options.tests, options.months), options.output)
+
+
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Write the lake's dangling keys, wrong time zones and repeated ids as three tables."""
     facts, times, reports = Lake(spark, options.lake).read_star()
@@ -122,12 +139,7 @@ def _months(text: str) -> list[str]:
 
 def _takes_source(parser: ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
-    source.add_argument(
-        "--files",
-        nargs=2,
-        metavar=("MANIFEST_PREFIX", "OBJECT_ROOT"),
-        help="a manifest's path up to its month, and the folder that its keys are relative to",
-    )
+    source.add_argument("--files", **_FILES_OPTION)
     source.add_argument("--dataset", help="a dataset folder with the same lines as tables")
 
 
@@ -187,6 +199,10 @@ def build_parser() -> ArgumentParser:
     add("import", _import, _takes_lake, _takes_units).add_argument(
         "--folders", required=True, help="the folder that holds one folder per test"
     )
+    add("pack", _pack, _takes_months, _takes_output).add_argument(
+        "--files", required=True, **_FILES_OPTION
+    )
+    add("extract", _extract, _takes_source, _takes_units, _takes_output)
     add("audit", _audit, _takes_lake, _takes_output)
     add("repair-times", _repair_times, _takes_lake)
     add("compact", _compact, _takes_lake, _takes_output)

@@ -40,10 +40,12 @@ def _sent_values(lines: DataFrame, tests: Collection[str]) -> DataFrame:
         owners = [test for test in tests if name in RESULT_FIELDS[test]]
         results.append(f"{value(f'test_keys.{name}', owners, kind.simpleString())} AS {name}")
     not_blank = " OR ".join(f"{reading} IS NOT NULL" for reading in readings)
+    has_results = " OR ".join(f"{reading}.test_keys IS NOT NULL" for reading in readings)
     return lines.withColumns(readings).selectExpr(
         *lines.columns,
         *base,
         *results,
+        f"{has_results} AS has_results",
         f"{value('test_name')} AS claimed_test",
         f"({not_blank}) AND {value(UNREADABLE)} IS NULL AS well_formed",
     )
@@ -52,10 +54,10 @@ def _sent_values(lines: DataFrame, tests: Collection[str]) -> DataFrame:
 def parse_lines(lines: DataFrame, tests: Collection[str] = TESTS) -> DataFrame:
     """Read every ``raw_line`` under the full schema of its ``test_name``, one of ``tests``.
 
-    Adds the base fields and the members of ``test_keys`` as columns, the line's own test name as
-    ``claimed_test``, and ``well_formed``: whether the line is a JSON object in which each field of
-    the schema is absent, null or of its type. That verdict is the same whichever columns are used
-    afterwards, which is not so with Spark's JSON file source.
+    Adds the base fields and the members of ``test_keys`` as columns, ``has_results`` for whether
+    that object is there, the line's own test name as ``claimed_test``, and ``well_formed``: whether
+    the line is a JSON object in which each field of the schema is absent, null or of its type. That
+    verdict is the same whichever columns are used afterwards, unlike with Spark's JSON file source.
     """
     sent = _sent_values(lines, tests)
     typed, well_formed = {}, F.col("well_formed")

@@ -1,6 +1,6 @@
 """Assigning objects and their records to the units whose manifests list them."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from probelake.operators.records import accepted_records, tag_tests
 from probelake.operators.skew import find_hot_keys, salted_join
 from probelake.schemas import FACT_COLUMNS, UNIT_COLUMNS
 
-_STAR_INPUTS = (*FACT_COLUMNS, "report_filename")
-UNIT_RECORD_COLUMNS = (*UNIT_COLUMNS, *_STAR_INPUTS, "times_listed")
+# The fields of a record from which the star is built.
+STAR_INPUTS = (*FACT_COLUMNS, "report_filename")
 
 # Keys are broadcast up to this measured size, counting a fixed overhead for each.
 BROADCAST_BYTES = 64 * 2**20
@@ -30,12 +30,14 @@ def unit_keys(listed: DataFrame, units: Collection[Unit]) -> DataFrame:
     )
 
 
-def unit_records(object_lines: DataFrame, keys: DataFrame) -> DataFrame:
+def unit_records(
+    object_lines: DataFrame, keys: DataFrame, fields: Sequence[str] = STAR_INPUTS
+) -> DataFrame:
     """The accepted records in ``object_lines``, once for each unit that has their key.
 
     Raw lines are never shuffled. If the keys are small enough to broadcast, unwanted lines go
-    before they are parsed. Otherwise all lines are parsed where they lie, and only the few
-    columns that the star needs travel to the join.
+    before they are parsed. Otherwise all lines are parsed where they lie, and only their
+    ``fields`` travel to the join.
     """
     keys = keys.select(*UNIT_COLUMNS, "object_key", "times_listed")
     size, lowest, highest, tests = keys.agg(
@@ -51,6 +53,6 @@ def unit_records(object_lines: DataFrame, keys: DataFrame) -> DataFrame:
     if size <= BROADCAST_BYTES:
         records = accepted_records(lines.join(F.broadcast(keys), on), tests)
     else:
-        narrow = accepted_records(lines, tests).select(*on, "line_no", *_STAR_INPUTS)
+        narrow = accepted_records(lines, tests).select(*on, "line_no", *fields)
         records = salted_join(narrow, keys, on, *find_hot_keys(lines, on))
-    return records.select(*UNIT_RECORD_COLUMNS)
+    return records.select(*UNIT_COLUMNS, *fields, "times_listed")

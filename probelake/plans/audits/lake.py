@@ -100,7 +100,7 @@ def audit_repeated_ids(facts: DataFrame) -> DataFrame:
 
     A plain count finds them first, so that only their few rows are compared column by column.
     """
-    key, values = ["test_name", "id"], [name for name in FACT_COLUMNS if name != "id"]
+    key, values = ["id", "test_name"], [name for name in FACT_COLUMNS if name != "id"]
     identified = facts.where(F.isnotnull("id"))
     stored = identified.groupBy(*UNIT_COLUMNS, *FACT_COLUMNS).agg(F.count("*").alias("copies"))
     several = (F.sum("copies") > F.max("copies")).alias("several")
@@ -108,7 +108,7 @@ def audit_repeated_ids(facts: DataFrame) -> DataFrame:
     differing = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in values]
     return (
         salted_join(stored, repeated, key, *find_hot_keys(identified, key))
-        .groupBy(*key)
+        .groupBy("test_name", "id")
         .agg(
             F.sum("copies").alias("row_count"),
             F.count_distinct(F.struct(*values)).alias("variant_count"),

@@ -8,14 +8,12 @@ from pyspark.sql import SparkSession
 from probelake.catalog import Unit
 from probelake.operators.measurements import of_tests
 from probelake.parallel import concurrently
-from probelake.schemas import FACT_TABLE, REPORT_TABLE, STAR_TABLES, TIME_TABLE
+from probelake.schemas import STAR_TABLES
 from probelake.scratch import new_folder
-from probelake.sources.dataset import read_table
+from probelake.sources.dataset import STAR_EXPORTS, read_table
 from probelake.sources.lake import Lake
 from probelake.sources.monthly_folders import MonthlyFolders
 
-_EXPORTS = {FACT_TABLE: "lake_facts", TIME_TABLE: "lake_times", REPORT_TABLE: "lake_reports"}
-
 
 def import_monthly_folders(source: MonthlyFolders, lake: Lake, units: Collection[Unit]) -> None:
     """Copy each folder that ``source`` has for ``units`` into its slice, row for row.
@@ -38,6 +36,6 @@ def restored_lake(
 ) -> Lake:
     """A new, writable lake with the rows of a dataset's star ``tables``, or those of one test."""
     lake = Lake(spark, new_folder(spark, "lake"))
-    rows = {table: read_table(spark, data_dir, _EXPORTS[table]) for table in tables}
+    rows = {table: read_table(spark, data_dir, STAR_EXPORTS[table]) for table in tables}
     lake.append({table: of_tests(rows[table], test) if test else rows[table] for table in tables})
     return lake

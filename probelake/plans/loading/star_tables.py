@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probelake.catalog import HTTP_REQUESTS, month_range
+from probelake.catalog import HTTP_REQUESTS
 from probelake.operators.measurements import of_tests
 from probelake.operators.star import fact_rows, report_rows, time_rows
 from probelake.plans.loading.restore import restored_lake
@@ -47,4 +47,5 @@ def time_month_range_read(
 ) -> DataFrame:
     """Store a test's time dimension in folders, and read one year from a range of deliveries."""
     lake = restored_lake(spark, data_dir, [TIME_TABLE], test)
-    return read_times(lake, test, month_range(first_month, last_month), year)
+    stored = lake.times.values_under((test,))
+    return read_times(lake, test, [m for m in stored if first_month <= m <= last_month], year)

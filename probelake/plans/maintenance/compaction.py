@@ -3,29 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.operators.groups import join_null_safe
-from probelake.operators.star import distinct_facts
-from probelake.schemas import FACT_COLUMNS, FACT_FIELDS, INT, UNIT_FIELDS
+from probelake.schemas import FACT_COLUMNS, FACT_FIELDS, INT, LONG, UNIT_FIELDS
 from probelake.scratch import checkpointed, new_folder
 from probelake.sources.dataset import read_table
 from probelake.sources.tables import PartitionedTable
 
-_FIELDS = {**FACT_FIELDS, **UNIT_FIELDS, "year": INT, "month": INT}
+_FIELDS = {**FACT_FIELDS, **UNIT_FIELDS, "copies": LONG, "year": INT, "month": INT}
+_FACT = (*FACT_COLUMNS, "test_name")
 _FOLDERS = ("test_name", "year", "month")
 
 
 class CompactionError(RuntimeError):
-    """The compacted table lacks facts of the original."""
+    """The compacted table does not have the facts of the original."""
 
 
 def compact_facts(facts: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with each fact once, under the first month that delivered it.
+    """Overwrite ``path`` with each fact once, with its first month and its number of ``copies``.
 
     The written files are then checked against ``facts``. Returns, per folder, the rows before and
     after, and how many facts had been stored under several months.
     """
     compacted = checkpointed(
-        facts.groupBy("test_name", *FACT_COLUMNS)
+        facts.groupBy(*_FACT)
         .agg(
             F.min("bucket_month").alias("bucket_month"),
             F.max("bucket_month").alias("last_month"),
@@ -45,10 +44,15 @@ def compact_facts(facts: DataFrame, path: str) -> DataFrame:
 
 
 def check_complete(facts: DataFrame, compacted: DataFrame) -> None:
-    """Raise ``CompactionError`` unless each of ``facts`` is in ``compacted``."""
-    original = distinct_facts(facts)
-    if lost := join_null_safe(original, compacted, original.columns, "left_anti").count():
-        raise CompactionError(f"{lost} facts are missing from the compacted table")
+    """Raise ``CompactionError`` unless ``compacted``, with its ``copies``, amounts to ``facts``.
+
+    Counts and sums of 64-bit hashes are compared, which takes one scan of each and no join.
+    """
+    digest = F.xxhash64(*_FACT, *map(F.isnull, _FACT)).cast("decimal(20, 0)")
+    sides = facts.selectExpr(*_FACT, "1 AS rows").union(compacted.selectExpr(*_FACT, "-copies"))
+    lost, altered = sides.agg(F.sum("rows"), F.sum(digest * F.col("rows"))).first()
+    if lost or altered:
+        raise CompactionError(f"the compacted table differs from the original, {lost} rows short")
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,9 @@ from probelake.sources.dataset import read_tables
 from probelake.sources.tables import KeyedTable, PartitionedTable
 
 _FIELDS = {"test_name": STRING, **FACT_FIELDS, "bucket_month": STRING}
-_KEY = ("test_name", "id")
+
+# The id comes first, because rows are sorted by this key and only its first bytes sort fast.
+_KEY = ("id", "test_name")
 _VALUES = tuple(name for name in FACT_COLUMNS if name not in _KEY)
 
 
@@ -44,7 +46,8 @@ def resolve_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     return contest.select(
-        *_KEY,
+        "test_name",
+        "id",
         *(f"winner.{name}" for name in (*_VALUES, "bucket_month")),
         action.alias("action"),
         former["bucket_month"].alias("former_month"),

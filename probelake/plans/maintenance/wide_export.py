@@ -14,9 +14,9 @@ from probelake.sources.tables import PartitionedTable
 
 
 def _lookup(dimension: DataFrame, keys: Sequence[str], own_key: str, **values: str) -> DataFrame:
-    """One row per key, with the smallest of each of ``values``. The last key is ``own_key``."""
+    """One row per key, with the smallest of each of ``values``. The first key is ``own_key``."""
     smallest = [F.min(column).alias(name) for name, column in values.items()]
-    return dimension.withColumnRenamed(own_key, keys[-1]).groupBy(*keys).agg(*smallest)
+    return dimension.withColumnRenamed(own_key, keys[0]).groupBy(*keys).agg(*smallest)
 
 
 def widen(
@@ -26,9 +26,9 @@ def widen(
 
     Dimensions are first reduced to one row per key, so lookups neither add nor lose facts.
     """
-    measured = [*UNIT_COLUMNS, "measurement_start_time"]
-    started = [*UNIT_COLUMNS, "test_start_time"]
-    report, country = [*UNIT_COLUMNS, "report_id"], ["probe_cc"]
+    measured = ["measurement_start_time", *UNIT_COLUMNS]
+    started = ["test_start_time", *UNIT_COLUMNS]
+    report, country = ["report_id", *UNIT_COLUMNS], ["probe_cc"]
     key_sets = [measured, started, report, country]
     date_fields = {f"measured_{field}": field for field in ("year", "month", "day")}
     lookups = [

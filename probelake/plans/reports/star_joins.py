@@ -10,7 +10,7 @@ from probelake.sources.dataset import read_tables
 
 def count_by_start_hour(facts: DataFrame, times: DataFrame) -> DataFrame:
     """Facts and reports per test, and per stored weekday and hour of the test's start."""
-    start = ["test_name", "test_start_time"]
+    start = ["test_start_time", "test_name"]
     per_report = distinct_facts(facts).groupBy(*start, "report_id").count()
     hours = times.withColumnRenamed("start_time", "test_start_time")
     hours = hours.select(*start, "weekday", "hour").distinct()
@@ -25,7 +25,7 @@ def count_by_start_hour(facts: DataFrame, times: DataFrame) -> DataFrame:
 
 def summarise_reports(facts: DataFrame, reports: DataFrame) -> DataFrame:
     """Size, time span and files of each report that is in both tables."""
-    report = ["test_name", "report_id"]
+    report = ["report_id", "test_name"]
     contents = (
         distinct_facts(facts)
         .groupBy(*report)
@@ -40,7 +40,8 @@ def summarise_reports(facts: DataFrame, reports: DataFrame) -> DataFrame:
         F.count_distinct("report_filename").alias("file_count"),
         F.min("report_filename").alias("first_filename"),
     )
-    return contents.join(files, report)
+    summary = contents.join(files, report)
+    return summary.select("test_name", *summary.drop("test_name").columns)
 
 
 def start_weekday_hours(spark: SparkSession, data_dir: str) -> DataFrame:

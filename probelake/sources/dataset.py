@@ -1,4 +1,7 @@
-"""A dataset folder: the project's tables side by side, each as ``NAME.parquet``."""
+"""A dataset folder: the project's tables side by side, each as ``NAME.parquet``.
+
+A lake's root folder will also do. Its star tables then stand in for the ``STAR_EXPORTS``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,15 +10,19 @@ from probelake.schemas import (
     BASE_FIELDS,
     BINARY,
     FACT_FIELDS,
+    FACT_TABLE,
     INT,
     LONG,
     REPORT_FIELDS,
+    REPORT_TABLE,
     STRING,
     TIME,
     TIME_FIELDS,
+    TIME_TABLE,
     UNIT_FIELDS,
     struct_of,
 )
+from probelake.sources import filesystem
 from probelake.sources.load_log import ENTRY_FIELDS
 
 TABLE_FIELDS = {
@@ -37,6 +44,10 @@ TABLE_FIELDS = {
     "population": {"iso_code_3": STRING, "country_name": STRING, "year": INT, "value": LONG},
 }
 
+# The tables that hold a copy of each star table.
+STAR_EXPORTS = {FACT_TABLE: "lake_facts", TIME_TABLE: "lake_times", REPORT_TABLE: "lake_reports"}
+_ORIGINALS = {export: table for table, export in STAR_EXPORTS.items()}
+
 # A backlog is worked off in batches of about this many bytes of input.
 BYTES_PER_BATCH = 16 * 2**30
 
@@ -48,7 +59,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema."""
-    return spark.read.schema(struct_of(TABLE_FIELDS[name])).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name in _ORIGINALS and not filesystem.exists(spark, path):
+        path = f"{data_dir}/{_ORIGINALS[name]}"
+    return spark.read.schema(struct_of(TABLE_FIELDS[name])).parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -72,7 +86,9 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read a table's files as they arrive."""
+    path = table_path(data_dir, name)
+    if filesystem.is_file(spark, path):
+        # A stream takes only a folder or a pattern.
+        path = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(struct_of(TABLE_FIELDS[name]))
-    # A stream takes a folder or a pattern. The pattern also matches a table that is one file.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and authority that Spark would assume for it."""
     filesystem, location = _resolve(spark, path)

@@ -33,6 +33,12 @@ def listed_keys(
     return manifest_lines.where(wanted).select(_month_in("manifest_name"), "object_key")
 
 
+def manifest_lines_of(listed: DataFrame) -> DataFrame:
+    """The reverse of ``listed_keys``."""
+    name = F.format_string(_manifest_name(MANIFEST_PREFIX, "%s"), "bucket_month")
+    return listed.select(name.alias("manifest_name"), "object_key")
+
+
 def read_manifests(
     spark: SparkSession, prefix: str, months: Collection[str], line_end: str | None = None
 ) -> DataFrame:

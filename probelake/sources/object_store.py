@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.parallel import send_with_jobs, shuffle_tasks
@@ -28,6 +28,8 @@ PIECE_BYTES = 8 * 2**20
 # Most objects are tiny, so a task's speed depends on how many requests it keeps in flight.
 REQUESTS_AT_ONCE = 16
 
+_LINES_OF_A_PIECE = pa.list_(pa.binary())
+
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     store, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
@@ -73,10 +75,11 @@ def _fetch(
             for offset in range(0, batch.num_rows, REQUESTS_AT_ONCE):
                 pieces = batch.slice(offset, REQUESTS_AT_ONCE)
                 keys, starts = pieces["object_key"].to_pylist(), pieces["_start"].to_pylist()
-                fetched = list(pool.map(lines_starting_in, keys, starts))
-                owners = np.repeat(np.arange(len(fetched)), [len(lines) for lines in fetched])
-                lines = pa.array([line for lines in fetched for line in lines], pa.binary())
-                yield pieces.take(owners).append_column("raw_line", lines)
+                fetched = pa.array(pool.map(lines_starting_in, keys, starts), _LINES_OF_A_PIECE)
+                owners = fetched.value_parent_indices().to_numpy()
+                places = np.arange(len(owners)) - fetched.offsets.to_numpy()[owners] + 1
+                rows = pieces.take(owners).append_column("_place", pa.array(places))
+                yield rows.append_column("raw_line", fetched.flatten())
 
 
 def _spread(requests: DataFrame, *columns: str) -> DataFrame:
@@ -91,14 +94,38 @@ def describe_objects(keys: DataFrame, root: str) -> DataFrame:
     return _spread(keys, "object_key").mapInArrow(describe, schema)
 
 
+def _pieces(objects: DataFrame, piece_bytes: int) -> DataFrame:
+    size = F.col("size_bytes")
+    starts = F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))
+    return objects.where(size > 0).withColumn("_start", F.explode(starts))
+
+
+def _lines_of(pieces: DataFrame, root: str, piece_bytes: int) -> DataFrame:
+    fetch = partial(_fetch, filesystem.full_uri(pieces.sparkSession, root), piece_bytes)
+    schema = struct_of(fields_of(pieces.schema), {"_place": LONG, "raw_line": BINARY})
+    return _spread(pieces, "object_key", "_start").mapInArrow(fetch, schema)
+
+
 def fetch_lines(objects: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """One row per line of the described ``objects``, with its bytes as ``raw_line``.
 
     An object that exists but cannot be read fails the task, and Spark tries again.
     """
-    size = F.col("size_bytes")
-    starts = F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))
-    pieces = objects.where(size > 0).withColumn("_start", F.explode(starts))
-    fetch = partial(_fetch, filesystem.full_uri(objects.sparkSession, root), piece_bytes)
-    schema = struct_of(fields_of(pieces.schema), {"raw_line": BINARY})
-    return _spread(pieces, "object_key", "_start").mapInArrow(fetch, schema).drop("_start")
+    return _lines_of(_pieces(objects, piece_bytes), root, piece_bytes).drop("_start", "_place")
+
+
+def fetch_numbered_lines(
+    objects: DataFrame, root: str, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Like ``fetch_lines`` for distinct objects, with each line's ``line_no`` from 1.
+
+    Only objects of several pieces are read twice, first to count the lines of each piece.
+    """
+    pieces, piece = _pieces(objects, piece_bytes), ["object_key", "_start"]
+    followed = pieces.where(F.col("_start") + piece_bytes < F.col("size_bytes"))
+    counts = _lines_of(followed, root, piece_bytes).groupBy(*piece).count()
+    in_order = Window.partitionBy("object_key").orderBy("_start")
+    before = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    placed = pieces.join(counts, piece, "left").withColumn("_before", F.zeroifnull(before))
+    line_no = (F.col("_before") + F.col("_place")).alias("line_no")
+    return _lines_of(placed, root, piece_bytes).select(*objects.columns, line_no, "raw_line")

@@ -1,7 +1,7 @@
 """Where a load gets its manifests and objects from."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from probelake.catalog import Unit
 from probelake.operators.records import accepted_records
-from probelake.operators.units import UNIT_RECORD_COLUMNS, unit_keys, unit_records
-from probelake.schemas import TIME
+from probelake.operators.units import STAR_INPUTS, unit_keys, unit_records
+from probelake.schemas import TIME, UNIT_COLUMNS
 from probelake.sources import filesystem
 from probelake.sources.dataset import read_lines_to_parse, read_table, table_path
 from probelake.sources.manifests import MANIFEST_PREFIX, listed_keys, read_manifests
@@ -36,8 +36,8 @@ class RawSource(ABC):
         """Add ``size_bytes`` and ``modified_at`` to ``keys``, null where the object is absent."""
 
     @abstractmethod
-    def records(self, keys: DataFrame) -> DataFrame:
-        """The records in the objects of ``keys``, with the ``UNIT_RECORD_COLUMNS``."""
+    def records(self, keys: DataFrame, fields: Sequence[str] = STAR_INPUTS) -> DataFrame:
+        """The unit, ``fields`` and ``times_listed`` of each record in the objects of ``keys``."""
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,10 @@ class FileSource(RawSource):
     def describe(self, keys: DataFrame) -> DataFrame:
         return describe_objects(keys, self.object_root)
 
-    def records(self, keys: DataFrame) -> DataFrame:
+    def records(self, keys: DataFrame, fields: Sequence[str] = STAR_INPUTS) -> DataFrame:
         objects = keys if "size_bytes" in keys.columns else self.describe(keys)
-        return accepted_records(fetch_lines(objects, self.object_root)).select(*UNIT_RECORD_COLUMNS)
+        records = accepted_records(fetch_lines(objects, self.object_root))
+        return records.select(*UNIT_COLUMNS, *fields, "times_listed")
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,8 @@ class PackedSource(RawSource):
     def describe(self, keys: DataFrame) -> DataFrame:
         return keys.join(self._listing(), "object_key", "left")
 
-    def records(self, keys: DataFrame) -> DataFrame:
-        return unit_records(read_lines_to_parse(self.spark, self.data_dir), keys)
+    def records(self, keys: DataFrame, fields: Sequence[str] = STAR_INPUTS) -> DataFrame:
+        return unit_records(read_lines_to_parse(self.spark, self.data_dir), keys, fields)
 
     def _listing(self) -> DataFrame:
         """The store's listing or, in a dataset without one, as much of it as the lines tell."""

@@ -118,6 +118,11 @@ class PartitionedTable(Table):
         """All rows, or those of the partitions in ``scope``; no other files are even listed."""
         return super().read() if scope is None else self._read(self._folders(scope).values())
 
+    def values_under(self, partition: Partition) -> list[str]:
+        """The values of the next partition column that have a folder under ``partition``."""
+        folders = self._folders([partition], len(partition) + 1)
+        return sorted(names[-1].partition("=")[2].replace(_NO_VALUE, "") for names in folders)
+
     def append(self, rows: DataFrame) -> Counter[Partition]:
         """Add ``rows`` as new files."""
         return self._write(rows, self._sizes(rows), "append")

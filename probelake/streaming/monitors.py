@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probelake.functions.times import year_month
-from probelake.operators.measurements import SERIES, count_failures, outcomes, verdicts
+from probelake.operators.measurements import SERIES, count_failures, verdicts
 from probelake.schemas import DOUBLE, INT, LONG, STRING, TIME
 from probelake.scratch import new_folder
 from probelake.sources.tables import KeyedTable
+from probelake.streaming.repeats import first_arrivals
 from probelake.streaming.runner import arrivals, start
 
 WINDOW_LENGTH = "24 hours"
@@ -30,7 +31,8 @@ def start_failure_windows(
 ) -> StreamingQuery:
     """Keep a ``window_table`` current. A late outcome revises the windows that it falls into."""
     window = F.window("measurement_start_time", WINDOW_LENGTH, WINDOW_STEP)
-    rates = count_failures(outcomes(measurements), "test_name", "probe_cc", window).withColumns(
+    outcomes = first_arrivals(verdicts(measurements))
+    rates = count_failures(outcomes, "test_name", "probe_cc", window).withColumns(
         {
             "window_start": F.col("window.start"),
             "failure_rate": F.col("failure_count") / F.col("outcome_count"),

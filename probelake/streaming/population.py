@@ -14,6 +14,7 @@ from probelake.schemas import FACT_COLUMNS
 from probelake.scratch import new_folder
 from probelake.sources.csv_files import read_report, write_report
 from probelake.sources.dataset import read_tables
+from probelake.streaming.repeats import first_arrivals
 from probelake.streaming.runner import arrivals, start
 
 
@@ -25,11 +26,9 @@ def start_population_report(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the CSV file at ``path`` current with the yearly facts of the ``reported`` countries."""
+    dated = of_tests(measurements, HTTP_REQUESTS).where(F.isnotnull("measurement_start_time"))
     counts = (
-        in_countries(of_tests(measurements, HTTP_REQUESTS), reported)
-        .where(F.isnotnull("measurement_start_time"))
-        .select(*FACT_COLUMNS)
-        .dropDuplicates()
+        first_arrivals(in_countries(dated, reported).select(*FACT_COLUMNS))
         .groupBy("probe_cc", F.year("measurement_start_time").alias("year"))
         .count()
     )

@@ -1,0 +1,25 @@
+"""Removing repeats from a stream in which one row may be sent a vast number of times."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from probelake.parallel import send_with_jobs
+
+send_with_jobs(__name__)
+
+
+def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from alike.aggregate([]).to_batches()
+
+
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each row of ``stream`` the first time that it comes, however late its repeats.
+
+    Unlike a batch, a stream is not thinned out before the shuffle of ``dropDuplicates``, so all
+    copies of a row would meet in one task. Each task therefore first drops those that it can see.
+    """
+    return stream.mapInArrow(_thin, stream.schema).dropDuplicates()

@@ -141,6 +141,7 @@ def _source(random: Random) -> dict[str, list[dict]]:
 
 def _lake(random: Random) -> dict[str, list[dict]]:
     slices = [*product(TESTS, ["2016-04", "2016-06", "2021-01"]), ("a/b=c 1%", "07"), ("", "")]
+    slices.append((HTTP_REQUESTS, "2016-4"))
     facts, times, reports = [], [], []
     for test, month in slices:
         unit = {"test_name": test, "bucket_month": month}

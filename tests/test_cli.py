@@ -79,3 +79,13 @@ def test_a_stream_that_has_caught_up_writes_nothing(spark, odd_data, tmp_path):
     before = data_files(tmp_path)
     main(command)
     assert before and data_files(tmp_path) == before
+
+
+def test_files_are_packed_and_their_records_extracted(spark, tmp_path):
+    objects = {"a-http_requests-1": [line(factor=0.8)]}
+    files = write_files(tmp_path, {"2016-04": list(objects)}, objects)
+    target = ["--months", "2016-04", "--output", f"{tmp_path}/data"]
+    main(["pack", "--files", *files, *target])
+    main(["extract", "--dataset", f"{tmp_path}/data", *target])
+    stored = spark.read.parquet(table_path(tmp_path / "data", "measurements"))
+    assert_rows(stored.select("id", "test_keys.factor"), [("m1", 0.8)])

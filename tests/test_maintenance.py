@@ -88,8 +88,10 @@ def test_compaction_keeps_each_fact_once_under_its_first_month(spark, tmp_path):
     assert_rows(saved, [(2016, 4, 3, 1, 1), (None, None, 1, 1, 0)])
     compacted = spark.read.parquet(str(tmp_path))
     assert_rows(compacted.select("year", "bucket_month"), [(2016, "2016-05"), (None, "2016-04")])
-    with pytest.raises(CompactionError, match="1 facts"):
+    with pytest.raises(CompactionError, match="1 rows short"):
         check_complete(stored, compacted.where("year = 2016"))
+    with pytest.raises(CompactionError, match="0 rows short"):
+        check_complete(stored, compacted.replace("AA", "BB"))
 
 
 def test_time_repair_rebuilds_just_the_faulty_slices(spark, tmp_path):

@@ -15,7 +15,7 @@ from probelake.sources.dataset import read_table
 from probelake.sources.lake import Lake
 from probelake.sources.manifests import listed_keys, read_manifests
 from probelake.sources.monthly_folders import MonthlyFolders
-from probelake.sources.object_store import describe_objects, fetch_lines
+from probelake.sources.object_store import describe_objects, fetch_lines, fetch_numbered_lines
 from tests.builders import frame, measurement, write_files
 from tests.compare import assert_rows
 
@@ -57,9 +57,11 @@ def test_keys_are_taken_literally_and_stay_inside_the_store(spark, tmp_path):
 def test_an_object_read_in_pieces_gives_each_line_once(spark, tmp_path, piece_bytes):
     content = b"first\r\n\n\xe9\x85\x0c\n" + b"long" * 9 + b"\nbare\rreturn\nno end"
     (tmp_path / "key").write_bytes(content)
-    lines = fetch_lines(described(spark, tmp_path, "key", "gone"), str(tmp_path), piece_bytes)
+    request = (described(spark, tmp_path, "key", "gone"), str(tmp_path), piece_bytes)
     expected = [b"first", b"", b"\xe9\x85\x0c", b"long" * 9, b"bare", b"return", b"no end"]
-    assert_rows(lines.select("raw_line"), [(raw,) for raw in expected])
+    assert_rows(fetch_lines(*request).select("raw_line"), [(raw,) for raw in expected])
+    numbered = fetch_numbered_lines(*request).select("line_no", "raw_line")
+    assert_rows(numbered, enumerate(expected, 1))
 
 
 def test_the_country_file_is_read_by_its_header(spark, tmp_path):
