@@ -14,7 +14,7 @@ def report_links(measurements: DataFrame) -> DataFrame:
     Each report is linked only to the smallest one with that id. That connects the same reports as
     all their pairs would, with one edge per report.
     """
-    sent = measurements.select("id", "report_id").dropna()
+    sent = measurements.select("id", "report_id").where("id IS NOT NULL AND report_id IS NOT NULL")
     members = sent.distinct()
     shared = (
         members.groupBy("id")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from probelake.catalog import HTTP_REQUESTS, MONTHS, TESTS, Unit, units_of
 from probelake.functions.times import instant
-from probelake.operators.groups import add_up, stack
+from probelake.operators.groups import stack
 from probelake.operators.star import build_star
 from probelake.parallel import concurrently
 from probelake.schemas import FACT_COLUMNS, TIME_COLUMNS, UNIT_COLUMNS
@@ -83,15 +83,15 @@ def run_load(
 
 def _tally(keys: DataFrame, records: DataFrame, units: Sequence[Unit]) -> dict[Unit, Counter[str]]:
     """What each unit holds. A key listed twice counts twice, and so do its records."""
-    key_counts = keys.select(
-        *UNIT_COLUMNS,
-        F.col("times_listed").alias("key_count"),
-        F.lit(1).alias("object_count"),
-        F.isnull("size_bytes").cast("int").alias("absent_count"),
+    key_counts = keys.groupBy(*UNIT_COLUMNS).agg(
+        F.sum("times_listed").alias("key_count"),
+        F.count("*").alias("object_count"),
+        F.count_if(F.isnull("size_bytes")).alias("absent_count"),
     )
-    record_counts = records.select(*UNIT_COLUMNS, F.col("times_listed").alias("record_count"))
+    record_counts = records.groupBy(*UNIT_COLUMNS).agg(F.sum("times_listed").alias("record_count"))
     tallies: dict[Unit, Counter[str]] = {unit: Counter() for unit in units}
-    for row in add_up([key_counts, record_counts], UNIT_COLUMNS).collect():
+    # In this order each count also fills a cache that everything after it reads.
+    for row in key_counts.collect() + record_counts.collect():
         counts = row.asDict()
         unit = Unit(*map(counts.pop, UNIT_COLUMNS))
         tallies[unit].update(counts)

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from probelake.sources import filesystem
+
 # How the country file's header spells the two kinds of code.
 _CODE_HEADERS = {"alpha_2": "alpha-2", "alpha_3": "alpha-3"}
 
@@ -26,6 +28,7 @@ def write_country_codes(countries: DataFrame, path: str) -> None:
 
 def write_report(report: DataFrame, path: str, order_by: Sequence[str]) -> None:
     """Overwrite the folder ``path`` with one ordered CSV file. Meant for small summaries."""
+    filesystem.require_layout(report.sparkSession, path, "part-*.csv")
     ordered = report.repartition(1).sortWithinPartitions(*order_by)
     keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     ordered.write.mode("overwrite").options(**_DIALECT, **keep_spaces).csv(path)

@@ -1,5 +1,7 @@
 """Small folder operations, through the same Hadoop file systems that Spark reads and writes."""
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +36,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def require_layout(spark: SparkSession, folder: str, *levels: str) -> None:
+    """Raise ``FileExistsError`` unless what lies in ``folder`` fits one name pattern per level.
+
+    This keeps an overwrite from wiping a folder that was named by mistake. Hidden names are
+    ignored, and one branch stands for all.
+    """
+    for pattern in levels:
+        names = [name for name in names_in(spark, folder) if not name.startswith((".", "_"))]
+        if foreign := [name for name in names if not fnmatchcase(name, pattern)]:
+            raise FileExistsError(f"will not overwrite {folder}, which holds {foreign[0]}")
+        if not names:
+            return
+        folder = f"{folder}/{names[0]}"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     filesystem, location = _resolve(spark, path)

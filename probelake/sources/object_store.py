@@ -28,8 +28,6 @@ PIECE_BYTES = 8 * 2**20
 # Most objects are tiny, so a task's speed depends on how many requests it keeps in flight.
 REQUESTS_AT_ONCE = 16
 
-_LINES_OF_A_PIECE = pa.list_(pa.binary())
-
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     store, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
@@ -60,12 +58,14 @@ def _fetch(
 ) -> Iterator[pa.RecordBatch]:
     store, root = _connect(uri)
 
-    def lines_starting_in(key: str, start: int) -> list[bytes]:
+    def lines_starting_in(piece: dict) -> list[bytes]:
+        key, start = piece["object_key"], piece["_start"]
+        end = min(start + piece_bytes, piece["size_bytes"])
         with io.BufferedReader(store.open_input_file(f"{root}/{key}")) as stream:
             if start:
                 stream.seek(start - 1)
                 stream.readline()
-            data = stream.read(max(start + piece_bytes - stream.tell(), 0))
+            data = stream.read(max(end - stream.tell(), 0))
             if data and not data.endswith(b"\n"):
                 data += stream.readline()
         return data.splitlines()
@@ -74,8 +74,8 @@ def _fetch(
         for batch in batches:
             for offset in range(0, batch.num_rows, REQUESTS_AT_ONCE):
                 pieces = batch.slice(offset, REQUESTS_AT_ONCE)
-                keys, starts = pieces["object_key"].to_pylist(), pieces["_start"].to_pylist()
-                fetched = pa.array(pool.map(lines_starting_in, keys, starts), _LINES_OF_A_PIECE)
+                lines = pool.map(lines_starting_in, pieces.to_pylist())
+                fetched = pa.array(lines, pa.list_(pa.binary()))
                 owners = fetched.value_parent_indices().to_numpy()
                 places = np.arange(len(owners)) - fetched.offsets.to_numpy()[owners] + 1
                 rows = pieces.take(owners).append_column("_place", pa.array(places))

@@ -33,7 +33,7 @@ Scope = Collection[Partition]
 ROWS_PER_FILE = 4_000_000
 
 # No part of a write of up to this many rows is large enough to be worth splitting.
-SMALL_WRITE_ROWS = 200_000
+SMALL_WRITE_ROWS = 50_000
 
 # How Spark names the folder of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -138,11 +138,13 @@ class PartitionedTable(Table):
             return self.append(new)
 
     def overwrite(self, rows: DataFrame) -> Counter[Partition]:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. A folder that holds anything else is refused."""
+        self._require_own_folder()
         return self._write(rows, self._sizes(rows), "overwrite")
 
     def overwrite_directly(self, rows: DataFrame) -> None:
         """Like ``overwrite``, in one pass and without a shuffle; for tables of a few partitions."""
+        self._require_own_folder()
         writer = _writer(rows.select(*self.fields), "overwrite")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
@@ -168,6 +170,10 @@ class PartitionedTable(Table):
         text_folders = [name for name in self.partition_by if self.fields[name] == STRING]
         return super()._read(folders).fillna("", text_folders)
 
+    def _require_own_folder(self) -> None:
+        folders = [f"{column}=*" for column in self.partition_by]
+        filesystem.require_layout(self.spark, self.path, *folders, "part-*.parquet")
+
     def _sizes(self, rows: DataFrame) -> Counter[Partition]:
         """How many of ``rows`` belong in each partition: one number per folder."""
         counts = rows.groupBy(*self.partition_by).count().collect()
@@ -183,11 +189,13 @@ class PartitionedTable(Table):
 
     def _arranged(self, rows: DataFrame, sizes: Counter[Partition]) -> DataFrame:
         """Shuffle so that a small partition gets one file and a huge one is shared among tasks."""
-        busy = 2 * self.spark.sparkContext.defaultParallelism
-        if sizes.total() <= SMALL_WRITE_ROWS:
-            groups = {partition[:2] for partition in sizes}
-            return rows.repartition(min(len(groups), busy) or 1, *self.partition_by[:2])
-        tasks = max(math.ceil(sizes.total() / ROWS_PER_FILE), busy)
+        total, busy = sizes.total(), 2 * self.spark.sparkContext.defaultParallelism
+        branches = len({partition[:2] for partition in sizes})
+        if total <= SMALL_WRITE_ROWS:
+            return rows.repartition(min(branches, busy) or 1, *self.partition_by[:2])
+        # Files grow in number and in size alike, so that a large cluster does not shred a write.
+        worthwhile = branches + math.isqrt(total) // 50
+        tasks = max(math.ceil(total / ROWS_PER_FILE), min(worthwhile, busy))
         return rows.repartitionByRange(tasks, *self.partition_by, F.spark_partition_id())
 
     def _write_empty(self, folders: Collection[str], depth: int) -> None:

@@ -1,5 +1,6 @@
 """The load as a stream of raw lines."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from probelake.sources.lake import Lake
 from probelake.sources.raw import PackedSource
 from probelake.streaming.runner import arrivals, start
 
+logger = logging.getLogger(__name__)
+
 
 def store_lines(keys: DataFrame, lake: Lake, object_lines: DataFrame) -> None:
     """Add to the star whatever rows a batch of lines brings that it does not have yet.
@@ -28,6 +31,8 @@ def store_lines(keys: DataFrame, lake: Lake, object_lines: DataFrame) -> None:
             lake.star[table].append_new(rows)
 
     with cached(unit_records(object_lines, keys)) as records:
+        # Counting fills the cache. The three writes would otherwise race to parse the same lines.
+        logger.info("a batch of %d records", records.count())
         concurrently(lake.spark, [partial(store, *table) for table in build_star(records).items()])
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from probelake.schemas import INT, STRING
 from probelake.sources import tables
+from probelake.sources.csv_files import write_report
 from probelake.sources.literals import literal_frame
 from probelake.sources.tables import KeyedTable, PartitionedTable
 from tests.builders import data_files, data_folders
@@ -67,6 +68,16 @@ def test_overwrite_ignores_the_sessions_overwrite_mode(spark, table):
     assert_rows(table.read(), STORED[:1])
 
 
+def test_an_overwrite_refuses_a_folder_that_holds_something_else(table, rows, tmp_path):
+    for mistaken in (replace(table, path=str(tmp_path)), replace(table, partition_by=("shelf",))):
+        for overwrite in (mistaken.overwrite, mistaken.overwrite_directly):
+            with pytest.raises(FileExistsError):
+                overwrite(rows())
+    with pytest.raises(FileExistsError):
+        write_report(rows(), table.path, ["name"])
+    assert_rows(table.read(), STORED)
+
+
 def test_append_new_can_be_repeated_and_takes_nulls_as_equal(table, rows):
     for _ in range(2):
         table.append_new(rows(*STORED, ("a", 1, None, None)))
