@@ -1,7 +1,7 @@
 """The command line. Cluster, credentials and scratch folder come from Spark's own settings."""
 
 import logging
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -176,7 +176,12 @@ def _takes_report(parser: ArgumentParser) -> None:
 
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets ``command`` to the function that runs it."""
-    parser = ArgumentParser("probelake", description="Load and analyse network measurements.")
+    parser = ArgumentParser(
+        "probelake",
+        description="Load and analyse network measurements.",
+        epilog="@FILE stands for the arguments in that file, one on each line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *groups: Callable) -> ArgumentParser:
@@ -208,9 +213,12 @@ def build_parser() -> ArgumentParser:
     add("compact", _compact, _takes_lake, _takes_output)
     add("export", _export, _takes_lake, _takes_countries, _takes_output)
 
-    names = sorted(dataset_queries())
+    queries = dataset_queries()
+    names = sorted(queries)
     query, stream = add("query", _query), add("stream", _stream, _takes_output)
-    query.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n  {queries[name].__doc__.splitlines()[0]}" for name in names)
+    query.add_argument("name", choices=names, metavar="NAME", help="one of the queries below")
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     stream.add_argument("name", choices=[name for name in names if name.startswith("stream_")])
     stream.add_argument("--every", help="keep running, at an interval such as '5 minutes'")

@@ -2,8 +2,8 @@
 
 Follows Kiveris and others, "Connected Components in MapReduce and Beyond" (2014): two rewiring
 steps alternate until every component is a star around its smallest node. The number of passes
-grows with the logarithm of a chain's length. Between passes, each task also merges the edges that
-it happens to hold, which saves many of them.
+grows with the logarithm of a chain's length. Two additions save most of them: each pass sets the
+leaves aside until the end, so the graph shrinks, and each task merges the edges that it holds.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from probelake.operators.groups import add_up
+from probelake.operators.groups import stack
 from probelake.operators.skew import find_hot_keys, salted_join
 from probelake.parallel import send_with_jobs
 from probelake.scratch import staged
@@ -63,29 +63,32 @@ def _merged(edges: DataFrame) -> DataFrame:
     return staged(merged.distinct(), "components")
 
 
-def _lowest_roots(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+def _pointing_nodes(edges: DataFrame) -> DataFrame:
+    """Each node that points to another, with the ``lowest`` such and whether it ``is_leaf``."""
+    ends = stack([edges, edges.select(F.col("root").alias("node"))])
+    nodes = ends.groupBy("node").agg(
+        F.min("root").alias("lowest"), (F.count("*") == 1).alias("is_leaf")
+    )
+    return staged(nodes.where(F.isnotnull("lowest")), "components")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point each edge past its root, at the smallest node that the root itself points to."""
-    onward = _lowest_roots(edges).withColumnRenamed("node", "root")
+def _point_past(edges: DataFrame, onward: DataFrame) -> DataFrame:
+    """Move each edge from its root to where that root points in ``onward``, if it does."""
     (hot,) = find_hot_keys(edges, ["root"])
-    moved = salted_join(edges, onward, ["root"], hot, "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    moved = salted_join(edges, onward.toDF("root", "next"), ["root"], hot, "left")
+    return moved.select("node", F.coalesce("next", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node only its smallest root, and point its other roots there too."""
-    (hot,) = find_hot_keys(edges, ["node"])
-    compared = salted_join(edges, _lowest_roots(edges), ["node"], hot)
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Leave each of ``nodes`` only its smallest root, and point its other roots there too."""
+    compared = salted_join(edges, nodes, ["node"], *find_hot_keys(edges, ["node"]))
     node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return compared.select(node.alias("node"), F.col("lowest").alias("root"))
+    return staged(compared.select(node, "lowest").toDF("node", "root").distinct(), "components")
 
 
-def _only_stars(edges: DataFrame) -> bool:
-    ends = [edges.selectExpr("node", "1 AS leaving"), edges.selectExpr("root AS node", "1 AS met")]
-    return add_up(ends, ["node"]).where("leaving > 1 OR (leaving > 0 AND met > 0)").isEmpty()
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each edge past its root, at the smallest node that the root itself points to."""
+    return _point_past(edges, edges.groupBy("node").agg(F.min("root")))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -93,7 +96,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has two columns of one type, without nulls. Their direction does not matter.
     """
-    edges = _merged(edges.toDF("node", "root"))
-    while not _only_stars(edges):
-        edges = _merged(_small_star(staged(_large_star(edges), "components")))
-    return edges.unionByName(edges.selectExpr("root AS node", "root").distinct())
+    edges, set_aside = _merged(edges.toDF("node", "root")), []
+    while True:
+        nodes = _pointing_nodes(edges)
+        set_aside.append(nodes.where("is_leaf").select("node", F.col("lowest").alias("root")))
+        inner = nodes.where("NOT is_leaf")
+        if inner.isEmpty():
+            break
+        edges = _merged(_large_star(_small_star(edges, inner)))
+    members = set_aside.pop()
+    for leaves in reversed(set_aside):
+        members = staged(members.unionByName(_point_past(leaves, members)), "components")
+    return members.unionByName(members.selectExpr("root AS node", "root").distinct())

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from probelake.operators.groups import join_null_safe
-from probelake.scratch import checkpointed
+from probelake.scratch import checkpointed, staged
+
+# Values in one range of magnitude differ by about one part in this many.
+_FINENESS = 50
 
 
 def exact_percentiles(
@@ -14,15 +17,17 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group its ``size`` and, as ``p50`` and so on, the nearest-rank ``percents`` of ``value``.
 
-    No group is gathered in one task. The distinct values are cut into ranges of similar size, the
-    ranges' counts show which of them hold a wanted position, and only those are sorted.
+    No group is gathered in one task. The distinct values, which must be finite, are cut into
+    ranges, first of similar size and then by magnitude. The ranges' counts show which of them hold
+    a wanted position, and only those are sorted.
     """
+    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _FINENESS)
     tallies = checkpointed(
         frame.where(F.isnotnull(value))
         .groupBy(*keys, value)
         .agg(F.count("*").alias("rows"))
         .repartitionByRange(*keys, value)
-        .withColumn("range", F.spark_partition_id())
+        .withColumn("range", F.spark_partition_id().cast("long") * 2**32 + magnitude)
     )
 
     def holds(percent: int) -> Column:
@@ -41,7 +46,7 @@ def exact_percentiles(
     so_far = F.sum("rows").over(Window.partitionBy(*keys, "range").orderBy(value))
     picks = [F.max(F.when(holds(p), F.col(value))).alias(f"p{p}") for p in percents]
     return (
-        join_null_safe(tallies, ranges, [*keys, "range"])
+        join_null_safe(tallies, staged(ranges, "ranges"), [*keys, "range"])
         .withColumn("before", F.col("before") + so_far - F.col("rows"))
         .groupBy(*keys, "size")
         .agg(*picks)

@@ -65,6 +65,7 @@ def salted_join(
     if not hot.hashes:
         return rows.join(lookup, list(keys), how)
     parts = F.when(F.xxhash64(*keys).isin(*hot.hashes), hot.parts).otherwise(1).cast("long")
-    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*rows.columns), parts))
+    # If the part could be null, Spark would hash every row once more just to rule that out.
+    dealt = rows.withColumn("_part", F.zeroifnull(F.pmod(F.xxhash64(*rows.columns), parts)))
     copied = lookup.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
     return dealt.join(copied, [*keys, "_part"], how).drop("_part")

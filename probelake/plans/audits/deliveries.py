@@ -58,10 +58,16 @@ def lag_distribution(measurements: DataFrame) -> DataFrame:
 
 
 def record_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate each month's typed records against what their schema intends."""
+    """A row per delivery month, with how many records break each rule of plausibility.
+
+    Well-typed records can still be nonsense, and a bad month is best noticed before it is loaded.
+    """
     return audit_quality(read_table(spark, data_dir, "measurements"))
 
 
 def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late measurements arrive, and so how long a month must stay open for reloads."""
+    """A row per test and delay in days between measuring and delivery, with the share in by then.
+
+    It tells how long to wait before the figures for a month can be called final.
+    """
     return lag_distribution(read_table(spark, data_dir, "measurements"))

@@ -132,7 +132,7 @@ def reconcile(records: DataFrame, facts: DataFrame, units: Sequence[Unit]) -> Da
     changed = F.isnotnull("id") & (F.least("only_source", "only_lake") > 0)
     differences = (
         add_up(sides, fact)
-        .groupBy(*UNIT_COLUMNS, "id")
+        .groupBy(*UNIT_COLUMNS, F.when(~places["in_both"], F.col("id")).alias("id"))
         .agg(*(F.count_if(there).alias(place) for place, there in places.items()))
         .select(*UNIT_COLUMNS, *places, changed.cast("int").alias("changed_ids"))
     )
@@ -145,23 +145,35 @@ def reconcile(records: DataFrame, facts: DataFrame, units: Sequence[Unit]) -> Da
 
 
 def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every slice for the dangling keys that failed writes leave behind."""
+    """A row per slice, with its facts that lack dimension rows, and the reverse.
+
+    The three tables are written separately, so a load that fails can leave them out of step.
+    """
     star = read_tables(spark, data_dir, "lake_facts", "lake_times", "lake_reports")
     return audit_integrity(*star)
 
 
 def time_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find slices loaded under another time zone, which make reports count facts twice."""
+    """A row per time slice, with its rows that are not in UTC and the offset that explains them.
+
+    An instant that is stored under two zones has two rows, and its facts are counted twice.
+    """
     return audit_time_zones(read_table(spark, data_dir, "lake_times"))
 
 
 def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the measurements stored in several months or with conflicting values."""
+    """A row per id that the lake holds in several months or versions, with what differs.
+
+    A load removes only exact repeats within a slice, so these are what is left to explain.
+    """
     return audit_repeated_ids(read_table(spark, data_dir, "lake_facts"))
 
 
 def source_lake_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the stored facts with what a load would give today, to see what needs reloading."""
+    """A row per unit, with the facts that only the source has, only the lake has, or both have.
+
+    Objects are rewritten and added after they were loaded. This names the units that went stale.
+    """
     source, units = PackedSource(spark, data_dir), units_of()
     facts = read_table(spark, data_dir, "lake_facts")
     return reconcile(source.records(source.keys(units)), facts, units)

@@ -34,5 +34,8 @@ def report_groups(measurements: DataFrame) -> DataFrame:
 
 
 def resubmitted_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the reports tied together by repeated measurements, under one canonical report."""
+    """A row per report that shares measurements with others, with the smallest of its group.
+
+    Probes send old measurements again in new reports, so a whole group should count as one.
+    """
     return report_groups(read_table(spark, data_dir, "measurements"))

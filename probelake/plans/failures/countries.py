@@ -115,15 +115,24 @@ def rate_correlations(measurements: DataFrame, min_quarters: int = 4) -> DataFra
 
 
 def monthly_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag months in which a country's failure rate jumps above its own previous year."""
+    """A row per test, country and month, flagged if it fails far more than in the year before.
+
+    Each country is its own baseline, so poor connections alone raise no flag.
+    """
     return rate_spikes(read_table(spark, data_dir, "measurements"))
 
 
 def failure_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date the strongest lasting change in each country's failure rate for each test."""
+    """A row per test and country, with the day that best splits its failure rate in two.
+
+    That day is the one to compare with laws, elections and other events.
+    """
     return strongest_changes(read_table(spark, data_dir, "measurements"))
 
 
 def country_failure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find countries whose failure rates move together, which points to a shared cause."""
+    """A row per two countries, with the correlation of their quarterly failure rates.
+
+    What rises and falls in many countries at once is more likely a fault than censorship.
+    """
     return rate_correlations(read_table(spark, data_dir, "measurements"))

@@ -159,5 +159,8 @@ def find_incidents(measurements: DataFrame, switch_cost: float = SWITCH_COST) ->
 
 
 def blocking_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine failures across tests and networks into incidents of whole countries."""
+    """A row per period in which tests were blocked in a country, with those tests and the networks.
+
+    It turns scattered failures into a short list of events for people to investigate.
+    """
     return find_incidents(read_table(spark, data_dir, "measurements"))

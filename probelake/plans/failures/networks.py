@@ -83,15 +83,24 @@ def peer_scores(measurements: DataFrame, min_outcomes: int = 5) -> DataFrame:
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stretches in which a test kept failing on a network, and when it recovered."""
+    """A row per run of days on which a test mostly failed on a network, and when that ended.
+
+    One bad day is noise. Several in a row are worth a look.
+    """
     return bad_day_streaks(read_table(spark, data_dir, "measurements"))
 
 
 def fallback_at_failure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each failed vanilla_tor attempt, tell whether the fronted route last worked there."""
+    """A row per failed vanilla_tor attempt, with how meek last fared there within a day.
+
+    It tells whether users who were cut off had another way out.
+    """
     return fallback_states(read_table(spark, data_dir, "measurements"))
 
 
 def network_failure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each network stands from its country, to tell local from national blocking."""
+    """A row per test and network, with a z-score of its failure rate against its country's others.
+
+    A high score points to the operator, and failures without one to the state.
+    """
     return peer_scores(read_table(spark, data_dir, "measurements"))

@@ -132,21 +132,33 @@ def garbled_texts(object_lines: DataFrame) -> DataFrame:
 
 
 def parse_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the raw lines under their tests' full schemas, results included."""
+    """A row per accepted raw line, with every field and test result as a typed column.
+
+    The star says only where and when tests ran. This also says how they turned out.
+    """
     return typed_records(read_lines_to_parse(spark, data_dir))
 
 
 def line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside every line that a load would drop, and say why."""
+    """Write the rejected raw lines to a table of their own; a row per line has the reason.
+
+    Nothing that a probe sent is then lost unseen, and the bytes are there to be examined.
+    """
     object_lines = read_lines_to_parse(spark, data_dir)
     return quarantine(object_lines, new_folder(spark, "quarantine")).drop("raw_line")
 
 
 def salvage_partial_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the facts of records with wrongly typed fields, and name those fields."""
+    """A row per line that was rejected only for wrong types, with its fact and faulty fields.
+
+    Most such lines are sound apart from one result, and the field names point to the probe's bug.
+    """
     return salvaged_facts(read_lines_to_parse(spark, data_dir))
 
 
 def garbled_text_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the texts that a load garbles because probes sent them as UTF-8."""
+    """A row per text field that was sent as UTF-8, as the load reads it and as it was meant.
+
+    Joined to the typed records, it restores failure texts and logs in other languages.
+    """
     return garbled_texts(read_lines_to_parse(spark, data_dir))

@@ -67,14 +67,20 @@ def audit_objects(listed: DataFrame, listing: DataFrame, object_lines: DataFrame
 
 
 def manifest_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the manifests into text files, and turn those into a work list per test."""
+    """A row per test, month and manifest key that mentions the test, read from text files.
+
+    It shows before a load which objects will be fetched, and which only have a similar name.
+    """
     packed = listed_keys(read_table(spark, data_dir, "manifest_lines"), MONTHS)
     prefix = write_manifests(packed, new_folder(spark, "manifests"), MONTHS)
     return work_list(read_manifests(spark, prefix, MONTHS, line_end="\n"))
 
 
 def object_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find missing, empty, incomplete, forgotten and doubly listed objects."""
+    """A row per object and way in which manifests, store and fetched lines disagree about it.
+
+    Each finding is data that a load would miss, truncate or take twice.
+    """
     manifest_lines, listing, object_lines = read_tables(
         spark, data_dir, "manifest_lines", "object_listing", "object_lines"
     )

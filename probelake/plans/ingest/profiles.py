@@ -73,10 +73,16 @@ def byte_kinds(object_lines: DataFrame) -> DataFrame:
 
 
 def schema_drift_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields that probes send but no schema keeps."""
+    """A row per test, field that its schema lacks and JSON type, with how widespread it is.
+
+    Probes gain fields faster than schemas do. This shows which would be worth adding.
+    """
     return unknown_fields(read_lines_to_parse(spark, data_dir))
 
 
 def encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many lines are really UTF-8, and so get garbled when read as ISO-8859-1."""
+    """A row per test and kind of bytes in its lines: plain ASCII, valid UTF-8 or neither.
+
+    It tells how much text the load's fixed ISO-8859-1 gets wrong.
+    """
     return byte_kinds(read_table(spark, data_dir, "object_lines"))

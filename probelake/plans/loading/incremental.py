@@ -52,7 +52,10 @@ def append_new_objects(
 def star_reload_months(
     spark: SparkSession, data_dir: str, months: Iterable[str] = BACKFILL_MONTHS
 ) -> DataFrame:
-    """Backfill some months in a copy of the stored lake, and count every slice afterwards."""
+    """Load some months again in a copy of the stored lake; a row per slice has its sizes after.
+
+    A backfill like this picks up late or corrected objects without disturbing other months.
+    """
     lake, units = restored_lake(spark, data_dir), units_of(months=months)
     load_units(PackedSource(spark, data_dir), lake, units)
     flags = [(*unit, True) for unit in units]
@@ -61,7 +64,10 @@ def star_reload_months(
 
 
 def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finish the stopped load in a copy of the stored lake, and count every unit afterwards."""
+    """Finish the stopped load in a copy of the stored lake; a row per unit says what was done.
+
+    A full load takes long enough to be interrupted, and should not have to start over.
+    """
     lake, units = restored_lake(spark, data_dir), units_of()
     lake.log.entries.append(read_table(spark, data_dir, "load_log"))
     loaded = set(resume(PackedSource(spark, data_dir), lake, units))
@@ -73,7 +79,10 @@ def star_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def star_append_new_objects(
     spark: SparkSession, data_dir: str, since: datetime = LAST_RUN
 ) -> DataFrame:
-    """Append new objects to a copy of the stored lake, and tell how their units grew."""
+    """Add recent objects to a copy of the stored lake; a row per unit says how it grew.
+
+    Between reloads, this keeps the lake fresh at the cost of reading only what is new.
+    """
     lake = restored_lake(spark, data_dir)
     audit = append_new_objects(PackedSource(spark, data_dir), lake, units_of(), since)
     added = audit.where(F.col("object_count") > 0).select(

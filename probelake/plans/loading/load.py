@@ -158,13 +158,19 @@ def stored_rows(lake: Lake, unit: Unit) -> DataFrame:
 
 
 def star_load_all_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every test and month into a new lake, and tell what each unit held."""
+    """Fill a new lake with all units; a row per unit has its keys, records and stored rows.
+
+    This is the first load of a lake, and the yardstick for every later one.
+    """
     audit = load(PackedSource(spark, data_dir), Lake(spark, new_folder(spark, "lake")))
     return audit.select(*UNIT_COLUMNS, "key_count", "record_count", *SIZE_COLUMNS.values())
 
 
 def star_load_one_unit(spark: SparkSession, data_dir: str, unit: Unit = BUSIEST_UNIT) -> DataFrame:
-    """Load one test and month into a new lake, and return the rows that were stored."""
+    """Fill a new lake with one unit, and return the rows of its three tables as stored.
+
+    It shows exactly what a load makes of one test's delivery of one month.
+    """
     lake = Lake(spark, new_folder(spark, "lake"))
     load(PackedSource(spark, data_dir), lake, [unit.test_name], [unit.bucket_month])
     return stored_rows(lake, unit)

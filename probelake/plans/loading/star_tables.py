@@ -23,17 +23,26 @@ def read_times(lake: Lake, test: str, months: Iterable[str], year: int | None =
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of every test and delivery month."""
+    """The distinct facts of each test and delivery month, from records that are already typed.
+
+    A fact says which measurement was made when, where and in which report.
+    """
     return fact_rows(of_tests(read_table(spark, data_dir, "measurements")))
 
 
 def time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time dimension of every test and delivery month."""
+    """The distinct start times of each test and delivery month, with their calendar fields.
+
+    Facts point to it twice: for the start of the measurement and for that of its report.
+    """
     return time_rows(of_tests(read_table(spark, data_dir, "measurements")))
 
 
 def report_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report dimension of every test and delivery month."""
+    """The distinct reports and file names of each test and delivery month.
+
+    It leads from a fact back to the upload that it came in.
+    """
     return report_rows(of_tests(read_table(spark, data_dir, "measurements")))
 
 
@@ -45,7 +54,10 @@ def time_month_range_read(
     last_month: str = "2017-06",
     year: int = 2016,
 ) -> DataFrame:
-    """Store a test's time dimension in folders, and read one year from a range of deliveries."""
+    """Store a test's time rows in folders, and return one year's from a range of deliveries.
+
+    Deliveries hold times of other months, so a year's instants are spread over many of them.
+    """
     lake = restored_lake(spark, data_dir, [TIME_TABLE], test)
     stored = lake.times.values_under((test,))
     return read_times(lake, test, [m for m in stored if first_month <= m <= last_month], year)

@@ -56,5 +56,8 @@ def check_complete(facts: DataFrame, compacted: DataFrame) -> None:
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compact the stored facts into a new table, and tell what that saved."""
+    """Write each stored fact once, by month of measurement; a row per folder has the savings.
+
+    Readers of the result can skip both the removal of repeats and the months they do not need.
+    """
     return compact_facts(read_table(spark, data_dir, "lake_facts"), new_folder(spark, "compacted"))

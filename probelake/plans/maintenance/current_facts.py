@@ -84,7 +84,10 @@ class CurrentFacts:
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the stored facts to one row per measurement, and merge the new delivery into them."""
+    """Merge the typed records into the stored facts; each measurement gets one current row.
+
+    The lake keeps every variant that was ever delivered, but most readers want just the latest.
+    """
     stored, measurements = read_tables(spark, data_dir, "lake_facts", "measurements")
     facts = CurrentFacts(spark, new_folder(spark, "current-facts"))
     facts.merge(stored)

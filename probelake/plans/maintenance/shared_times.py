@@ -48,6 +48,9 @@ def merge_times(stored_times: DataFrame, records: DataFrame, path: str) -> DataF
 
 
 def time_dimension_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold the slices' time rows and the newly delivered instants into one repaired dimension."""
+    """Build one time dimension for the lake; a row per instant says if it was new or wrong.
+
+    With a single row per instant, no join on time can count a fact twice.
+    """
     stored, measurements = read_tables(spark, data_dir, "lake_times", "measurements")
     return merge_times(stored, of_tests(measurements), new_folder(spark, "time-dimension"))

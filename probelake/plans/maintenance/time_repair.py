@@ -43,5 +43,8 @@ def repair_times(lake: Lake) -> DataFrame:
 
 
 def time_slice_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild lost, doubled and wrongly zoned time slices in a copy of the stored lake."""
+    """Rebuild faulty time slices in a copy of the stored lake; a row per slice has its faults.
+
+    Lost time rows hide facts from reports, and rows from another time zone double them.
+    """
     return repair_times(restored_lake(spark, data_dir, [FACT_TABLE, TIME_TABLE]))

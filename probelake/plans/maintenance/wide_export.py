@@ -52,6 +52,9 @@ def export_wide(wide: DataFrame, path: str) -> DataFrame:
 
 
 def star_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored star as one wide table."""
+    """Write and return each stored fact together with its times, report file and country name.
+
+    Tools that cannot join, or should not have to, can read the result as it is.
+    """
     names = ("lake_facts", "lake_times", "lake_reports", "country_codes")
     return export_wide(widen(*read_tables(spark, data_dir, *names)), new_folder(spark, "wide"))

@@ -46,5 +46,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
 
 
 def network_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster networks into kinds such as open, unreliable, web-filtering and tool-blocking."""
+    """A row per well-measured network, with three failure rates and one of four clusters.
+
+    A few kinds of network are easier to reason about than thousands of rates.
+    """
     return cluster_profiles(failure_profiles(read_table(spark, data_dir, "measurements")))

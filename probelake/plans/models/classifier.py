@@ -47,5 +47,8 @@ def score_later(measurements: DataFrame, training_end: datetime = TRAINING_END)
 
 
 def failure_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from past results how likely a test is to fail, and score later measurements."""
+    """A row per outcome since July 2019, with the chance of failure that earlier ones predicted.
+
+    Failures that were unlikely beforehand are the news.
+    """
     return score_later(read_table(spark, data_dir, "measurements"))

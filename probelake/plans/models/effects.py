@@ -69,5 +69,8 @@ def adjusted_rates(measurements: DataFrame, iterations: int = ITERATIONS) -> Dat
 
 
 def network_version_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate failures due to the network from failures due to faulty test versions."""
+    """A row per test and network or version, with its failure rate after allowing for the other.
+
+    A network whose probes ran a faulty release should not be taken for a censor.
+    """
     return adjusted_rates(read_table(spark, data_dir, "measurements"))

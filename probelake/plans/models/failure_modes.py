@@ -136,6 +136,9 @@ def assign_modes(attempts: DataFrame, modes: DataFrame) -> DataFrame:
 
 
 def tor_log_failure_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the kinds of failure in the logs, and assign each failed attempt to one."""
+    """A row per failed vanilla_tor attempt, with the kind of failure that its warnings point to.
+
+    It tells interference from wrong clocks and full disks, which share a few error codes.
+    """
     attempts = staged(failed_attempts(read_table(spark, data_dir, "measurements")), "attempts")
     return assign_modes(attempts, discover_modes(attempts))

@@ -71,5 +71,8 @@ def forecast_volumes(
 
 
 def country_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each country's monthly number of reports half a year ahead."""
+    """A row per country and month of early 2020, with the reports expected and those sent.
+
+    Far fewer than expected can mean that the probes themselves are being blocked.
+    """
     return forecast_volumes(read_table(spark, data_dir, "measurements"))

@@ -56,5 +56,8 @@ def fact_weights(
 
 
 def population_raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the stored facts for worldwide figures that do not favour busy countries."""
+    """A row per country and test, with a weight for its facts that evens out who measures most.
+
+    Weighted so, a worldwide rate speaks for people rather than for the busiest probes.
+    """
     return fact_weights(*read_tables(spark, data_dir, "lake_facts", "population", "country_codes"))

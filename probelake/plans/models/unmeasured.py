@@ -80,5 +80,8 @@ def estimate_rates(measurements: DataFrame, held_out: str = HELD_OUT_NETWORKS) -
 
 
 def unmeasured_rate_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how often vanilla_tor would fail on each network, from its other tests."""
+    """A row per network, with an estimate of how often vanilla_tor fails there, run or not.
+
+    Most networks have never seen that test, but their other results say much about it.
+    """
     return estimate_rates(read_table(spark, data_dir, "measurements"))

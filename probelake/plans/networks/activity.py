@@ -67,15 +67,24 @@ def measuring_sessions(
 
 
 def network_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many networks keep reporting in the quarters after their first measurement."""
+    """A row per quarter of first appearance and later quarter, with the networks still there.
+
+    It tells lasting coverage from campaigns that bring in probes for a few weeks.
+    """
     return cohort_retention(read_table(spark, data_dir, "lake_facts"))
 
 
 def rolling_active_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each country and day, the networks heard from in the last 30 days."""
+    """A row per country and day with data, with its networks of that day and of the last 30.
+
+    The more networks are heard from, the more a country's results can be trusted.
+    """
     return active_networks(read_table(spark, data_dir, "measurements"))
 
 
 def network_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each network's measurements into testing sessions."""
+    """A row per spell of measuring on a network, which half an hour of silence ends.
+
+    One sitting is often uploaded as several reports, and is the natural unit of activity.
+    """
     return measuring_sessions(read_table(spark, data_dir, "measurements"))

@@ -69,10 +69,16 @@ def attribute_unknown(facts: DataFrame) -> DataFrame:
 
 
 def network_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell from which country each network mainly reported, and when."""
+    """A row per network and period in which most of its measurements came from one country.
+
+    Networks change hands, so the country to join to depends on the date.
+    """
     return country_history(read_table(spark, data_dir, "measurements"))
 
 
 def unknown_country_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share the facts of the unknown country out among the countries of their networks."""
+    """A row per country and year, with its own facts and the unplaced ones on its networks.
+
+    It tells how much the unknown country takes away from each of the others.
+    """
     return attribute_unknown(read_table(spark, data_dir, "lake_facts"))

@@ -82,15 +82,24 @@ def leading_networks(facts: DataFrame, top: int = 3) -> DataFrame:
 
 
 def measurements_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relate each country's yearly measurements to its population."""
+    """A row per country and year, with its people, its facts and its facts per million people.
+
+    Countries without any fact are included, since they are where probes are needed most.
+    """
     return per_capita(*read_tables(spark, data_dir, "lake_facts", "population", "country_codes"))
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll yearly measurement and network counts up from country to region to world."""
+    """A row per year for each country, each region and the world, with facts and networks.
+
+    Networks span borders, so their numbers cannot be added up from the countries'.
+    """
     return roll_up_regions(*read_tables(spark, data_dir, "lake_facts", "country_codes"))
 
 
 def top_networks_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the three networks behind most of each country's measurements in each year."""
+    """A row for each of a country's three busiest networks in a year, with its share of facts.
+
+    Where one network has most of them, a country's figures are really that network's.
+    """
     return leading_networks(read_table(spark, data_dir, "lake_facts"))

@@ -89,12 +89,18 @@ def _report_for(spark: SparkSession, data_dir: str) -> PopulationReport:
 
 
 def population_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count stored web measurements per year for the most populous countries, as one CSV file."""
+    """Write and return the yearly web measurements of the ten largest countries and ``ZZ``.
+
+    It shows whether measuring keeps up in the places where most people live.
+    """
     report = _report_for(spark, data_dir)
     return report.write(restored_lake(spark, data_dir, [FACT_TABLE, TIME_TABLE], report.test))
 
 
 def raw_to_population_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from manifests and raw lines, through a new lake, to the population report."""
+    """Load the web measurements into a new lake, then write and return the population report.
+
+    This is the whole way from uploaded lines to the published CSV file in one call.
+    """
     lake = Lake(spark, new_folder(spark, "lake"))
     return _report_for(spark, data_dir).load_and_write(PackedSource(spark, data_dir), lake)

@@ -45,10 +45,16 @@ def summarise_reports(facts: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def start_weekday_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show on which weekdays and at which hours tests are started."""
+    """A row per test, weekday and hour of its start, with the facts and reports begun then.
+
+    Sharp peaks mean scheduled probes, and a daily curve means people.
+    """
     return count_by_start_hour(*read_tables(spark, data_dir, "lake_facts", "lake_times"))
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each stored report: its size, its time span and its files."""
+    """A row per stored report, with its facts, networks, first and last measurement, and files.
+
+    Reports that are huge, very long or spread over networks stand out in it.
+    """
     return summarise_reports(*read_tables(spark, data_dir, "lake_facts", "lake_reports"))

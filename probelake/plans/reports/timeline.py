@@ -89,15 +89,24 @@ def version_shares(measurements: DataFrame) -> DataFrame:
 
 
 def monthly_volume_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each test's monthly volume with its change, yearly ratio and running total."""
+    """A row per test and calendar month, with its facts compared with a month and a year before.
+
+    Empty months are included, so that a collapse shows as clearly as growth.
+    """
     return volume_trend(read_table(spark, data_dir, "lake_facts"))
 
 
 def country_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of months in which a country has no measurement of a test."""
+    """A row per country, test and unbroken run of months without a fact.
+
+    No claim about blocking can be made for these periods.
+    """
     return coverage_gaps(*read_tables(spark, data_dir, "lake_facts", "country_codes"))
 
 
 def version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow how the versions of each test spread through the probes."""
+    """A row per test, quarter and version, with its share of the reports and whether it led.
+
+    It tells how long old versions linger, and so how long their faults affect the results.
+    """
     return version_shares(read_table(spark, data_dir, "measurements"))

@@ -103,20 +103,32 @@ def bootstrap_funnel(measurements: DataFrame) -> DataFrame:
 
 
 def circumvention_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how well the four circumvention tools fare in each country and year."""
+    """A row per country and year, with the attempts and success rate of each of four tools.
+
+    It answers which tool to recommend where.
+    """
     return scorecard(read_table(spark, data_dir, "measurements"))
 
 
 def psiphon_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break each country's psiphon failures down by reason."""
+    """A row per country and reason for which psiphon failed, with its share of the failures there.
+
+    Timeouts, resets and failed lookups each point to another kind of interference.
+    """
     return failure_reasons(read_table(spark, data_dir, "measurements"))
 
 
 def tor_target_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per country which kinds of tor target can be reached."""
+    """A row per country and kind of tor target, with how many were tried and how many answered.
+
+    Censors often block the public directory but not the bridges, or the other way round.
+    """
     return target_reachability(read_table(spark, data_dir, "measurements"))
 
 
 def tor_bootstrap_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show at which start-up stage vanilla_tor attempts get stuck."""
+    """A row per country, transport and start-up stage, with the attempts that get that far.
+
+    The stage at which attempts pile up tells which step is being interfered with.
+    """
     return bootstrap_funnel(read_table(spark, data_dir, "measurements"))

@@ -24,5 +24,8 @@ def runtime_profile(measurements: DataFrame, percents: Sequence[int] = (50, 90,
 
 
 def runtime_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact runtime percentiles per test and version, to spot releases that run slowly."""
+    """A row per test and version, with exact percentiles and the maximum of its runtimes.
+
+    A release that hangs now and then shows in the tail long before it moves the mean.
+    """
     return runtime_profile(read_table(spark, data_dir, "measurements"))

@@ -60,10 +60,16 @@ def count_warnings(measurements: DataFrame) -> DataFrame:
 
 
 def tor_log_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract how long each start-up stage takes, by client version."""
+    """A row per client version and start-up stage, with the seconds that logs took to get there.
+
+    Throttling and slow releases show here even when every attempt succeeds in the end.
+    """
     return stage_durations(read_table(spark, data_dir, "measurements"))
 
 
 def tor_log_warning_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the warnings in the logs to templates, and see which go with failure."""
+    """A row per wording of a warning, numbers aside, with its logs and how many of them failed.
+
+    It separates the warnings that matter from those that successful attempts also log.
+    """
     return count_warnings(read_table(spark, data_dir, "measurements"))

@@ -66,10 +66,16 @@ def sweep_thresholds(
 
 
 def http_body_mismatch_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per country and year how often fetched pages differ from their control copy."""
+    """A row per country and year, with the fetched pages that were unlike their control copy.
+
+    A page of the wrong length is the first sign of a block page.
+    """
     return mismatch_rates(read_table(spark, data_dir, "measurements"))
 
 
 def http_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how page verdicts would change under other thresholds."""
+    """A row per threshold that probes used and alternative to it, with the verdicts that flip.
+
+    It tells how much the mismatch rates owe to the choice of that threshold.
+    """
     return sweep_thresholds(read_table(spark, data_dir, "measurements"))

@@ -77,12 +77,18 @@ def network_day_overlap(measurements: DataFrame) -> DataFrame:
 
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each test's distinct measurements, reports and networks, by month and overall."""
+    """Estimated distinct ids, reports and networks per test, for each month and for all together.
+
+    The sketches behind them are stored, so any total can be had without reading the records again.
+    """
     sketches = CoverageSketches(spark, new_folder(spark, "coverage"))
     sketches.add(read_table(spark, data_dir, "measurements"))
     return sketches.estimates()
 
 
 def approx_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how far tests ran on the same networks and days, and so can be compared."""
+    """A row per two tests, with estimates of the network-days on which either and both ran.
+
+    Tests that rarely ran together saw different conditions, and should not be compared.
+    """
     return network_day_overlap(read_table(spark, data_dir, "measurements"))

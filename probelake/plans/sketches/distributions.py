@@ -48,10 +48,16 @@ def heavy_networks(measurements: DataFrame, share: float = 0.01) -> DataFrame:
 
 
 def approx_body_proportion_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each country's distribution of page sizes, whose low end reveals block pages."""
+    """A row per country and percentile, with an estimate of page length relative to the control.
+
+    Block pages are short, so they pull the lowest percentiles down.
+    """
     return proportion_quantiles(read_table(spark, data_dir, "measurements"))
 
 
 def approx_heavy_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the networks that flood the collection."""
+    """A row per network that sends about 1% of all records or more, with an estimated count.
+
+    These networks dominate any figure that is not weighted.
+    """
     return heavy_networks(read_table(spark, data_dir, "measurements"))

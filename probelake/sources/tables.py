@@ -35,6 +35,10 @@ ROWS_PER_FILE = 4_000_000
 # No part of a write of up to this many rows is large enough to be worth splitting.
 SMALL_WRITE_ROWS = 50_000
 
+# The hashes of up to this many new rows are broadcast, so that only the stored rows that may equal
+# one of them need to be shuffled.
+BROADCAST_HASHES = 1_000_000
+
 # How Spark names the folder of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -133,7 +137,10 @@ class PartitionedTable(Table):
         folders = self._folders(sizes)
         if not folders:
             return self._write(rows, sizes, "append")
-        stored = self._read(folders.values())
+        stored, digest = self._read(folders.values()), F.xxhash64(*self.fields)
+        if sizes.total() <= BROADCAST_HASHES:
+            hashes = F.broadcast(rows.select(digest.alias("_digest")))
+            stored = stored.join(hashes, digest == F.col("_digest"), "left_semi")
         with cached(join_null_safe(rows, stored, list(self.fields), "left_anti")) as new:
             return self.append(new)
 

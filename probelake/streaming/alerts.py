@@ -62,7 +62,10 @@ class JointFailures:
 def stream_joint_failures(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream all typed records, and return the tunnel failures that had a web failure nearby."""
+    """Stream the typed records into alerts: vanilla_tor failures close to a web failure.
+
+    Two unrelated tests failing together suggest that the network is at fault, not the tool.
+    """
     folder = folder or new_folder(spark, "joint-failures")
     joint = JointFailures(spark, folder)
     measurements = arrivals(spark, data_dir, "measurements")

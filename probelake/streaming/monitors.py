@@ -79,7 +79,10 @@ def start_network_status(
 def stream_failure_windows(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream all typed records into sliding 24-hour failure rates per test and country."""
+    """Stream the typed records into failure rates per test, country and sliding 24 hours.
+
+    Windows go by the time of measuring, and are revised however late a record comes.
+    """
     folder = folder or new_folder(spark, "failure-windows")
     measurements = arrivals(spark, data_dir, "measurements")
     table = window_table(spark, f"{folder}/windows")
@@ -90,7 +93,10 @@ def stream_failure_windows(
 def stream_network_status(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream all typed records into the latest known result of each test on each network."""
+    """Stream the typed records into a row per test and network that says if it is up or down.
+
+    It answers what works where right now, as far as is known.
+    """
     folder = folder or new_folder(spark, "network-status")
     measurements = arrivals(spark, data_dir, "measurements")
     table = status_table(spark, f"{folder}/status")

@@ -39,7 +39,10 @@ def start_population_report(
 def stream_population_report(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream all typed records into the population report, and return its last state."""
+    """Stream the typed records into the population report, and return its last state.
+
+    The CSV file is refreshed with every batch, without counting any fact twice.
+    """
     folder = folder or new_folder(spark, "streamed-report")
     reported = reported_countries(*read_tables(spark, data_dir, "population", "country_codes"))
     measurements, path = arrivals(spark, data_dir, "measurements"), f"{folder}/report.csv"

@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probelake.catalog import units_of
@@ -30,7 +31,10 @@ def store_lines(keys: DataFrame, lake: Lake, object_lines: DataFrame) -> None:
         with cached(rows):
             lake.star[table].append_new(rows)
 
-    with cached(unit_records(object_lines, keys)) as records:
+    # Keys begin with their date, so this keeps a batch from going through all the manifests.
+    lowest, highest = object_lines.agg(F.min("object_key"), F.max("object_key")).first()
+    nearby_keys = keys.where(F.col("object_key").between(lowest, highest))
+    with cached(unit_records(object_lines, nearby_keys)) as records:
         # Counting fills the cache. The three writes would otherwise race to parse the same lines.
         logger.info("a batch of %d records", records.count())
         concurrently(lake.spark, [partial(store, *table) for table in build_star(records).items()])
@@ -46,7 +50,10 @@ def start_star_load(
 def stream_star_load(
     spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Stream all raw lines into a new lake, and return its fact table."""
+    """Stream the raw lines into a lake, and return its fact table.
+
+    Lines are then in the lake a batch after they arrive, and not only after the next load.
+    """
     folder = folder or new_folder(spark, "streamed-lake")
     lake, keys = Lake(spark, f"{folder}/lake"), PackedSource(spark, data_dir).keys(units_of())
     object_lines = arrivals(spark, data_dir, "object_lines")

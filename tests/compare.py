@@ -54,11 +54,16 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
 
 def assert_matches_statement(
     spark: SparkSession, query: Callable, data_dir: str, result: DataFrame | None = None
-) -> None:
-    """Assert that ``query``, or a ``result`` got otherwise, gives what its statement does."""
+) -> int:
+    """Assert that ``query``, or a ``result`` got otherwise, gives what its statement does.
+
+    Returns how many rows were compared.
+    """
     result = query(spark, data_dir) if result is None else result
     with database(data_dir) as connection:
         expected = connection.sql(statement_of(query))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_rows(result, expected.fetchall())
+        rows = expected.fetchall()
+    assert_rows(result, rows)
+    return len(rows)

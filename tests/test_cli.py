@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from probelake.cli import build_parser, main
+from probelake.queries import dataset_queries
 from probelake.sources.dataset import table_path
 from probelake.sources.lake import Lake
 from probelake.streaming.monitors import stream_network_status
@@ -17,6 +18,20 @@ def test_months_are_given_singly_or_as_ranges():
     assert build_parser().parse_args(arguments).months == ["2013-05", "2016-12", "2017-01"]
 
 
+def test_arguments_can_be_kept_in_a_file(tmp_path):
+    (tmp_path / "settings").write_text("--lake\nmy lake\n--tests\ntor\n")
+    options = build_parser().parse_args(["load", "--dataset", "d", f"@{tmp_path}/settings"])
+    assert (options.lake, options.tests) == ("my lake", ["tor"])
+
+
+def test_the_help_and_the_guide_describe_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    for text in (capsys.readouterr().out, guide):
+        assert [name for name in dataset_queries() if name not in text] == []
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -98,8 +98,10 @@ def test_sessions(unaided):
 def test_exact_percentiles(unaided):
     random, percents = Random(6), (1, 50, 90, 99, 100)
     groups = {
-        "hot": [random.choice([2.5, random.uniform(0, 9)]) for _ in range(3000)],
+        "hot": [random.choice([2.5, random.uniform(-9, 9)]) for _ in range(3000)],
         "hundred": [float(number) for number in range(100)],
+        "dense": [1 + number / 1e9 for number in range(2000)],
+        "extreme": [-1e308, 5e-324, 1e308],
         "single": [4.0],
         None: [1.0, 1.0, 7.0],
     }

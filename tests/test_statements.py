@@ -28,4 +28,5 @@ def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", STATED)
 @pytest.mark.parametrize("dataset", ["odd_data", "sample_data", "empty_data"])
 def test_query_matches_its_statement(comparisons, name, dataset):
-    comparisons[name, dataset].result()
+    compared = comparisons[name, dataset].result()
+    assert compared or dataset == "empty_data", "a comparison of no rows shows nothing"

@@ -78,7 +78,9 @@ def test_an_overwrite_refuses_a_folder_that_holds_something_else(table, rows, tm
     assert_rows(table.read(), STORED)
 
 
-def test_append_new_can_be_repeated_and_takes_nulls_as_equal(table, rows):
+@pytest.mark.parametrize("hashes", [tables.BROADCAST_HASHES, 0])
+def test_append_new_can_be_repeated_and_takes_nulls_as_equal(table, rows, monkeypatch, hashes):
+    monkeypatch.setattr(tables, "BROADCAST_HASHES", hashes)
     for _ in range(2):
         table.append_new(rows(*STORED, ("a", 1, None, None)))
     assert_rows(table.read(), [*STORED, ("a", 1, None, None)])
