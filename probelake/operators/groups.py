@@ -6,6 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Among how many tasks the merging of one group's sketches is shared.
+TASK_GROUPS = 64
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, by column name. A column that a frame lacks is null in its rows."""
@@ -36,3 +39,11 @@ def with_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -> Data
     """Add aggregates of its group to each row, without a window's one task per group."""
     aggregates = frame.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return join_null_safe(frame, aggregates, keys)
+
+
+def task_group() -> Column:
+    """A key for a first step of merging sketches, which puts each task into one of a few groups.
+
+    Every task makes a sketch of its own, and on a large table those are too many for one task.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(TASK_GROUPS)).alias("task_group")

@@ -27,7 +27,8 @@ def sessions(
 
     Gives ``first_at``, ``last_at``, ``event_count`` and the number of distinct values of ``kind``
     as ``kind_count``. No session can end inside a slot as long as the gap, so events are first
-    summarised per slot, and only the summaries are put in order.
+    summarised per slot, and only the summaries are put in order. With a gap of half an hour, the
+    busiest key has at most 17,568 of them per kind and year.
     """
     slots = events.groupBy(*keys, kind, time_slot(time, gap_minutes)).agg(
         F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("events")

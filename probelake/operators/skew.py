@@ -5,12 +5,14 @@ lookup side that was just aggregated by the join key does not, so such joins are
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from probelake.operators.groups import TASK_GROUPS, task_group
 from probelake.parallel import shuffle_tasks
 
 # A key with no more rows than this is never worth splitting.
@@ -34,24 +36,26 @@ def find_hot_keys(frame: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     are joined, never whether, so it may be taken from any table that is cheaper to read than the
     one to be joined and has the same keys.
     """
-    counters = {
-        f"keys_{number}": F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(KEYS_EXAMINED))
-        for number, keys in enumerate(key_sets)
-    }
-    half_share = F.count("*") / (2 * shuffle_tasks(frame.sparkSession))
-    counted = frame.agg(
-        F.greatest(half_share, F.lit(SMALL_KEY_ROWS)).alias("bearable"),
-        *(counter.alias(name) for name, counter in counters.items()),
-    )
-    heavy = [f"filter({name}, key -> key.count > bearable)" for name in counters]
-    bearable, *found = counted.selectExpr("bearable", *heavy).first()
-    return [
-        HotKeys(
-            tuple(key["item"] for key in keys),
-            max((math.ceil(2 * key["count"] / bearable) for key in keys), default=1),
-        )
-        for keys in found
-    ]
+    tasks, rows = shuffle_tasks(frame.sparkSession), F.count("*")
+    noticeable = F.greatest(rows / (8 * tasks), F.lit(SMALL_KEY_ROWS / (4 * TASK_GROUPS)))
+
+    def frequent(keys: Sequence[str]) -> Column:
+        top = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(KEYS_EXAMINED))
+        return F.filter(top, lambda key: key["count"] > noticeable)
+
+    total, counters = 0, [Counter() for _ in key_sets]
+    groups = frame.groupBy(task_group()).agg(rows, *map(frequent, key_sets))
+    for _, size, *tops in groups.collect():
+        total += size
+        for counter, top in zip(counters, tops):
+            counter.update(dict(top))
+    bearable = max(total / (2 * tasks), SMALL_KEY_ROWS)
+    return [_hot_among(counter, bearable) for counter in counters]
+
+
+def _hot_among(counts: Counter[int], bearable: float) -> HotKeys:
+    hot = {key: count for key, count in counts.most_common(KEYS_EXAMINED) if count > bearable}
+    return HotKeys(tuple(hot), math.ceil(2 * max(hot.values()) / bearable)) if hot else HotKeys()
 
 
 def salted_join(

@@ -7,6 +7,10 @@ from probelake.catalog import TESTS
 from probelake.operators.measurements import of_tests
 from probelake.sources.dataset import read_table
 
+# A measurement's date is believed from three years before its delivery to one day after, which
+# allows for slow uploads and for clocks that are set to local time.
+PLAUSIBLE_DAYS_AHEAD = (-1096, 1)
+
 
 def quality_faults() -> dict[str, Column]:
     """The ways in which a record can go against its schema's intent. None is ever null."""
@@ -57,6 +61,28 @@ def lag_distribution(measurements: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(
+    measurements: DataFrame, plausible: tuple[int, int] = PLAUSIBLE_DAYS_AHEAD
+) -> DataFrame:
+    """The reports with measurements dated too far from their first delivery, and how far."""
+    lead = F.datediff(F.to_date("measurement_start_time"), "received_on")
+    wrong_lead = F.when(~lead.between(*plausible), lead)
+    return (
+        measurements.dropna(subset=["report_id", "measurement_start_time", "bucket_date"])
+        .groupBy("report_id", "id", "measurement_start_time")
+        .agg(F.min("bucket_date").alias("received_on"))
+        .groupBy("report_id")
+        .agg(
+            F.min("received_on").alias("received_on"),
+            F.count("*").alias("measurement_count"),
+            F.count(wrong_lead).alias("wrong_count"),
+            F.min(wrong_lead).alias("least_days_ahead"),
+            F.max(wrong_lead).alias("most_days_ahead"),
+        )
+        .where(F.col("wrong_count") > 0)
+    )
+
+
 def record_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per delivery month, with how many records break each rule of plausibility.
 
@@ -71,3 +97,11 @@ def arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     It tells how long to wait before the figures for a month can be called final.
     """
     return lag_distribution(read_table(spark, data_dir, "measurements"))
+
+
+def wrong_clock_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per report whose times cannot be true, with the day on which it really came in.
+
+    These reports are what puts years like 1970 and 2036 into the yearly counts.
+    """
+    return clock_faults(read_table(spark, data_dir, "measurements"))

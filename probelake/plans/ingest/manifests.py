@@ -5,13 +5,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.catalog import MONTHS, TESTS
+from probelake.catalog import MONTHS, TESTS, Unit, units_of
 from probelake.functions.keys import named_tests
 from probelake.operators.groups import stack
-from probelake.schemas import UNIT_COLUMNS
+from probelake.schemas import UNIT_COLUMNS, UNIT_FIELDS
 from probelake.scratch import new_folder
 from probelake.sources.dataset import read_table, read_tables
+from probelake.sources.literals import literal_frame
 from probelake.sources.manifests import listed_keys, read_manifests, write_manifests
+from probelake.sources.raw import PackedSource, RawSource
 
 
 def work_list(listed: DataFrame, tests: Collection[str] = TESTS) -> DataFrame:
@@ -29,6 +31,27 @@ def work_list(listed: DataFrame, tests: Collection[str] = TESTS) -> DataFrame:
     )
 
 
+def size_up(source: RawSource, units: Collection[Unit]) -> DataFrame:
+    """The objects and bytes that each of ``units`` would fetch. No object is opened."""
+    size = F.col("size_bytes")
+    listed = (
+        source.describe(source.keys(units))
+        .groupBy(*UNIT_COLUMNS)
+        .agg(
+            F.count("*").alias("object_count"),
+            F.count_if(size.isNull()).alias("absent_count"),
+            F.sum(size).alias("total_bytes"),
+            F.max(size).alias("largest_bytes"),
+            F.max("modified_at").alias("last_modified_at"),
+        )
+    )
+    return (
+        literal_frame(source.spark, units, UNIT_FIELDS)
+        .join(listed, list(UNIT_COLUMNS), "left")
+        .fillna(0, ["object_count", "absent_count", "total_bytes"])
+    )
+
+
 def audit_objects(listed: DataFrame, listing: DataFrame, object_lines: DataFrame) -> DataFrame:
     """One row per object of the loaded tests and ``finding`` about it.
 
@@ -85,3 +108,11 @@ def object_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "manifest_lines", "object_listing", "object_lines"
     )
     return audit_objects(listed_keys(manifest_lines, MONTHS), listing, object_lines)
+
+
+def unit_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per unit, with the objects and bytes that a load would fetch, and their last change.
+
+    It is what a cluster is sized by, and tells cheaply which units have changed since a load.
+    """
+    return size_up(PackedSource(spark, data_dir), units_of())

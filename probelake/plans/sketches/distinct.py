@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import TESTS
+from probelake.operators.groups import stack, task_group
 from probelake.operators.measurements import of_tests
 from probelake.schemas import BINARY, UNIT_COLUMNS, UNIT_FIELDS
 from probelake.scratch import new_folder
@@ -16,14 +17,15 @@ from probelake.sources.tables import KeyedTable
 PRECISION = 14
 
 _COUNTED = {"id_count": "id", "report_count": "report_id", "network_count": "probe_asn"}
-_SKETCH_FIELDS = {**UNIT_FIELDS, **{f"{column}_sketch": BINARY for column in _COUNTED.values()}}
+_SKETCH_FIELDS = {f"{column}_sketch": BINARY for column in _COUNTED.values()}
 
 
 class CoverageSketches:
     """A stored HyperLogLog sketch per unit of its measurements, its reports and its networks."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _SKETCH_FIELDS, ("test_name",), UNIT_COLUMNS)
+        fields = {**UNIT_FIELDS, **_SKETCH_FIELDS}
+        self.table = KeyedTable(spark, path, fields, ("test_name",), UNIT_COLUMNS)
 
     def add(self, measurements: DataFrame) -> None:
         """Fold a delivery into the sketches. Values that were seen before change nothing."""
@@ -34,12 +36,10 @@ class CoverageSketches:
             return F.hll_sketch_agg(hashed, PRECISION).alias(f"{column}_sketch")
 
         self.table.recover()
-        new = of_tests(measurements).groupBy(*UNIT_COLUMNS).agg(*map(sketch, _COUNTED.values()))
-        if self.table.exists():
-            names = [f"{column}_sketch" for column in _COUNTED.values()]
-            both = new.unionByName(self.table.read()).groupBy(*UNIT_COLUMNS)
-            new = both.agg(*(F.hll_union_agg(name).alias(name) for name in names))
-        self.table.upsert(new)
+        new = of_tests(measurements).groupBy(*UNIT_COLUMNS, task_group())
+        parts = stack([new.agg(*map(sketch, _COUNTED.values())), self.table.read()])
+        merged = [F.hll_union_agg(name).alias(name) for name in _SKETCH_FIELDS]
+        self.table.upsert(parts.groupBy(*UNIT_COLUMNS).agg(*merged))
 
     def estimates(self) -> DataFrame:
         """The counts per unit, and per test over all its months with a null ``bucket_month``."""
@@ -70,7 +70,9 @@ def network_day_overlap(measurements: DataFrame) -> DataFrame:
     return (
         of_tests(measurements)
         .where(F.isnotnull("probe_asn") & F.isnotnull("measurement_start_time"))
+        .groupBy(task_group())
         .agg(*sketches)
+        .agg(*(F.theta_union_agg(test, PRECISION).alias(test) for test in TESTS))
         .select(F.inline(F.array(*pairs)))
         .withColumn("both_days", F.least("both_days", "either_days"))
     )

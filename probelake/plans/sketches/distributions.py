@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import HTTP_REQUESTS
+from probelake.operators.groups import task_group
 from probelake.operators.measurements import of_tests
 from probelake.sources.dataset import read_table
 
 # A quantile's rank is off by at most one part in this many.
-RANK_ACCURACY = 2_000
+RANK_ACCURACY = 500
 
 
 def proportion_quantiles(
@@ -38,10 +39,14 @@ def heavy_networks(measurements: DataFrame, share: float = 0.01) -> DataFrame:
     enough of them to stay far within a quarter of ``share``, and the cut lies at three quarters.
     """
     most, counters = math.ceil(2 / share), math.ceil(100 / share)
-    top = F.call_function("approx_top_k", F.col("probe_asn"), F.lit(most), F.lit(counters))
+    sketch = F.expr(f"approx_top_k_accumulate(probe_asn, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
     return (
         measurements.where(F.isnotnull("probe_asn"))
-        .agg(top.alias("top"), F.count("*").alias("total_rows"))
+        .groupBy(task_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("probe_asn", "estimated_rows"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)
     )

@@ -91,4 +91,5 @@ def stream_table(
         # A stream takes only a folder or a pattern.
         path = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(struct_of(TABLE_FIELDS[name]))
-    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(path)
+    # By default Spark skips a new file whose timestamp is a week older than the latest one's.
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d").parquet(path)

@@ -16,10 +16,15 @@ def _thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from alike.aggregate([]).to_batches()
 
 
+def thinned(rows: DataFrame) -> DataFrame:
+    """``rows`` without those repeats that lie close together, found without a shuffle."""
+    return rows.mapInArrow(_thin, rows.schema)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each row of ``stream`` the first time that it comes, however late its repeats.
 
-    Unlike a batch, a stream is not thinned out before the shuffle of ``dropDuplicates``, so all
-    copies of a row would meet in one task. Each task therefore first drops those that it can see.
+    Spark thins out a batch before the shuffle of ``dropDuplicates``, but not a stream. All copies
+    of a row would meet in one task.
     """
-    return stream.mapInArrow(_thin, stream.schema).dropDuplicates()
+    return thinned(stream).dropDuplicates()

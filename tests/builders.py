@@ -65,11 +65,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(_arrow(name, rows), struct_of(TABLE_FIELDS[name]))
 
 
-def add_file(data_dir: Path | str, name: str, rows: Iterable[dict]) -> None:
-    """Add ``rows`` to a dataset's table as one more file."""
-    folder = Path(table_path(data_dir, name))
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+def add_file(data_dir: Path | str, name: str, rows: Iterable[dict]) -> Path:
+    """Add ``rows`` to a dataset's table as one more file, and return that."""
+    file = Path(table_path(data_dir, name), f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow(name, rows), file)
+    return file
 
 
 def write_dataset(folder: Path, **tables: Iterable[dict]) -> str:

@@ -1,6 +1,6 @@
 """Models against brute force for what is exact in them, and on held-out rows for the rest."""
 
-from datetime import date
+from datetime import date, datetime
 from statistics import fmean
 
 import numpy as np
@@ -58,6 +58,21 @@ def test_the_classifier_beats_the_training_rate(spark, large_data):
     assert error < fmean((rate - row.failed) ** 2 for row in scored)
 
 
+def test_the_classifier_tells_networks_apart_and_puts_an_unseen_one_between(spark):
+    earlier = [
+        measurement(probe_asn=name, success=ok, measurement_start_time=datetime(2019, 6, day))
+        for name, ok in (("AS1", True), ("AS2", False))
+        for day in range(1, 31)
+    ]
+    later = [
+        measurement(probe_asn=name, success=True, measurement_start_time=datetime(2019, 7, 1))
+        for name in ("AS1", "AS2", "AS3")
+    ]
+    scored = score_later(frame(spark, "measurements", earlier + later))
+    chances = dict(scored.select("probe_asn", "probability").collect())
+    assert chances == pytest.approx({"AS1": 0, "AS2": 1, "AS3": 0.5}, abs=0.05)
+
+
 def test_the_classifier_does_not_see_the_results_that_it_scores(spark, odd_data):
     rows = read_table(spark, odd_data, "measurements")
     changed = with_opposite_results(rows, "measurement_start_time >= timestamp_ntz '2019-07-01'")
@@ -118,6 +133,20 @@ def test_the_forecast_beats_repeating_the_year_before(spark, large_data):
     assert error < naive_error
 
 
+def test_steady_volumes_are_forecast_exactly_despite_wrong_clocks(spark):
+    times = [datetime(2019, month, 9) for month in range(1, 13)]
+    rows = [
+        measurement(probe_cc=country, report_id=str(number), measurement_start_time=time)
+        for country, volume in (("AA", 30), ("BB", 2))
+        for number in range(volume)
+        for time in times
+    ]
+    stuck = measurement(probe_cc="CC", measurement_start_time=datetime(1970, 1, 1))
+    ahead = measurement(probe_cc="DD", measurement_start_time=datetime(2036, 2, 7))
+    forecasts = forecast_volumes(frame(spark, "measurements", [*rows, *rows[:9], stuck, ahead]))
+    assert_rows(forecasts.select("probe_cc", "forecast"), [("AA", 30), ("BB", 2), ("CC", 0)] * 6)
+
+
 def test_the_forecast_does_not_see_its_own_months(spark, sample_data):
     rows = read_table(spark, sample_data, "measurements")
     blind = forecast_volumes(rows.where("year(measurement_start_time) < 2020"))
@@ -140,6 +169,18 @@ def test_estimates_for_held_out_networks_beat_the_pooled_rate(spark, large_data)
     assert error(held_out.estimated_rate) < error(pooled)
 
 
+def test_a_network_that_blocks_meek_is_expected_to_block_vanilla_tor(spark):
+    rows = [
+        measurement(probe_asn=f"AS{number}", test_name=test, success=number % 2 == 0)
+        | {"measurement_start_time": datetime(2019, 1, day)}
+        for number in range(30)
+        for test in ((MEEK, VANILLA_TOR) if number < 28 else (MEEK,))
+        for day in range(1, 21)
+    ]
+    for row in estimate_rates(frame(spark, "measurements", rows)).collect():
+        assert row.estimated_rate == pytest.approx(int(row.probe_asn[2:]) % 2, abs=0.05)
+
+
 def test_estimates_do_not_see_the_held_out_results(spark, sample_data):
     rows = read_table(spark, sample_data, "measurements")
     held_out = "test_name = 'vanilla_tor' AND right(probe_asn, 1) IN ('1', '2')"

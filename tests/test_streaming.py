@@ -1,6 +1,7 @@
 """Streams end in the same tables whatever the batches, and wherever they were stopped."""
 
 import csv
+import os
 from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
@@ -16,6 +17,8 @@ from probelake.sources.raw import PackedSource
 from probelake.streaming.alerts import stream_joint_failures
 from probelake.streaming.monitors import stream_failure_windows, stream_network_status
 from probelake.streaming.population import stream_population_report
+from probelake.streaming.repeats import thinned
+from probelake.streaming.runner import arrivals, start
 from probelake.streaming.star_load import stream_star_load
 from tests.builders import add_file, measurement, write_dataset
 from tests.compare import assert_matches_statement, assert_rows
@@ -93,6 +96,21 @@ def test_failures_find_each_other_across_a_restart_and_new_year(spark, tmp_path)
     assert_rows(alerts.select("probe_asn", "failed_at"), [("AS1", eve), ("AS2", near)])
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    data_dir = write_dataset(tmp_path / "data", measurements=[measurement(success=True)])
+    stream_network_status(spark, data_dir, f"{tmp_path}/job")
+    os.utime(add_file(data_dir, "measurements", [measurement(success=False)]), (0, 0))
+    assert stream_network_status(spark, data_dir, f"{tmp_path}/job").first().status == "mixed"
+
+
+def test_a_flood_of_one_row_is_thinned_out_before_it_is_shuffled(spark, tmp_path):
+    rows = [measurement(id=None)] * 50_000 + [measurement(id=name) for name in "aba"]
+    stream = arrivals(spark, write_dataset(tmp_path / "data", measurements=rows), "measurements")
+    ids, passed = thinned(stream.select("id")), []
+    start(ids, lambda batch: passed.extend(batch.collect()), f"{tmp_path}/job").awaitTermination()
+    assert {row.id for row in passed} == {None, "a", "b"} and len(passed) < 20
+
+
 def test_a_stream_leaves_the_callers_settings_alone(spark, empty_data):
     before = spark.conf.getAll
     stream_network_status(spark, empty_data)
