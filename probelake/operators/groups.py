@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # Among how many tasks the merging of one group's sketches is shared.
 TASK_GROUPS = 64
 
+# The most 64-bit hashes that are broadcast.
+BROADCAST_HASHES = 1_000_000
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, by column name. A column that a frame lacks is null in its rows."""
@@ -35,6 +38,21 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def possible_matches(
+    rows: DataFrame, others: DataFrame, keys: Sequence[Column | str], other_count: int
+) -> DataFrame:
+    """At least those of ``rows`` that have the ``keys`` of one of ``other_count`` ``others``.
+
+    If the others are few, their hashes rule out nearly all the rest before any shuffle. If not,
+    all rows stay. Either way an exact join has to follow.
+    """
+    if other_count > BROADCAST_HASHES:
+        return rows
+    digest = F.xxhash64(*keys)
+    hashes = F.broadcast(others.select(digest.alias("_digest")))
+    return rows.join(hashes, digest == F.col("_digest"), "left_semi")
+
+
 def with_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of its group to each row, without a window's one task per group."""
     aggregates = frame.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

@@ -13,8 +13,9 @@ from probelake.functions.times import time_slot
 from probelake.operators.groups import stack
 from probelake.operators.skew import find_hot_keys, salted_join
 
-# A key's timeline is put in order in pieces of this length, each by a task of its own.
-_PIECE_MINUTES = 60
+# A key's timeline is put in order in pieces of this length, each by a task of its own. With
+# times to the millisecond, neither a piece nor a decade's list of pieces exceeds 600,000 rows.
+_PIECE_MINUTES = 10
 
 
 def as_of_join(

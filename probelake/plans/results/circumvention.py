@@ -121,7 +121,7 @@ def psiphon_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def tor_target_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row per country and kind of tor target, with how many were tried and how many answered.
 
-    Censors often block the public directory but not the bridges, or the other way round.
+    Censors often block the public directory but not the bridges, or the reverse.
     """
     return target_reachability(read_table(spark, data_dir, "measurements"))
 

@@ -45,6 +45,7 @@ def heavy_networks(measurements: DataFrame, share: float = 0.01) -> DataFrame:
         measurements.where(F.isnotnull("probe_asn"))
         .groupBy(task_group())
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # With a key, no sketches give no row. Without one, combining them would be an error.
         .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
         .select(F.inline("top").alias("probe_asn", "estimated_rows"), "total_rows")

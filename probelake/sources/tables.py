@@ -17,7 +17,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.operators.groups import join_null_safe
+from probelake.operators.groups import join_null_safe, possible_matches
 from probelake.parallel import concurrently
 from probelake.schemas import STRING, Fields, struct_of
 from probelake.scratch import cached
@@ -35,10 +35,6 @@ ROWS_PER_FILE = 4_000_000
 # No part of a write of up to this many rows is large enough to be worth splitting.
 SMALL_WRITE_ROWS = 50_000
 
-# The hashes of up to this many new rows are broadcast, so that only the stored rows that may equal
-# one of them need to be shuffled.
-BROADCAST_HASHES = 1_000_000
-
 # How Spark names the folder of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
@@ -137,11 +133,9 @@ class PartitionedTable(Table):
         folders = self._folders(sizes)
         if not folders:
             return self._write(rows, sizes, "append")
-        stored, digest = self._read(folders.values()), F.xxhash64(*self.fields)
-        if sizes.total() <= BROADCAST_HASHES:
-            hashes = F.broadcast(rows.select(digest.alias("_digest")))
-            stored = stored.join(hashes, digest == F.col("_digest"), "left_semi")
-        with cached(join_null_safe(rows, stored, list(self.fields), "left_anti")) as new:
+        columns = list(self.fields)
+        stored = possible_matches(self._read(folders.values()), rows, columns, sizes.total())
+        with cached(join_null_safe(rows, stored, columns, "left_anti")) as new:
             return self.append(new)
 
     def overwrite(self, rows: DataFrame) -> Counter[Partition]:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probelake.catalog import HTTP_REQUESTS, VANILLA_TOR
-from probelake.functions.times import year_month
+from probelake.functions.times import time_slot, year_month
 from probelake.functions.verdicts import derived_verdict
-from probelake.operators.groups import stack
+from probelake.operators.groups import possible_matches, stack
 from probelake.operators.measurements import NETWORK, SERIES, of_tests, verdicts
 from probelake.operators.time_joins import near_any, slot_ends
 from probelake.schemas import INT, STRING, TIME
@@ -48,15 +48,21 @@ class JointFailures:
         web_ends = slot_ends(of_tests(batch, HTTP_REQUESTS), SERIES, "failed_at", NEAR_MINUTES)
         ends = F.explode(F.array_distinct(F.array("earliest", "latest"))).alias("failed_at")
         kept = stack([of_tests(batch, VANILLA_TOR).distinct(), web_ends.select(*SERIES, ends)])
+        with cached(kept.withColumn("year_month", year_month("failed_at"))) as new:
+            is_first = not self.failures.exists()
+            count = self.failures.append(new).total()
+            nearby = new if is_first else self._stored_around(new, count)
+            tunnel, web = of_tests(nearby, VANILLA_TOR), of_tests(nearby, HTTP_REQUESTS)
+            with cached(near_any(tunnel, web, NETWORK, "failed_at", NEAR_MINUTES)) as alerts:
+                self.alerts.append_new(alerts)
+
+    def _stored_around(self, new: DataFrame, count: int) -> DataFrame:
+        """The stored failures in and next to the time slots of ``count`` ``new`` ones."""
         time, radius = F.col("failed_at"), timedelta(minutes=NEAR_MINUTES)
-        reach = F.explode(F.array(year_month(time - radius), year_month(time + radius)))
-        with cached(kept.withColumn("year_month", year_month(time))) as new:
-            self.failures.append(new)
-            months = [tuple(row) for row in new.select(reach).distinct().collect()]
-        nearby = self.failures.read(months)
-        tunnel, web = of_tests(nearby, VANILLA_TOR), of_tests(nearby, HTTP_REQUESTS)
-        with cached(near_any(tunnel, web, NETWORK, "failed_at", NEAR_MINUTES)) as alerts:
-            self.alerts.append_new(alerts)
+        reach = new.withColumn("failed_at", F.explode(F.array(time - radius, time, time + radius)))
+        months = [tuple(row) for row in reach.select(year_month(time)).distinct().collect()]
+        slot = [*NETWORK, time_slot(time, NEAR_MINUTES)]
+        return possible_matches(self.failures.read(months), reach, slot, 3 * count)
 
 
 def stream_joint_failures(

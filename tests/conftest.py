@@ -22,8 +22,10 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

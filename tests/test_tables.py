@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from probelake.operators import groups
 from probelake.schemas import INT, STRING
 from probelake.sources import tables
 from probelake.sources.csv_files import write_report
@@ -78,9 +79,9 @@ def test_an_overwrite_refuses_a_folder_that_holds_something_else(table, rows, tm
     assert_rows(table.read(), STORED)
 
 
-@pytest.mark.parametrize("hashes", [tables.BROADCAST_HASHES, 0])
+@pytest.mark.parametrize("hashes", [groups.BROADCAST_HASHES, 0])
 def test_append_new_can_be_repeated_and_takes_nulls_as_equal(table, rows, monkeypatch, hashes):
-    monkeypatch.setattr(tables, "BROADCAST_HASHES", hashes)
+    monkeypatch.setattr(groups, "BROADCAST_HASHES", hashes)
     for _ in range(2):
         table.append_new(rows(*STORED, ("a", 1, None, None)))
     assert_rows(table.read(), [*STORED, ("a", 1, None, None)])
