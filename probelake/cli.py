@@ -20,6 +20,7 @@ from probelake.plans.maintenance.wide_export import export_wide, widen
 from probelake.plans.reports.population import PopulationReport
 from probelake.queries import dataset_queries
 from probelake.sources.csv_files import read_country_codes
+from probelake.sources.filesystem import existing
 from probelake.sources.lake import Lake
 from probelake.sources.monthly_folders import MonthlyFolders
 from probelake.sources.raw import FileSource, PackedSource, RawSource
@@ -40,6 +41,10 @@ def _source(spark: SparkSession, options: Namespace) -> RawSource:
     return FileSource(spark, *options.files)
 
 
+def _stored_lake(spark: SparkSession, options: Namespace) -> Lake:
+    return Lake(spark, existing(spark, options.lake))
+
+
 def _population_report(options: Namespace) -> PopulationReport:
     locations = (options.indicator, options.countries, options.output)
     return PopulationReport(*locations, options.test, options.months, options.top, options.year)
@@ -64,7 +69,7 @@ def _append(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the yearly measurements of the most populous countries as one CSV file."""
-    return _population_report(options).write(Lake(spark, options.lake))
+    return _population_report(options).write(_stored_lake(spark, options))
 
 
 def _load_and_report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -76,7 +81,7 @@ def _load_and_report(spark: SparkSession, options: Namespace) -> DataFrame:
 def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     """Copy star tables kept as TEST/TABLE/MONTH.parquet into the lake."""
     lake, units = Lake(spark, options.lake), units_of(options.tests, options.months)
-    import_monthly_folders(MonthlyFolders(spark, options.folders), lake, units)
+    import_monthly_folders(MonthlyFolders(spark, existing(spark, options.folders)), lake, units)
     return lake.slice_sizes(units)
 
 
@@ -92,7 +97,7 @@ def _extract(spark: SparkSession, options: Namespace) -> None:
 
 def _audit(spark: SparkSession, options: Namespace) -> None:
     """Write the lake's dangling keys, wrong time zones and repeated ids as three tables."""
-    facts, times, reports = Lake(spark, options.lake).read_star()
+    facts, times, reports = _stored_lake(spark, options).read_star()
     findings = {
         "integrity": audit_integrity(facts, times, reports),
         "time_zones": audit_time_zones(times),
@@ -104,18 +109,18 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
 
 def _repair_times(spark: SparkSession, options: Namespace) -> DataFrame:
     """Rebuild the time slices that do not agree with their facts."""
-    return repair_times(Lake(spark, options.lake))
+    return repair_times(_stored_lake(spark, options))
 
 
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write each fact once, arranged by when it was measured."""
-    return compact_facts(Lake(spark, options.lake).facts.read(), options.output)
+    return compact_facts(_stored_lake(spark, options).facts.read(), options.output)
 
 
 def _export(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the star as one wide table."""
     countries = read_country_codes(spark, options.countries)
-    return export_wide(widen(*Lake(spark, options.lake).read_star(), countries), options.output)
+    return export_wide(widen(*_stored_lake(spark, options).read_star(), countries), options.output)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from probelake.catalog import TESTS, Unit
 from probelake.functions.sets import is_among
+from probelake.operators.groups import possible_matches
 from probelake.operators.records import accepted_records, tag_tests
 from probelake.operators.skew import find_hot_keys, salted_join
 from probelake.schemas import FACT_COLUMNS, UNIT_COLUMNS
@@ -35,12 +36,13 @@ def unit_records(
 ) -> DataFrame:
     """The accepted records in ``object_lines``, once for each unit that has their key.
 
-    Raw lines are never shuffled. If the keys are small enough to broadcast, unwanted lines go
-    before they are parsed. Otherwise all lines are parsed where they lie, and only their
-    ``fields`` travel to the join.
+    Raw lines are never shuffled. If the keys or at least their hashes are small enough to
+    broadcast, unwanted lines go before they are parsed. Without the keys at hand, only the
+    ``fields`` of a parsed line travel to the join.
     """
     keys = keys.select(*UNIT_COLUMNS, "object_key", "times_listed")
-    size, lowest, highest, tests = keys.agg(
+    count, size, lowest, highest, tests = keys.agg(
+        F.count("*"),
         F.zeroifnull(F.sum(F.octet_length("object_key") + _BYTES_PER_ROW)),
         F.min("object_key"),
         F.max("object_key"),
@@ -53,6 +55,7 @@ def unit_records(
     if size <= BROADCAST_BYTES:
         records = accepted_records(lines.join(F.broadcast(keys), on), tests)
     else:
-        narrow = accepted_records(lines, tests).select(*on, "line_no", *fields)
+        wanted = possible_matches(lines, keys, on, count)
+        narrow = accepted_records(wanted, tests).select(*on, "line_no", *fields)
         records = salted_join(narrow, keys, on, *find_hot_keys(lines, on))
     return records.select(*UNIT_COLUMNS, *fields, "times_listed")

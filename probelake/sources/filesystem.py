@@ -16,6 +16,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """``path`` if it exists, so that a mistyped one cannot pass for an empty folder."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is nothing at {path}")
+    return path
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, and not a folder, at ``path``."""
     filesystem, location = _resolve(spark, path)

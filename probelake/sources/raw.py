@@ -55,7 +55,7 @@ class FileSource(RawSource):
         return read_manifests(self.spark, self.manifest_prefix, months)
 
     def describe(self, keys: DataFrame) -> DataFrame:
-        return describe_objects(keys, self.object_root)
+        return describe_objects(keys, filesystem.existing(self.spark, self.object_root))
 
     def records(self, keys: DataFrame, fields: Sequence[str] = STAR_INPUTS) -> DataFrame:
         objects = keys if "size_bytes" in keys.columns else self.describe(keys)

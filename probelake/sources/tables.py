@@ -273,6 +273,7 @@ class KeyedTable(PartitionedTable):
         rows = self.spark.read.schema(struct_of(self.fields)).parquet(self._pending("rows"))
         self.replace(rows, [tuple(partition) for partition in scope])
         filesystem.write_note(self.spark, self._pending("scope"), "")
+        _writer(self._read([]), "overwrite").parquet(self._pending("rows"))
 
     def _pending(self, name: str) -> str:
         return f"{self.path}/_pending/{name}"

@@ -67,7 +67,7 @@ def test_the_life_of_a_lake(spark, tmp_path):
     run("resume", *files, "--months", "2016-04:2016-05")
     run("append", *files, "--months", "2016-04", "--since", "2020-01-01")
     run("repair-times")
-    run("import", "--folders", f"{tmp_path}/nothing")
+    run("import", "--folders", str(tmp_path))
     sizes = Lake(spark, f"{tmp_path}/lake").slice_sizes()
     assert_rows(sizes, [("http_requests", "2016-04", 6, 1, 2)])
     for folder in (first, output("report", *report)):
@@ -80,6 +80,19 @@ def test_the_life_of_a_lake(spark, tmp_path):
     assert_rows(names, [("Aland",), ("Aland",), (None,)])
 
 
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "report --lake {0}/typo --indicator {0} --countries {0} --output {0}",
+        "compact --lake {0}/typo --output {0}",
+        "import --lake {0} --folders {0}/typo",
+    ],
+)
+def test_a_mistyped_input_is_not_taken_for_an_empty_one(spark, tmp_path, arguments):
+    with pytest.raises(FileNotFoundError, match="typo"):
+        main([word.format(tmp_path) for word in arguments.split()])
+
+
 def test_a_query_is_shown_or_written(spark, odd_data, tmp_path, capsys):
     main(["query", "arrival_lag", "--dataset", odd_data])
     assert "arrived_share" in capsys.readouterr().out

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from probelake.catalog import HTTP_REQUESTS, TESTS, TOR, VANILLA_TOR, Unit, units_of
-from probelake.operators import skew, units
+from probelake.operators import groups, skew, units
 from probelake.plans.loading import load as loading
 from probelake.plans.loading.incremental import append_new_objects, resume
 from probelake.plans.loading.load import LoadError, load, load_units
@@ -105,11 +105,13 @@ def test_a_reload_leaves_no_old_row_behind(spark, packed, lake, tmp_path):
     assert_rows(lake.slice_sizes(), [(*APRIL, 1, 1, 1)])
 
 
-def test_a_missing_manifest_wipes_nothing(spark, packed, lake, tmp_path):
+def test_a_missing_manifest_or_object_store_wipes_nothing(spark, packed, lake, tmp_path):
     load_units(packed, lake, [APRIL, MAY])
     incomplete = FileSource(spark, *write_files(tmp_path / "later", {"2016-04": []}, {}))
     with pytest.raises(AnalysisException):
         load_units(incomplete, lake, [APRIL, MAY])
+    with pytest.raises(FileNotFoundError):
+        load_units(incomplete, lake, [APRIL])
     assert_rows(lake.slice_sizes(), SIZES)
 
 
@@ -174,3 +176,5 @@ def test_keys_too_many_to_broadcast_give_the_same_records(spark, odd_data, monke
     monkeypatch.setattr(units, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "SMALL_KEY_ROWS", 0)
     assert_rows(source.records(source.keys(units_of())), expected)
+    monkeypatch.setattr(groups, "BROADCAST_HASHES", 0)
+    assert_rows(source.records(source.keys(units_of())), expected)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from probelake.catalog import units_of
-from probelake.operators import units
+from probelake.operators import groups, units
 from probelake.operators.countries import reported_countries
 from probelake.plans.ingest.lines import typed_records
 from probelake.plans.loading.restore import restored_lake
@@ -53,13 +53,20 @@ def test_logs_are_searched_once_and_never_shuffled(spark, sample_data, plan, que
     assert not any("test_keys#" in shuffled for shuffled in re.findall(r"\) Exchange\n.*", text))
 
 
-@pytest.mark.parametrize(("limit", "broadcast"), [(units.BROADCAST_BYTES, True), (1000, False)])
-def test_keys_are_broadcast_only_if_few(spark, sample_data, plan, monkeypatch, limit, broadcast):
-    monkeypatch.setattr(units, "BROADCAST_BYTES", limit)
+def test_keys_and_their_hashes_are_broadcast_only_if_few(spark, sample_data, plan, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     source = PackedSource(session, sample_data)
-    assert ("BroadcastExchange" in plan(source.records(source.keys(units_of())))) == broadcast
+
+    def broadcast_columns():
+        text = plan(source.records(source.keys(units_of())))
+        return "".join(re.findall(r"\) BroadcastExchange\n(.*)", text))
+
+    assert "object_key" in broadcast_columns()
+    monkeypatch.setattr(units, "BROADCAST_BYTES", 1000)
+    assert "[1]: [_digest" in broadcast_columns()
+    monkeypatch.setattr(groups, "BROADCAST_HASHES", 10)
+    assert broadcast_columns() == ""
 
 
 def test_rankings_do_not_sort_everything(spark, sample_data, plan):

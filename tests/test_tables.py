@@ -101,6 +101,7 @@ def test_upsert_replaces_by_key_and_rewrites_only_what_changes(table, rows):
     changes = [("a", 1, "new", 7), ("b/ %", 1, None, 8), ("c", 5, "x", 9)]
     table.upsert(rows(*changes))
     assert_rows(table.read(), [*STORED[:2], STORED[3], *changes])
+    assert table.spark.read.parquet(f"{table.path}/_pending/rows").isEmpty()
     assert data_files(table.path, "box=2") == untouched
 
 
