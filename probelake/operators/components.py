@@ -26,7 +26,7 @@ send_with_jobs(__name__)
 EDGES_AT_ONCE = 1_000_000
 
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of ``size`` numbered nodes, the smallest node that the edges connect it with."""
     root = np.arange(size)
     while (root[left] != root[right]).any():
@@ -41,7 +41,7 @@ def _merge_edges(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     edges = pa.Table.from_batches(batches)
     nodes = pa.chunked_array(edges["node"].chunks + edges["root"].chunks).unique().sort()
     left, right = (pc.index_in(edges[end], nodes).to_numpy() for end in ("node", "root"))
-    root = _smallest_reachable(left, right, len(nodes))
+    root = smallest_reachable(left, right, len(nodes))
     moved = np.flatnonzero(root != np.arange(len(nodes)))
     return pa.record_batch({"node": nodes.take(moved), "root": nodes.take(root[moved])})
 
