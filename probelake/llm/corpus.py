@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from probelake.sources.dataset import table_path
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "pages": "page_id long, url string, html string",
-    "embeddings": "vec_id long, embedding array<double>",
+COLUMNS = {
+    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "labels": ("doc_id", "toxic"),
+    "pages": ("page_id", "url", "html"),
+    "embeddings": ("vec_id", "embedding"),
 }
 
-DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the declared columns of a table. Any others are left behind, so they cannot clash."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read the known columns of a table. Any others are left behind, so they cannot clash."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    return table.select(*(column for column in COLUMNS[name] if column in table.columns))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
