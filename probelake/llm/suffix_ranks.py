@@ -44,7 +44,8 @@ def _rank_runs(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[p
         at_seam[0] = previous is None
         at_seam[-1] |= following is None
         alone = opens & closes
-        seam = batch.select(keys).to_struct_array().take(pa.array(range(len(batch)), mask=~at_seam))
+        shown = pa.array(np.arange(len(batch)), mask=~at_seam)
+        seam = batch.select(keys).to_struct_array().take(shown)
         carried = batch.drop_columns([*keys, "number"])
         columns = dict(zip(carried.column_names, carried.columns))
         ranked = pa.record_batch(columns | {"rank": ranks, "alone": alone, "seam": seam})
