@@ -1,4 +1,4 @@
-"""Ragged arrays inside a task: rows of varying size as flat values plus the offsets between them."""
+"""Ragged arrays inside a task: rows of varying size, as flat values and offsets into them."""
 
 from collections.abc import Callable, Iterator
 

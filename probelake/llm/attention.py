@@ -53,7 +53,7 @@ def _exponentials(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """Tokens are numbered from the most frequent; class ``c`` is ``bounds[c]`` to ``bounds[c + 1]``.
+    """Tokens are numbered from the most frequent, and ``bounds`` cuts them into classes.
 
     The ``end`` token closes every text, and also stands for whatever precedes its start.
     """
@@ -95,7 +95,8 @@ class AttentionModel:
     def with_flat(self, flat: np.ndarray) -> "AttentionModel":
         """This model with weights that are views of ``flat``."""
         parts = np.split(flat, np.cumsum([each.size for each in self.weights.values()])[:-1])
-        shaped = {name: part.reshape(old.shape) for (name, old), part in zip(self.weights.items(), parts)}
+        named = zip(self.weights.items(), parts)
+        shaped = {name: part.reshape(old.shape) for (name, old), part in named}
         return replace(self, weights=shaped)
 
     def windows(self, tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -112,7 +113,8 @@ class AttentionModel:
         stream[arrays.ranges(starts[:-1] + lead, lengths)] = tokens
         done = arrays.ranges(0, counts) * stride
         rows = sliding_window_view(stream, window + 1)[np.repeat(starts[:-1], counts) + done]
-        return rows, (np.repeat(lengths + 1, counts) - done).clip(max=stride), arrays.offsets_of(counts)
+        real = (np.repeat(lengths + 1, counts) - done).clip(max=stride)
+        return rows, real, arrays.offsets_of(counts)
 
     def _distances(self) -> np.ndarray:
         """How far each position of a window lies before each of its predicting positions."""
@@ -126,7 +128,8 @@ class AttentionModel:
         queries = (current @ w["query"]).reshape(-1, shape.stride, shape.width)
         attention = _exponentials(queries @ embedded.transpose(0, 2, 1))
         attention *= (distances >= 0) * np.exp(w["distance"][distances])
-        attention /= (attention.reshape(-1, shape.window) @ np.ones(shape.window, "f")).reshape(-1, shape.stride, 1)
+        totals = attention.reshape(-1, shape.window) @ np.ones(shape.window, np.float32)
+        attention /= totals.reshape(-1, shape.stride, 1)
         context = (attention @ embedded).reshape(-1, shape.width)
         mixed = context @ w["value"]
         mixed += current
@@ -137,7 +140,7 @@ class AttentionModel:
         return _Pass(embedded, current, queries, attention, context, mixed, hidden, states)
 
     def _choices(self, targets: np.ndarray) -> Iterator[tuple[str, slice, np.ndarray, np.ndarray]]:
-        """Each softmax: its weights' name and rows, the positions that use it, and their targets."""
+        """Each softmax: its weights' name and rows, the positions that use it and their targets."""
         classes = arrays.owners_of(self.bounds).astype(np.uint16).take(targets)
         yield "class", slice(None), np.arange(len(targets)), classes
         order = np.argsort(classes, kind="stable")
@@ -156,7 +159,8 @@ class AttentionModel:
         """The natural log probability of each window's ``stride`` targets."""
         states = self._forward(rows[:, :-1]).states
         logs = np.zeros(len(states), states.dtype)
-        for name, members, places, wanted in self._choices(rows[:, -self.architecture.stride :].ravel()):
+        targets = rows[:, -self.architecture.stride :].ravel()
+        for name, members, places, wanted in self._choices(targets):
             odds = self._odds(name, members, states.take(places, axis=0))
             logs[places] += np.log(odds[wanted, np.arange(len(places))] / odds.sum(axis=0))
         return logs.reshape(len(rows), -1)
@@ -200,7 +204,8 @@ class AttentionModel:
 
         d_embedded = seen.attention.transpose(0, 2, 1) @ d_context
         d_embedded += d_logits.transpose(0, 2, 1) @ seen.queries
-        d_embedded[:, -shape.stride :] += (d_mixed + d_queries @ w["query"].T).reshape(d_context.shape)
+        d_current = d_mixed + d_queries @ w["query"].T
+        d_embedded[:, -shape.stride :] += d_current.reshape(d_context.shape)
         cells = rows[:, :-1, None] * shape.width + np.arange(shape.width)
         np.add.at(d["embedding"].reshape(-1), cells.ravel(), d_embedded.ravel())
         return d

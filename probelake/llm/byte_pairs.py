@@ -19,13 +19,13 @@ _PLAIN_WORD = r"^ [\n -~\x{C0}-\x{24F}]*[!-~\x{C0}-\x{24F}]$"
 
 
 def _byte_alphabet() -> dict[int, int]:
-    """The byte behind each character of a vocabulary file, which moves unprintable ones past 255."""
+    """The unprintable bytes, by the characters past 255 that stand for them in a vocabulary."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
     return {256 + place: byte for place, byte in enumerate(hidden)}
 
 
 def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
-    """Each token's bytes and id, if the tokenizer is plain byte-level BPE with ids in merge order."""
+    """Each token's bytes and id, if this is plain byte-level BPE with ids in merge order."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [spec[name] for name in ("normalizer", "truncation", "padding")]
     extras += [splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]

@@ -6,7 +6,6 @@ consecutive words in common are thus sure to share a hash, and the positions say
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +29,10 @@ def _gram_hashes(words: Column, gram: int) -> Column:
 
     def hashes(padded: Column) -> Column:
         def rolled(first: Column, at: Column) -> Column:
-            following = (padded[at + step] for step in range(1, gram))
-            return reduce(lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word), following, first)
+            value = first
+            for step in range(1, gram):
+                value = F.shiftleft(value, 1).bitwiseXOR(padded[at + step])
+            return value
 
         return F.transform(F.slice(padded, 1, count), rolled)
 
@@ -39,7 +40,7 @@ def _gram_hashes(words: Column, gram: int) -> Column:
 
 
 def _winnowed(hashes: Column, window: int) -> Column:
-    """The rightmost smallest hash of each window with its position. Fewer hashes make one window."""
+    """The rightmost smallest hash of each window, with its position. Fewer hashes make one."""
     starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - window + 1, F.lit(1)))
     backwards = F.transform(starts, lambda _, at: F.reverse(F.slice(hashes, at + 1, window)))
     positions = F.transform(

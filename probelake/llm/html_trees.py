@@ -21,7 +21,9 @@ BLOCKS = CONTAINERS | frozenset(
 
 # Elements without an end tag, and elements whose content is never running text.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_UNSEEN = frozenset("button iframe noscript script select style svg template textarea title".split())
+_UNSEEN = frozenset(
+    "button iframe noscript script select style svg template textarea title".split()
+)
 
 # The open elements that a start tag ends. Any block also ends a paragraph.
 _ENDED_BY = {
@@ -231,15 +233,15 @@ def merged(template: Node, tree: Node, match: Match | None = None) -> Node:
 
 def pruned(template: Node, most_nodes: int) -> Node:
     """``template`` without its rarest nodes, so that at most ``most_nodes`` remain."""
-    pages = sorted((node.pages for node in template.walk()), reverse=True)
-    if len(pages) <= most_nodes:
+    # No node is on more pages than its parent, which also comes first in a tie.
+    nodes = sorted(template.walk(), key=lambda node: -node.pages)
+    if len(nodes) <= most_nodes:
         return template
-    fewest = pages[most_nodes - 1]
-    room = iter(range(pages[1:most_nodes].count(fewest), 0, -1))
+    common = set(map(id, nodes[:most_nodes]))
 
     def kept(node: Node) -> Node:
-        common = (n for n in node.children if n.pages > fewest or n.pages == fewest and next(room, 0))
-        return node._replace(children=tuple(map(kept, common)))
+        children = (kept(child) for child in node.children if id(child) in common)
+        return node._replace(children=tuple(children))
 
     return kept(template)
 

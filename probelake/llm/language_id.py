@@ -54,7 +54,8 @@ class _Vectors(NamedTuple):
     @classmethod
     def counted(cls, texts: pa.Array) -> "_Vectors":
         """How often each text has each hashed n-gram of letters and word boundaries."""
-        parts = [_count_grams(texts[p]) for p in arrays.text_portions(texts, arrays.SMALL_SLICE_BYTES)]
+        portions = arrays.text_portions(texts, arrays.SMALL_SLICE_BYTES)
+        parts = [_count_grams(texts[portion]) for portion in portions]
         features, counts, sizes = map(np.concatenate, zip(*parts))
         return cls(features, counts, arrays.offsets_of(sizes))
 
@@ -67,7 +68,9 @@ class _Vectors(NamedTuple):
     def nearest(self, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of the closest column of ``centroids`` for each text, and the cosine."""
         rows = map(slice, self.offsets[:-1], self.offsets[1:])
-        cosines = np.array([self.values[r] @ centroids.take(self.features[r], axis=0) for r in rows])
+        cosines = np.array(
+            [self.values[row] @ centroids.take(self.features[row], axis=0) for row in rows]
+        )
         return cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).astype(np.float64)
 
     def add_to(self, sums: np.ndarray, columns: np.ndarray) -> None:
@@ -122,7 +125,8 @@ class LanguageModel:
         languages = pa.array([*self.languages, UNDETERMINED])
         languages = languages.take(np.where(lettered, nearest, len(self.languages)))
         rejected = ~lettered | (cosines < reject_below * self.usual[vectors.size_bands()])
-        return pa.StructArray.from_arrays([languages, cosines, rejected], ["lang", "score", "rejected"])
+        fields = {"lang": languages, "score": cosines, "rejected": rejected}
+        return pa.record_batch(fields).to_struct_array()
 
 
 def _cells(totals: np.ndarray) -> pa.RecordBatch:
@@ -149,7 +153,7 @@ def _tally_members(
 ) -> Iterator[pa.RecordBatch]:
     """The sum of the vectors at each centroid of their own language, then cosines by size band."""
     sums, bands = np.zeros(model.centroids.shape), np.zeros((2, _SIZE_BANDS))
-    own = {lang: np.flatnonzero([lang == each for each in model.languages]) for lang in model.languages}
+    own = {lang: np.flatnonzero(np.equal(model.languages, lang)) for lang in model.languages}
     centroids = {lang: model.centroids.take(columns, axis=1) for lang, columns in own.items()}
     for docs in arrays.text_slices(batches):
         languages = docs["lang"].dictionary_encode()
@@ -158,7 +162,8 @@ def _tally_members(
             vectors = _Vectors.counted(texts).weighted(model.idf)
             nearest, cosines = vectors.nearest(centroids[lang])
             vectors.add_to(sums, own[lang][nearest])
-            bands += [np.bincount(vectors.size_bands(), each, _SIZE_BANDS) for each in (cosines, None)]
+            bands[0] += np.bincount(vectors.size_bands(), cosines, _SIZE_BANDS)
+            bands[1] += np.bincount(vectors.size_bands(), minlength=_SIZE_BANDS)
     yield _cells(np.append(sums, bands))
 
 
@@ -177,6 +182,19 @@ def _clustered(texts: pa.Array, idf: np.ndarray, count: int) -> np.ndarray:
     return centroids
 
 
+def _refined(model: LanguageModel, labelled: DataFrame) -> LanguageModel:
+    """``model`` after one k-means step over all texts, and with the usual cosines seen in it."""
+    cells = model.centroids.size
+    totals = _summed(labelled, partial(_tally_members, model), cells + 2 * _SIZE_BANDS)
+    centroids = _unit_columns(totals[:cells].reshape(_FEATURES, -1))
+    cosines, texts = totals[cells:].reshape(2, -1)
+    seen = np.flatnonzero(texts)
+    # Below the smallest size seen, the cosine falls with the root of the number of n-grams.
+    shortfall = np.sqrt(2.0 ** (np.arange(_SIZE_BANDS) - seen[0]).clip(max=0))
+    usual = np.interp(np.arange(_SIZE_BANDS), seen, cosines[seen] / texts[seen]) * shortfall
+    return replace(model, centroids=centroids, usual=usual)
+
+
 def train_language_model(
     docs: DataFrame, centroids: int = CENTROIDS_PER_LANGUAGE, seed_bytes: int = SEED_BYTES
 ) -> LanguageModel:
@@ -189,31 +207,22 @@ def train_language_model(
     labelled = docs.select("lang", whole_text().alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     sizes = labelled.groupBy("lang").agg(F.count("*"), F.sum(F.octet_length("text"))).collect()
-    unknown = LanguageModel(
-        (UNDETERMINED,), np.ones(_FEATURES, "f"), np.zeros((_FEATURES, 1), "f"), np.zeros(_SIZE_BANDS)
-    )
+    uncalibrated = np.zeros(_SIZE_BANDS)
     if not sizes:
-        return unknown
+        idf, origin = np.ones(_FEATURES, np.float32), np.zeros((_FEATURES, 1), np.float32)
+        return LanguageModel((UNDETERMINED,), idf, origin, uncalibrated)
     holders = _summed(labelled.select("text"), partial(_tally_documents, _FEATURES), _FEATURES)
-    idf = np.float32(1 + np.log((1 + sum(row[1] for row in sizes)) / (1 + holders)))
+    idf = np.float32(1 + np.log((1 + sum(count for _, count, _ in sizes)) / (1 + holders)))
 
     shares = F.create_map(*(F.lit(x) for lang, _, size in sizes for x in (lang, seed_bytes / size)))
-    sample = labelled.where(lot("text") < shares[F.col("lang")]).distinct().toArrow().sort_by("text")
-    seeds = {
-        lang: _clustered(sample.filter(pc.field("lang") == lang)["text"].combine_chunks(), idf, centroids)
-        for lang, _, _ in sorted(sizes)
-    }
+    drawn = labelled.where(lot("text") < shares[F.col("lang")])
+    sample, seeds = drawn.distinct().toArrow().sort_by("text"), {}
+    for lang, _, _ in sorted(sizes):
+        texts = sample.filter(pc.field("lang") == lang)["text"].combine_chunks()
+        seeds[lang] = _clustered(texts, idf, centroids)
     languages = tuple(lang for lang, found in seeds.items() for _ in found.T)
-    model = replace(unknown, languages=languages, idf=idf, centroids=np.hstack([*seeds.values()]))
-
-    cells = model.centroids.size
-    totals = _summed(labelled, partial(_tally_members, model), cells + 2 * _SIZE_BANDS)
-    cosines, texts = totals[cells:].reshape(2, -1)
-    seen = np.flatnonzero(texts)
-    # Below the smallest size seen, the cosine falls with the root of the number of n-grams.
-    shortfall = np.sqrt(2.0 ** (np.arange(_SIZE_BANDS) - seen[0]).clip(max=0))
-    usual = np.interp(np.arange(_SIZE_BANDS), seen, cosines[seen] / texts[seen]) * shortfall
-    return replace(model, centroids=_unit_columns(totals[:cells].reshape(_FEATURES, -1)), usual=usual)
+    seeded = LanguageModel(languages, idf, np.hstack([*seeds.values()]), uncalibrated)
+    return _refined(seeded, labelled)
 
 
 def identify_language(

@@ -1,9 +1,9 @@
 """Scoring documents with a self-attention language model that is trained on the corpus itself.
 
 The model reads a text as the subword pieces of its lower-cased words, then one end. Its vocabulary,
-classes and starting point come from the exact piece counts of all training documents. Gradient steps
-then run as local SGD: replicas train on their own shards, and their weights are averaged after each
-round. The shards are a fixed share of the corpus, so there are more replicas as it grows.
+classes and starting point come from the exact piece counts of all training documents. Gradient
+steps then run as local SGD: replicas train on their own shards, and their weights are averaged
+after each round. The shards are a fixed share of the corpus, so a larger one has more replicas.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from probelake.llm import arrays
 from probelake.llm.attention import Architecture, AttentionModel
-from probelake.llm.corpus import in_fold, lot, one_per_id, read_documents, tokenizer_file, whole_text
+from probelake.llm.corpus import (
+    in_fold,
+    lot,
+    one_per_id,
+    read_documents,
+    tokenizer_file,
+    whole_text,
+)
 from probelake.llm.sentence_pieces import PIECE_MODEL, PieceVocabulary
 from probelake.llm.word_counts import lower_words, score_unigrams
 from probelake.llm.workspace import Workspace, workspace
@@ -140,9 +147,12 @@ def log10_probability(text: Column | str, model: TextModel) -> Column:
 
 
 def learn_corpus(
-    docs: DataFrame, is_training: Column, pieces: PieceVocabulary, training: ModelTraining = ModelTraining()
+    docs: DataFrame,
+    is_training: Column,
+    pieces: PieceVocabulary,
+    training: ModelTraining = ModelTraining(),
 ) -> tuple[TextModel, DataFrame]:
-    """The model learned from the ``docs`` that meet ``is_training``, and all their unigram scores."""
+    """The model learned from the ``docs`` that meet ``is_training``, and all unigram scores."""
     marked = is_training.eqNullSafe(True).alias("is_training")
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), marked)
     size = F.octet_length("text")
@@ -151,24 +161,29 @@ def learn_corpus(
     with workspace(docs.sparkSession, "word-counts") as work:
         unigrams = score_unigrams(docs, corpus_bytes, ends, work)
         model = _untrained(unigrams.vocabulary, ends, pieces, training.architecture)
-        return _trained(model, docs.where("is_training"), training_bytes, training, work), unigrams.scores
+        model = _trained(model, docs.where("is_training"), training_bytes, training, work)
+        return model, unigrams.scores
 
 
 def score_documents(
-    docs: DataFrame, held_out: Column, pieces: PieceVocabulary, training: ModelTraining = ModelTraining()
+    docs: DataFrame,
+    held_out: Column,
+    pieces: PieceVocabulary,
+    training: ModelTraining = ModelTraining(),
 ) -> DataFrame:
     """Learn from the ``docs`` that are not ``held_out``, and score all of them, whole.
 
-    Returns ``doc_id``, ``held_out``, the unigram columns of ``score_unigrams`` and the model's log10
-    probability as ``score``. A null or empty text is one end token. Null and repeated ids follow
-    ``one_per_id``, and other columns are ignored. With nothing to learn from, all counts are 0 and
-    the model stays at its starting point.
+    Returns ``doc_id``, ``held_out``, the unigram columns of ``score_unigrams`` and the model's
+    log10 probability as ``score``. A null or empty text is one end token. Null and repeated ids
+    follow ``one_per_id``, and other columns are ignored. With nothing to learn from, all counts
+    are 0 and the model stays at its starting point.
     """
     held_out = held_out.eqNullSafe(True).alias("held_out")
     docs = one_per_id(docs.select("doc_id", whole_text().alias("text"), held_out))
     model, unigrams = learn_corpus(docs, ~F.col("held_out"), pieces, training)
     scored = docs.select("doc_id", "held_out", log10_probability("text", model).alias("score"))
-    return scored.join(unigrams, "doc_id").select("doc_id", "held_out", *unigrams.columns[1:], "score")
+    columns = ["doc_id", "held_out", *unigrams.columns[1:], "score"]
+    return scored.join(unigrams, "doc_id").select(*columns)
 
 
 def document_log_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def _templates(layouts: DataFrame) -> DataFrame:
     """The merged shapes of each host, starting from the most common."""
 
     def merge(shapes: DataFrame, part: Column) -> DataFrame:
-        grouped = shapes.select("host", part.alias("part"), "pages", "shape").repartition("host", "part")
+        grouped = shapes.withColumn("part", part).repartition("host", "part")
         in_order = grouped.sortWithinPartitions("host", "part", F.desc("pages"), "shape")
         return in_order.mapInArrow(_merge_shapes, "host long, shape string")
 
@@ -116,7 +116,7 @@ class _Layout:
         while path[-1].tag != "article":
             children = path[-1].children
             parts = sum(child.tag == "section" and self._weight(child) > 0 for child in children)
-            boxes = [child for child in children if child.tag in CONTAINERS and not child.is_repeated]
+            boxes = [each for each in children if each.tag in CONTAINERS and not each.is_repeated]
             box = max(boxes, key=self._weight, default=None)
             loose = sum(map(self._weight, children)) - sum(map(self._weight, boxes))
             if box is None or self._weight(box) <= loose + self._own(path[-1]):

@@ -8,7 +8,6 @@ No pair ever becomes a row. Equal texts are folded into one, documents that shar
 into the same blocks, and a task compares two blocks as matrices.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -108,7 +107,8 @@ class JaccardJoin:
         for count, fewest in self.fewest_matches.items():
             values = signatures[:, compared:count]
             matches += np.count_nonzero(values[pairs[0]] == values[pairs[1]], axis=1)
-            pairs, matches, compared = pairs[:, matches >= fewest], matches[matches >= fewest], count
+            stays = matches >= fewest
+            pairs, matches, compared = pairs[:, stays], matches[stays], count
         return pairs
 
     def _verified(self, texts: pa.Array, pairs: np.ndarray) -> np.ndarray:
@@ -123,7 +123,8 @@ class JaccardJoin:
         sizes = np.bincount(owners)
 
         is_shared = np.bincount(kinds) > 1
-        columns, owners = (np.cumsum(is_shared) - 1)[kinds][is_shared[kinds]], owners[is_shared[kinds]]
+        kinds, owners = kinds[is_shared[kinds]], owners[is_shared[kinds]]
+        columns = (np.cumsum(is_shared) - 1)[kinds]
         common = np.zeros(len(left), np.int64)
         for first in range(0, is_shared.sum(), _SHINGLES_AT_ONCE):
             part = slice(*np.searchsorted(columns, [first, first + _SHINGLES_AT_ONCE]))
@@ -134,7 +135,7 @@ class JaccardJoin:
         return pairs[:, common * whole >= share * (sizes[left] + sizes[right] - common)]
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
-        """Compare two blocks: each linked document's ``links``, and a ``root`` it is connected to."""
+        """Compare two blocks: each linked document's ``links``, and a ``root`` that it reaches."""
         rows = tile.combine_chunks().to_batches()[0]
         signatures = arrays.bytes_of(rows["signature"])[0].view(np.uint16).reshape(len(rows), -1)
         sides = np.asarray(rows["is_left"]), np.asarray(rows["is_right"])
@@ -168,7 +169,8 @@ def _blocks_to_meet(originals: DataFrame, join: JaccardJoin, work: Workspace) ->
     homes = work.stage(housed.groupBy("home").agg(F.ceil(load).alias("blocks")))
     block = F.struct("home", F.pmod(F.hash("doc_id"), "blocks").alias("number")).alias("block")
     placed = housed.join(homes, "home").withColumn("bucket", F.explode("buckets"))
-    present = work.stage(placed.select("bucket", F.struct("home", "blocks").alias("met")).distinct())
+    present = placed.select("bucket", F.struct("home", "blocks").alias("met")).distinct()
+    present = work.stage(present)
     meetings = placed.select("doc_id", block, "bucket").join(present, "bucket")
     return work.stage(meetings.groupBy("doc_id", "block").agg(F.collect_set("met").alias("homes")))
 
@@ -178,7 +180,8 @@ def _links(candidates: DataFrame, join: JaccardJoin) -> DataFrame:
     other = F.struct("home", "number")
     first, second = F.least("block", other), F.greatest("block", other)
     copied = candidates.select("*", F.inline("homes"))
-    tiles = copied.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    numbers = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tiles = copied.withColumn("number", numbers).select(
         F.struct(first.alias("left"), second.alias("right")).alias("tile"),
         (F.col("block") == first).alias("is_left"),
         (F.col("block") == second).alias("is_right"),

@@ -1,7 +1,7 @@
 """Finding and removing every byte that lies in a long string which the corpus holds twice.
 
 The result is that of a suffix array over all bytes (Lee and others, "Deduplicating Training Data
-Makes Language Models Better", 2022), but the array is sparse, with a suffix every fifty bytes or so:
+Makes Language Models Better", 2022), but the array is sparse, with a suffix per fifty bytes or so:
 
 1. Every window picks a *seed*, the half-length string in it with the smallest hash. Equal windows
    pick equal seeds, so nothing is repeated around a seed that the corpus holds once.

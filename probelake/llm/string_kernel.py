@@ -22,7 +22,7 @@ _LETTERS_AT_ONCE = 2**16
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Subsequences of each length in ``skips`` may skip that many letters, at ``decay`` for each."""
+    """``skips`` pairs each length with the letters it may skip, at ``decay`` each."""
 
     skips: tuple[tuple[int, int], ...] = ((3, 2), (4, 1), (5, 1), (6, 0))
     decay: float = 0.7
@@ -120,14 +120,19 @@ def _squared_hinge(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) ->
 
 
 def train_machine(
-    kernel: SubsequenceKernel, words: pa.Array, signs: np.ndarray, costs: np.ndarray, landmarks: pa.Array
+    kernel: SubsequenceKernel,
+    words: pa.Array,
+    signs: np.ndarray,
+    costs: np.ndarray,
+    landmarks: pa.Array,
 ) -> WordMachine:
     """Fit the machine to ``words`` with ``signs`` of 1 and -1, whose errors have ``costs``."""
     strengths, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(np.float64))
     kept = strengths > 1e-4 * strengths.max()
     whitening = (axes[:, kept] / np.sqrt(strengths[kept])).astype(np.float32)
     points = kernel.matrix(words, landmarks) @ whitening
-    *weights, bias = _squared_hinge(np.pad(points, ((0, 0), (0, 1)), constant_values=1), signs, costs)
+    points = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
+    *weights, bias = _squared_hinge(points, signs, costs)
     owners, features, values = kernel.features(landmarks)
     table = np.bincount(features, values * (whitening @ weights)[owners])
     used = np.flatnonzero(table).astype(np.int32)

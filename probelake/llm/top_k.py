@@ -65,7 +65,7 @@ class TopKSearch:
     block_queries: int = 4096
 
     def heads(self, lists: np.ndarray, _cutoff: int) -> np.ndarray:
-        """The best rows of every list; one more than ``k``, as the query's own may be among them."""
+        """The best rows of every list; one more than ``k``, as one may be the query's own."""
         depth = min(self.k + 1, lists.shape[1])
         return np.unique(np.argpartition(-lists, depth - 1, axis=1)[:, :depth])
 
@@ -116,7 +116,7 @@ def _usable(vectors: DataFrame, id_column: str) -> DataFrame:
 
 
 def top_k(queries: DataFrame, rows: DataFrame, search: TopKSearch = TopKSearch()) -> DataFrame:
-    """The best ``rows`` (``vec_id``, ``vector``) for each of ``queries`` (``query_id``, ``vector``).
+    """The best ``rows`` (``vec_id``, ``vector``) for all ``queries`` (``query_id``, ``vector``).
 
     Vectors are integers, as ``quantised`` gives them; shorter ones count as padded with zeros, and
     null ones take no part. A query never finds the row that has its own id. Returns ``query_id``,

@@ -1,10 +1,10 @@
 """Toxicity scores from a subsequence-kernel support vector machine.
 
-A sentence is as toxic as its worst word, its *witness* (the multiple-instance machine of Andrews and
-others, 2002). Labelled texts are cut into sentences. All those of a clean text are clean, and the
-worst few of a toxic one are toxic. Training alternates between fitting the machine to the sentences'
-witnesses and choosing the witnesses anew. A logistic curve then turns a text's worst margins into a
-score. Insults that are spelled with gaps, punctuation or extra letters are still found.
+A sentence is as toxic as its worst word, its *witness* (the multiple-instance machine of Andrews
+and others, 2002). Labelled texts are cut into sentences. All those of a clean text are clean, and
+the worst few of a toxic one are toxic. Training alternates between fitting the machine to the
+sentences' witnesses and choosing the witnesses anew. A logistic curve then turns a text's worst
+margins into a score. Insults spelled with gaps, punctuation or extra letters are still found.
 """
 
 import unicodedata
@@ -31,6 +31,13 @@ _SPACE = ord(" ")
 # A text is judged by the margins of this many of its worst words.
 _WORST = 3
 
+# Before there is a machine, a word is suspect if it takes this much blame per text that has it.
+_FIRST_FLOOR = 0.1
+
+# How many misspellings of an insult are examples, and what each weighs beside the insult itself.
+_MISSPELLINGS = 4
+_MISSPELLING_WEIGHT = 0.025
+
 
 @dataclass(frozen=True)
 class ToxicityTraining:
@@ -58,7 +65,8 @@ def plain_words(texts: pa.Array) -> Words:
     "I.D.I.O.T", "i d i o t" and "idiooot" all become "idiot".
     """
     portions = arrays.text_portions(texts, arrays.SMALL_SLICE_BYTES)
-    return indexed(*split_at_white_space(pa.concat_arrays([_plain_texts(texts[p]) for p in portions])))
+    plain = pa.concat_arrays([_plain_texts(texts[portion]) for portion in portions])
+    return indexed(*split_at_white_space(plain))
 
 
 def _plain_texts(texts: pa.Array) -> pa.Array:
@@ -77,7 +85,8 @@ def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text: its worst margins, how much all its words offend together, and its length."""
     sizes = np.diff(offsets)
     raised = np.flatnonzero(margins > -1)
-    owners, excess = np.searchsorted(offsets, raised, "right") - 1, (margins[raised] + 1).clip(max=2)
+    owners = np.searchsorted(offsets, raised, "right") - 1
+    excess = (margins[raised] + 1).clip(max=2)
     order = np.lexsort((-excess, owners))
     owners, excess = owners[order], excess[order]
     places = np.arange(len(owners)) - np.searchsorted(owners, owners)
@@ -97,7 +106,8 @@ def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray)
     for _ in range(25):
         scores = _sigmoid(evidence @ curve)
         slope = evidence.T @ (weights * (scores - toxic)) + penalty @ curve
-        curve -= np.linalg.solve(evidence.T * (weights * scores * (1 - scores)) @ evidence + penalty, slope)
+        bend = evidence.T * (weights * scores * (1 - scores)) @ evidence + penalty
+        curve -= np.linalg.solve(bend, slope)
     return curve
 
 
@@ -128,7 +138,8 @@ class _Sentences:
         self.distinct, self.words, offsets = plain_words(sentences.flatten())
         self.text_offsets = offsets[arrays.offsets_in(sentences)]
         self.toxic = toxic
-        self._sentences, self._texts = arrays.owners_of(offsets), arrays.owners_of(self.text_offsets)
+        self._sentences = arrays.owners_of(offsets)
+        self._texts = arrays.owners_of(self.text_offsets)
         self._held = self._pairs(np.arange(len(self.words)))
         self.in_toxic, self.in_clean = self._holders(*self._held)
 
@@ -163,7 +174,8 @@ class _Sentences:
         """
         placed = margins[self.words]
         starts = arrays.run_starts(self._sentences)
-        highest = np.repeat(np.maximum.reduceat(placed, starts), np.diff(starts, append=len(placed)))
+        sizes = np.diff(starts, append=len(placed))
+        highest = np.repeat(np.maximum.reduceat(placed, starts), sizes)
         worst = np.flatnonzero(placed == highest)
         worst = worst[arrays.run_starts(self._sentences[worst])]
         worst = worst[np.lexsort((-placed[worst], self._texts[worst]))]
@@ -185,35 +197,44 @@ def _with_extra_letter(words: list[str], rng: np.random.Generator) -> list[str]:
     return [word[:cut] + chr(extra) + word[cut:] for word, cut, extra in zip(words, cuts, extras)]
 
 
-def fit_toxicity(
-    texts: pa.Array, toxic: np.ndarray, prior: float, training: ToxicityTraining = ToxicityTraining()
-) -> ToxicityModel:
-    """Fit a model to sentences or whole texts, of a population in which a share ``prior`` is toxic."""
-    if toxic.all() or not toxic.any():
-        return ToxicityModel(prior=prior)
-    sample, rng = _Sentences(texts, toxic), np.random.default_rng(0)
-    if not sample.in_toxic.any():
-        return ToxicityModel(prior=prior)
-    blame = sample.blame()
-    margins, floor = blame / (sample.in_toxic + sample.in_clean + 2), 0.1
-    clean = _highest(sample.in_clean / (1 + sample.in_toxic) * rng.random(len(blame)), training.examples)
+def _fit_machine(sample: _Sentences, training: ToxicityTraining) -> WordMachine:
+    """Alternate between choosing witnesses and fitting the machine to them."""
+    rng, half = np.random.default_rng(0), training.landmarks // 2
+    margins, floor = sample.blame() / (sample.in_toxic + sample.in_clean + 2), _FIRST_FLOOR
+    innocence = sample.in_clean / (1 + sample.in_toxic)
+    clean = _highest(innocence * rng.random(len(margins)), training.examples)
     for _ in range(training.rounds):
         against, cleared = sample.witnesses(margins, floor)
         hard = _highest((cleared > 0) * np.exp(margins), training.examples // training.rounds)
         bad, clean = _highest(against, training.examples), np.union1d(clean, hard)
-        marks = np.union1d(bad[: training.landmarks // 2], hard[: training.landmarks // 2])
+        landmarks = sample.distinct.take(np.union1d(bad[:half], hard[:half]))
         # Misspelled insults are examples too, so that the margin leaves room for them.
-        common = np.repeat(bad[: training.landmarks // 2], 4)
-        misspelled = _with_extra_letter(sample.distinct.take(common).to_pylist(), rng)
+        varied = np.repeat(bad[:half], _MISSPELLINGS)
+        misspelled = _with_extra_letter(sample.distinct.take(varied).to_pylist(), rng)
         words = [sample.distinct.take(bad), pa.array(misspelled), sample.distinct.take(clean)]
         signs = np.repeat([1, 1, -1], [len(each) for each in words])
-        costs = np.concatenate([against[bad], against[common] / 40, sample.in_clean[clean]])
-        machine = train_machine(
-            training.kernel, pa.concat_arrays(words), signs, training.cost * costs, sample.distinct.take(marks)
-        )
+        weights = [against[bad], against[varied] * _MISSPELLING_WEIGHT, sample.in_clean[clean]]
+        costs = training.cost * np.concatenate(weights)
+        machine = train_machine(training.kernel, pa.concat_arrays(words), signs, costs, landmarks)
         margins, floor = machine.margins(sample.distinct), 0.0
+    return machine
+
+
+def fit_toxicity(
+    texts: pa.Array,
+    toxic: np.ndarray,
+    prior: float,
+    training: ToxicityTraining = ToxicityTraining(),
+) -> ToxicityModel:
+    """Fit a model to sentences or whole texts, drawn from where a share ``prior`` is toxic."""
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(prior=prior)
+    sample = _Sentences(texts, toxic)
+    if not sample.in_toxic.any():
+        return ToxicityModel(prior=prior)
+    machine = _fit_machine(sample, training)
+    evidence = _evidence(machine.margins(sample.distinct)[sample.words], sample.text_offsets)
     weights = np.where(toxic, prior / toxic.mean(), (1 - prior) / (~toxic).mean())
-    evidence = _evidence(margins[sample.words], sample.text_offsets)
     return ToxicityModel(machine, _logistic_fit(evidence, toxic, weights), prior)
 
 
@@ -228,14 +249,15 @@ def train_toxicity_model(
     """
     texts = one_per_id(docs.select("doc_id", whole_text().alias("text")))
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    sized = texts.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("lot"))
+    sized = texts.selectExpr("doc_id", "octet_length(text) AS size", "xxhash64(text) AS lot")
     # Of equal texts only one is drawn, or a large group of copies would fill the sample.
     drawable = sized.join(labels, "doc_id").groupBy("toxic", "lot", "size")
     drawable = staged(drawable.agg(F.min("doc_id").alias("doc_id")), "labelled")
     counts, drawn = dict(drawable.groupBy("toxic").count().collect()), []
     for label in (0, 1):
         room = training.sample_bytes
-        for row in drawable.where(F.col("toxic") == label).orderBy("lot").take(training.sample_texts):
+        in_order = drawable.where(F.col("toxic") == label).orderBy("lot")
+        for row in in_order.take(training.sample_texts):
             if row["size"] <= room:
                 room -= row["size"]
                 drawn.append((row["doc_id"], label))
@@ -243,7 +265,8 @@ def train_toxicity_model(
     sample = texts.join(chosen, "doc_id").select("text", "toxic").toArrow()
     sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
     prior = counts.get(1, 0) / max(counts.get(0, 0) + counts.get(1, 0), 1)
-    return fit_toxicity(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, prior, training)
+    toxic = sample["toxic"].to_numpy() == 1
+    return fit_toxicity(sample["text"].combine_chunks(), toxic, prior, training)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:

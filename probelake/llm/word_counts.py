@@ -52,7 +52,7 @@ _ANSWERS = pa.schema(
 
 
 class Unigrams(NamedTuple):
-    """The ``scores`` of all documents, and the training ``vocabulary`` of ``word`` and ``count``."""
+    """The ``scores`` of all documents, and the training ``vocabulary`` (``word``, ``count``)."""
 
     scores: DataFrame
     vocabulary: DataFrame
@@ -117,7 +117,8 @@ def _sum_slice(own: pa.Table, answers: pa.Table) -> pa.Table:
     counts = np.zeros(len(places), np.int64)
     counts[places] = _flattened(answers, "counts").to_numpy()
     lengths = _flattened(own, "lengths").to_numpy()
-    indices, offsets = np.frombuffer(own["indices"][0].as_buffer(), np.int32), arrays.offsets_of(lengths)
+    indices = np.frombuffer(own["indices"][0].as_buffer(), np.int32)
+    offsets = arrays.offsets_of(lengths)
     return pa.table(
         {
             "doc_id": _flattened(own, "doc_ids"),
@@ -131,14 +132,17 @@ def _sum_slice(own: pa.Table, answers: pa.Table) -> pa.Table:
 def score_unigrams(docs: DataFrame, corpus_bytes: int, ends: int, work: Workspace) -> Unigrams:
     """Score ``docs`` (``doc_id``, ``text``, ``is_training``) by the counts of the training ones.
 
-    Ids are unique and nothing is null; ``ends`` is the number of training documents. A text's tokens
-    are its words and one end. The scores are ``n_tokens``, the ``n_known`` of them seen in training,
-    all ``train_tokens`` and the log10 probability ``base_score``. The vocabulary lies in ``work``.
+    Ids are unique and nothing is null; ``ends`` is the number of training documents. A text's
+    tokens are its words and one end. The scores are ``n_tokens``, the ``n_known`` of them seen in
+    training, all ``train_tokens`` and the log10 probability ``base_score``. The vocabulary is read
+    from ``work``.
     """
     buckets = max(shuffle_tasks(docs.sparkSession), -(-corpus_bytes // BUCKET_BYTES))
-    slices = work.stage(docs.mapInArrow(partial(_index_slices, buckets), from_arrow_schema(_SLICES)))
-    asked = slices.where("bucket IS NOT NULL").select("slice", "bucket", "words", "places", "counts")
-    counted = work.stage(asked.groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_ANSWERS)))
+    slices = docs.mapInArrow(partial(_index_slices, buckets), from_arrow_schema(_SLICES))
+    slices = work.stage(slices)
+    asked = slices.where("bucket IS NOT NULL").drop("doc_ids", "lengths", "indices")
+    counted = asked.groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_ANSWERS))
+    counted = work.stage(counted)
 
     vocabulary = counted.where("slice IS NULL").select(F.inline(F.arrays_zip("words", "counts")))
     vocabulary = vocabulary.toDF("word", "count")
