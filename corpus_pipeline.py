@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not."""
-    model = train_toxicity_model(read_documents(spark, sf_dir), read_corpus(spark, sf_dir, "labels"))
+    labels = read_corpus(spark, sf_dir, "labels")
+    model = train_toxicity_model(read_documents(spark, sf_dir), labels)
     return docs.select(*DOCUMENT_COLUMNS).where(toxicity_score("text", model) < 0.5)
 
 
