@@ -167,13 +167,23 @@ def _tally_members(
     yield _cells(np.append(sums, bands))
 
 
+def _spread_out(vectors: _Vectors, count: int) -> np.ndarray:
+    """``count`` of the vectors as columns, drawn as in k-means++ and favouring longer texts."""
+    seeds, rng = np.zeros((_FEATURES, count), np.float32), np.random.default_rng(0)
+    for column in range(count):
+        chances = np.diff(vectors.offsets) * (1 - vectors.nearest(seeds)[1]) ** 2 + 1e-9
+        drawn = rng.choice(len(chances), p=chances / chances.sum())
+        row = slice(*vectors.offsets[drawn : drawn + 2])
+        seeds[vectors.features[row], column] = vectors.values[row]
+    return seeds
+
+
 def _clustered(texts: pa.Array, idf: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` centroids by spherical k-means, starting from groups by length."""
+    """Up to ``count`` centroids by spherical k-means."""
     if not len(texts):
         return np.zeros((_FEATURES, 1), np.float32)
     vectors = _Vectors.counted(texts).weighted(idf)
-    by_size = np.argsort(np.argsort(np.diff(vectors.offsets), kind="stable"))
-    members = by_size * count // len(texts)
+    members, _ = vectors.nearest(_spread_out(vectors, count))
     for _ in range(_CLUSTERING_ROUNDS):
         sums = np.zeros((_FEATURES, count))
         vectors.add_to(sums, members)
