@@ -34,9 +34,8 @@ _WORST = 3
 # Before there is a machine, a word is suspect if it takes this much blame per text that has it.
 _FIRST_FLOOR = 0.1
 
-# How many misspellings of an insult are examples, and what each weighs beside the insult itself.
-_MISSPELLINGS = 4
-_MISSPELLING_WEIGHT = 0.025
+# What all the misspellings of an insult weigh together, beside the insult itself.
+_MISSPELLING_WEIGHT = 0.5
 
 
 @dataclass(frozen=True)
@@ -191,10 +190,10 @@ def _highest(values: np.ndarray, count: int) -> np.ndarray:
     return order[values[order] > 0]
 
 
-def _with_extra_letter(words: list[str], rng: np.random.Generator) -> list[str]:
-    cuts = rng.integers(1, [max(len(word), 2) for word in words])
-    extras = rng.integers(ord("a"), ord("z") + 1, len(words))
-    return [word[:cut] + chr(extra) + word[cut:] for word, cut, extra in zip(words, cuts, extras)]
+def _misspellings(word: str) -> list[str]:
+    """``word`` with a letter that no word has in each inner place, and a long one with gaps."""
+    padded = [f"{word[:cut]}*{word[cut:]}" for cut in range(1, len(word))]
+    return padded + [word[:cut] + word[cut + 1 :] for cut in range(2, len(word) - 1) if word[5:]]
 
 
 def _fit_machine(sample: _Sentences, training: ToxicityTraining) -> WordMachine:
@@ -209,12 +208,14 @@ def _fit_machine(sample: _Sentences, training: ToxicityTraining) -> WordMachine:
         bad, clean = _highest(against, training.examples), np.union1d(clean, hard)
         landmarks = sample.distinct.take(np.union1d(bad[:half], hard[:half]))
         # Misspelled insults are examples too, so that the margin leaves room for them.
-        varied = np.repeat(bad[:half], _MISSPELLINGS)
-        misspelled = _with_extra_letter(sample.distinct.take(varied).to_pylist(), rng)
-        words = [sample.distinct.take(bad), pa.array(misspelled), sample.distinct.take(clean)]
+        common = bad[: half // 2]
+        variants = map(_misspellings, sample.distinct.take(common).to_pylist())
+        misspelled = pa.array(variants, pa.list_(pa.string()))
+        sizes = np.diff(arrays.offsets_in(misspelled))
+        shares = np.repeat(_MISSPELLING_WEIGHT * against[common] / sizes.clip(1), sizes)
+        words = [sample.distinct.take(bad), misspelled.flatten(), sample.distinct.take(clean)]
         signs = np.repeat([1, 1, -1], [len(each) for each in words])
-        weights = [against[bad], against[varied] * _MISSPELLING_WEIGHT, sample.in_clean[clean]]
-        costs = training.cost * np.concatenate(weights)
+        costs = training.cost * np.concatenate([against[bad], shares, sample.in_clean[clean]])
         machine = train_machine(training.kernel, pa.concat_arrays(words), signs, costs, landmarks)
         margins, floor = machine.margins(sample.distinct), 0.0
     return machine
