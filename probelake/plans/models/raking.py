@@ -1,6 +1,6 @@
 """Weights under which countries count by population and all tests count equally."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.operators.countries import RANKING_YEAR, country_people
@@ -9,10 +9,6 @@ from probelake.scratch import checkpointed
 from probelake.sources.dataset import read_tables
 
 ITERATIONS = 20
-_ITERATIONS_PER_CHECKPOINT = 5
-
-# Up to this many cells are raked in one partition, which spares two shuffles per iteration.
-SMALL_TABLE_CELLS = 50_000
 
 
 def rake(cells: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -20,25 +16,35 @@ def rake(cells: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 
     Each iteration first scales every country's weighted ``fact_count`` to its share of the
     ``people``, and then every test's to an equal share. The weighted total stays what it was.
+
+    A weight is a factor of its country times one of its test. With a row per country, the first
+    follows from the second within the row, so an iteration is one aggregate of a sum per test.
     """
-    cells = checkpointed(cells)
-    country, test = Window.partitionBy("probe_cc"), Window.partitionBy("test_name")
-    first_of_country = F.row_number().over(country.orderBy("test_name")) == 1
-    size, facts, tests, people = (
-        cells.withColumn("people", F.when(first_of_country, F.col("people")))
-        .agg(F.count("*"), F.sum("fact_count"), F.count_distinct("test_name"), F.sum("people"))
-        .first()
-    )
-    weight, mass = F.col("weight"), F.sum(F.col("weight") * F.col("fact_count"))
-    fit_countries = weight * facts * F.col("people") / people / mass.over(country)
-    fit_tests = weight * facts / tests / mass.over(test)
-    cells = cells.withColumn("weight", F.lit(1.0))
-    for done in range(0, iterations, _ITERATIONS_PER_CHECKPOINT):
-        cells = cells.coalesce(1) if size <= SMALL_TABLE_CELLS else cells
-        for _ in range(min(_ITERATIONS_PER_CHECKPOINT, iterations - done)):
-            cells = cells.withColumn("weight", fit_countries).withColumn("weight", fit_tests)
-        cells = checkpointed(cells)
-    return cells
+    listed = F.collect_list(F.struct("test_name", "fact_count")).alias("cells")
+    countries = checkpointed(cells.groupBy("probe_cc", "people").agg(listed))
+    totals = dict(countries.select(F.inline("cells")).groupBy("test_name").sum().collect())
+    facts, people = sum(totals.values()), countries.agg(F.sum("people")).first()[0]
+
+    def factor_of(test: Column, factors: dict[str, float]) -> Column:
+        known = F.create_map(*(F.lit(each) for pair in factors.items() for each in pair))
+        return known.cast("map<string, double>")[test]
+
+    def fitted_to_countries(factors: dict[str, float]) -> DataFrame:
+        def add(mass: Column, cell: Column) -> Column:
+            return mass + cell["fact_count"] * factor_of(cell["test_name"], factors)
+
+        own = F.col("people") / people * facts / F.aggregate("cells", F.lit(0.0), add)
+        flat = countries.select("probe_cc", "people", F.inline("cells"), own.alias("weight"))
+        return flat.withColumn("weight", F.col("weight") * factor_of(F.col("test_name"), factors))
+
+    factors = steps = dict.fromkeys(totals, 1.0)
+    weighted = fitted_to_countries(factors).withColumn("weight", F.lit(1.0))
+    for _ in range(iterations):
+        factors = {test: factor * steps[test] for test, factor in factors.items()}
+        weighted = fitted_to_countries(factors)
+        masses = weighted.groupBy("test_name").agg(F.sum(F.col("weight") * F.col("fact_count")))
+        steps = {test: facts / len(totals) / mass for test, mass in masses.collect()}
+    return weighted.withColumn("weight", F.col("weight") * factor_of(F.col("test_name"), steps))
 
 
 def fact_weights(

@@ -1,7 +1,6 @@
 """Failure rates of vanilla_tor for networks on which it was never run."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +16,11 @@ HELD_OUT_NETWORKS = r"[12]\z"
 # The evidence that a network needs for its own rate to count as much as the expected one.
 PRIOR_WEIGHT = 4.0
 
+# The penalty on the squared slopes. It is fixed, so it fades as networks are added: with few of
+# them the line stays near their mean rate, and no count of networks makes it jump.
+RIDGE = 0.05
+
 _PREDICTORS = (HTTP_REQUESTS, MEEK)
-_RIDGE = 0.01
-_FEWEST_NETWORKS = 10
 
 
 def _believed(test: str, expected: Column | float) -> Column:
@@ -30,23 +31,19 @@ def _believed(test: str, expected: Column | float) -> Column:
 
 def _expected_rate(networks: DataFrame) -> Column:
     """Regress the rate of vanilla_tor on those of the other tests, and return the fitted line."""
+    pooled = [F.expr(f"try_divide(sum({test}_failed), sum({test}_weight))") for test in _PREDICTORS]
+    overall = networks.agg(*pooled).fillna(UNINFORMED_RATE).first()
+    terms = [F.lit(1.0), *map(_believed, _PREDICTORS, overall)]
     weight = F.col(f"{VANILLA_TOR}_weight")
-    pooled = [
-        F.try_divide(F.sum(f"{test}_failed"), F.sum(f"{test}_weight")).alias(test)
-        for test in (*_PREDICTORS, VANILLA_TOR)
-    ]
-    overall = networks.agg(F.count_if(weight > 0).alias("measured"), *pooled)
-    overall = overall.fillna(UNINFORMED_RATE).first()
-    if overall.measured < _FEWEST_NETWORKS:
-        return F.lit(overall[VANILLA_TOR])
-    features = {test: _believed(test, overall[test]) for test in _PREDICTORS}
-    target = {"label": F.col(f"{VANILLA_TOR}_failed") / weight}
-    trust = {"trust": weight / (weight + PRIOR_WEIGHT)}
-    examples = networks.where(weight > 0).withColumns(features | target | trust)
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    line = LinearRegression(weightCol="trust", regParam=_RIDGE, solver="normal").fit(examples)
-    slopes = zip(line.coefficients, features.values())
-    return sum(float(slope) * feature for slope, feature in slopes) + line.intercept
+    rate, trust = F.col(f"{VANILLA_TOR}_failed") / weight, weight / (weight + PRIOR_WEIGHT)
+    products = [F.sum(trust * left * right) for left in terms for right in (*terms, rate)]
+    sums = networks.where(weight > 0).agg(*products).first()
+    if sums[0] is None:
+        return F.lit(UNINFORMED_RATE)
+    moments = np.reshape(sums, (len(terms), -1))
+    penalty = np.diag([0.0] + [RIDGE] * len(_PREDICTORS))
+    line = np.linalg.solve(moments[:, :-1] + penalty, moments[:, -1])
+    return sum(float(factor) * term for factor, term in zip(line, terms))
 
 
 def estimate_rates(measurements: DataFrame, held_out: str = HELD_OUT_NETWORKS) -> DataFrame:

@@ -181,6 +181,21 @@ def test_a_network_that_blocks_meek_is_expected_to_block_vanilla_tor(spark):
         assert row.estimated_rate == pytest.approx(int(row.probe_asn[2:]) % 2, abs=0.05)
 
 
+def test_an_estimate_does_not_jump_as_training_networks_are_added(spark):
+    def estimate(networks: int) -> float:
+        rows = [
+            measurement(probe_asn=f"AS{number}0", test_name=test, success=number % 2 == 0)
+            | {"measurement_start_time": datetime(2019, 1, day)}
+            for number in [*range(networks), 99]
+            for test in ((MEEK, VANILLA_TOR) if number < 99 else (MEEK,))
+            for day in range(1, 21)
+        ]
+        estimates = estimate_rates(frame(spark, "measurements", rows))
+        return estimates.where("probe_asn = 'AS990'").first().estimated_rate
+
+    assert 0.8 < estimate(2) < estimate(9) == pytest.approx(estimate(10), abs=0.01)
+
+
 def test_estimates_do_not_see_the_held_out_results(spark, sample_data):
     rows = read_table(spark, sample_data, "measurements")
     held_out = "test_name = 'vanilla_tor' AND right(probe_asn, 1) IN ('1', '2')"
