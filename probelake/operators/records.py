@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.catalog import TESTS
@@ -71,7 +71,11 @@ def parse_lines(lines: DataFrame, tests: Collection[str] = TESTS) -> DataFrame:
     return parsed.selectExpr(*lines.columns, f"inline(array(struct({added})))")
 
 
+def is_accepted() -> Column:
+    """Whether a parsed line is well-formed and belongs to the test that it was filed under."""
+    return F.col("well_formed") & (F.col("claimed_test") == F.col("test_name"))
+
+
 def accepted_records(lines: DataFrame, tests: Collection[str] = TESTS) -> DataFrame:
-    """The parsed ``lines`` that are well-formed and belong to the test they were filed under."""
-    accepted = F.col("well_formed") & (F.col("claimed_test") == F.col("test_name"))
-    return parse_lines(lines, tests).where(accepted).drop("well_formed", "claimed_test")
+    """The parsed ``lines`` that the load takes."""
+    return parse_lines(lines, tests).where(is_accepted()).drop("well_formed", "claimed_test")

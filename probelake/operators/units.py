@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.catalog import TESTS, Unit
-from probelake.functions.sets import is_among
 from probelake.operators.groups import possible_matches
 from probelake.operators.records import accepted_records, tag_tests
 from probelake.operators.skew import find_hot_keys, salted_join
@@ -22,8 +21,8 @@ _BYTES_PER_ROW = 128
 
 def unit_keys(listed: DataFrame, units: Collection[Unit]) -> DataFrame:
     """One row per unit and key in its month's ``listed`` keys, with ``times_listed``."""
-    tagged = tag_tests(listed, sorted({unit.test_name for unit in units}))
-    wanted = is_among("test_name || '/' || bucket_month", ["/".join(unit) for unit in units])
+    tagged = tag_tests(listed, sorted({unit.test_name for unit in units}) or TESTS)
+    wanted = F.concat_ws("/", *UNIT_COLUMNS).isin(["/".join(unit) for unit in units])
     return (
         tagged.where(wanted)
         .groupBy(*UNIT_COLUMNS, "object_key")
@@ -56,6 +55,6 @@ def unit_records(
         records = accepted_records(lines.join(F.broadcast(keys), on), tests)
     else:
         wanted = possible_matches(lines, keys, on, count)
-        narrow = accepted_records(wanted, tests).select(*on, "line_no", *fields)
+        narrow = accepted_records(wanted, tests).select(*dict.fromkeys([*on, "line_no", *fields]))
         records = salted_join(narrow, keys, on, *find_hot_keys(lines, on))
     return records.select(*UNIT_COLUMNS, *fields, "times_listed")

@@ -1,5 +1,6 @@
 """Making the tables of a dataset folder from uploaded files, so that the queries can run."""
 
+import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from probelake.catalog import Unit
 from probelake.schemas import ALL_RESULT_FIELDS, BASE_FIELDS, UNIT_COLUMNS
-from probelake.scratch import cached
+from probelake.sources import filesystem
 from probelake.sources.dataset import TABLE_FIELDS, read_table, table_path
 from probelake.sources.manifests import manifest_lines_of
 from probelake.sources.object_store import fetch_numbered_lines
-from probelake.sources.raw import FileSource, RawSource
+from probelake.sources.raw import PACKED_MONTHS, FileSource, RawSource
 from probelake.sources.tables import PartitionedTable
 
 
@@ -19,7 +20,7 @@ def pack(source: FileSource, months: Collection[str], data_dir: str) -> None:
     """Write ``manifest_lines``, and ``object_listing`` and ``object_lines`` for what they list.
 
     Millions of small objects are then fetched once, for any number of loads and audits. The three
-    tables must not exist yet.
+    tables must not exist yet. The folder notes its ``months``, so no load takes others for empty.
     """
 
     def store(name: str, rows: DataFrame) -> DataFrame:
@@ -27,6 +28,7 @@ def pack(source: FileSource, months: Collection[str], data_dir: str) -> None:
         return read_table(source.spark, data_dir, name)
 
     listed = store("manifest_lines", manifest_lines_of(source.listed(months)))
+    filesystem.write_note(source.spark, f"{data_dir}/{PACKED_MONTHS}", json.dumps(sorted(months)))
     described = source.describe(listed.select("object_key").distinct())
     listing = store("object_listing", described.where(F.isnotnull("size_bytes")))
     store("object_lines", fetch_numbered_lines(listing, source.object_root))
@@ -43,5 +45,6 @@ def typed_measurements(source: RawSource, units: Collection[Unit]) -> DataFrame:
 def extract(source: RawSource, units: Collection[Unit], data_dir: str) -> None:
     """Replace ``units`` in the dataset's table of ``typed_measurements``."""
     path, fields = table_path(data_dir, "measurements"), TABLE_FIELDS["measurements"]
-    with cached(typed_measurements(source, units)) as rows:
-        PartitionedTable(source.spark, path, fields, UNIT_COLUMNS).replace(rows, units)
+    source.require_months({unit.bucket_month for unit in units})
+    table = PartitionedTable(source.spark, path, fields, UNIT_COLUMNS)
+    table.replace(typed_measurements(source, units), units)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from probelake.catalog import Unit, units_of
 from probelake.functions.times import instant
-from probelake.plans.loading.load import load_units, run_load
+from probelake.plans.loading.load import STEP_BYTES, Tallies, load_units, run_load
 from probelake.plans.loading.restore import restored_lake
 from probelake.schemas import BOOLEAN, STRING, UNIT_COLUMNS, UNIT_FIELDS
 from probelake.sources.dataset import read_table
-from probelake.sources.lake import Lake
+from probelake.sources.lake import Lake, Star, star_sizes
 from probelake.sources.literals import literal_frame
+from probelake.sources.object_store import UNKNOWN_SIZE
 from probelake.sources.raw import PackedSource, RawSource
 
 # What is backfilled, and from when on objects count as new, unless the caller says otherwise.
@@ -22,18 +23,15 @@ LAST_RUN = datetime(2020, 1, 1)
 
 
 def resume(
-    source: RawSource, lake: Lake, units: Sequence[Unit], units_per_step: int | None = None
+    source: RawSource, lake: Lake, units: Sequence[Unit], step_bytes: int = STEP_BYTES
 ) -> list[Unit]:
-    """Load those of ``units`` that the lake's log does not show as finished, and return them.
+    """Load those of ``units`` that were never finished or whose reload stopped, and return them.
 
-    A half-written unit is redone in all three tables. With ``units_per_step``, progress is logged
-    after every so many units, which limits what the next stop can cost.
+    A half-written unit is redone in all three tables.
     """
-    finished = lake.log.finished(units)
-    pending = [unit for unit in units if unit not in finished]
-    step = units_per_step or max(len(pending), 1)
-    for start in range(0, len(pending), step):
-        load_units(source, lake, pending[start : start + step])
+    whole = lake.log.finished(units) - lake.in_progress.units()
+    if pending := [unit for unit in units if unit not in whole]:
+        load_units(source, lake, pending, step_bytes)
     return pending
 
 
@@ -43,10 +41,21 @@ def append_new_objects(
     """Append the star rows of the objects written at or after ``since``, and return the audit.
 
     No stored file is read or rewritten, so rows that were stored before are then there twice;
-    reports remove repeats anyway. A failed append is not tried again, as that could add more.
+    reports remove repeats anyway. A failed append is not tried again, as that could add more;
+    ``resume`` reloads the units that it left half done.
     """
-    new_keys = source.describe(source.keys(units)).where(F.col("modified_at") >= instant(since))
-    return run_load(source, lake, new_keys, units, lake.append)
+
+    def store(star: Star, step: Tallies) -> DataFrame:
+        growing = {unit for unit in step if step[unit]["object_count"]} - lake.in_progress.units()
+        lake.in_progress.begin(growing)
+        lake.append(star)
+        lake.in_progress.end(unit for unit in growing if not step[unit]["unreadable_count"])
+        return star_sizes(star)
+
+    source.require_write_times()
+    lake.recover()
+    is_new = (F.col("modified_at") >= instant(since)) | (F.col("size_bytes") == UNKNOWN_SIZE)
+    return run_load(source, lake, source.describe(source.keys(units)).where(is_new), units, store)
 
 
 def star_reload_months(

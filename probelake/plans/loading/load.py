@@ -1,17 +1,17 @@
 """The load: from manifests and raw objects to the star tables of any set of units.
 
-All units go through one plan, with test and month as columns. Each line is fetched and parsed
-once, and the three tables are written side by side.
+Units are loaded in steps of a bounded size, so a stop costs one step at most. The units of a step
+go through one plan, with test and month as columns. Each line is fetched and parsed once, and the
+three tables are written side by side.
 """
 
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import HTTP_REQUESTS, MONTHS, TESTS, Unit, units_of
@@ -19,16 +19,18 @@ from probelake.functions.times import instant
 from probelake.operators.groups import stack
 from probelake.operators.star import build_star
 from probelake.parallel import concurrently
-from probelake.schemas import FACT_COLUMNS, TIME_COLUMNS, UNIT_COLUMNS
-from probelake.scratch import cached, new_folder
-from probelake.sources.lake import AUDIT_FIELDS, SIZE_COLUMNS, Lake, Star, Written
+from probelake.schemas import FACT_COLUMNS, STAR_TABLES, TIME_COLUMNS, UNIT_COLUMNS
+from probelake.scratch import cached, new_folder, staged
+from probelake.sources.lake import AUDIT_FIELDS, SIZE_COLUMNS, Lake, Star
 from probelake.sources.literals import literal_frame
 from probelake.sources.load_log import ERROR, WRITTEN, Attempt, utc_now
 from probelake.sources.raw import PackedSource, RawSource
-from probelake.sources.tables import Partition
 
 logger = logging.getLogger(__name__)
 
+# A step takes units until their objects add up to this many bytes. A larger unit goes alone.
+STEP_BYTES = 512 * 2**30
+
 # A failed write is tried this often in all, after a pause that doubles each time.
 WRITE_ATTEMPTS = 5
 FIRST_PAUSE_SECONDS = 1.0
@@ -36,26 +38,52 @@ FIRST_PAUSE_SECONDS = 1.0
 # The unit that is loaded when none is named: the largest delivery on record.
 BUSIEST_UNIT = Unit(HTTP_REQUESTS, "2016-04")
 
+# What each unit holds, under the names of the audit's columns.
+Tallies = dict[Unit, Counter[str]]
+
+# Writes the star of a step's units, and returns the number of rows by slice and table.
+Store = Callable[[Star, Tallies], DataFrame]
+
+_OBJECT = [*UNIT_COLUMNS, "object_key"]
+
 
 class LoadError(RuntimeError):
     """A star table could not be written, however often it was tried."""
 
 
+class UnreadableObjects(RuntimeError):
+    """The load went through, but ``units`` lack objects. ``audit`` is what it would return."""
+
+    def __init__(self, units: Sequence[Unit], audit: DataFrame):
+        super().__init__(f"unreadable objects in {', '.join(' '.join(unit) for unit in units)}")
+        self.units, self.audit = units, audit
+
+
 def load(
-    source: RawSource, lake: Lake, tests: Iterable[str] = TESTS, months: Iterable[str] = MONTHS
+    source: RawSource,
+    lake: Lake,
+    tests: Iterable[str] = TESTS,
+    months: Iterable[str] = MONTHS,
+    step_bytes: int = STEP_BYTES,
 ) -> DataFrame:
     """Load each of ``tests`` in each of ``months``. See ``load_units``."""
-    return load_units(source, lake, units_of(tests, months))
+    return load_units(source, lake, units_of(tests, months), step_bytes)
 
 
-def load_units(source: RawSource, lake: Lake, units: Sequence[Unit]) -> DataFrame:
+def load_units(
+    source: RawSource, lake: Lake, units: Sequence[Unit], step_bytes: int = STEP_BYTES
+) -> DataFrame:
     """Replace the slices of ``units`` by what the source holds now, which may be nothing.
 
-    Other slices are not touched, and loading twice gives the same star as loading once. Returns
-    the rows added to the lake's audit table, one per unit.
+    Other slices are not touched, and neither a second load nor ``step_bytes`` changes the star.
+    Returns the rows added to the lake's audit table, one per unit. A unit with an unreadable object
+    stores the rest but stays unfinished, and ``UnreadableObjects`` is raised after the last step.
     """
+    source.require_months({unit.bucket_month for unit in units})
     keys = source.describe(source.keys(units))
-    return run_load(source, lake, keys, units, partial(_replace_slices, lake, units))
+    lake.recover()
+    lake.in_progress.begin(units)
+    return run_load(source, lake, keys, units, partial(_replace_slices, lake), step_bytes)
 
 
 def run_load(
@@ -63,89 +91,119 @@ def run_load(
     lake: Lake,
     keys: DataFrame,
     units: Sequence[Unit],
-    store: Callable[[Star], Written],
+    store: Store,
+    step_bytes: int = STEP_BYTES,
 ) -> DataFrame:
-    """Build the star of the described ``keys``, have ``store`` write it, and audit the units."""
-    with ExitStack() as held:
-        held.enter_context(cached(keys))
-        records = held.enter_context(cached(source.records(keys)))
-        tallies = _tally(keys, records, units)
-        star = build_star(records)
-        for rows in star.values():
-            held.enter_context(cached(rows))
-        steps = [partial(store, star), partial(_report_absent, lake, keys, tallies)]
-        written, _ = concurrently(lake.spark, steps)
-    for table, sizes in written.items():
-        for partition, size in sizes.items():
-            tallies[partition[: len(UNIT_COLUMNS)]][SIZE_COLUMNS[table]] += size
-    return _audit(lake, tallies)
-
-
-def _tally(keys: DataFrame, records: DataFrame, units: Sequence[Unit]) -> dict[Unit, Counter[str]]:
-    """What each unit holds. A key listed twice counts twice, and so do its records."""
-    key_counts = keys.groupBy(*UNIT_COLUMNS).agg(
-        F.sum("times_listed").alias("key_count"),
-        F.count("*").alias("object_count"),
-        F.count_if(F.isnull("size_bytes")).alias("absent_count"),
-    )
-    record_counts = records.groupBy(*UNIT_COLUMNS).agg(F.sum("times_listed").alias("record_count"))
-    tallies: dict[Unit, Counter[str]] = {unit: Counter() for unit in units}
-    # In this order each count also fills a cache that everything after it reads.
-    for row in key_counts.collect() + record_counts.collect():
-        counts = row.asDict()
-        unit = Unit(*map(counts.pop, UNIT_COLUMNS))
-        tallies[unit].update(counts)
-    for unit, tally in tallies.items():
-        logger.info("%s %s: %d keys, %d records", *unit, tally["key_count"], tally["record_count"])
-    return tallies
+    """Step by step, build the star of the described ``keys``, ``store`` it and audit the units."""
+    tallies, rows = {unit: Counter() for unit in units}, []
+    with cached(keys):
+        _tally(
+            tallies,
+            keys,
+            key_count=F.sum("times_listed"),
+            object_count=F.count("*"),
+            absent_count=F.count_if(F.isnull("size_bytes")),
+            size_bytes=F.sum("size_bytes"),
+        )
+        for step in _steps(tallies, step_bytes):
+            wanted = F.concat_ws("/", *UNIT_COLUMNS).isin(["/".join(unit) for unit in step])
+            _load_step(source, lake, keys.where(wanted), step, store)
+            rows += _audit(lake, step)
+    audit = literal_frame(lake.spark, rows, AUDIT_FIELDS)
+    if unfinished := [unit for unit in units if tallies[unit]["unreadable_count"]]:
+        raise UnreadableObjects(unfinished, audit)
+    return audit
 
 
-def _report_absent(lake: Lake, keys: DataFrame, tallies: Mapping[Unit, Counter[str]]) -> None:
-    if absent := sum(tally["absent_count"] for tally in tallies.values()):
-        objects = keys.where(F.isnull("size_bytes"))
-        lake.absent_objects.append(objects.withColumn("logged_at", instant(utc_now())))
-        logger.warning("%d listed objects are absent; see %s", absent, lake.absent_objects.path)
+def _tally(tallies: Tallies, rows: DataFrame, **counts: Column) -> None:
+    """Set some ``counts`` of each unit from its ``rows``."""
+    named = [F.zeroifnull(count).alias(name) for name, count in counts.items()]
+    found = {row[:2]: row[2:] for row in rows.groupBy(*UNIT_COLUMNS).agg(*named).collect()}
+    for unit, tally in tallies.items():
+        for name, value in zip(counts, found.get(unit, [0] * len(counts))):
+            tally[name] = value
 
 
-def _audit(lake: Lake, tallies: Mapping[Unit, Counter[str]]) -> DataFrame:
+def _steps(tallies: Tallies, step_bytes: int) -> Iterator[Tallies]:
+    step, size = {}, 0
+    for unit, tally in tallies.items():
+        if size > 0 and tally["size_bytes"] > 0 and size + tally["size_bytes"] > step_bytes:
+            yield step
+            step, size = {}, 0
+        step[unit] = tally
+        size += tally["size_bytes"]
+    if step:
+        yield step
+
+
+def _load_step(source: RawSource, lake: Lake, keys: DataFrame, step: Tallies, store: Store) -> None:
+    """Fetch, parse and store one step. A key listed twice counts twice, and so do its records."""
+    skipped = keys.where(F.isnull("size_bytes")).select(*_OBJECT, F.lit("absent").alias("reason"))
+    with cached(source.attempt(keys)) as records:
+        # Counting fills the cache. The three writes would otherwise race to parse the same lines.
+        listed = F.sum("times_listed")
+        _tally(step, records, record_count=listed, unreadable_count=F.count_if("is_broken"))
+        if any(tally["unreadable_count"] for tally in step.values()):
+            broken = staged(records.where("is_broken").select(*_OBJECT).distinct(), "unreadable")
+            records = records.join(broken, _OBJECT, "left_anti")
+            skipped = skipped.unionByName(broken.withColumn("reason", F.lit("unreadable")))
+            _tally(step, broken, unreadable_count=F.count("*"))
+            _tally(step, records, record_count=listed)
+        writes = [partial(store, build_star(records), step), partial(_report, lake, skipped, step)]
+        sizes, _ = concurrently(lake.spark, writes)
+        _tally(step, sizes, **{name: F.sum(name) for name in SIZE_COLUMNS.values()})
+
+
+def _report(lake: Lake, skipped: DataFrame, step: Tallies) -> None:
+    if count := sum(tally["absent_count"] + tally["unreadable_count"] for tally in step.values()):
+        lake.skipped_objects.append(skipped.withColumn("logged_at", instant(utc_now())))
+        logger.warning("%d listed objects were skipped; see %s", count, lake.skipped_objects.path)
+
+
+def _audit(lake: Lake, step: Tallies) -> list[list]:
+    for unit, tally in step.items():
+        logger.info("%s %s: %d keys, %d records", *unit, tally["key_count"], tally["record_count"])
     now = utc_now()
-    entries = [{**unit._asdict(), **tally, "logged_at": now} for unit, tally in tallies.items()]
-    rows = [[entry.get(name, 0) for name in AUDIT_FIELDS] for entry in entries]
-    audit = literal_frame(lake.spark, rows, AUDIT_FIELDS)
-    lake.audit.append(audit.coalesce(1))
-    return audit
+    entries = [{**unit._asdict(), **tally, "logged_at": now} for unit, tally in step.items()]
+    rows = [[entry[name] for name in AUDIT_FIELDS] for entry in entries]
+    lake.audit.append(literal_frame(lake.spark, rows, AUDIT_FIELDS).coalesce(1))
+    return rows
 
 
-def _replace_slices(lake: Lake, units: Sequence[Unit], star: Star) -> Written:
-    """Overwrite the units in all three tables, and log how that went.
+def _replace_slices(lake: Lake, star: Star, step: Tallies) -> DataFrame:
+    """Overwrite a step's units in all three tables, log how that went, and count what is stored.
 
     Successes are logged together, after the last of them. Logged one by one they could add up
     with those of an earlier, stopped load, and make a half-replaced unit look finished.
     """
+    units = list(step)
     errors: list[Attempt] = []
     successes: list[Attempt] = []
 
-    def write(table: str, attempt: int = 1) -> Counter[Partition]:
+    def write(table: str, attempt: int = 1) -> None:
         try:
-            sizes = lake.star[table].replace(star[table], units)
+            lake.star[table].replace(star[table], units)
         except Exception as error:
             errors.append(Attempt(table, attempt, ERROR))
             if attempt == WRITE_ATTEMPTS:
                 raise LoadError(f"gave up writing {lake.star[table].path}") from error
             logger.warning("attempt %d to write %s failed: %s", attempt, table, error)
             time.sleep(FIRST_PAUSE_SECONDS * 2 ** (attempt - 1))
-            return write(table, attempt + 1)
-        successes.append(Attempt(table, attempt, WRITTEN))
-        logger.info("wrote %d rows to %s", sizes.total(), lake.star[table].path)
-        return sizes
+            write(table, attempt + 1)
+        else:
+            successes.append(Attempt(table, attempt, WRITTEN))
 
     try:
-        written = concurrently(lake.spark, [partial(write, table) for table in star])
+        concurrently(lake.spark, [partial(write, table) for table in star])
     except LoadError:
         lake.log.record(units, errors)
         raise
-    lake.log.record(units, errors + successes)
-    return dict(zip(star, written))
+    whole = [unit for unit in units if not step[unit]["unreadable_count"]]
+    if lacking := [unit for unit in units if step[unit]["unreadable_count"]]:
+        lake.log.record(lacking, [Attempt(table, 1, ERROR) for table in STAR_TABLES])
+    lake.log.record(whole, errors + successes)
+    lake.in_progress.end(whole)
+    return lake.slice_sizes(units)
 
 
 def stored_rows(lake: Lake, unit: Unit) -> DataFrame:
@@ -174,3 +232,24 @@ def star_load_one_unit(spark: SparkSession, data_dir: str, unit: Unit = BUSIEST_
     lake = Lake(spark, new_folder(spark, "lake"))
     load(PackedSource(spark, data_dir), lake, [unit.test_name], [unit.bucket_month])
     return stored_rows(lake, unit)
+
+
+def star_load_past_unreadable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a new lake, skipping objects that break off; a row per unit says if it is finished.
+
+    One bad object then holds up only its own unit, which ``resume`` loads again later.
+    """
+    source = PackedSource(spark, data_dir, check_sizes=True)
+    try:
+        audit = load(source, Lake(spark, new_folder(spark, "lake")))
+    except UnreadableObjects as error:
+        logger.warning("%s", error)
+        audit = error.audit
+    return audit.selectExpr(
+        *UNIT_COLUMNS,
+        "unreadable_count = 0 AS finished",
+        "object_count - unreadable_count - absent_count AS readable_objects",
+        "unreadable_count AS unreadable_objects",
+        "absent_count AS absent_objects",
+        *SIZE_COLUMNS.values(),
+    )

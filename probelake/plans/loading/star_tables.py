@@ -54,10 +54,10 @@ def time_month_range_read(
     last_month: str = "2017-06",
     year: int = 2016,
 ) -> DataFrame:
-    """Store a test's time rows in folders, and return one year's from a range of deliveries.
+    """Store all time rows in folders, and return one test's year from a range of deliveries.
 
     Deliveries hold times of other months, so a year's instants are spread over many of them.
     """
-    lake = restored_lake(spark, data_dir, [TIME_TABLE], test)
+    lake = restored_lake(spark, data_dir, [TIME_TABLE])
     stored = lake.times.values_under((test,))
     return read_times(lake, test, [m for m in stored if first_month <= m <= last_month], year)

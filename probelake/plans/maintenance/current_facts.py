@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.sets import is_among
+from probelake.operators.groups import possible_matches
 from probelake.operators.measurements import of_tests
 from probelake.operators.star import fact_rows
 from probelake.parallel import concurrently
 from probelake.schemas import FACT_COLUMNS, FACT_FIELDS, STRING
-from probelake.scratch import checkpointed, new_folder
+from probelake.scratch import new_folder, staged
 from probelake.sources.dataset import read_tables
 from probelake.sources.tables import KeyedTable, PartitionedTable
 
@@ -54,6 +54,16 @@ def resolve_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
+def changes_for(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows that ``incoming`` inserts or updates among ``stored`` ones with a row per key.
+
+    Only stored rows under the delivery's keys are resolved. If the delivery is small, its hashes
+    pick them out in the scan, before any shuffle.
+    """
+    touched = possible_matches(stored, incoming, _KEY, incoming.count())
+    return resolve_facts(touched, incoming).where(F.col("action") != "kept")
+
+
 class CurrentFacts:
     """The tables ``current`` and ``without_id`` under one folder."""
 
@@ -74,13 +84,13 @@ class CurrentFacts:
 
     def _merge_ids(self, delivery: DataFrame) -> DataFrame:
         self.current.recover()
-        merged = checkpointed(resolve_facts(self.current.read(), delivery))
+        changes = staged(changes_for(self.current.read(), delivery), "fact-changes")
         affected = F.explode(F.array_compact(F.array("bucket_month", "former_month")))
-        changes = merged.where(F.col("action") != "kept")
-        months = [month for (month,) in changes.select(affected).distinct().collect()]
-        rows = merged.where(is_among("bucket_month", months))
-        self.current.rewrite(rows, [(month,) for month in months])
-        return merged.drop("former_month")
+        months = [tuple(row) for row in changes.select(affected).distinct().collect()]
+        unchanged = self.current.read(months).join(changes, list(_KEY), "left_anti")
+        self.current.rewrite(unchanged.unionByName(changes.select(*_FIELDS)), months)
+        actions = self.current.read().join(changes.select(*_KEY, "action"), list(_KEY), "left")
+        return actions.select(*_FIELDS, F.coalesce("action", F.lit("kept")).alias("action"))
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

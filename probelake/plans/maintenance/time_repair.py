@@ -8,7 +8,7 @@ from probelake.operators.groups import add_up
 from probelake.operators.star import time_rows
 from probelake.plans.loading.restore import restored_lake
 from probelake.schemas import FACT_TABLE, TIME_COLUMNS, TIME_TABLE, UNIT_COLUMNS
-from probelake.scratch import cached, checkpointed
+from probelake.scratch import checkpointed
 from probelake.sources.lake import Lake
 
 
@@ -35,10 +35,10 @@ def faulty_time_slices(facts: DataFrame, times: DataFrame) -> DataFrame:
 
 def repair_times(lake: Lake) -> DataFrame:
     """Rebuild the lake's ``faulty_time_slices``, and return them. No other file is touched."""
+    lake.recover()
     faulty = checkpointed(faulty_time_slices(lake.facts.read(), lake.times.read()))
     if units := [Unit(*row) for row in faulty.select(*UNIT_COLUMNS).collect()]:
-        with cached(time_rows(lake.facts.read(units))) as rebuilt:
-            lake.times.replace(rebuilt, units)
+        lake.times.replace(time_rows(lake.facts.read(units)), units)
     return faulty
 
 

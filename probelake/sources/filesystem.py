@@ -1,9 +1,14 @@
 """Small folder operations, through the same Hadoop file systems that Spark reads and writes."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+LISTINGS_AT_ONCE = 16
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -43,6 +48,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(location)]
 
 
+def names_in_each(spark: SparkSession, folders: Iterable[str]) -> list[list[str]]:
+    """``names_in`` for many folders at once, since an object store takes long over each."""
+    with ThreadPoolExecutor(LISTINGS_AT_ONCE) as pool:
+        return list(pool.map(partial(names_in, spark), folders))
+
+
 def require_layout(spark: SparkSession, folder: str, *levels: str) -> None:
     """Raise ``FileExistsError`` unless what lies in ``folder`` fits one name pattern per level.
 

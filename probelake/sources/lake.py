@@ -5,12 +5,11 @@
     test_table/test_name=T/bucket_month=M/
     start_time_table/test_name=T/bucket_month=M/year=Y/month=N/
     report_table/test_name=T/bucket_month=M/
-    load_log/  load_audit/  absent_objects/
+    load_log/  load_audit/  skipped_objects/  _in_progress/
 
 What a star table stores under one test and delivery month is that unit's *slice*.
 """
 
-from collections import Counter
 from collections.abc import Collection, Mapping
 from functools import partial
 
@@ -31,12 +30,11 @@ from probelake.schemas import (
     UNIT_COLUMNS,
     UNIT_FIELDS,
 )
-from probelake.sources.load_log import ENTRY_FIELDS, LoadLog
-from probelake.sources.tables import Partition, PartitionedTable, Table
+from probelake.sources.load_log import ENTRY_FIELDS, InProgress, LoadLog
+from probelake.sources.tables import PartitionedTable, Table
 
-# Rows for the star tables, and how many went into each partition; both by table name.
+# Rows of the star tables, by table name.
 Star = Mapping[str, DataFrame]
-Written = Mapping[str, Counter[Partition]]
 
 # The column in which audits give the size of each star table.
 SIZE_COLUMNS = {FACT_TABLE: "fact_rows", TIME_TABLE: "time_rows", REPORT_TABLE: "report_rows"}
@@ -46,11 +44,21 @@ AUDIT_FIELDS = {
     "key_count": LONG,
     "object_count": LONG,
     "absent_count": LONG,
+    "unreadable_count": LONG,
     "record_count": LONG,
     **dict.fromkeys(SIZE_COLUMNS.values(), LONG),
     "logged_at": TIME,
 }
-_ABSENT_FIELDS = {**UNIT_FIELDS, "object_key": STRING, "logged_at": TIME}
+_SKIPPED_FIELDS = {**UNIT_FIELDS, "object_key": STRING, "reason": STRING, "logged_at": TIME}
+
+
+def star_sizes(star: Star) -> DataFrame:
+    """The rows of each star table, for every slice that has any."""
+    counted = [
+        rows.select(*UNIT_COLUMNS, F.lit(1).alias(SIZE_COLUMNS[name]))
+        for name, rows in star.items()
+    ]
+    return add_up(counted, UNIT_COLUMNS)
 
 
 class Lake:
@@ -69,12 +77,18 @@ class Lake:
         self.star = {FACT_TABLE: self.facts, TIME_TABLE: self.times, REPORT_TABLE: self.reports}
         self.log = LoadLog(Table(spark, f"{root}/load_log", ENTRY_FIELDS))
         self.audit = Table(spark, f"{root}/load_audit", AUDIT_FIELDS)
-        self.absent_objects = Table(spark, f"{root}/absent_objects", _ABSENT_FIELDS)
+        self.skipped_objects = Table(spark, f"{root}/skipped_objects", _SKIPPED_FIELDS)
+        self.in_progress = InProgress(spark, f"{root}/_in_progress")
 
-    def append(self, star: Star) -> Written:
+    def append(self, star: Star) -> None:
         """Add rows to the star tables as new files, without looking at the stored ones."""
         appends = [partial(self.star[name].append, rows) for name, rows in star.items()]
-        return dict(zip(star, concurrently(self.spark, appends)))
+        concurrently(self.spark, appends)
+
+    def recover(self) -> None:
+        """Complete any rewrite of a star table that stopped halfway."""
+        for table in self.star.values():
+            table.recover()
 
     def read_star(self, units: Collection[Unit] | None = None) -> list[DataFrame]:
         """The facts, times and reports of every slice, or of those of ``units``."""
@@ -82,8 +96,4 @@ class Lake:
 
     def slice_sizes(self, units: Collection[Unit] | None = None) -> DataFrame:
         """The rows that each star table stores, for every slice or those of ``units``."""
-        counted = [
-            rows.select(*UNIT_COLUMNS, F.lit(1).alias(SIZE_COLUMNS[name]))
-            for name, rows in zip(self.star, self.read_star(units))
-        ]
-        return add_up(counted, UNIT_COLUMNS)
+        return star_sizes(dict(zip(self.star, self.read_star(units))))

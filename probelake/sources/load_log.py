@@ -1,14 +1,18 @@
 """The lake's log of writes, from which a stopped load is resumed."""
 
+import json
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from typing import NamedTuple
 
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import Unit
 from probelake.schemas import INT, LONG, STAR_TABLES, STRING, TIME, UNIT_COLUMNS, UNIT_FIELDS
+from probelake.sources import filesystem
 from probelake.sources.literals import literal_frame
 from probelake.sources.tables import Table
 
@@ -64,3 +68,37 @@ class LoadLog:
             .where(F.col("tables") == len(STAR_TABLES))
         )
         return {Unit(row.test_name, row.bucket_month) for row in complete.collect()}
+
+
+@dataclass(frozen=True)
+class InProgress:
+    """The units whose latest load began but did not finish, whatever the log says of earlier ones.
+
+    Every change is a new numbered note, so a note that was cut off leaves the one before it valid.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def units(self) -> set[Unit]:
+        """The units that are in progress now."""
+        for name in reversed(self._notes()):
+            with suppress(json.JSONDecodeError):
+                note = filesystem.read_note(self.spark, f"{self.folder}/{name}")
+                return {Unit(*unit) for unit in json.loads(note)}
+        return set()
+
+    def begin(self, units: Iterable[Unit]) -> None:
+        """Note that the slices of ``units`` are about to change."""
+        self._note(self.units().union(units))
+
+    def end(self, units: Iterable[Unit]) -> None:
+        """Note that ``units`` are whole again."""
+        self._note(self.units().difference(units))
+
+    def _notes(self) -> list[str]:
+        return sorted(filter(str.isdigit, filesystem.names_in(self.spark, self.folder)))
+
+    def _note(self, units: set[Unit]) -> None:
+        number = max(map(int, self._notes()), default=0) + 1
+        filesystem.write_note(self.spark, f"{self.folder}/{number:09}", json.dumps(sorted(units)))

@@ -1,11 +1,13 @@
 """Manifests: one text file per delivery month that lists the objects to load, a key per line."""
 
 from collections.abc import Collection
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.functions.sets import is_among
+from probelake.parallel import concurrently
 from probelake.sources import filesystem
 
 # A manifest is named by this prefix, its month and the extension.
@@ -29,10 +31,18 @@ def listed_keys(
 
     Only the manifests of ``months`` count, not backups or other files beside them.
     """
-    wanted = is_among("manifest_name", [_manifest_name(prefix, month) for month in months])
+    wanted = F.col("manifest_name").isin([_manifest_name(prefix, month) for month in months])
     return manifest_lines.where(wanted).select(_month_in("manifest_name"), "object_key")
 
 
+def listed_months(manifest_lines: DataFrame, prefix: str = MANIFEST_PREFIX) -> list[str]:
+    """The months of the manifests in a table of manifest lines."""
+    month = _month_in("manifest_name")
+    named = F.col("manifest_name") == F.concat(F.lit(prefix), month, F.lit(_EXTENSION))
+    months = manifest_lines.select("manifest_name").distinct().where(named).select(month)
+    return sorted(found for (found,) in months.collect() if "01" <= found[5:] <= "12")
+
+
 def manifest_lines_of(listed: DataFrame) -> DataFrame:
     """The reverse of ``listed_keys``."""
     name = F.format_string(_manifest_name(MANIFEST_PREFIX, "%s"), "bucket_month")
@@ -51,19 +61,43 @@ def read_manifests(
     return lines.select(_month_in("_metadata.file_path"), F.col("value").alias("object_key"))
 
 
+def stored_months(spark: SparkSession, prefix: str, months: Collection[str]) -> list[str]:
+    """Those of ``months`` that have a manifest under ``prefix``."""
+    folder, _, stem = prefix.rpartition("/")
+    names = set(filesystem.names_in(spark, folder))
+    return [month for month in months if _manifest_name(stem, month) in names]
+
+
+def manifest_prefix_in(folder: str) -> str:
+    """The prefix of the manifests that ``write_manifests`` puts into ``folder``."""
+    return f"{folder}/{MANIFEST_PREFIX.rpartition('/')[2]}"
+
+
 def write_manifests(keys: DataFrame, folder: str, months: Collection[str]) -> str:
-    """Write a manifest for each of ``months`` into a new ``folder``, and return their prefix."""
-    spark = keys.sparkSession
-    lines = keys.where(is_among("bucket_month", months)).select("bucket_month", "object_key")
-    tasks = spark.sparkContext.defaultParallelism
-    arranged = lines.repartitionByRange(tasks, "bucket_month", F.spark_partition_id())
-    arranged.write.partitionBy("bucket_month").text(folder)
-    written = set(filesystem.names_in(spark, folder))
-    prefix = f"{folder}/{MANIFEST_PREFIX.rpartition('/')[2]}"
-    for month in months:
-        if f"bucket_month={month}" in written:
-            parts = f"{folder}/bucket_month={month}"
-            filesystem.rename(spark, parts, _manifest_name(prefix, month))
+    """Write a manifest for each of ``months`` into ``folder``, and return their prefix.
+
+    New manifests are written in one job, each as one file unless it is large. A manifest that
+    exists is overwritten on its own, as a folder of parts.
+    """
+    spark, prefix = keys.sparkSession, manifest_prefix_in(folder)
+    existing = stored_months(spark, prefix, months)
+    new, work = [month for month in months if month not in existing], f"{folder}/_{uuid4().hex}"
+    if new:
+        lines = keys.where(F.col("bucket_month").isin(new)).select("bucket_month", "object_key")
+        lines.hint("rebalance", "bucket_month").write.partitionBy("bucket_month").text(work)
+
+    def put_in_place(month: str) -> None:
+        written, manifest = f"{work}/bucket_month={month}", _manifest_name(prefix, month)
+        parts = [name for name in filesystem.names_in(spark, written) if name.startswith("part-")]
+        if parts:
+            filesystem.rename(spark, written if parts[1:] else f"{written}/{parts[0]}", manifest)
         else:
-            filesystem.make_folder(spark, _manifest_name(prefix, month))
+            filesystem.write_note(spark, manifest, "")
+
+    def overwrite(month: str) -> None:
+        own = keys.where(F.col("bucket_month") == month).select("object_key")
+        own.hint("rebalance").write.mode("overwrite").text(_manifest_name(prefix, month))
+
+    steps = [partial(put_in_place if month in new else overwrite, month) for month in months]
+    concurrently(spark, steps)
     return prefix

@@ -12,13 +12,17 @@ path. That makes one scan of what would otherwise be a union of one read per mon
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import Unit
+from probelake.parallel import concurrently
 from probelake.schemas import INT, STAR_FIELDS, TIME_TABLE, UNIT_FIELDS, struct_of
 from probelake.sources import filesystem
+from probelake.sources.lake import Lake, Star
 from probelake.sources.literals import literal_frame
 
 
@@ -29,13 +33,15 @@ class MonthlyFolders:
     spark: SparkSession
     root: str
 
+    def months(self, test: str, table: str) -> list[str]:
+        """Every month for which ``test`` has a folder of ``table``."""
+        names = filesystem.names_in(self.spark, f"{self.root}/{test}/{table}")
+        return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
+
     def stored(self, table: str, units: Collection[Unit]) -> list[Unit]:
         """Those of ``units`` that have a folder of ``table``."""
-        folders = {
-            test: filesystem.names_in(self.spark, f"{self.root}/{test}/{table}")
-            for test in {unit.test_name for unit in units}
-        }
-        return [unit for unit in units if f"{unit.bucket_month}.parquet" in folders[unit.test_name]]
+        months = {test: self.months(test, table) for test in {unit.test_name for unit in units}}
+        return [unit for unit in units if unit.bucket_month in months[unit.test_name]]
 
     def read(self, table: str, units: Collection[Unit]) -> DataFrame:
         """The rows of ``units`` in a star ``table``, with the columns that they have in a lake.
@@ -57,3 +63,22 @@ class MonthlyFolders:
         reader = self.spark.read.schema(struct_of(fields)).option("recursiveFileLookup", True)
         folders = [f"{self.root}/{test}/{table}/{month}.parquet" for test, month in stored]
         return reader.parquet(*folders).withColumns(in_path)
+
+    def write(self, star: Star) -> None:
+        """Lay out rows of a lake's star tables in this form, for readers that expect it.
+
+        Each table is written in one job and its slices are then moved into place. A month that
+        already has a folder is an error.
+        """
+        written = Lake(self.spark, f"{self.root}/_{uuid4().hex}")
+        written.append(star)
+
+        def move(table: str, test: str) -> None:
+            filesystem.make_folder(self.spark, target := f"{self.root}/{test}/{table}")
+            slices = f"{written.star[table].path}/test_name={test}"
+            for name in filesystem.names_in(self.spark, slices):
+                month = name.partition("=")[2]
+                filesystem.rename(self.spark, f"{slices}/{name}", f"{target}/{month}.parquet")
+
+        pairs = [(table, test) for table in star for test in written.star[table].values_under(())]
+        concurrently(self.spark, [partial(move, *pair) for pair in pairs])

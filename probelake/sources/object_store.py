@@ -28,6 +28,9 @@ PIECE_BYTES = 8 * 2**20
 # Most objects are tiny, so a task's speed depends on how many requests it keeps in flight.
 REQUESTS_AT_ONCE = 16
 
+# The size of an object about which the store gave an error. Fetching such an object fails.
+UNKNOWN_SIZE = -1
+
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     store, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
@@ -40,7 +43,10 @@ def _describe(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
     def size_and_time(key: str) -> tuple[int | None, int | None]:
         # Keys are data, and must not lead out of the store.
         if ".." not in key.split("/"):
-            info = store.get_file_info(f"{root}/{key}")
+            try:
+                info = store.get_file_info(f"{root}/{key}")
+            except OSError:
+                return UNKNOWN_SIZE, None
             if info.is_file:
                 return info.size, info.mtime_ns // 1000
         return None, None
@@ -54,7 +60,7 @@ def _describe(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 
 def _fetch(
-    uri: str, piece_bytes: int, batches: Iterator[pa.RecordBatch]
+    uri: str, piece_bytes: int, lenient: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     store, root = _connect(uri)
 
@@ -62,6 +68,8 @@ def _fetch(
         key, start = piece["object_key"], piece["_start"]
         end = min(start + piece_bytes, piece["size_bytes"])
         with io.BufferedReader(store.open_input_file(f"{root}/{key}")) as stream:
+            if not 0 <= piece["size_bytes"] <= stream.raw.size():
+                raise OSError(f"{key} breaks off before its listed size")
             if start:
                 stream.seek(start - 1)
                 stream.readline()
@@ -70,11 +78,18 @@ def _fetch(
                 data += stream.readline()
         return data.splitlines()
 
+    def lines_or_null(piece: dict) -> list[bytes | None]:
+        try:
+            return lines_starting_in(piece)
+        except OSError:
+            return [None]
+
+    read = lines_or_null if lenient else lines_starting_in
     with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
         for batch in batches:
             for offset in range(0, batch.num_rows, REQUESTS_AT_ONCE):
                 pieces = batch.slice(offset, REQUESTS_AT_ONCE)
-                lines = pool.map(lines_starting_in, pieces.to_pylist())
+                lines = pool.map(read, pieces.to_pylist())
                 fetched = pa.array(lines, pa.list_(pa.binary()))
                 owners = fetched.value_parent_indices().to_numpy()
                 places = np.arange(len(owners)) - fetched.offsets.to_numpy()[owners] + 1
@@ -96,22 +111,26 @@ def describe_objects(keys: DataFrame, root: str) -> DataFrame:
 
 def _pieces(objects: DataFrame, piece_bytes: int) -> DataFrame:
     size = F.col("size_bytes")
-    starts = F.sequence(F.lit(0), size - 1, F.lit(piece_bytes))
-    return objects.where(size > 0).withColumn("_start", F.explode(starts))
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(piece_bytes))
+    return objects.where(size != 0).withColumn("_start", F.explode(starts))
 
 
-def _lines_of(pieces: DataFrame, root: str, piece_bytes: int) -> DataFrame:
-    fetch = partial(_fetch, filesystem.full_uri(pieces.sparkSession, root), piece_bytes)
+def _lines_of(pieces: DataFrame, root: str, piece_bytes: int, lenient: bool = False) -> DataFrame:
+    fetch = partial(_fetch, filesystem.full_uri(pieces.sparkSession, root), piece_bytes, lenient)
     schema = struct_of(fields_of(pieces.schema), {"_place": LONG, "raw_line": BINARY})
     return _spread(pieces, "object_key", "_start").mapInArrow(fetch, schema)
 
 
-def fetch_lines(objects: DataFrame, root: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+def fetch_lines(
+    objects: DataFrame, root: str, piece_bytes: int = PIECE_BYTES, lenient: bool = False
+) -> DataFrame:
     """One row per line of the described ``objects``, with its bytes as ``raw_line``.
 
-    An object that exists but cannot be read fails the task, and Spark tries again.
+    An object that exists but cannot be read fails the task, and Spark tries again. If ``lenient``,
+    each piece that cannot be read gives one null line instead.
     """
-    return _lines_of(_pieces(objects, piece_bytes), root, piece_bytes).drop("_start", "_place")
+    lines = _lines_of(_pieces(objects, piece_bytes), root, piece_bytes, lenient)
+    return lines.drop("_start", "_place")
 
 
 def fetch_numbered_lines(

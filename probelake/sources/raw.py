@@ -1,5 +1,6 @@
 """Where a load gets its manifests and objects from."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -8,14 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import Unit
-from probelake.operators.records import accepted_records
+from probelake.operators.groups import stack
+from probelake.operators.records import accepted_records, is_accepted, parse_lines
 from probelake.operators.units import STAR_INPUTS, unit_keys, unit_records
 from probelake.schemas import TIME, UNIT_COLUMNS
 from probelake.sources import filesystem
 from probelake.sources.dataset import read_lines_to_parse, read_table, table_path
-from probelake.sources.manifests import MANIFEST_PREFIX, listed_keys, read_manifests
+from probelake.sources.manifests import MANIFEST_PREFIX, listed_keys, listed_months, read_manifests
 from probelake.sources.object_store import describe_objects, fetch_lines
 
+# The file in which a dataset folder says which months were packed into it.
+PACKED_MONTHS = "packed_months.json"
+
 
 @dataclass(frozen=True)
 class RawSource(ABC):
@@ -39,6 +44,20 @@ class RawSource(ABC):
     def records(self, keys: DataFrame, fields: Sequence[str] = STAR_INPUTS) -> DataFrame:
         """The unit, ``fields`` and ``times_listed`` of each record in the objects of ``keys``."""
 
+    @abstractmethod
+    def attempt(self, keys: DataFrame) -> DataFrame:
+        """Like ``records`` for described keys, with ``object_key``, going on after failed fetches.
+
+        An object that cannot be read to its end has a row in which ``is_broken`` is true, and may
+        have records besides.
+        """
+
+    def require_months(self, months: Collection[str]) -> None:
+        """Raise if one of ``months`` would pass for empty only because it is missing."""
+
+    def require_write_times(self) -> None:
+        """Raise if the source cannot tell when its objects were written."""
+
 
 @dataclass(frozen=True)
 class FileSource(RawSource):
@@ -62,13 +81,24 @@ class FileSource(RawSource):
         records = accepted_records(fetch_lines(objects, self.object_root))
         return records.select(*UNIT_COLUMNS, *fields, "times_listed")
 
+    def attempt(self, keys: DataFrame) -> DataFrame:
+        lines = fetch_lines(keys, self.object_root, lenient=True)
+        parsed = parse_lines(lines.withColumn("is_broken", F.isnull("raw_line")))
+        wanted = parsed.where(F.col("is_broken") | is_accepted())
+        return wanted.select(*UNIT_COLUMNS, *STAR_INPUTS, "object_key", "times_listed", "is_broken")
+
 
 @dataclass(frozen=True)
 class PackedSource(RawSource):
-    """The same files packed, line by line, into the tables of a dataset folder."""
+    """The same files packed, line by line, into the tables of a dataset folder.
+
+    With ``check_sizes``, only objects that the listing has count, and one whose lines fall short of
+    its listed size is unreadable: its packing broke off.
+    """
 
     data_dir: str
     manifest_prefix: str = MANIFEST_PREFIX
+    check_sizes: bool = False
 
     def listed(self, months: Collection[str]) -> DataFrame:
         return listed_keys(self._table("manifest_lines"), months, self.manifest_prefix)
@@ -79,13 +109,42 @@ class PackedSource(RawSource):
     def records(self, keys: DataFrame, fields: Sequence[str] = STAR_INPUTS) -> DataFrame:
         return unit_records(read_lines_to_parse(self.spark, self.data_dir), keys, fields)
 
+    def attempt(self, keys: DataFrame) -> DataFrame:
+        if not self.check_sizes:
+            records = self.records(keys, (*STAR_INPUTS, "object_key"))
+            return records.withColumn("is_broken", F.lit(False))
+        present = keys.where(F.isnotnull("size_bytes"))
+        compared = present.join(self._packed_sizes("packed_bytes"), "object_key", "left")
+        short = compared.where(F.zeroifnull("packed_bytes") < F.col("size_bytes"))
+        broken = short.select(*UNIT_COLUMNS, "object_key", F.lit(True).alias("is_broken"))
+        records = self.records(present, (*STAR_INPUTS, "object_key"))
+        return stack([records, broken]).fillna({"is_broken": False})
+
+    def require_months(self, months: Collection[str]) -> None:
+        note = filesystem.read_note(self.spark, f"{self.data_dir}/{PACKED_MONTHS}")
+        if note and (missing := sorted(set(months) - set(json.loads(note)))):
+            raise FileNotFoundError(f"{self.data_dir} was packed without {', '.join(missing)}")
+
+    def require_write_times(self) -> None:
+        if not self._has_listing():
+            raise FileNotFoundError(f"{self.data_dir} has no object_listing to tell what is new")
+
+    def months(self) -> list[str]:
+        """The months whose manifest has any line."""
+        return listed_months(self._table("manifest_lines"), self.manifest_prefix)
+
+    def _has_listing(self) -> bool:
+        return filesystem.exists(self.spark, table_path(self.data_dir, "object_listing"))
+
+    def _packed_sizes(self, name: str) -> DataFrame:
+        size = F.sum(F.octet_length("raw_line") + 1).alias(name)
+        return self._table("object_lines").groupBy("object_key").agg(size)
+
     def _listing(self) -> DataFrame:
         """The store's listing or, in a dataset without one, as much of it as the lines tell."""
-        if filesystem.exists(self.spark, table_path(self.data_dir, "object_listing")):
+        if self._has_listing():
             return self._table("object_listing")
-        size = F.sum(F.octet_length("raw_line") + 1).alias("size_bytes")
-        sizes = self._table("object_lines").groupBy("object_key").agg(size)
-        return sizes.withColumn("modified_at", F.lit(None).cast(TIME))
+        return self._packed_sizes("size_bytes").withColumn("modified_at", F.lit(None).cast(TIME))
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -4,16 +4,14 @@ A table takes one writer at a time. Stored files are only ever replaced by Spark
 """
 
 import json
-import math
 import secrets
-import threading
 from collections import Counter
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,35 +30,10 @@ Scope = Collection[Partition]
 
 ROWS_PER_FILE = 4_000_000
 
-# No part of a write of up to this many rows is large enough to be worth splitting.
-SMALL_WRITE_ROWS = 50_000
-
 # How Spark names the folder of a null or empty partition value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
-# On a local or mounted disk, leave out Hadoop's checksum file beside each Parquet file, which has
-# checksums of its own. That saves a third of the time of a write into many folders.
-_PLAIN_LOCAL_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": True,
-}
-
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
-
-
-@contextmanager
-def _listing_per_core(spark: SparkSession) -> Iterator[None]:
-    """List folders with a task per core and not per folder, unless the session says otherwise."""
-    with _listing_lock:
-        if spark.conf.get(_LISTING_TASKS, None):
-            yield
-            return
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
+_STRAYS = "rows for a partition that is not to be replaced"
 
 
 def _writer(rows: DataFrame, mode: str, reach: str = "static") -> DataFrameWriter:
@@ -68,7 +41,7 @@ def _writer(rows: DataFrame, mode: str, reach: str = "static") -> DataFrameWrite
     # killed write left there along with its own.
     work_folder = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
     options = {"maxRecordsPerFile": ROWS_PER_FILE, "partitionOverwriteMode": reach}
-    return rows.write.mode(mode).options(**options, **work_folder, **_PLAIN_LOCAL_FILES)
+    return rows.write.mode(mode).options(**options, **work_folder)
 
 
 def _depth(scope: Scope) -> int:
@@ -99,17 +72,15 @@ class Table:
         if not folders:
             return literal_frame(self.spark, [], self.fields)
         reader = self.spark.read.schema(struct_of(self.fields)).option("basePath", self.path)
-        with _listing_per_core(self.spark):
-            return reader.parquet(*folders).select(*self.fields)
+        return reader.parquet(*folders).select(*self.fields)
 
 
 @dataclass(frozen=True)
 class PartitionedTable(Table):
     """A table whose partitions are read and replaced on their own.
 
-    A write first counts its rows by partition, and returns those counts. Rows that are costly to
-    compute should therefore be cached. Spark gives null and empty text the same folder, so a text
-    column to partition by must not be null; the folder is read back as empty text.
+    Spark gives null and empty text the same folder, so a text column to partition by must not be
+    null; the folder is read back as empty text.
     """
 
     partition_by: tuple[str, ...]
@@ -123,49 +94,82 @@ class PartitionedTable(Table):
         folders = self._folders([partition], len(partition) + 1)
         return sorted(names[-1].partition("=")[2].replace(_NO_VALUE, "") for names in folders)
 
-    def append(self, rows: DataFrame) -> Counter[Partition]:
+    def sizes(self, rows: DataFrame) -> Counter[Partition]:
+        """How many of ``rows`` belong in each partition: one number per folder."""
+        counts = rows.groupBy(*self.partition_by).count().collect()
+        return Counter({tuple(row[:-1]): row[-1] for row in counts})
+
+    def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files."""
-        return self._write(rows, self._sizes(rows), "append")
+        self._write(rows, "append")
 
     def append_new(self, rows: DataFrame) -> Counter[Partition]:
-        """Add those of some distinct ``rows`` that are not stored yet. Safe to repeat."""
-        sizes = self._sizes(rows)
-        folders = self._folders(sizes)
-        if not folders:
-            return self._write(rows, sizes, "append")
-        columns = list(self.fields)
-        stored = possible_matches(self._read(folders.values()), rows, columns, sizes.total())
-        with cached(join_null_safe(rows, stored, columns, "left_anti")) as new:
-            return self.append(new)
+        """Add those of some distinct ``rows`` that are not stored yet. Safe to repeat.
+
+        Returns the ``sizes`` of all the rows, new or not. They are read several times.
+        """
+        sizes, columns = self.sizes(rows), list(self.fields)
+        if folders := self._folders(sizes):
+            stored = possible_matches(self._read(folders.values()), rows, columns, sizes.total())
+            rows = join_null_safe(rows, stored, columns, "left_anti")
+        if sizes:
+            self.append(rows)
+        return sizes
 
-    def overwrite(self, rows: DataFrame) -> Counter[Partition]:
+    def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. A folder that holds anything else is refused."""
         self._require_own_folder()
-        return self._write(rows, self._sizes(rows), "overwrite")
+        self._write(rows, "overwrite")
 
     def overwrite_directly(self, rows: DataFrame) -> None:
-        """Like ``overwrite``, in one pass and without a shuffle; for tables of a few partitions."""
+        """Like ``overwrite``, without a shuffle; for tables of a few partitions."""
         self._require_own_folder()
         writer = _writer(rows.select(*self.fields), "overwrite")
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
-    def replace(self, rows: DataFrame, scope: Scope) -> Counter[Partition]:
+    def replace(self, rows: DataFrame, scope: Scope) -> None:
         """Make ``rows`` the content of the partitions in ``scope``, and touch no other.
 
-        A dynamic overwrite only reaches folders that get new rows. A partition of which some
-        folder gets none is therefore first overwritten with an empty table.
+        Old rows stay until all new ones are written. A dynamic overwrite only reaches the folders
+        that get new rows, so any others in ``scope`` are then overwritten with an empty table.
         """
-        sizes, depth = self._sizes(rows), _depth(scope)
-        if strays := {partition[:depth] for partition in sizes} - set(scope):
-            raise ValueError(f"rows for partitions that are not to be replaced: {strays}")
-        stored = self._folders(scope, len(self.partition_by))
-        unreached = stored.keys() - {self._names(partition) for partition in sizes}
-        levels_up = len(self.partition_by) - depth
-        stale = {names[:depth]: stored[names].rsplit("/", levels_up)[0] for names in unreached}
-        self._write_empty(stale.values(), depth)
-        if all(names[:depth] in stale for names in stored):
-            return self._write(rows, sizes, "append")
-        return self._write(rows, sizes, "overwrite", "dynamic")
+        former = set(self.read(scope).inputFiles())
+        try:
+            self._write(self._confined(rows, scope), "overwrite" if former else "append", "dynamic")
+        except PySparkException as error:
+            if _STRAYS in str(error):
+                raise ValueError(f"{_STRAYS} in {self.path}") from error
+            raise
+        if former:
+            self._empty_unreached(former, scope)
+
+    def rewrite(self, rows: DataFrame, scope: Scope) -> None:
+        """Like ``replace``, for ``rows`` that were read from this table after ``recover``.
+
+        An overwrite that stops halfway would lose rows that exist nowhere else. The new content is
+        therefore first saved under ``_pending``, from where ``recover`` completes the change.
+        """
+        if self._folders(scope):
+            _writer(rows.select(*self.fields), "overwrite").parquet(self._pending("rows"))
+            filesystem.write_note(self.spark, self._pending("scope"), json.dumps(list(scope)))
+            self.recover()
+        elif scope:
+            self.replace(rows, scope)
+
+    def recover(self) -> None:
+        """Complete the pending ``rewrite``, if there is one."""
+        try:
+            scope = json.loads(filesystem.read_note(self.spark, self._pending("scope")))
+        except json.JSONDecodeError:
+            # The note is whole only from when the rows are saved until they are in place.
+            return
+        rows = self.spark.read.schema(struct_of(self.fields)).parquet(self._pending("rows"))
+        self.replace(rows, [tuple(partition) for partition in scope])
+        filesystem.write_note(self.spark, self._pending("scope"), "")
+        _writer(self._read([]), "overwrite").parquet(self._pending("rows"))
+
+    def _pending(self, name: str) -> str:
+        return f"{self.path}/_pending/{name}"
 
     def _read(self, folders: Collection[str]) -> DataFrame:
         text_folders = [name for name in self.partition_by if self.fields[name] == STRING]
@@ -175,39 +179,41 @@ class PartitionedTable(Table):
         folders = [f"{column}=*" for column in self.partition_by]
         filesystem.require_layout(self.spark, self.path, *folders, "part-*.parquet")
 
-    def _sizes(self, rows: DataFrame) -> Counter[Partition]:
-        """How many of ``rows`` belong in each partition: one number per folder."""
-        counts = rows.groupBy(*self.partition_by).count().collect()
-        return Counter({tuple(row[:-1]): row[-1] for row in counts})
-
-    def _write(
-        self, rows: DataFrame, sizes: Counter[Partition], mode: str, reach: str = "static"
-    ) -> Counter[Partition]:
-        if sizes or mode == "overwrite":
-            arranged = self._arranged(rows.select(*self.fields), sizes)
-            _writer(arranged, mode, reach).partitionBy(*self.partition_by).parquet(self.path)
-        return sizes
-
-    def _arranged(self, rows: DataFrame, sizes: Counter[Partition]) -> DataFrame:
-        """Shuffle so that a small partition gets one file and a huge one is shared among tasks."""
-        total, busy = sizes.total(), 2 * self.spark.sparkContext.defaultParallelism
-        branches = len({partition[:2] for partition in sizes})
-        if total <= SMALL_WRITE_ROWS:
-            return rows.repartition(min(branches, busy) or 1, *self.partition_by[:2])
-        # Files grow in number and in size alike, so that a large cluster does not shred a write.
-        worthwhile = branches + math.isqrt(total) // 50
-        tasks = max(math.ceil(total / ROWS_PER_FILE), min(worthwhile, busy))
-        return rows.repartitionByRange(tasks, *self.partition_by, F.spark_partition_id())
-
-    def _write_empty(self, folders: Collection[str], depth: int) -> None:
-        if folders:
-            nothing = self._read([]).drop(*self.partition_by[:depth])
-
-            def write(folder: str) -> None:
-                writer = _writer(nothing, "overwrite").partitionBy(*self.partition_by[depth:])
-                writer.parquet(folder)
-
-            concurrently(self.spark, [partial(write, folder) for folder in folders])
+    def _write(self, rows: DataFrame, mode: str, reach: str = "static") -> None:
+        # Rebalancing gives a small partition one file, and shares a huge one among many tasks.
+        arranged = rows.select(*self.fields).hint("rebalance", *self.partition_by)
+        _writer(arranged, mode, reach).partitionBy(*self.partition_by).parquet(self.path)
+
+    def _confined(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """``rows``, which fail their job before it commits if one lies outside ``scope``."""
+        columns, first = self.partition_by[: _depth(scope)], self.partition_by[0]
+        texts = [F.nvl(rows[name].cast("string"), F.lit("")) for name in columns]
+        place = F.concat_ws("\0", *texts)
+        places = ["\0".join("" if part is None else str(part) for part in each) for each in scope]
+        checked = F.when(place.isin(places), rows[first]).otherwise(F.raise_error(_STRAYS))
+        return rows.withColumn(first, checked)
+
+    def _empty_unreached(self, former: set[str], scope: Scope) -> None:
+        """Empty the folders that still have ``former`` files, as high up as possible."""
+        levels = len(self.partition_by)
+        folders = {
+            file: tuple(map(unquote, file.split("/")[-1 - levels : -1]))
+            for file in self.read(scope).inputFiles()
+        }
+        depths = range(_depth(scope), levels + 1)
+        reached = {folders[file][:depth] for file in folders.keys() - former for depth in depths}
+        stale = {
+            next(folders[file][:depth] for depth in depths if folders[file][:depth] not in reached)
+            for file in folders.keys() & former
+        }
+        nothing = self._read([])
+
+        def empty(names: tuple[str, ...]) -> None:
+            # Unless it is partitioned, even an empty table has a file.
+            writer = _writer(nothing, "overwrite").partitionBy(self.partition_by[-1])
+            writer.parquet("/".join([self.path, *names]))
+
+        concurrently(self.spark, [partial(empty, names) for names in stale])
 
     def _names(self, partition: Partition) -> tuple[str, ...]:
         """The unescaped folder names on the way to a partition."""
@@ -222,10 +228,11 @@ class PartitionedTable(Table):
         found = {(): self.path} if scope else {}
         for level, column in enumerate(self.partition_by[: max(depth, given)], 1):
             on_the_way = {names[:level] for names in wanted}
+            listings = filesystem.names_in_each(self.spark, found.values())
             children = {
                 (*names, unquote(child)): f"{folder}/{child}"
-                for names, folder in found.items()
-                for child in filesystem.names_in(self.spark, folder)
+                for (names, folder), listing in zip(found.items(), listings)
+                for child in listing
                 if child.startswith(f"{column}=")
             }
             found = {names: path for names, path in children.items() if names[:given] in on_the_way}
@@ -234,46 +241,17 @@ class PartitionedTable(Table):
 
 @dataclass(frozen=True)
 class KeyedTable(PartitionedTable):
-    """A table with one row per key, whose partitions are rewritten from their own rows.
-
-    An overwrite that stops halfway would lose rows that exist nowhere else. The new content is
-    therefore first saved under ``_pending``, from where ``recover`` completes the change.
-    """
+    """A table with one row per key."""
 
     key: tuple[str, ...]
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows by key. A key must always fall into the same partition."""
         self.recover()
-        with cached(changes.select(*self.fields)) as changes:
-            sizes = self._sizes(changes)
-            if folders := self._folders(sizes):
-                stored = self._read(folders.values())
-                unchanged = join_null_safe(stored, changes, self.key, "left_anti")
-                self.rewrite(unchanged.unionByName(changes), sizes)
-            else:
-                self._write(changes, sizes, "append")
-
-    def rewrite(self, rows: DataFrame, scope: Scope) -> None:
-        """Like ``replace``, for ``rows`` that were read from this table after ``recover``."""
-        if self._folders(scope):
-            _writer(rows.select(*self.fields), "overwrite").parquet(self._pending("rows"))
-            filesystem.write_note(self.spark, self._pending("scope"), json.dumps(list(scope)))
-            self.recover()
-        elif scope:
-            self.replace(rows, scope)
-
-    def recover(self) -> None:
-        """Complete the pending change, if there is one."""
-        try:
-            scope = json.loads(filesystem.read_note(self.spark, self._pending("scope")))
-        except json.JSONDecodeError:
-            # The note is whole only from when the rows are saved until they are in place.
+        if not self.exists():
+            self.append(changes)
             return
-        rows = self.spark.read.schema(struct_of(self.fields)).parquet(self._pending("rows"))
-        self.replace(rows, [tuple(partition) for partition in scope])
-        filesystem.write_note(self.spark, self._pending("scope"), "")
-        _writer(self._read([]), "overwrite").parquet(self._pending("rows"))
-
-    def _pending(self, name: str) -> str:
-        return f"{self.path}/_pending/{name}"
+        with cached(changes.select(*self.fields)) as changes:
+            touched = self.sizes(changes)
+            unchanged = join_null_safe(self.read(touched), changes, self.key, "left_anti")
+            self.rewrite(unchanged.unionByName(changes), touched)

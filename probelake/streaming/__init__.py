@@ -1,8 +1,9 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 None of them sets a watermark. Records come over a year late, and a single probe whose clock reads
-2036 would push a watermark past all real data. State is therefore kept for good, in RocksDB or in
-partitioned tables, and every sink can take the same batch twice.
+2036 would push a watermark past all real data. What must be remembered per record is therefore kept
+in partitioned tables, of which a batch reads only the partitions it touches. The state store holds
+no more than a row per network. Every sink can take the same batch twice.
 
 The ``stream_`` functions keep a job's tables and checkpoint under one ``folder``, by default a new
 one. Called again with the same folder, they go on from where they stopped.

@@ -50,8 +50,8 @@ class JointFailures:
         kept = stack([of_tests(batch, VANILLA_TOR).distinct(), web_ends.select(*SERIES, ends)])
         with cached(kept.withColumn("year_month", year_month("failed_at"))) as new:
             is_first = not self.failures.exists()
-            count = self.failures.append(new).total()
-            nearby = new if is_first else self._stored_around(new, count)
+            self.failures.append(new)
+            nearby = new if is_first else self._stored_around(new, new.count())
             tunnel, web = of_tests(nearby, VANILLA_TOR), of_tests(nearby, HTTP_REQUESTS)
             with cached(near_any(tunnel, web, NETWORK, "failed_at", NEAR_MINUTES)) as alerts:
                 self.alerts.append_new(alerts)

@@ -6,10 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from probelake.functions.times import year_month
 from probelake.operators.measurements import SERIES, count_failures, verdicts
-from probelake.schemas import DOUBLE, INT, LONG, STRING, TIME
-from probelake.scratch import new_folder
-from probelake.sources.tables import KeyedTable
-from probelake.streaming.repeats import first_arrivals
+from probelake.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIME
+from probelake.scratch import cached, new_folder
+from probelake.sources.tables import KeyedTable, PartitionedTable
 from probelake.streaming.runner import arrivals, start
 
 WINDOW_LENGTH = "24 hours"
@@ -18,28 +17,47 @@ WINDOW_STEP = "6 hours"
 # The status table is split by network into this many folders, which are rewritten one by one.
 STATUS_SHARDS = 16
 
+_TIME = "measurement_start_time"
 
-def window_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Failure rates per test, country and window, in a folder per month."""
-    key = {"test_name": STRING, "probe_cc": STRING, "window_start": TIME}
-    values = {"outcome_count": LONG, "failure_count": LONG, "failure_rate": DOUBLE}
-    return KeyedTable(spark, path, key | values | {"year_month": INT}, ("year_month",), tuple(key))
 
+class FailureWindows:
+    """Failure rates per test, country and sliding window, beside the ``outcomes`` behind them.
 
-def start_failure_windows(
-    measurements: DataFrame, table: KeyedTable, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep a ``window_table`` current. A late outcome revises the windows that it falls into."""
-    window = F.window("measurement_start_time", WINDOW_LENGTH, WINDOW_STEP)
-    outcomes = first_arrivals(verdicts(measurements))
-    rates = count_failures(outcomes, "test_name", "probe_cc", window).withColumns(
-        {
-            "window_start": F.col("window.start"),
-            "failure_rate": F.col("failure_count") / F.col("outcome_count"),
-            "year_month": year_month("window.start"),
-        }
-    )
-    return start(rates, table.upsert, checkpoint, every, "update")
+    The table of outcomes is the memory of what was counted, so the stream itself keeps no state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        month = {"year_month": INT}
+        outcome = dict.fromkeys(("id", *SERIES), STRING) | {_TIME: TIME, "ok": BOOLEAN}
+        key = {"test_name": STRING, "probe_cc": STRING, "window_start": TIME}
+        rate = key | {"outcome_count": LONG, "failure_count": LONG, "failure_rate": DOUBLE}
+        self.outcomes = PartitionedTable(spark, f"{root}/outcomes", outcome | month, tuple(month))
+        self.windows = KeyedTable(spark, f"{root}/windows", rate | month, tuple(month), tuple(key))
+
+    def start(
+        self, measurements: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
+        """Keep the windows current. A late outcome revises those that it falls into."""
+        return start(verdicts(measurements), self.add_outcomes, checkpoint, every)
+
+    def add_outcomes(self, batch: DataFrame) -> None:
+        """Store the new outcomes of a batch, and count its months again. Safe to repeat."""
+        window = F.window(_TIME, WINDOW_LENGTH, WINDOW_STEP)
+        with cached(batch.distinct().withColumn("year_month", year_month(_TIME))) as outcomes:
+            self.outcomes.append_new(outcomes)
+            starts = outcomes.select(window).select(year_month("window.start")).distinct()
+            first_months = {month for (month,) in starts.collect()}
+        # A month's last windows reach into the next month.
+        needed = first_months | {month + (89 if month % 100 == 12 else 1) for month in first_months}
+        stored = self.outcomes.read([(month,) for month in needed])
+        rates = count_failures(stored, "test_name", "probe_cc", window).withColumns(
+            {
+                "window_start": F.col("window.start"),
+                "failure_rate": F.col("failure_count") / F.col("outcome_count"),
+                "year_month": year_month("window.start"),
+            }
+        )
+        self.windows.upsert(rates.where(F.col("year_month").isin(first_months)))
 
 
 def status_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -85,9 +103,9 @@ def stream_failure_windows(
     """
     folder = folder or new_folder(spark, "failure-windows")
     measurements = arrivals(spark, data_dir, "measurements")
-    table = window_table(spark, f"{folder}/windows")
-    start_failure_windows(measurements, table, f"{folder}/checkpoint", every).awaitTermination()
-    return table.read().drop(*table.partition_by)
+    monitor = FailureWindows(spark, folder)
+    monitor.start(measurements, f"{folder}/checkpoint", every).awaitTermination()
+    return monitor.windows.read().drop("year_month")
 
 
 def stream_network_status(

@@ -1,39 +1,57 @@
 """The population report, refreshed as typed records arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from probelake.catalog import HTTP_REQUESTS
+from probelake.functions.times import year_month
 from probelake.operators.countries import in_countries, reported_countries
 from probelake.operators.measurements import of_tests
 from probelake.plans.reports.population import REPORT_ORDER, REPORT_SCHEMA
-from probelake.schemas import FACT_COLUMNS
-from probelake.scratch import new_folder
+from probelake.schemas import FACT_COLUMNS, FACT_FIELDS, INT, LONG, STRING
+from probelake.scratch import cached, new_folder
 from probelake.sources.csv_files import read_report, write_report
 from probelake.sources.dataset import read_tables
-from probelake.streaming.repeats import first_arrivals
+from probelake.sources.tables import KeyedTable, PartitionedTable
 from probelake.streaming.runner import arrivals, start
 
+_COUNT_FIELDS = {"probe_cc": STRING, "year_month": INT, "count": LONG, "year": INT}
+
+
+class StreamedReport:
+    """The report's CSV folder at ``path``, beside the ``facts`` seen and their ``monthly`` counts.
+
+    The table of facts is the memory of what was counted, so the stream itself keeps no state.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        fields, key = {**FACT_FIELDS, "year_month": INT}, ("probe_cc", "year_month")
+        self.facts = PartitionedTable(spark, f"{root}/facts", fields, ("year_month",))
+        self.monthly = KeyedTable(spark, f"{root}/monthly", _COUNT_FIELDS, ("year",), key)
+        self.path = f"{root}/report.csv"
+
+    def start(
+        self,
+        measurements: DataFrame,
+        reported: DataFrame,
+        checkpoint: str,
+        every: str | None = None,
+    ) -> StreamingQuery:
+        """Keep the report current with the yearly facts of the ``reported`` countries."""
+        dated = of_tests(measurements, HTTP_REQUESTS).where(F.isnotnull("measurement_start_time"))
+        facts = in_countries(dated, reported).select(*FACT_COLUMNS)
+        return start(facts, self.add_facts, checkpoint, every)
 
-def start_population_report(
-    measurements: DataFrame,
-    reported: DataFrame,
-    path: str,
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep the CSV file at ``path`` current with the yearly facts of the ``reported`` countries."""
-    dated = of_tests(measurements, HTTP_REQUESTS).where(F.isnotnull("measurement_start_time"))
-    counts = (
-        first_arrivals(in_countries(dated, reported).select(*FACT_COLUMNS))
-        .groupBy("probe_cc", F.year("measurement_start_time").alias("year"))
-        .count()
-    )
-    refresh = partial(write_report, path=path, order_by=REPORT_ORDER)
-    return start(counts, refresh, checkpoint, every, "complete")
+    def add_facts(self, batch: DataFrame) -> None:
+        """Store the new facts of a batch, and count its months again. Safe to repeat."""
+        month = year_month("measurement_start_time")
+        with cached(batch.distinct().withColumn("year_month", month)) as facts:
+            months = self.facts.append_new(facts)
+        year = F.expr("year_month DIV 100").cast("int").alias("year")
+        self.monthly.upsert(self.facts.read(months).groupBy("probe_cc", "year_month", year).count())
+        yearly = self.monthly.read().groupBy(*REPORT_ORDER).agg(F.sum("count").alias("count"))
+        write_report(yearly, self.path, REPORT_ORDER)
 
 
 def stream_population_report(
@@ -45,7 +63,6 @@ def stream_population_report(
     """
     folder = folder or new_folder(spark, "streamed-report")
     reported = reported_countries(*read_tables(spark, data_dir, "population", "country_codes"))
-    measurements, path = arrivals(spark, data_dir, "measurements"), f"{folder}/report.csv"
-    query = start_population_report(measurements, reported, path, f"{folder}/checkpoint", every)
-    query.awaitTermination()
-    return read_report(spark, path, REPORT_SCHEMA)
+    measurements, report = arrivals(spark, data_dir, "measurements"), StreamedReport(spark, folder)
+    report.start(measurements, reported, f"{folder}/checkpoint", every).awaitTermination()
+    return read_report(spark, report.path, REPORT_SCHEMA)

@@ -1,61 +1,119 @@
 """The load as a stream of raw lines."""
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from probelake.catalog import units_of
+from probelake.catalog import MONTHS, TESTS, units_of
+from probelake.functions.keys import named_tests
+from probelake.operators.groups import possible_matches
 from probelake.operators.star import build_star
 from probelake.operators.units import unit_records
 from probelake.parallel import concurrently
-from probelake.schemas import FACT_COLUMNS, UNIT_COLUMNS
+from probelake.schemas import FACT_COLUMNS, INT, UNIT_COLUMNS
 from probelake.scratch import cached, new_folder
+from probelake.sources.dataset import TABLE_FIELDS
 from probelake.sources.lake import Lake
 from probelake.sources.raw import PackedSource
+from probelake.sources.tables import PartitionedTable
 from probelake.streaming.runner import arrivals, start
 
 logger = logging.getLogger(__name__)
 
+# Waiting lines are split by key into this many folders, which are rewritten one by one.
+WAITING_SHARDS = 16
 
-def store_lines(keys: DataFrame, lake: Lake, object_lines: DataFrame) -> None:
-    """Add to the star whatever rows a batch of lines brings that it does not have yet.
+
+class StreamedLoad:
+    """Keeps ``lake`` current with the lines of ``tests`` in ``months``, or in any month if None.
 
     The lake itself is the memory of what was seen. Repeats are thus caught however late they come,
     also of rows that a batch load stored, and a half-stored batch is completed by storing it again.
+    The manifests are read anew for every batch. Lines that none lists yet are kept in ``waiting``,
+    and tried again with every batch and at every start.
     """
 
-    def store(table: str, rows: DataFrame) -> None:
-        with cached(rows):
-            lake.star[table].append_new(rows)
+    def __init__(
+        self,
+        source: PackedSource,
+        lake: Lake,
+        tests: Collection[str] = TESTS,
+        months: Collection[str] | None = None,
+    ):
+        self._source, self._lake, self._tests, self._months = source, lake, tests, months
+        path, fields = f"{lake.root}/waiting_lines", {**TABLE_FIELDS["object_lines"], "shard": INT}
+        self.waiting = PartitionedTable(lake.spark, path, fields, ("shard",))
+
+    def start(
+        self, object_lines: DataFrame, checkpoint: str, every: str | None = None
+    ) -> StreamingQuery:
+        """Store the lines whose manifest has come since the last run, then follow the stream."""
+        if self.waiting.exists():
+            self._release(self._keys())
+        return start(object_lines, self.add_lines, checkpoint, every)
+
+    def add_lines(self, object_lines: DataFrame) -> None:
+        """Store the listed lines of a batch, and set the others aside."""
+        with cached(self._keys()) as keys:
+            self._release(keys)
+            steps = [partial(step, object_lines, keys) for step in (self._store, self._set_aside)]
+            concurrently(self._lake.spark, steps)
+
+    def _keys(self) -> DataFrame:
+        months = self._source.months() if self._months is None else self._months
+        return self._source.keys(units_of(self._tests, months))
+
+    def _store(self, object_lines: DataFrame, keys: DataFrame) -> None:
+        def store(table: str, rows: DataFrame) -> None:
+            with cached(rows):
+                self._lake.star[table].append_new(rows)
 
-    # Keys begin with their date, so this keeps a batch from going through all the manifests.
-    lowest, highest = object_lines.agg(F.min("object_key"), F.max("object_key")).first()
-    nearby_keys = keys.where(F.col("object_key").between(lowest, highest))
-    with cached(unit_records(object_lines, nearby_keys)) as records:
-        # Counting fills the cache. The three writes would otherwise race to parse the same lines.
-        logger.info("a batch of %d records", records.count())
-        concurrently(lake.spark, [partial(store, *table) for table in build_star(records).items()])
+        # Keys begin with their date, so this keeps a batch from meeting all the manifests.
+        lowest, highest = object_lines.agg(F.min("object_key"), F.max("object_key")).first()
+        nearby_keys = keys.where(F.col("object_key").between(lowest, highest))
+        with cached(unit_records(object_lines, nearby_keys)) as records:
+            # Counting fills the cache. The three writes would otherwise race to parse the lines.
+            logger.info("a batch of %d records", records.count())
+            writes = [partial(store, *table) for table in build_star(records).items()]
+            concurrently(self._lake.spark, writes)
 
+    def _set_aside(self, object_lines: DataFrame, keys: DataFrame) -> None:
+        named = object_lines.where(F.size(named_tests("object_key", self._tests)) > 0)
+        unlisted = named.select("object_key").distinct().join(keys, "object_key", "left_anti")
+        with cached(unlisted):
+            if count := unlisted.count():
+                lines = possible_matches(named, unlisted, ["object_key"], count)
+                lines = lines.join(unlisted, "object_key", "left_semi")
+                shard = F.pmod(F.hash("object_key"), F.lit(WAITING_SHARDS))
+                self.waiting.append(lines.withColumn("shard", shard))
 
-def start_star_load(
-    object_lines: DataFrame, keys: DataFrame, lake: Lake, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``lake`` current from a stream of lines of the objects that the unit ``keys`` list."""
-    return start(object_lines, partial(store_lines, keys, lake), checkpoint, every)
+    def _release(self, keys: DataFrame) -> None:
+        self.waiting.recover()
+        held = self.waiting.read().select("object_key", "shard").distinct()
+        if shards := self.waiting.sizes(held.join(keys, "object_key", "left_semi")):
+            lines = self.waiting.read(shards)
+            self._store(lines.drop("shard"), keys)
+            self.waiting.rewrite(lines.join(keys, "object_key", "left_anti"), shards)
 
 
 def stream_star_load(
-    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    every: str | None = None,
+    tests: Collection[str] = TESTS,
+    months: Collection[str] | None = MONTHS,
 ) -> DataFrame:
     """Stream the raw lines into a lake, and return its fact table.
 
     Lines are then in the lake a batch after they arrive, and not only after the next load.
     """
     folder = folder or new_folder(spark, "streamed-lake")
-    lake, keys = Lake(spark, f"{folder}/lake"), PackedSource(spark, data_dir).keys(units_of())
-    object_lines = arrivals(spark, data_dir, "object_lines")
-    start_star_load(object_lines, keys, lake, f"{folder}/checkpoint", every).awaitTermination()
+    lake, object_lines = Lake(spark, f"{folder}/lake"), arrivals(spark, data_dir, "object_lines")
+    job = StreamedLoad(PackedSource(spark, data_dir), lake, tests, months)
+    job.start(object_lines, f"{folder}/checkpoint", every).awaitTermination()
     return lake.facts.read().select(*UNIT_COLUMNS, *FACT_COLUMNS)

@@ -42,6 +42,17 @@ def measurement(**values: object) -> dict:
     }
 
 
+def measured(time: str | None, **values: object) -> dict:
+    """A ``measurement`` made at an ISO ``time``."""
+    return measurement(measurement_start_time=time and datetime.fromisoformat(time), **values)
+
+
+def tries(time: str, failures: int, successes: int, **values: object) -> list[dict]:
+    """So many distinct measurements at one ``time`` that failed, and so many that worked."""
+    results = enumerate([False] * failures + [True] * successes)
+    return [measured(time, id=str(number), success=ok, **values) for number, ok in results]
+
+
 def line(**values: object) -> bytes:
     """A ``measurement`` as a probe would upload it."""
     return json.dumps(measurement(**values), default=str).encode()

@@ -1,11 +1,12 @@
 """The session and the datasets that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from probelake.settings import tuned
 from tests.builders import write_dataset
 from tests.odd_rows import odd_tables
 
@@ -17,7 +18,7 @@ _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 def spark() -> Iterator[SparkSession]:
     """A local session in a zone with summer time, on which no result may depend."""
     session = (
-        SparkSession.builder.master("local[*]")
+        tuned(SparkSession.builder.master("local[*]"))
         .appName("probelake-tests")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
@@ -36,15 +37,29 @@ def spark() -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
+def samples() -> str:
+    """The folder that holds the sample datasets."""
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def sample_data(samples: str) -> str:
     """The sample dataset with about ten thousand measurements."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_data() -> str:
+def large_data(samples: str) -> str:
     """The sample dataset that is large enough to judge estimates and models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{samples}/sf0.1"
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path) -> Callable[..., DataFrame]:
+    """Runs a query on a dataset of just the rows given for each table."""
+    return lambda query, **tables: query(spark, write_dataset(tmp_path, **tables))
 
 
 @pytest.fixture(scope="session")

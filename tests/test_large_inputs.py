@@ -2,10 +2,8 @@
 
 import pytest
 
-from probelake.operators import skew, units
-from probelake.plans.models import raking
+from probelake.operators import groups, skew, units
 from probelake.queries import dataset_queries
-from probelake.sources import tables
 from tests.compare import assert_matches_statement
 
 
@@ -14,9 +12,10 @@ from tests.compare import assert_matches_statement
     [
         "fact_upsert",
         "fallback_at_failure",
-        "population_raking_weights",
         "repeated_id_audit",
         "resubmitted_report_groups",
+        "source_to_report_accounting",
+        "star_load_past_unreadable",
         "star_reload_months",
         "star_wide_export",
         "start_weekday_hours",
@@ -28,8 +27,8 @@ def test_salted_joins_and_split_writes_change_no_result(spark, odd_data, monkeyp
     monkeypatch.setattr(skew, "SMALL_KEY_ROWS", 3)
     monkeypatch.setattr(skew, "shuffle_tasks", lambda _session: 1000)
     monkeypatch.setattr(units, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(tables, "SMALL_WRITE_ROWS", 0)
-    monkeypatch.setattr(raking, "SMALL_TABLE_CELLS", 0)
+    monkeypatch.setattr(groups, "BROADCAST_HASHES", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     assert_matches_statement(session, dataset_queries()[name], odd_data)

@@ -5,12 +5,14 @@ from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from probelake.catalog import HTTP_REQUESTS, TESTS, TOR, VANILLA_TOR, Unit, units_of
 from probelake.operators import groups, skew, units
 from probelake.plans.loading import load as loading
+from probelake.plans.loading.datasets import pack
 from probelake.plans.loading.incremental import append_new_objects, resume
-from probelake.plans.loading.load import LoadError, load, load_units
+from probelake.plans.loading.load import LoadError, UnreadableObjects, load, load_units
 from probelake.schemas import FACT_TABLE, REPORT_TABLE, TIME_TABLE
 from probelake.sources.dataset import read_table
 from probelake.sources.lake import Lake
@@ -19,6 +21,7 @@ from probelake.sources.raw import FileSource, PackedSource
 from probelake.sources.tables import PartitionedTable
 from tests.builders import (
     NOON,
+    add_file,
     data_files,
     data_folders,
     line,
@@ -41,6 +44,7 @@ OBJECTS = {
 FIRST, SECOND, OTHER, _ = OBJECTS
 MANIFESTS = {"2016-04": [FIRST, FIRST, SECOND, OTHER, "gone-http_requests-5"], "2016-05": [FIRST]}
 SIZES = [(*APRIL, 2, 3, 1), (*MAY, 1, 1, 1)]
+ABSENT = (*APRIL, "gone-http_requests-5", "absent")
 
 
 @pytest.fixture
@@ -76,10 +80,10 @@ def outages(monkeypatch):
 @pytest.mark.parametrize("source", ["files", "packed"])
 def test_a_load_stores_the_star_and_audits_every_unit(lake, source, request):
     audit = load(request.getfixturevalue(source), lake, [HTTP_REQUESTS, TOR], ["2016-04"])
-    counts = [(*APRIL, 4, 3, 1, 5, 2, 3, 1), (TOR, "2016-04", 0, 0, 0, 0, 0, 0, 0)]
+    counts = [(*APRIL, 4, 3, 1, 0, 5, 2, 3, 1), (TOR, "2016-04", 0, 0, 0, 0, 0, 0, 0, 0)]
     assert_rows(audit.drop("logged_at"), counts)
     assert_rows(lake.audit.read(), audit.collect())
-    assert_rows(lake.absent_objects.read().drop("logged_at"), [(*APRIL, "gone-http_requests-5")])
+    assert_rows(lake.skipped_objects.read().drop("logged_at"), [ABSENT])
     place = ("AA", "AS7", "r1", *APRIL)
     assert_rows(lake.facts.read(), [("m1", NOON, NOON, *place), (None, None, NEW_YEAR, *place)])
     times = [(NOON, 12, 5, 3, 14, 4, 2016), (NEW_YEAR, 0, 1, 6, 53, 1, 2016), (None,) * 7]
@@ -127,7 +131,7 @@ def test_a_failed_write_is_logged_and_tried_again(packed, lake, outages):
 def test_a_stopped_load_is_resumed_and_a_finished_one_is_not(packed, lake, outages):
     outages += [False] + [True] * loading.WRITE_ATTEMPTS
     with pytest.raises(LoadError):
-        resume(packed, lake, [APRIL, MAY], units_per_step=1)
+        resume(packed, lake, [APRIL, MAY], step_bytes=1)
     april = data_files(lake.root, "=2016-04")
     assert resume(packed, lake, [APRIL, MAY]) == [MAY]
     assert_rows(lake.slice_sizes(), SIZES)
@@ -148,6 +152,70 @@ def test_two_half_loads_do_not_add_up_to_a_finished_one(packed, lake, outages):
     assert lake.log.finished([APRIL]) == set()
 
 
+def test_a_reload_that_stops_with_a_slice_cleared_is_whole_after_resume(packed, lake, outages):
+    load_units(packed, lake, [APRIL, MAY])
+    lake.times.replace(lake.times.read().limit(0), [APRIL])
+    outages += [True] * loading.WRITE_ATTEMPTS
+    with pytest.raises(LoadError):
+        load_units(packed, lake, [APRIL])
+    assert_rows(lake.slice_sizes([APRIL]), [(*APRIL, 2, 0, 1)])
+    assert lake.log.finished([APRIL, MAY]) == {APRIL, MAY}
+    assert resume(packed, lake, [APRIL, MAY]) == [APRIL]
+    assert_rows(lake.slice_sizes(), SIZES)
+
+
+def test_a_note_that_was_cut_off_leaves_the_one_before_it_valid(lake, tmp_path):
+    lake.in_progress.begin([APRIL, MAY])
+    lake.in_progress.end([MAY])
+    (tmp_path / "lake/_in_progress/000000003").write_text("[[")
+    assert lake.in_progress.units() == {APRIL}
+
+
+def test_small_steps_are_logged_one_by_one_and_give_the_same_lake(spark, packed, lake, tmp_path):
+    stepped = Lake(spark, f"{tmp_path}/stepped")
+    audit = load_units(packed, lake, [APRIL, MAY]).drop("logged_at").collect()
+    assert_rows(load_units(packed, stepped, [APRIL, MAY], step_bytes=1).drop("logged_at"), audit)
+    for actual, expected in zip(stepped.read_star(), lake.read_star()):
+        assert_rows(actual, expected.collect())
+    assert [len(data_files(each.log.entries.path)) for each in (lake, stepped)] == [1, 2]
+
+
+def test_a_partial_pack_leaves_other_months_alone(spark, files, lake, tmp_path):
+    load_units(files, lake, [APRIL, MAY])
+    pack(files, ["2016-05"], f"{tmp_path}/may")
+    with pytest.raises(FileNotFoundError, match="2016-04"):
+        load(PackedSource(spark, f"{tmp_path}/may"), lake)
+    load_units(PackedSource(spark, f"{tmp_path}/may"), lake, [MAY])
+    assert_rows(lake.slice_sizes(), SIZES)
+
+
+def test_an_append_without_a_listing_is_refused(spark, lake, tmp_path):
+    for name in ("manifest_lines", "object_lines"):
+        add_file(tmp_path, name, packed_tables(MANIFESTS, OBJECTS)[name])
+    with pytest.raises(FileNotFoundError, match="object_listing"):
+        append_new_objects(PackedSource(spark, str(tmp_path)), lake, [APRIL], datetime(1970, 1, 1))
+
+
+@pytest.mark.parametrize("kind", [FileSource, PackedSource])
+def test_an_unreadable_object_holds_up_only_its_own_unit(files, packed, lake, monkeypatch, kind):
+    checking = PackedSource(packed.spark, packed.data_dir, check_sizes=True)
+    source, describe = files if kind is FileSource else checking, kind.describe
+    promised = F.col("size_bytes") + (F.col("object_key") == SECOND).cast("long")
+
+    def one_byte_more(self, keys):
+        return describe(self, keys).withColumn("size_bytes", promised)
+
+    with monkeypatch.context() as patch, pytest.raises(UnreadableObjects) as raised:
+        patch.setattr(kind, "describe", one_byte_more)
+        load_units(source, lake, [APRIL, MAY])
+    assert raised.value.units == [APRIL] and lake.log.finished([APRIL, MAY]) == {MAY}
+    assert_rows(lake.slice_sizes(), [(*APRIL, 1, 1, 1), SIZES[1]])
+    skipped = lake.skipped_objects.read().drop("logged_at")
+    assert_rows(skipped, [ABSENT, (*APRIL, SECOND, "unreadable")])
+    assert resume(source, lake, [APRIL, MAY]) == [APRIL]
+    assert_rows(lake.slice_sizes(), SIZES)
+
+
 def test_an_append_takes_only_new_objects_and_rewrites_no_file(files, lake):
     load_units(files, lake, [APRIL, MAY])
     before, since = data_files(lake.root), datetime(2020, 1, 1, tzinfo=timezone.utc)

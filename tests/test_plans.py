@@ -10,6 +10,7 @@ from probelake.operators.countries import reported_countries
 from probelake.plans.ingest.lines import typed_records
 from probelake.plans.loading.restore import restored_lake
 from probelake.plans.loading.star_tables import fact_table, report_dimension, time_dimension
+from probelake.plans.maintenance.current_facts import changes_for
 from probelake.plans.reports.geography import top_networks_per_country
 from probelake.plans.results.tor_logs import tor_log_stage_times, tor_log_warning_templates
 from probelake.plans.results.web import http_body_mismatch_rates, http_factor_sweep
@@ -69,6 +70,14 @@ def test_keys_and_their_hashes_are_broadcast_only_if_few(spark, sample_data, pla
     assert broadcast_columns() == ""
 
 
+def test_an_upsert_shuffles_only_the_stored_rows_that_a_delivery_touches(spark, sample_data, plan):
+    stored, records = read_tables(spark, sample_data, "lake_facts", "measurements")
+    steps = plan(changes_for(stored, records.where("probe_cc = 'ZZ'")), "simple").splitlines()
+    (picking,) = [number for number, step in enumerate(steps) if "LeftSemi" in step]
+    assert "BroadcastHashJoin" in steps[picking]
+    assert not any("Exchange hashpartitioning" in step for step in steps[picking:])
+
+
 def test_rankings_do_not_sort_everything(spark, sample_data, plan):
     reported = reported_countries(*read_tables(spark, sample_data, "population", "country_codes"))
     assert "TakeOrderedAndProject" in plan(reported) and "EqualTo(year,2019)" in plan(reported)

@@ -17,10 +17,8 @@ from probelake.sources.raw import PackedSource
 from probelake.streaming.alerts import stream_joint_failures
 from probelake.streaming.monitors import stream_failure_windows, stream_network_status
 from probelake.streaming.population import stream_population_report
-from probelake.streaming.repeats import thinned
-from probelake.streaming.runner import arrivals, start
 from probelake.streaming.star_load import stream_star_load
-from tests.builders import add_file, measurement, write_dataset
+from tests.builders import add_file, line, measurement, packed_tables, write_dataset
 from tests.compare import assert_matches_statement, assert_rows
 from tests.odd_rows import odd_tables
 
@@ -103,12 +101,31 @@ def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
     assert stream_network_status(spark, data_dir, f"{tmp_path}/job").first().status == "mixed"
 
 
-def test_a_flood_of_one_row_is_thinned_out_before_it_is_shuffled(spark, tmp_path):
-    rows = [measurement(id=None)] * 50_000 + [measurement(id=name) for name in "aba"]
-    stream = arrivals(spark, write_dataset(tmp_path / "data", measurements=rows), "measurements")
-    ids, passed = thinned(stream.select("id")), []
-    start(ids, lambda batch: passed.extend(batch.collect()), f"{tmp_path}/job").awaitTermination()
-    assert {row.id for row in passed} == {None, "a", "b"} and len(passed) < 20
+@pytest.mark.parametrize("query", [stream_population_report, stream_failure_windows])
+def test_a_flood_of_one_row_counts_once_and_leaves_no_state(spark, tmp_path, query):
+    rows = [
+        measurement(id=name, probe_cc="ZZ", success=True) for name in [None] * 50_000 + [*"aba"]
+    ]
+    result = query(spark, write_dataset(tmp_path / "data", measurements=rows), f"{tmp_path}/job")
+    counted = "count" if query is stream_population_report else "outcome_count"
+    assert {row[counted] for row in result.collect()} == {3}
+    assert not (tmp_path / "job/checkpoint/state").exists()
+
+
+@pytest.mark.parametrize("with_more_lines", [False, True])
+def test_a_line_waits_for_its_manifest_even_of_a_new_month(spark, tmp_path, with_more_lines):
+    objects = {f"{name}-http_requests-1": [line(id=name)] for name in ("early", "never", "later")}
+    tables = packed_tables({"2020-07": ["early-http_requests-1", "later-http_requests-1"]}, objects)
+    data_dir = write_dataset(tmp_path / "data", object_lines=tables["object_lines"][:2])
+    assert stream_star_load(spark, data_dir, f"{tmp_path}/job", months=None).isEmpty()
+    add_file(data_dir, "manifest_lines", tables["manifest_lines"])
+    if with_more_lines:
+        add_file(data_dir, "object_lines", tables["object_lines"][2:])
+    facts = stream_star_load(spark, data_dir, f"{tmp_path}/job", months=None)
+    expected = [("2020-07", "early"), ("2020-07", "later")][: 1 + with_more_lines]
+    assert_rows(facts.select("bucket_month", "id"), expected)
+    waiting = spark.read.parquet(f"{tmp_path}/job/lake/waiting_lines")
+    assert_rows(waiting.select("object_key"), [("never-http_requests-1",)])
 
 
 def test_a_stream_leaves_the_callers_settings_alone(spark, empty_data):

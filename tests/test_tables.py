@@ -8,7 +8,6 @@ import pytest
 
 from probelake.operators import groups
 from probelake.schemas import INT, STRING
-from probelake.sources import tables
 from probelake.sources.csv_files import write_report
 from probelake.sources.literals import literal_frame
 from probelake.sources.tables import KeyedTable, PartitionedTable
@@ -118,10 +117,11 @@ def test_an_upsert_that_stops_after_clearing_loses_no_row(table, rows, monkeypat
     assert_rows(table.read(), [*STORED, ("a", 1, "new", 7)])
 
 
-def test_a_huge_partition_is_shared_among_tasks_and_small_ones_are_not(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_WRITE_ROWS", 100)
+def test_a_huge_partition_is_shared_among_tasks_and_small_ones_are_not(spark, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     shelf = "if(id % 10 = 0, string(id % 300), 'hot') AS shelf"
-    numbers = spark.range(0, 40_000, numPartitions=8)
+    numbers = session.range(0, 40_000, numPartitions=8)
     table.overwrite(numbers.selectExpr(shelf, "1 AS box", "'x' AS name", "int(id) AS value"))
     files = data_files(table.path)
     sizes = [pq.read_metadata(f"{table.path}/{name}").num_rows for name in files]
