@@ -6,12 +6,17 @@
    thus a sign of blocking.
 3. The evidence is added up per country, day and test, and each country's days are split into the
    most likely stretches in which some set of tests is blocked.
-4. Such a stretch is an incident if it rests on more than one network.
+4. Such a stretch is an incident if it rests on more than one known network. Votes from an unknown
+   network count for their country, but do not corroborate.
+
+A long block would pass for what is usual. So the usual rates are first taken from the stretches in
+which a test fares markedly better than on average, if there are any, and then from all days outside
+the stretches that this finds.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.catalog import UNKNOWN_COUNTRY, UNKNOWN_NETWORK
@@ -37,18 +42,30 @@ PRIOR_VOTES = 3
 # The rest of the world is likewise expected to have an ordinary week, on this many votes.
 PRIOR_WORLD_VOTES = 20
 
+_CELL = ["probe_cc", "day", "test_name"]
+
 
 def daily_votes(measurements: DataFrame) -> DataFrame:
-    """Per test, network and ``day``, its ``vote`` and what is ``usual`` there."""
-    located = (F.col("probe_cc") != UNKNOWN_COUNTRY) & (F.col("probe_asn") != UNKNOWN_NETWORK)
-    judged = outcomes(of_tests(measurements).where(located), derived_verdict())
-    series = Window.partitionBy(*SERIES)
-    failed = F.sum("vote").over(series) + PRIOR_RATE * PRIOR_VOTES
-    return (
-        count_failures(judged, *SERIES, F.to_date("measurement_start_time").alias("day"))
-        .withColumn("vote", F.col("failure_count") / F.col("outcome_count"))
-        .withColumn("usual", failed / (F.count("*").over(series) + PRIOR_VOTES))
-    )
+    """Per test, network and ``day``, its share of failures as its ``vote``."""
+    located = of_tests(measurements).where(F.col("probe_cc") != UNKNOWN_COUNTRY)
+    day = F.to_date("measurement_start_time").alias("day")
+    counts = count_failures(outcomes(located, derived_verdict()), *SERIES, day)
+    return counts.withColumn("vote", F.col("failure_count") / F.col("outcome_count"))
+
+
+def with_usual(votes: DataFrame, ordinary: Column) -> DataFrame:
+    """Add what is ``usual`` for each test on each network, going by its ``ordinary`` days."""
+    series, counted = Window.partitionBy(*SERIES), F.when(ordinary, F.col("vote"))
+    failed = F.zeroifnull(F.sum(counted).over(series)) + PRIOR_RATE * PRIOR_VOTES
+    return votes.withColumn("usual", failed / (F.count(counted).over(series) + PRIOR_VOTES))
+
+
+def _relief() -> Column:
+    """The log of how much likelier a vote is if blocking is the rule, and this day is free."""
+    vote, usual = F.col("vote"), F.col("usual")
+    free = F.greatest((usual - BLOCKED_SHARE) / (1 - BLOCKED_SHARE), usual / 4)
+    evidence = vote * F.log(free / usual) + (1 - vote) * F.log((1 - free) / (1 - usual))
+    return F.when(usual > BLOCKED_SHARE / 2, evidence).otherwise(0.0)
 
 
 def weigh_votes(votes: DataFrame) -> DataFrame:
@@ -110,8 +127,10 @@ def _summarise(blocked_votes: DataFrame) -> DataFrame:
     """
     totals = ("outcome_count", "failure_count", "vote", "usual", "evidence")
     evidence = F.col("evidence")
-    support = F.greatest(evidence, F.lit(0)) + F.log((1 + F.exp(-F.abs(evidence))) / 2)
-    involved = F.collect_list(F.when(evidence > 0, F.col("probe_asn")))
+    is_known = F.col("probe_asn") != UNKNOWN_NETWORK
+    odds = F.greatest(evidence, F.lit(0)) + F.log((1 + F.exp(-F.abs(evidence))) / 2)
+    support = F.when(is_known, odds)
+    involved = F.collect_list(F.when(is_known & (evidence > 0), F.col("probe_asn")))
     tests = F.array_distinct(F.flatten(F.collect_set("tests")))
     return (
         blocked_votes.groupBy("probe_cc", "first_day", "probe_asn")
@@ -148,14 +167,22 @@ def find_incidents(measurements: DataFrame, switch_cost: float = SWITCH_COST) ->
     def split(cells: pd.DataFrame) -> pd.DataFrame:
         return _blocked_stretches(cells, switch_cost)
 
-    votes = checkpointed(weigh_votes(checkpointed(daily_votes(measurements))))
-    stretches = (
-        votes.groupBy("probe_cc", "day", "test_name")
-        .agg(F.sum("evidence").alias("evidence"))
-        .groupBy("probe_cc")
-        .applyInPandas(split, "probe_cc string, day date, test_name string, first_day date")
-    )
-    return _summarise(votes.join(stretches, ["probe_cc", "day", "test_name"]))
+    def stretches(weighed: DataFrame) -> DataFrame:
+        cells = weighed.groupBy(*_CELL).agg(F.sum("evidence").alias("evidence"))
+        schema = "probe_cc string, day date, test_name string, first_day date"
+        return checkpointed(cells.groupBy("probe_cc").applyInPandas(split, schema))
+
+    def weighed_by(marked: DataFrame, ordinary: Column) -> DataFrame:
+        based = with_usual(marked, ordinary).select(*votes.columns, "usual")
+        return weigh_votes(checkpointed(based))
+
+    votes, inside = checkpointed(daily_votes(measurements)), F.isnotnull("first_day")
+    calm = stretches(with_usual(votes, F.lit(True)).withColumn("evidence", _relief()))
+    relieved = calm.select("probe_cc", "test_name", F.lit(True).alias("has_calm")).distinct()
+    marked = votes.join(calm, _CELL, "left").join(relieved, ["probe_cc", "test_name"], "left")
+    suspected = stretches(weighed_by(marked, inside | F.isnull("has_calm")))
+    weighed = weighed_by(votes.join(suspected, _CELL, "left"), ~inside)
+    return _summarise(weighed.join(stretches(weighed), _CELL))
 
 
 def blocking_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,14 +2,15 @@
 
 Warnings with a common cause follow each other in logs far more often than chance would have it.
 Such templates are linked, and each connected set of them is a mode. Neither the number of modes
-nor any wording is given beforehand, so warnings in any language take part.
+nor any wording is given beforehand, so warnings in any language take part. Attempts that logged no
+warning at all are told apart by the stage at which they stalled.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import VANILLA_TOR
-from probelake.functions.tor_logs import warning_templates
+from probelake.functions.tor_logs import log_digest, stage_times, warning_templates
 from probelake.operators.components import connected_components
 from probelake.operators.groups import add_up
 from probelake.operators.measurements import NETWORK, of_tests
@@ -24,25 +25,28 @@ LINK_SHARE = 0.5
 # Added to the number of meetings that chance would bring, so that one or two prove little.
 PRIOR_MEETINGS = 3
 
-# A template must occur in this many attempts to stand for a mode. Cut-off lines do not.
-FEWEST_ATTEMPTS = 3
+# A template that occurs in this many logs has half its full say. A cut-off line has little.
+PRIOR_LOGS = 3
 
-SILENT_MODE = "no warnings logged"
-RARE_MODE = "only rare warnings"
+# The names of the modes without warnings: with the last stage logged, and if there is none.
+STALLED_MODE = "no warnings, stalled at %d%%"
+SILENT_MODE = "nothing logged"
 
 _ATTEMPT = ("id", *NETWORK, "measurement_start_time")
 
 
 def failed_attempts(measurements: DataFrame) -> DataFrame:
-    """Each failed attempt once, with the ``templates`` of its fullest log's warnings in order."""
-    templates = warning_templates(F.coalesce("test_keys.tor_log", F.lit("")))
-    fullest = F.max(F.struct(F.size("templates"), "templates"))["templates"]
+    """Each distinct log of each failed attempt, as its ``templates`` and its ``last_stage``."""
+    log = F.coalesce("test_keys.tor_log", F.lit(""))
+    last_stage = F.array_max(stage_times(log)["stage"])
+    read = {"templates": warning_templates(log), "last_stage": last_stage}
     return (
         of_tests(measurements, VANILLA_TOR)
         .where(~F.col("test_keys.success"))
-        .select(*_ATTEMPT, templates.alias("templates"))
-        .groupBy(*_ATTEMPT)
-        .agg(fullest.alias("templates"))
+        .withColumns(read)
+        .select(*_ATTEMPT, *read, log_digest(log).alias("digest"))
+        .distinct()
+        .drop("digest")
     )
 
 
@@ -79,10 +83,11 @@ def _mark_links(meetings: DataFrame, total: int) -> DataFrame:
 
 
 def discover_modes(attempts: DataFrame) -> DataFrame:
-    """Each recurring ``template`` with its ``mode``, that mode's ``size``, and its own ``weight``.
+    """Each ``template`` with its ``mode``, that mode's ``size``, and its own ``weight``.
 
     A mode is named after its commonest template. The weight is the log of how much likelier the
-    template is beside a warning of its own mode than beside any other.
+    template is beside a warning of its own mode than beside any other. Its ``say``, from 0 to 1,
+    grows with the number of logs that have it.
     """
     meetings = checkpointed(_meetings(attempts))
     total = meetings.agg(F.sum("meetings")).first()[0] or 1
@@ -92,51 +97,53 @@ def discover_modes(attempts: DataFrame) -> DataFrame:
         attempts.selectExpr("explode(array_distinct(templates)) AS template", "1 AS logs"),
         pairs.selectExpr("a AS template", "meetings", "if(linked, meetings, 0) AS inside"),
     ]
-    recurring = checkpointed(
+    counted = checkpointed(
         add_up(tallies, ["template"])
-        .where(F.col("logs") >= FEWEST_ATTEMPTS)
         .join(groups.toDF("template", "group"), "template", "left")
         .withColumn("group", F.coalesce("group", "template"))
     )
-    modes = recurring.groupBy("group").agg(
+    modes = counted.groupBy("group").agg(
         F.min_by("template", F.struct(-F.col("logs"), "template")).alias("mode"),
         F.sum("logs").alias("size"),
         F.sum("meetings").alias("mode_meetings"),
     )
     beside_own = (F.col("inside") + 1) / (F.col("mode_meetings") + 2)
     beside_others = (F.col("meetings") - F.col("inside") + 1) / (total - F.col("mode_meetings") + 2)
-    return salted_join(recurring, modes, ["group"], *find_hot_keys(recurring, ["group"])).select(
-        "template", "mode", "size", F.log(beside_own / beside_others).alias("weight")
+    return salted_join(counted, modes, ["group"], *find_hot_keys(counted, ["group"])).select(
+        *("template", "mode", "size"),
+        F.log(beside_own / beside_others).alias("weight"),
+        (F.col("logs") / (F.col("logs") + PRIOR_LOGS)).alias("say"),
     )
 
 
 def assign_modes(attempts: DataFrame, modes: DataFrame) -> DataFrame:
-    """Each attempt with the likeliest ``mode`` for its templates, by naive Bayes.
+    """Each attempt with the likeliest ``mode`` for the templates of all its logs, by naive Bayes.
 
     ``mode_share`` is the share of its ``template_count`` distinct templates that are of that mode.
     """
-    seen = attempts.select(*_ATTEMPT, F.array_distinct("templates").alias("templates")).select(
-        *_ATTEMPT,
-        F.size("templates").alias("template_count"),
-        F.explode_outer("templates").alias("template"),
-    )
-    score = F.log(F.max("size")) + F.sum("weight")
+    seen = attempts.select(*_ATTEMPT, "last_stage", F.explode_outer("templates").alias("template"))
+    (hot,) = find_hot_keys(seen, ["template"])
+    last_stage = F.max("last_stage").alias("last_stage")
+    score = F.log(F.max("size")) + F.sum(F.col("say") * F.col("weight"))
     winner = F.max(F.struct("score", "mode", "votes"))
-    fallback = F.when(F.col("template_count") == 0, SILENT_MODE).otherwise(RARE_MODE)
+    stalled = F.when(F.max("last_stage") >= 0, F.format_string(STALLED_MODE, F.max("last_stage")))
+    distinct = seen.groupBy(*_ATTEMPT, "template").agg(last_stage)
     return (
-        salted_join(seen, modes, ["template"], *find_hot_keys(seen, ["template"]), "left")
-        .groupBy(*_ATTEMPT, "template_count", "mode")
-        .agg(score.alias("score"), F.count("mode").alias("votes"))
-        .groupBy(*_ATTEMPT, "template_count")
+        salted_join(distinct, modes, ["template"], hot, "left")
+        .groupBy(*_ATTEMPT, "mode")
+        .agg(score.alias("score"), F.count("mode").alias("votes"), last_stage)
+        .groupBy(*_ATTEMPT)
         .agg(
-            F.coalesce(winner["mode"], fallback).alias("mode"),
-            F.try_divide(winner["votes"], "template_count").alias("mode_share"),
+            F.sum("votes").alias("template_count"),
+            F.coalesce(winner["mode"], stalled, F.lit(SILENT_MODE)).alias("mode"),
+            F.try_divide(winner["votes"], F.sum("votes")).alias("mode_share"),
+            last_stage,
         )
     )
 
 
 def tor_log_failure_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row per failed vanilla_tor attempt, with the kind of failure that its warnings point to.
+    """A row per failed vanilla_tor attempt, with the kind of failure that its logs point to.
 
     It tells interference from wrong clocks and full disks, which share a few error codes.
     """

@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 
 from probelake.catalog import HTTP_REQUESTS, MEEK, PSIPHON, VANILLA_TOR
 from probelake.plans.failures.incidents import blocked_tests, blocking_incidents, find_incidents
-from probelake.plans.models.failure_modes import RARE_MODE, SILENT_MODE, tor_log_failure_modes
-from tests.builders import frame, measurement, write_dataset
+from probelake.plans.models.failure_modes import SILENT_MODE, STALLED_MODE, tor_log_failure_modes
+from tests.builders import frame, measured, measurement, write_dataset
 from tests.compare import assert_rows, fetch
 
 CAUSES = {
@@ -65,6 +65,20 @@ def test_only_new_failures_on_several_networks_of_one_country_are_an_incident(sp
     assert_rows(incidents.select("probe_cc", "first_day", "last_day", "networks", "tests"), planted)
 
 
+def test_a_noisy_block_over_most_of_a_history_is_found_with_the_earlier_rate(spark):
+    random, first_day, rows = Random(3), date(2018, 1, 1), []
+    for day, network in product(range(400), ("AS0", "AS1", "AS2", "AS3", "AS4")):
+        ok = random.random() > (0.1 if day < 40 else 0.75)
+        time = str(first_day + timedelta(day))
+        rows.append(measured(time, test_name=MEEK, probe_asn=network, success=ok))
+    (incident,) = find_incidents(frame(spark, "measurements", rows)).collect()
+    assert abs((incident.first_day - first_day).days - 40) <= 2
+    assert (incident.last_day - first_day).days >= 397
+    assert (incident.usual_rate, incident.incident_rate) == pytest.approx((0.1, 0.75), abs=0.04)
+    assert incident.networks == "AS1,AS2,AS3,AS4"
+    assert incident.outcome_count == 5 * ((incident.last_day - incident.first_day).days + 1)
+
+
 @pytest.mark.parametrize("dataset", ["large_data", "odd_data", "empty_data"])
 def test_incidents_stand_out_and_do_not_overlap(spark, dataset, request):
     incidents = sorted(blocking_incidents(spark, request.getfixturevalue(dataset)).collect())
@@ -93,13 +107,29 @@ def test_each_planted_cause_becomes_one_mode(spark, tmp_path, weights):
     assigned = tor_log_failure_modes(spark, data_dir).collect()
     modes = {row.id: row.mode for row in assigned}
     assert len(assigned) == len(modes) == len(rows)
-    assert [modes[name] for name in odd] == [SILENT_MODE, SILENT_MODE, RARE_MODE]
+    assert [modes[name] for name in odd] == [SILENT_MODE, STALLED_MODE % 0, "clo"]
     for cause, texts in CAUSES.items():
         found = Counter(mode for name, mode in modes.items() if name.startswith(cause))
         ((mode, size),) = found.most_common(1)
         assert mode in [text.format("#") for text in texts] and size >= 0.95 * found.total()
 
 
+def test_all_logs_of_an_attempt_count_and_quiet_ones_go_by_their_last_stage(answer):
+    logs = [
+        ("twice", "1.00 [warn] first\n2.00 [warn] second"),
+        ("twice", "1.00 [warn] third"),
+        ("early", "1.00 [notice] progress 10%: a"),
+        ("late", "1.00 [notice] progress 10%: a"),
+        ("late", "1.00 [notice] progress 10%: a\n2.00 [notice] progress 80%: b"),
+    ]
+    rows = [
+        measurement(id=id_, test_name=VANILLA_TOR, success=False, tor_log=log) for id_, log in logs
+    ]
+    found = {row.id: row for row in answer(tor_log_failure_modes, measurements=rows).collect()}
+    assert found["twice"].template_count == 3
+    assert (found["early"].mode, found["late"].mode) == (STALLED_MODE % 10, STALLED_MODE % 80)
+
+
 @pytest.mark.parametrize("dataset", ["sample_data", "odd_data", "empty_data"])
 def test_every_failed_attempt_gets_one_mode(spark, dataset, request):
     data_dir = request.getfixturevalue(dataset)
@@ -116,5 +146,7 @@ def test_modes_agree_with_the_error_codes_that_they_never_saw(spark, large_data)
     for row in tor_log_failure_modes(spark, large_data).where("mode_share > 0").collect():
         if row.id and row.id in errors:
             by_mode.setdefault(row.mode, Counter())[errors[row.id]] += 1
-    assert 3 <= len(by_mode) <= 6
-    assert all(max(codes.values()) >= 0.9 * codes.total() for codes in by_mode.values())
+    attempts = sum(codes.total() for codes in by_mode.values())
+    common = [codes for codes in by_mode.values() if codes.total() >= attempts / 200]
+    assert 3 <= len(common) <= 6 and sum(codes.total() for codes in common) >= 0.99 * attempts
+    assert all(max(codes.values()) >= 0.9 * codes.total() for codes in common)
