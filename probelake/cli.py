@@ -10,20 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from probelake.catalog import HTTP_REQUESTS, MONTHS, TESTS, month_range, units_of
 from probelake.operators.countries import RANKING_YEAR, TOP_COUNTRIES
 from probelake.plans.audits.lake import audit_integrity, audit_repeated_ids, audit_time_zones
+from probelake.plans.ingest.rebuild import rebuild_manifests
 from probelake.plans.loading.datasets import extract, pack
 from probelake.plans.loading.incremental import append_new_objects, resume
-from probelake.plans.loading.load import load
+from probelake.plans.loading.load import STEP_BYTES, load
 from probelake.plans.loading.restore import import_monthly_folders
 from probelake.plans.maintenance.compaction import compact_facts
+from probelake.plans.maintenance.retention import purge
 from probelake.plans.maintenance.time_repair import repair_times
 from probelake.plans.maintenance.wide_export import export_wide, widen
 from probelake.plans.reports.population import PopulationReport
 from probelake.queries import dataset_queries
+from probelake.settings import tuned
 from probelake.sources.csv_files import read_country_codes
 from probelake.sources.filesystem import existing
 from probelake.sources.lake import Lake
 from probelake.sources.monthly_folders import MonthlyFolders
 from probelake.sources.raw import FileSource, PackedSource, RawSource
+from probelake.streaming.star_load import stream_star_load
 
 # A command may return a summary of what it did, whose first rows are printed.
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -52,13 +56,14 @@ def _population_report(options: Namespace) -> PopulationReport:
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     """Replace the chosen tests and months in the lake by what the source holds now."""
-    return load(_source(spark, options), Lake(spark, options.lake), options.tests, options.months)
+    source, lake = _source(spark, options), Lake(spark, options.lake)
+    return load(source, lake, options.tests, options.months, options.step_bytes)
 
 
 def _resume(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load the tests and months that the lake's log does not show as finished."""
+    """Load the tests and months that were never finished, or whose reload stopped."""
     lake, units = Lake(spark, options.lake), units_of(options.tests, options.months)
-    return lake.slice_sizes(resume(_source(spark, options), lake, units, options.units_per_step))
+    return lake.slice_sizes(resume(_source(spark, options), lake, units, options.step_bytes))
 
 
 def _append(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -69,7 +74,8 @@ def _append(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the yearly measurements of the most populous countries as one CSV file."""
-    return _population_report(options).write(_stored_lake(spark, options))
+    layout = MonthlyFolders if options.monthly_folders else Lake
+    return _population_report(options).write(layout(spark, existing(spark, options.lake)))
 
 
 def _load_and_report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -112,6 +118,18 @@ def _repair_times(spark: SparkSession, options: Namespace) -> DataFrame:
     return repair_times(_stored_lake(spark, options))
 
 
+def _purge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Delete the facts measured before a given time, and the dimension rows only they used."""
+    return purge(_stored_lake(spark, options), options.before)
+
+
+def _rebuild_manifests(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the monthly manifests anew from a listing of the store."""
+    listing = spark.read.parquet(options.listing)
+    written = rebuild_manifests(listing, options.output, options.tests, options.months)
+    return written.groupBy("bucket_month").count().orderBy("bucket_month")
+
+
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write each fact once, arranged by when it was measured."""
     return compact_facts(_stored_lake(spark, options).facts.read(), options.output)
@@ -131,7 +149,9 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
 
 def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a table current from a dataset's arriving files, going on where it last stopped."""
-    return dataset_queries()[options.name](spark, options.dataset, options.output, options.every)
+    job = dataset_queries()[options.name]
+    units = (options.tests, options.months) if job is stream_star_load else ()
+    return job(spark, options.dataset, options.output, options.every, *units)
 
 
 def _months(text: str) -> list[str]:
@@ -162,6 +182,11 @@ def _takes_units(parser: ArgumentParser) -> None:
     _takes_months(parser)
 
 
+def _takes_steps(parser: ArgumentParser) -> None:
+    meaning = "log progress after about so many bytes of objects (default: %(default)s)"
+    parser.add_argument("--step-bytes", type=int, default=STEP_BYTES, help=meaning)
+
+
 def _takes_output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the folder to write to")
 
@@ -197,14 +222,14 @@ def build_parser() -> ArgumentParser:
         return own
 
     loading = (_takes_source, _takes_lake, _takes_units)
-    add("load", _load, *loading)
-    add("resume", _resume, *loading).add_argument(
-        "--units-per-step", type=int, help="log progress after every so many tests and months"
-    )
+    add("load", _load, *loading, _takes_steps)
+    add("resume", _resume, *loading, _takes_steps)
     add("append", _append, *loading).add_argument(
         "--since", required=True, type=datetime.fromisoformat, help="ISO time; UTC unless zoned"
     )
-    add("report", _report, _takes_report)
+    add("report", _report, _takes_report).add_argument(
+        "--monthly-folders", action="store_true", help="the lake is TEST/TABLE/MONTH.parquet"
+    )
     add("load-and-report", _load_and_report, _takes_source, _takes_report)
     add("import", _import, _takes_lake, _takes_units).add_argument(
         "--folders", required=True, help="the folder that holds one folder per test"
@@ -215,6 +240,12 @@ def build_parser() -> ArgumentParser:
     add("extract", _extract, _takes_source, _takes_units, _takes_output)
     add("audit", _audit, _takes_lake, _takes_output)
     add("repair-times", _repair_times, _takes_lake)
+    add("purge", _purge, _takes_lake).add_argument(
+        "--before", required=True, type=datetime.fromisoformat, help="ISO time; UTC unless zoned"
+    )
+    add("rebuild-manifests", _rebuild_manifests, _takes_units, _takes_output).add_argument(
+        "--listing", required=True, help="Parquet with the object_key of every stored object"
+    )
     add("compact", _compact, _takes_lake, _takes_output)
     add("export", _export, _takes_lake, _takes_countries, _takes_output)
 
@@ -227,6 +258,8 @@ def build_parser() -> ArgumentParser:
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     stream.add_argument("name", choices=[name for name in names if name.startswith("stream_")])
     stream.add_argument("--every", help="keep running, at an interval such as '5 minutes'")
+    stream.add_argument("--tests", nargs="+", choices=TESTS, default=TESTS, help="for the load")
+    stream.add_argument("--months", type=_months, help="for the load (default: any listed one)")
     for own in (query, stream):
         own.add_argument("--dataset", required=True, help="the folder of the input tables")
     return parser
@@ -237,6 +270,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("probelake").setLevel(logging.INFO)
-    summary = options.command(SparkSession.builder.appName("probelake").getOrCreate(), options)
+    spark = tuned(SparkSession.builder.appName("probelake")).getOrCreate()
+    summary = options.command(spark, options)
     if summary is not None:
         summary.show(truncate=False)

@@ -28,14 +28,15 @@ def _key_faults(
     Uses and stored rows are counted in one aggregation. A join would send all facts with a hot
     key to one task.
     """
-    uses = [
-        facts.select(*UNIT_COLUMNS, F.col(column).alias(key), F.lit(1).alias(fault))
+    per_role = [
+        F.struct(F.col(column).alias(key), *(F.lit(int(own == fault)).alias(own) for own in roles))
         for fault, column in roles.items()
     ]
+    uses = facts.select(*UNIT_COLUMNS, F.inline(F.array(*per_role)))
     stored = dimension.select(*UNIT_COLUMNS, key, F.lit(1).alias(unused))
     dangling = F.isnotnull(key) & (F.col(unused) == 0)
     needless = F.isnotnull(key) & (sum(map(F.col, roles)) == 0)
-    return add_up([*uses, stored], [*UNIT_COLUMNS, key]).select(
+    return add_up([uses, stored], [*UNIT_COLUMNS, key]).select(
         *UNIT_COLUMNS,
         *(F.when(dangling, F.col(fault)).alias(fault) for fault in roles),
         F.when(needless, F.col(unused)).alias(unused),

@@ -1,26 +1,31 @@
 """The population report: measurements per year in the world's most populous countries."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.catalog import HTTP_REQUESTS, MONTHS
+from probelake.catalog import HTTP_REQUESTS, MONTHS, TESTS, Unit, units_of
 from probelake.operators.countries import (
     RANKING_YEAR,
     TOP_COUNTRIES,
     in_countries,
     reported_countries,
 )
+from probelake.operators.groups import stack
+from probelake.operators.measurements import of_tests
+from probelake.parallel import concurrently
 from probelake.plans.loading.load import load
 from probelake.plans.loading.restore import restored_lake
 from probelake.plans.loading.star_tables import read_times
-from probelake.schemas import FACT_COLUMNS, FACT_TABLE, TIME_TABLE
+from probelake.schemas import FACT_COLUMNS, FACT_TABLE, TIME_COLUMNS, TIME_TABLE
 from probelake.scratch import new_folder
 from probelake.sources import csv_files
-from probelake.sources.dataset import read_table, table_path
+from probelake.sources.dataset import STAR_EXPORTS, read_table, table_path
 from probelake.sources.lake import Lake
+from probelake.sources.monthly_folders import MonthlyFolders
 from probelake.sources.raw import PackedSource, RawSource
 
 REPORT_SCHEMA = "probe_cc string, year int, count bigint"
@@ -58,19 +63,34 @@ class PopulationReport:
     top: int = TOP_COUNTRIES
     ranking_year: int = RANKING_YEAR
 
-    def counts(self, lake: Lake) -> DataFrame:
+    def counts(self, lake: Lake | MonthlyFolders) -> DataFrame:
         """The report's rows, from all of the test's facts and the time rows of ``months``."""
         population = lake.spark.read.parquet(self.indicator_path)
         countries = csv_files.read_country_codes(lake.spark, self.countries_path)
         reported = reported_countries(population, countries, self.top, self.ranking_year)
-        facts, times = lake.facts.read([(self.test,)]), read_times(lake, self.test, self.months)
-        return count_by_country_and_year(facts, times, reported)
+        return count_by_country_and_year(*self._facts_and_times(lake), reported)
 
-    def write(self, lake: Lake) -> DataFrame:
+    def _facts_and_times(self, lake: Lake | MonthlyFolders) -> tuple[DataFrame, DataFrame]:
+        if isinstance(lake, Lake):
+            return lake.facts.read([(self.test,)]), read_times(lake, self.test, self.months)
+        stored = [Unit(self.test, month) for month in lake.months(self.test, FACT_TABLE)]
+        times = lake.read(TIME_TABLE, units_of([self.test], self.months))
+        return lake.read(FACT_TABLE, stored), times.select(*TIME_COLUMNS).distinct()
+
+    def write(self, lake: Lake | MonthlyFolders) -> DataFrame:
         """Overwrite any earlier report, and return the new one as read from its file."""
         csv_files.write_report(self.counts(lake), self.output_path, REPORT_ORDER)
         return csv_files.read_report(lake.spark, self.output_path, REPORT_SCHEMA)
 
+    def write_each(self, lake: Lake | MonthlyFolders, tests: Collection[str] = TESTS) -> DataFrame:
+        """``write`` a report per test, in a subfolder of its name, and return them all."""
+
+        def write(test: str) -> DataFrame:
+            own = replace(self, test=test, output_path=f"{self.output_path}/{test}")
+            return own.write(lake).select(F.lit(test).alias("test_name"), "*")
+
+        return stack(concurrently(lake.spark, [partial(write, test) for test in tests]))
+
     def load_and_write(self, source: RawSource, lake: Lake) -> DataFrame:
         """Load the report's test and months from ``source``, then ``write`` the report."""
         load(source, lake, [self.test], self.months)
@@ -104,3 +124,14 @@ def raw_to_population_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake(spark, new_folder(spark, "lake"))
     return _report_for(spark, data_dir).load_and_write(PackedSource(spark, data_dir), lake)
+
+
+def monthly_folders_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the lake out as a folder per test and month, and write every test's report from there.
+
+    A lake that an earlier loader left in that form needs no import to be reported on.
+    """
+    lake = MonthlyFolders(spark, new_folder(spark, "monthly-folders"))
+    tables = (FACT_TABLE, TIME_TABLE)
+    lake.write({name: of_tests(read_table(spark, data_dir, STAR_EXPORTS[name])) for name in tables})
+    return _report_for(spark, data_dir).write_each(lake)

@@ -10,7 +10,7 @@ from random import Random
 
 from probelake.catalog import HTTP_REQUESTS, MEEK, TESTS, VANILLA_TOR
 from probelake.schemas import ALL_RESULT_FIELDS, BOOLEAN, DOUBLE, INT, LONG, STAR_TABLES, STRING
-from tests.builders import measurement, packed_tables, time_row
+from tests.builders import line, measurement, packed_tables, time_row
 
 _TEST_NAMES = [*TESTS, *[HTTP_REQUESTS, MEEK, VANILLA_TOR] * 3, "TOR", " tor", "dns", None]
 _COUNTRIES = [*["NA", "AA", "BB", "ZZ"] * 4, "na", "AA ", "AA\n", "", "Ａ", "\U00010400", None]
@@ -71,6 +71,10 @@ def _time(random: Random, days: list[datetime]) -> datetime | None:
         microseconds=random.choice([0, 0, 0, 1, -1]),
     )
 
+_ADDRESSES = [
+    "http://A.example/x", "https://a.example:8", "x://É?y", "://", "a", ["http://b"], None
+]
+
 
 def _record(random: Random, days: list[datetime]) -> dict:
     results = {name: random.choice(_RESULTS[kind]) for name, kind in ALL_RESULT_FIELDS.items()}
@@ -136,6 +140,14 @@ def _source(random: Random) -> dict[str, list[dict]]:
     for entry in tables["object_listing"]:
         entry["size_bytes"] += random.choice([0, 0, 0, 1])
         entry["modified_at"] = datetime(2020, 1, 1) + timedelta(microseconds=random.randint(-1, 1))
+    fetches = product(_ADDRESSES, ("AA", "", None), (True, False, None))
+    pages = [line(input=address, probe_cc=cc, body_length_match=ok) for address, cc, ok in fetches]
+    tables["object_lines"] += packed_tables({}, {"web-http_requests-": pages[::2]})["object_lines"]
+    forgotten = [
+        "jsonl/2016-04-tor-1", "jsonl/2016-04-tor-\n", "jsonl/2021-01-tor-1", "jsonl/2016-05"
+    ]
+    empty = {"size_bytes": 0, "modified_at": datetime(2016, 1, 1)}
+    tables["object_listing"] += [empty | {"object_key": key} for key in forgotten]
     return tables
 
 

@@ -9,6 +9,7 @@ from probelake.operators.star import build_star
 from probelake.plans.audits.lake import audit_integrity
 from probelake.plans.maintenance.compaction import CompactionError, check_complete, compact_facts
 from probelake.plans.maintenance.current_facts import CurrentFacts
+from probelake.plans.maintenance.retention import purge
 from probelake.plans.maintenance.shared_times import merge_times
 from probelake.plans.maintenance.time_repair import repair_times
 from probelake.plans.maintenance.wide_export import export_wide, widen
@@ -117,3 +118,32 @@ def test_a_fresh_star_is_sound_and_exports_into_a_folder_per_test(spark, tmp_pat
     looked_up = wide.select("started_hour", "report_filename", "country_name")
     assert_rows(looked_up, [(12, "a.json", "Aland"), (12, "r1.json", "Aland")])
     assert data_folders(tmp_path) == {"test_name=http_requests", "test_name=tor"}
+
+
+def test_a_purge_takes_only_what_old_facts_alone_used_even_after_a_stop(
+    spark, tmp_path, monkeypatch
+):
+    def clear_and_stop(table, rows, scope):
+        real(table, rows.limit(0) if table is lake.facts else rows, scope)
+        if table is lake.facts:
+            raise OSError("made-up outage")
+
+    lake, real = Lake(spark, str(tmp_path)), PartitionedTable.replace
+    old = NOON - timedelta(microseconds=1)
+    rows = [
+        measurement(measurement_start_time=old, report_id=None),
+        measurement(measurement_start_time=old),
+        measurement(measurement_start_time=None),
+        measurement(bucket_month="2016-05"),
+    ]
+    lake.append(build_star(frame(spark, "measurements", rows)))
+    lake.times.append(frame(spark, "lake_times", [time_row(datetime(1999, 1, 1))]))
+    spared = data_files(tmp_path, "=2016-05")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedTable, "replace", clear_and_stop)
+        purge(lake, NOON)
+    remaining = [("2016-04", 0, 0, 0, 1, 3, 1), ("2016-05", 0, 0, 0, 1, 1, 1)]
+    assert_rows(purge(lake, NOON).drop("test_name"), remaining)
+    instants = lake.times.read().select("start_time").distinct()
+    assert_rows(instants, [(NOON,), (None,), (datetime(1999, 1, 1),)])
+    assert data_files(tmp_path, "=2016-05") == spared

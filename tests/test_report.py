@@ -5,15 +5,17 @@ from pathlib import Path
 
 import pytest
 
-from probelake.catalog import HTTP_REQUESTS, TOR
+from probelake.catalog import HTTP_REQUESTS, TOR, units_of
 from probelake.operators.countries import reported_countries
 from probelake.operators.star import build_star
+from probelake.plans.loading.restore import import_monthly_folders
 from probelake.plans.loading.star_tables import read_times
 from probelake.plans.reports.population import PopulationReport
 from probelake.sources.csv_files import read_country_codes
 from probelake.sources.dataset import table_path
 from probelake.sources.lake import Lake
-from tests.builders import NOON, add_file, frame, measurement, time_row
+from probelake.sources.monthly_folders import MonthlyFolders
+from tests.builders import NOON, add_file, data_files, frame, measurement, time_row
 from tests.compare import assert_rows
 
 EVE = datetime(2015, 12, 31, 23, 30)
@@ -77,3 +79,18 @@ def test_a_range_of_months_opens_only_the_folders_of_its_year(lake):
     times = read_times(lake, HTTP_REQUESTS, ["2016-03", "2016-04", "2016-05"], 2016)
     assert_rows(times, [(NOON, 12, 5, 3, 14, 4, 2016)])
     assert len(times.inputFiles()) == 2
+
+
+def test_monthly_folders_give_in_place_what_they_give_after_an_import(
+    spark, report, lake, tmp_path
+):
+    folders, imported = MonthlyFolders(spark, f"{tmp_path}/old"), Lake(spark, f"{tmp_path}/new")
+    folders.write(dict(zip(lake.star, lake.read_star())))
+    before, texts = data_files(folders.root), []
+    assert "http_requests/start_time_table/2016-04.parquet/year=2015/month=12" in "".join(before)
+    import_monthly_folders(folders, imported, units_of())
+    for source in (folders, imported):
+        report.write(source)
+        texts += [file.read_text() for file in Path(report.output_path).glob("*.csv")]
+    assert texts == ["probe_cc,year,count\nAA,2015,1\nAA,2016,2\nNA,2016,1\nZZ,2016,1\n"] * 2
+    assert data_files(folders.root) == before

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from probelake.catalog import HTTP_REQUESTS, TOR, units_of
 from probelake.operators.star import build_star
 from probelake.plans.ingest.manifests import work_list
+from probelake.plans.ingest.rebuild import rebuild_manifests
 from probelake.plans.loading.restore import import_monthly_folders
 from probelake.schemas import TIME_TABLE, UNIT_COLUMNS
 from probelake.sources import csv_files
@@ -105,3 +106,17 @@ def test_monthly_folders_are_imported_row_for_row(spark, tmp_path):
         import_monthly_folders(MonthlyFolders(spark, f"{tmp_path}/old"), lake, units_of())
     for name, table in lake.star.items():
         assert_rows(table.read(), star[name].select(*table.fields).collect())
+
+
+def test_rebuilding_rewrites_only_the_manifests_that_are_wrong(spark, tmp_path):
+    def rebuilt(*keys):
+        listing = frame(spark, "object_listing", [{"object_key": key} for key in keys])
+        return rebuild_manifests(listing, str(tmp_path), [TOR], ["2016-04", "2016-05"])
+
+    april, may = "jsonl/2016-04-01/a b-tor-1", "jsonl/2016-05-01/c-tor-2"
+    assert_rows(rebuilt(april, "jsonl/2016-05-01/c-psiphon-2"), [("2016-04", april)])
+    first, second = (tmp_path / f"object_keys_2016-0{month}.dat" for month in (4, 5))
+    assert (first.read_text(), second.read_text()) == (f"{april}\n", "")
+    written = first.stat().st_mtime_ns
+    assert_rows(rebuilt(april, may), [("2016-04", april), ("2016-05", may)])
+    assert first.stat().st_mtime_ns == written
