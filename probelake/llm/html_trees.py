@@ -24,6 +24,7 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _UNSEEN = frozenset(
     "button iframe noscript script select style svg template textarea title".split()
 )
+_ENDED_WITH_THEIR_BLOCK = frozenset(("select", "span"))
 
 # The open elements that a start tag ends. Any block also ends a paragraph.
 _ENDED_BY = {
@@ -131,10 +132,12 @@ class _TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._unseen:
-            self._unseen += [tag] * (tag == self._unseen[0])
+            if tag == self._unseen[0]:
+                self._unseen.append(tag)
             return
         if tag in _VOID:
-            self._parts += " " * (tag in ("br", "hr"))
+            if tag in ("br", "hr"):
+                self._parts.append(" ")
             return
         label, is_marked = _described(dict(attrs)) if attrs else ("", False)
         if tag in BLOCKS:
@@ -144,7 +147,7 @@ class _TreeBuilder(HTMLParser):
             del self.open[_DEEPEST:]
             self.open.append(_Element(tag, label, is_marked or tag == "form"))
             self.open[-2].children.append(self.open[-1])
-        elif tag in _UNSEEN:
+        elif tag in _UNSEEN or (tag == "span" and is_marked and self.open[-1].tag != "pre"):
             self._unseen.append(tag)
         elif tag == "a":
             self._in_link = any(name == "href" for name, _ in attrs)
@@ -153,6 +156,9 @@ class _TreeBuilder(HTMLParser):
         if self._unseen:
             if tag == self._unseen[0]:
                 self._unseen.pop()
+            elif tag in BLOCKS and self._unseen[0] in _ENDED_WITH_THEIR_BLOCK:
+                self._unseen.clear()
+                self.handle_endtag(tag)
         elif tag == "a":
             self._in_link = False
         elif tag in BLOCKS:
@@ -228,7 +234,11 @@ def merged(template: Node, tree: Node, match: Match | None = None) -> Node:
         children += [*template.children[i:ours], *tree.children[j:theirs], both]
         i, j = ours + 1, theirs + 1
     children += [*template.children[i:], *tree.children[j:]]
-    return template._replace(children=tuple(children), pages=template.pages + tree.pages)
+    return template._replace(
+        is_repeated=template.is_repeated or tree.is_repeated,
+        children=tuple(children),
+        pages=template.pages + tree.pages,
+    )
 
 
 def pruned(template: Node, most_nodes: int) -> Node:

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from probelake.llm import html_trees
 from probelake.llm.arrays import text_slices
 from probelake.llm.corpus import read_corpus, whole_text
-from probelake.llm.html_trees import CONTAINERS, FURNITURE_TAGS, Node
+from probelake.llm.html_regions import Slot, content_nodes
+from probelake.llm.html_trees import Node
 from probelake.llm.workspace import Workspace, workspace
 
 # A template keeps its most common nodes. Text in the others counts towards the node above.
@@ -32,9 +33,6 @@ HOST_PARTS = 64
 # Tables with a row per layout are broadcast if they are measured to be at most this large.
 BROADCAST_BYTES = 32 * 2**20
 
-# Repeated records, such as comments and teasers, weigh this much against running text.
-_RECORD_WEIGHT = 0.1
-
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _BLOCK = pa.struct({"node": pa.int32(), "text": pa.string(), "linked": pa.int32()})
 
@@ -73,85 +71,28 @@ def _templates(layouts: DataFrame) -> DataFrame:
     return merge(partial.withColumn("pages", F.lit(1)), F.lit(0)).toDF("host", "template")
 
 
+def _trees(described: pa.Array) -> Iterator[Node]:
+    """The trees of JSON texts. A run of equal ones, such as a host's template, is read once."""
+    for text, run in groupby(described.to_pylist()):
+        tree = Node.of(json.loads(text))
+        yield from (tree for _ in run)
+
+
 def _align(shapes: pa.Array, templates: pa.Array) -> pa.Array:
-    trees = (map(Node.of, map(json.loads, each.to_pylist())) for each in (shapes, templates))
-    return pa.array(map(html_trees.slots_of, *trees), pa.list_(pa.int32()))
-
-
-class _Layout:
-    """A shape, with how much distinct text its host has in each node's slot."""
-
-    def __init__(self, shape: Node, slots: list[int], texts: dict[int, tuple[int, int]]):
-        self._shape = shape
-        self._numbers = {id(node): number for number, node in enumerate(shape.walk())}
-        self._texts = [texts.get(slot, (0, 0)) for slot in slots]
-        self._weights: dict[int, float] = {}
-        self._weigh(shape, in_article=False)
-
-    def _own(self, node: Node) -> int:
-        """The node's own text outside of links; none if it is mostly links."""
-        plain, linked = self._texts[self._numbers[id(node)]]
-        return plain + linked if node.tag == "h1" else plain if 2 * plain > linked else 0
-
-    def _weigh(self, node: Node, in_article: bool) -> float:
-        """Note the weight of every node that is not furniture."""
-        if node.tag in FURNITURE_TAGS and not (in_article and node.tag == "header"):
-            return 0
-        if node.is_marked:
-            # A mark such as "with-sidebar" may be on an element that wraps the whole page.
-            below = {each.tag for each in node.walk()}
-            if "main" not in below and not {"h1", "p"} <= below:
-                return 0
-        inside = in_article or node.tag == "article"
-        weight = self._own(node) + sum(self._weigh(child, inside) for child in node.children)
-        self._weights[id(node)] = weight * (_RECORD_WEIGHT if _is_record(node) else 1)
-        return self._weights[id(node)]
-
-    def _weight(self, node: Node) -> float:
-        return self._weights.get(id(node), 0)
-
-    def _path_to_article(self) -> list[Node]:
-        """Step into the heaviest container for as long as it outweighs the text beside it."""
-        path = [self._shape]
-        while path[-1].tag != "article":
-            children = path[-1].children
-            parts = sum(child.tag == "section" and self._weight(child) > 0 for child in children)
-            boxes = [each for each in children if each.tag in CONTAINERS and not each.is_repeated]
-            box = max(boxes, key=self._weight, default=None)
-            loose = sum(map(self._weight, children)) - sum(map(self._weight, boxes))
-            if box is None or self._weight(box) <= loose + self._own(path[-1]):
-                break
-            if box.tag == "section" and parts > 1 and any(child.tag == "h1" for child in children):
-                break
-            path.append(box)
-        return path
-
-    def _filled(self, region: Node) -> list[Node]:
-        return [node for node in region.walk() if id(node) in self._weights and self._own(node)]
-
-    def content(self) -> list[int]:
-        """The numbers of the nodes that hold the article, the one with the most text first."""
-        path = self._path_to_article()
-        nodes = sorted(self._filled(path[-1]), key=self._own, reverse=True)
-        for record in filter(_is_record, path[-1].walk()):
-            inside = set(map(id, record.walk()))
-            if nodes and id(nodes[0]) not in inside:
-                nodes = [node for node in nodes if id(node) not in inside]
-        titles = ([node for node in self._filled(box) if node.tag == "h1"] for box in path[::-1])
-        nodes += next(filter(None, titles), [])
-        return list(dict.fromkeys(self._numbers[id(node)] for node in nodes))
-
-
-def _is_record(node: Node) -> bool:
-    return node.is_repeated and node.tag in ("article", "div") and len(node.children) > 1
-
-
-def _choose_content(shapes: pa.Array, slots: pa.Array, fillings: pa.Array) -> pa.Array:
-    def content(shape: str, aligned: list[int], filling: list[dict] | None) -> list[int]:
+    slots = map(html_trees.slots_of, _trees(shapes), _trees(templates))
+    return pa.array(slots, pa.list_(pa.int32()))
+
+
+def _choose_content(
+    shapes: pa.Array, templates: pa.Array, slots: pa.Array, fillings: pa.Array
+) -> pa.Array:
+    def content(shape: Node, template: Node, aligned: list[int], filling: list[dict] | None):
         texts = {each["slot"]: (each["plain"], each["linked"]) for each in filling or ()}
-        return _Layout(Node.of(json.loads(shape)), aligned, texts).content()
+        nodes = list(template.walk())
+        seen = [Slot(*texts.get(slot, (0, 0)), nodes[slot].is_repeated) for slot in aligned]
+        return content_nodes(shape, seen)
 
-    columns = (each.to_pylist() for each in (shapes, slots, fillings))
+    columns = _trees(shapes), _trees(templates), slots.to_pylist(), fillings.to_pylist()
     return pa.array(map(content, *columns), pa.list_(pa.int32()))
 
 
@@ -201,9 +142,9 @@ def _wrappers(parsed: DataFrame, work: Workspace) -> DataFrame:
     sizes = layouts.groupBy("host").agg(F.sum("pages").alias("host_pages"))
     hosts = work.stage(_templates(layouts).join(sizes, "host"))
     slots = F.arrow_udf(_align, "array<int>")("shape", "template")
-    aligned = work.stage(layouts.join(hosts, "host").withColumn("slots", slots).drop("template"))
+    aligned = work.stage(layouts.join(hosts, "host").withColumn("slots", slots))
     filled = aligned.join(work.stage(_slot_texts(parsed, aligned)), "host", "left")
-    content = F.arrow_udf(_choose_content, "array<int>")("shape", "slots", "texts")
+    content = F.arrow_udf(_choose_content, "array<int>")("shape", "template", "slots", "texts")
     return filled.select("layout", "slots", content.alias("content"), "constants")
 
 

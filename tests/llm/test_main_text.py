@@ -122,6 +122,28 @@ def test_marked_lone_copied_odd_and_very_long_pages(spark):
     assert_extracted(spark, cases)
 
 
+def test_an_article_in_several_boxes_or_a_table_is_whole_and_without_inserts(spark):
+    def split(seed):
+        title, (a, b, c, insert) = prose(seed, 4), paragraphs(seed, 4)
+        page = f"<div><h1>{title}</h1><div class=t><p>{a}<div class=x>{insert}</div></div>"
+        page += f"<div class=y>{insert}</div><div class=t><h2>{b}</h2><div><pre>{c}</div></div>"
+        return f"http://split.example/{seed}", page, " ".join([title, a, b, c])
+
+    def tabled(seed):
+        a, b, side = paragraphs(seed, 3)
+        cells = f"<td>{side}<td>{a}<span class=promo>Buy <span>it</span> now</span><br>{b}"
+        return f"http://table.example/{seed}", f"<form><table><tr>{cells}</table>", f"{a} {b}"
+
+    def divided(seed):
+        body = paragraphs(seed, 1 + seed % 4)
+        page = f"<div id=text><div>{'</div><div>'.join(body)}</div></div><p>{prose(seed, 5)}"
+        return f"http://divs.example/{seed}", page, " ".join(body)
+
+    assert_extracted(
+        spark, [site(seed) for site in (split, tabled, divided) for seed in range(1, 9)]
+    )
+
+
 def test_no_pages_give_no_rows(spark):
     assert_extracted(spark, [])
 
