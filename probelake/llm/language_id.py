@@ -34,7 +34,7 @@ REJECT_BELOW = 0.4
 
 _FEATURES = 1 << FEATURE_BITS
 _SIZE_BANDS = FEATURE_BITS + 1
-_CLUSTERING_ROUNDS = 8
+_CLUSTERING_STEPS = 8
 
 
 def _letter(character: str) -> int:
@@ -184,7 +184,7 @@ def _clustered(texts: pa.Array, idf: np.ndarray, count: int) -> np.ndarray:
         return np.zeros((_FEATURES, 1), np.float32)
     vectors = _Vectors.counted(texts).weighted(idf)
     members, _ = vectors.nearest(_spread_out(vectors, count))
-    for _ in range(_CLUSTERING_ROUNDS):
+    for _ in range(_CLUSTERING_STEPS):
         sums = np.zeros((_FEATURES, count))
         vectors.add_to(sums, members)
         centroids = np.ascontiguousarray(_unit_columns(sums[:, np.unique(members)]))

@@ -3,7 +3,7 @@
 The model reads a text as the subword pieces of its lower-cased words, then one end. Its vocabulary,
 classes and starting point come from the exact piece counts of all training documents. Gradient
 steps then run as local SGD: replicas train on their own shards, and their weights are averaged
-after each round. The shards are a fixed share of the corpus, so a larger one has more replicas.
+after each phase. The shards are a fixed share of the corpus, so a larger one has more replicas.
 """
 
 from collections.abc import Iterator
@@ -35,13 +35,13 @@ from probelake.llm.workspace import Workspace, workspace
 class ModelTraining:
     """Shards of about ``shard_bytes`` hold a ``share`` of the training text, plus one more shard.
 
-    Each replica takes ``steps`` steps on ``batch`` windows in each of ``rounds``. With the defaults
+    Each replica takes ``steps`` steps on ``batch`` windows in each of ``phases``. With the defaults
     that is about one pass over its shard, so a share of 1 is one pass over the corpus.
     """
 
     share: float = 0.02
     shard_bytes: int = 4 * 2**20
-    rounds: int = 3
+    phases: int = 3
     steps: int = 400
     batch: int = 96
     rate: float = 0.02
@@ -106,7 +106,7 @@ def _untrained(
     return TextModel(pieces, tokens, network)
 
 
-def _averaged_round(
+def _averaged_phase(
     network: AttentionModel, shards: DataFrame, rates: np.ndarray, batch: int, seed: int
 ) -> AttentionModel:
     """The mean of the replicas after each has taken a step at each of ``rates`` on its shard."""
@@ -135,9 +135,9 @@ def _trained(
     tokens = arrays.map_texts(tokenize, F.col("text"), "array<int>").alias("tokens")
     shards = docs.where(replica < replicas).select("doc_id", replica.alias("replica"), tokens)
     shards, network = work.stage(shards), model.network
-    rates = np.linspace(training.rate, 0, training.rounds * training.steps, endpoint=False)
-    for number, round_rates in enumerate(rates.reshape(training.rounds, -1)):
-        network = _averaged_round(network, shards, round_rates, training.batch, number)
+    rates = np.linspace(training.rate, 0, training.phases * training.steps, endpoint=False)
+    for number, phase_rates in enumerate(rates.reshape(training.phases, -1)):
+        network = _averaged_phase(network, shards, phase_rates, training.batch, number)
     return replace(model, network=network)
 
 

@@ -1,6 +1,6 @@
 """Prefix doubling over a table of suffixes, after Manber and Myers (1993).
 
-A suffix's rank stands for its first 1, 2, 4, ... symbols. Each round pairs it with the rank found
+A suffix's rank stands for its first 1, 2, 4, ... symbols. Each pass pairs it with the rank found
 that many symbols further on, sorts the pairs, and numbers them anew. A suffix leaves as soon as its
 rank is unique, or once the rank covers all the symbols that are asked of it.
 """

@@ -46,7 +46,7 @@ class ToxicityTraining:
     sample_bytes: int = 10 * 2**20
     landmarks: int = 768
     examples: int = 6000
-    rounds: int = 3
+    passes: int = 3
     cost: float = 2.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
@@ -202,9 +202,9 @@ def _fit_machine(sample: _Sentences, training: ToxicityTraining) -> WordMachine:
     margins, floor = sample.blame() / (sample.in_toxic + sample.in_clean + 2), _FIRST_FLOOR
     innocence = sample.in_clean / (1 + sample.in_toxic)
     clean = _highest(innocence * rng.random(len(margins)), training.examples)
-    for _ in range(training.rounds):
+    for _ in range(training.passes):
         against, cleared = sample.witnesses(margins, floor)
-        hard = _highest((cleared > 0) * np.exp(margins), training.examples // training.rounds)
+        hard = _highest((cleared > 0) * np.exp(margins), training.examples // training.passes)
         bad, clean = _highest(against, training.examples), np.union1d(clean, hard)
         landmarks = sample.distinct.take(np.union1d(bad[:half], hard[:half]))
         # Misspelled insults are examples too, so that the margin leaves room for them.

@@ -16,7 +16,7 @@ from tests.compare import assert_rows
 from tests.llm.texts import ODD_TEXTS, column_by_id, documents, prose
 
 TOKENS = 11
-BRIEF = ModelTraining(share=1, shard_bytes=60_000, rounds=2, steps=10)
+BRIEF = ModelTraining(share=1, shard_bytes=60_000, phases=2, steps=10)
 
 
 @pytest.fixture(scope="module")
