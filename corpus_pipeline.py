@@ -2,6 +2,10 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the dataset folder.
 The two classifiers learn from the dataset's own documents and labels.
+
+Every stage reads texts whole, leaves extra columns behind, and turns no rows into no rows. Nulls in
+``lang``, ``source`` and ``n_chars`` pass through. The first two stages judge each row on its own.
+From the third on, rows without an id go, and rows that share an id are one document.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +23,33 @@ DOCUMENT_COLUMNS = COLUMNS["documents"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are far from every learned language."""
+    """Drop the documents that are null, have no letter, or are far from every language."""
     model = train_language_model(read_documents(spark, sf_dir))
     return docs.select(*DOCUMENT_COLUMNS).where(~identify_language("text", model)["rejected"])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely toxic than not."""
+    """Drop the documents that are more likely toxic than not. Null and empty ones stay."""
     labels = read_corpus(spark, sf_dir, "labels")
     model = train_toxicity_model(read_documents(spark, sf_dir), labels)
     return docs.select(*DOCUMENT_COLUMNS).where(toxicity_score("text", model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of exact and near copies."""
+    """Keep the document with the smallest id of each class of exact and near copies.
+
+    Null, empty and blank texts are copies of each other.
+    """
     docs = one_per_id(docs.select(*DOCUMENT_COLUMNS))
     copies = similarity_classes(docs).where("doc_id <> class_id")
     return docs.join(copies, "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage of 200 bytes or more, and drop the documents this empties."""
+    """Cut out every repeated passage of 200 bytes or more, and drop the documents this empties.
+
+    Documents without such a passage stay as they are, also null and empty ones.
+    """
     cut = remove_repeats(docs.select(*DOCUMENT_COLUMNS), whole_characters=True)
     untouched, text = F.size("spans") == 0, F.col("kept").cast("string")
     changes = {
@@ -50,7 +60,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece of ids its place in a sequence of 2048."""
+    """Tokenize the documents, and give each piece of ids its place in a sequence of 2048.
+
+    A null or empty text is just the end id.
+    """
     return place_pieces(token_pieces(docs, tokenizer_file(TOKENIZER)))
 
 
