@@ -36,6 +36,7 @@ COMPARED_BYTES = 48 * 2**20
 # A seed's hash, where it starts, and the stretch of text made up by the windows that pick it.
 _SEED = ("at", "start", "end", "seed")
 _SPANS = "array<struct<start: long, end: long>>"
+_SEEDS_AT_ONCE = 2**16
 _UNREACHABLE = np.iinfo(np.int32).max
 
 
@@ -72,26 +73,35 @@ def _seeds_of(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     last = np.append(first[1:], len(starts)) - 1
     owners = np.searchsorted(offsets, starts[first], "right") - 1
     places = [picked[first], starts[first], starts[last] + window] - offsets[owners]
-    columns = [docs["doc_id"].take(owners), *places, hashes[picked[first]].view(np.int64)]
+    seeds = hashes[picked[first]].view(np.int64)
+    columns = [docs["doc_id"].take(owners), *places.astype(np.int32), seeds]
     return pa.record_batch(columns, ["doc_id", *_SEED])
 
 
 def _find_seeds(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All seeds. ``copy`` numbers the equal ones of a batch from 0, and ``copies`` counts them."""
-    for batch in filter(len, batches):
-        slices = arrays.text_slices([batch], arrays.SMALL_SLICE_BYTES // 2)
-        seeds = pa.concat_batches([_seeds_of(docs, window) for docs in slices])
-        seeds = seeds.take(np.argsort(seeds["seed"].to_numpy(), kind="stable"))
-        copies = np.diff(arrays.run_starts(seeds["seed"].to_numpy()), append=len(seeds))
-        seeds = seeds.append_column("copy", pa.array(arrays.ranges(0, copies)))
-        yield seeds.append_column("copies", pa.array(np.repeat(copies, copies)))
+    """A task's seeds. ``copy`` numbers the equal ones from 0, and ``copies`` counts them.
+
+    The seeds take about half the room of the task's text. They are numbered together, so that a
+    task which is run again sends each to the same place, in whatever order it gets its rows.
+    """
+    slices = arrays.text_slices(batches, arrays.SMALL_SLICE_BYTES // 2)
+    if found := [_seeds_of(docs, window) for docs in slices]:
+        found = pa.concat_batches(found)
+        order = np.lexsort([found["doc_id"], found["seed"]])
+        bounds = np.append(arrays.run_starts(found["seed"].to_numpy()[order]), len(order))
+        for first in range(0, len(order), _SEEDS_AT_ONCE):
+            places = np.arange(first, min(first + _SEEDS_AT_ONCE, len(order)))
+            run = np.searchsorted(bounds, places, "right")
+            seeds = found.take(order[places])
+            seeds = seeds.append_column("copy", pa.array(places - bounds[run - 1]))
+            yield seeds.append_column("copies", pa.array(bounds[run] - bounds[run - 1]))
 
 
 def _shared_seeds(texts: DataFrame, window: int) -> DataFrame:
     """Every occurrence of each seed that the corpus holds more than once."""
-    schema = "doc_id long, at long, start long, end long, seed long, copy long, copies long"
+    schema = "doc_id long, at int, start int, end int, seed long, copy long, copies long"
     seeds = texts.mapInArrow(partial(_find_seeds, window), schema)
-    # Only the first copies of each batch have to meet, so a frequent seed is spread out.
+    # Only the first copies of each task have to meet, so a frequent seed is spread out.
     met = F.count("*").over(Window.partitionBy("seed", "copy"))
     return seeds.withColumn("met", met).where("met > 1 OR copies > 1").select("doc_id", *_SEED)
 
@@ -233,7 +243,7 @@ def _compare_windows(
 
 def _edges(suspects: DataFrame, proven: DataFrame, window: int, work: Workspace) -> DataFrame:
     """The repeated ranges of ``suspects`` that reach beyond their ``proven`` spans."""
-    schema = "doc_id long, at long, start long, end long, seed long, is_open boolean"
+    schema = "doc_id long, at int, start int, end int, seed long, is_open boolean"
     compared = suspects.select("doc_id", "seeds").join(proven, "doc_id", "left")
     seeds = work.stage(compared.mapInArrow(_flag_seeds, schema).drop("at"))
     in_doubt = work.stage(seeds.where("is_open").select("seed").distinct())
