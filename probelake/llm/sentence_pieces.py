@@ -260,13 +260,33 @@ def decode_pieces(ids: Column | str, vocabulary: PieceVocabulary) -> Column:
     return F.arrow_udf(decode, "string").asNondeterministic()(ids)
 
 
+def round_trip(
+    text: Column | str, vocabulary: PieceVocabulary, check_every: int = CHECK_EVERY
+) -> Column:
+    """A text's ``ids`` as from ``encode_pieces``, and the text that they are ``decoded`` to.
+
+    One after the other, the two column functions would each keep a Python worker per task.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts, check_every)
+        return pa.StructArray.from_arrays([ids, vocabulary.decode(ids)], ["ids", "decoded"])
+
+    returns = "struct<ids: array<int>, decoded: string>"
+    return arrays.map_texts(both_ways, whole_text(text), returns, arrays.SLICE_BYTES // 2)
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of pieces, with digests of its ids and of their decoding."""
-    vocabulary = PieceVocabulary(tokenizer_file(PIECE_MODEL))
-    docs = read_documents(spark, data_dir)
-    return docs.select("doc_id", encode_pieces("text", vocabulary).alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", vocabulary), 256).alias("decoded_sha256"),
+    trip = round_trip("text", PieceVocabulary(tokenizer_file(PIECE_MODEL))).alias("trip")
+    listed = F.array_join(F.col("trip.ids").cast("array<string>"), ",")
+    return (
+        read_documents(spark, data_dir)
+        .select("doc_id", trip)
+        .select(
+            "doc_id",
+            F.size("trip.ids").cast("long").alias("n_tokens"),
+            F.sha2(listed, 256).alias("ids_sha256"),
+            F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        )
     )
