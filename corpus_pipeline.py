@@ -17,6 +17,7 @@ from probelake.llm.near_duplicates import similarity_classes
 from probelake.llm.packing import TOKENIZER, place_pieces, token_pieces
 from probelake.llm.repeated_spans import remove_repeats
 from probelake.llm.toxicity import toxicity_score, train_toxicity_model
+from probelake.llm.workspace import workspace
 from probelake.scratch import staged
 
 DOCUMENT_COLUMNS = COLUMNS["documents"]
@@ -79,6 +80,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the dataset's documents. Each is written as Parquet and read again."""
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier, (last_name, last_stage) = STAGES
+    with workspace(spark, "pipeline") as work:
+        for _, stage in earlier:
+            docs = work.stage(stage(spark, docs, sf_dir))
+        return staged(last_stage(spark, docs, sf_dir), last_name)
