@@ -11,8 +11,8 @@ from probelake.operators.groups import task_group
 from probelake.operators.measurements import of_tests
 from probelake.sources.dataset import read_table
 
-# A quantile's rank is off by at most one part in this many.
-RANK_ACCURACY = 500
+# The size of a KLL sketch. At this one, a quantile's rank is rarely off by over 0.15 percent.
+SKETCH_SIZE = 2000
 
 
 def proportion_quantiles(
@@ -20,13 +20,17 @@ def proportion_quantiles(
 ) -> DataFrame:
     """Per country, estimated ``percents`` of the size of fetched pages relative to the control."""
     proportion = F.col("test_keys.body_proportion")
-    quantiles = F.percentile_approx(proportion, [p / 100 for p in percents], RANK_ACCURACY)
+    sketch = F.kll_sketch_agg_double(proportion, SKETCH_SIZE).alias("sketch")
+    merged = F.kll_merge_agg_double("sketch", SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit([p / 100 for p in percents]))
     estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "quantiles"))
     return (
         of_tests(measurements, HTTP_REQUESTS)
         .where(proportion.between(0, 1))
+        .groupBy("probe_cc", task_group())
+        .agg(F.count("*").alias("value_count"), sketch)
         .groupBy("probe_cc")
-        .agg(F.count("*").alias("value_count"), quantiles.alias("quantiles"))
+        .agg(F.sum("value_count").alias("value_count"), quantiles.alias("quantiles"))
         .select("probe_cc", "value_count", estimates.alias("percentile", "estimate"))
         .select("probe_cc", "percentile", "value_count", "estimate")
     )
