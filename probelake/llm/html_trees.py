@@ -139,7 +139,7 @@ class _TreeBuilder(HTMLParser):
             if tag in ("br", "hr"):
                 self._parts.append(" ")
             return
-        label, is_marked = _described(dict(attrs)) if attrs else ("", False)
+        label, is_marked = _described(tag, dict(attrs)) if attrs else ("", False)
         if tag in BLOCKS:
             self.end_run()
             while self.open[-1].tag == "p" or self.open[-1].tag in _ENDED_BY.get(tag, ()):
@@ -179,20 +179,24 @@ class _TreeBuilder(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
 
-def _described(attributes: dict[str, str | None]) -> tuple[str, bool]:
-    """An element's class or id without digits, and whether it is marked as furniture or hidden."""
+def _described(tag: str, attributes: dict[str, str | None]) -> tuple[str, bool]:
+    """The class, or a container's id, without digits; and whether it is furniture or hidden."""
     names = [(attributes.get(name) or "").lower() for name in ("class", "id", "role")]
     words = [re.findall("[a-z]+", name) if name else [] for name in names]
     style = (attributes.get("style") or "").replace(" ", "")
     is_hidden = "hidden" in attributes or "display:none" in style
-    is_named = any(not _FURNITURE_WORDS.isdisjoint(each) for each in words)
-    return " ".join(words[0] or words[1]), is_hidden or is_named
+    # A heading's id repeats its text, and says nothing of its purpose.
+    telling = words[::2] if re.fullmatch("h[1-6]", tag) else words
+    is_named = any(not _FURNITURE_WORDS.isdisjoint(each) for each in telling)
+    label = words[0] or (words[1] if tag in CONTAINERS else [])
+    return " ".join(label), is_hidden or is_named
 
 
 def parse_page(html: str) -> tuple[Node, list[Block]]:
     """The shape of a page, and its blocks of text in order with white space made single spaces."""
     builder = _TreeBuilder()
-    builder.feed(html)
+    # Python refuses to read a number of thousands of digits, which is no character anyway.
+    builder.feed(re.sub(r"&#[0-9]{99,};?", "\ufffd", html))
     builder.close()
     builder.end_run()
     shape = builder.open[0].folded()
@@ -214,16 +218,21 @@ def match_trees(left: Node, right: Node) -> Match:
     """
     if (left.tag, left.is_marked) != (right.tag, right.is_marked):
         return Match(0)
-    row = [Match(0)] * (len(right.children) + 1)
+    # Each cell has the best score for two prefixes of the children, and its pairs as a linked list.
+    row: list[tuple[int, tuple | None]] = [(0, None)] * (len(right.children) + 1)
     for i, ours in enumerate(left.children):
-        above, row = row, [Match(0)]
+        above, row = row, [(0, None)]
         for j, theirs in enumerate(right.children):
-            best = max(row[j], above[j + 1], key=lambda match: match.score)
-            pair = match_trees(ours, theirs)
-            if pair.score and above[j].score + pair.score > best.score:
-                best = Match(above[j].score + pair.score, (*above[j].children, (i, j, pair)))
+            best = row[j] if row[j][0] >= above[j + 1][0] else above[j + 1]
+            pair, (score, earlier) = match_trees(ours, theirs), above[j]
+            if score + pair.score > best[0]:
+                best = score + pair.score, ((i, j, pair), earlier)
             row.append(best)
-    return Match(row[-1].score + 1 + 2 * (left.label == right.label), row[-1].children)
+    (score, chain), pairs = row[-1], []
+    while chain:
+        last, chain = chain
+        pairs.append(last)
+    return Match(score + 1 + 2 * (left.label == right.label), tuple(reversed(pairs)))
 
 
 def merged(template: Node, tree: Node, match: Match | None = None) -> Node:

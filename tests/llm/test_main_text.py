@@ -116,6 +116,7 @@ def test_marked_lone_copied_odd_and_very_long_pages(spark):
         ("http://long.example/a", marked_site(4, "<p>" + "<p>".join(long)), " ".join(long)),
         ("http://long.example/b", marked_site(5, ""), ""),
         ("http://deep.example", "<div>" * 5000 + "far down", "far down"),
+        ("http://number.example", f"<h2 id=social-life>a &#{'9' * 5000}; b", "a \ufffd b"),
         ("not a url", "no markup at all", "no markup at all"),
         *[(None, page, "") for page in (None, "", "<nav>only a menu</nav>")],
     ]
