@@ -14,8 +14,9 @@ from probelake.llm.words import cut_before_spaces
 # How a byte-level pre-tokenizer splits text before any merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# A space and then only Latin characters, which every version of Unicode classes alike.
-_PLAIN_WORD = r"^ [\n -~\x{C0}-\x{24F}]*[!-~\x{C0}-\x{24F}]$"
+# A space and then only Latin characters, which every version of Unicode classes alike. The length
+# is limited because tiktoken is slow on very long words.
+_PLAIN_WORD = r"^ [\n -~\x{C0}-\x{24F}]{0,99}[!-~\x{C0}-\x{24F}]$"
 
 
 def _byte_alphabet() -> dict[int, int]:
