@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from probelake.llm import arrays
@@ -18,6 +19,8 @@ from probelake.llm import arrays
 _FEATURE_BITS = 21
 _WORD_START, _WORD_END = 2, 3
 _LETTERS_AT_ONCE = 2**16
+_WORDS_AT_ONCE = 1024
+_NEWTON_STEPS = 20
 
 
 @dataclass(frozen=True)
@@ -79,12 +82,14 @@ class SubsequenceKernel:
         """The kernel between each of ``words`` and each of ``landmarks``."""
         columns, known, strengths = self.features(landmarks)
         order = np.argsort(known, kind="stable")
-        starts = arrays.offsets_of(np.bincount(known, minlength=1 << _FEATURE_BITS))
+        starts = np.append(arrays.run_starts(known[order]), len(order))
+        index, sizes = pd.Index(known[order[starts[:-1]]]), np.append(np.diff(starts), 0)
         matrix = np.zeros((len(words), len(landmarks)), np.float32)
         for portion in arrays.text_portions(words, _LETTERS_AT_ONCE // 4):
             rows, features, weights = self.features(words[portion])
-            shared = starts[features + 1] - starts[features]
-            hits = order[arrays.ranges(starts[features], shared)]
+            found = index.get_indexer(features)
+            shared = sizes[found]
+            hits = order[arrays.ranges(starts[found], shared)]
             cells = np.repeat(rows, shared) * len(landmarks) + columns[hits]
             values = np.repeat(weights, shared) * strengths[hits]
             matrix[portion].flat = np.bincount(cells, values, matrix[portion].size)
@@ -109,10 +114,13 @@ class WordMachine(NamedTuple):
 def _squared_hinge(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The linear machine that minimises ``|w|^2 + sum(cost * hinge^2)``, by Newton's method."""
     active = np.ones(len(points), bool)
-    for _ in range(20):
-        scaled = points[active] * np.sqrt(costs[active], dtype=np.float32)[:, None]
-        pull = (costs * signs * active) @ points
-        weights = np.linalg.solve(np.eye(points.shape[1]) + scaled.T @ scaled, pull)
+    for _ in range(_NEWTON_STEPS):
+        bend, pull = np.eye(points.shape[1]), np.zeros(points.shape[1])
+        for rows in np.array_split(np.flatnonzero(active), 1 + len(points) // _WORDS_AT_ONCE):
+            weighted = points[rows] * costs[rows, None].astype(np.float32)
+            bend += weighted.T @ points[rows]
+            pull += signs[rows] @ weighted
+        weights = np.linalg.solve(bend, pull)
         active, before = signs * (points @ weights.astype(np.float32)) < 1, active
         if (active == before).all():
             break
@@ -130,8 +138,11 @@ def train_machine(
     strengths, axes = np.linalg.eigh(kernel.matrix(landmarks, landmarks).astype(np.float64))
     kept = strengths > 1e-4 * strengths.max()
     whitening = (axes[:, kept] / np.sqrt(strengths[kept])).astype(np.float32)
-    points = kernel.matrix(words, landmarks) @ whitening
-    points = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
+    # The last coordinate stays 1, and its weight is the bias.
+    points = np.ones((len(words), kept.sum() + 1), np.float32)
+    for first in range(0, len(words), 4 * _WORDS_AT_ONCE):
+        some = slice(first, first + 4 * _WORDS_AT_ONCE)
+        points[some, :-1] = kernel.matrix(words[some], landmarks) @ whitening
     *weights, bias = _squared_hinge(points, signs, costs)
     owners, features, values = kernel.features(landmarks)
     table = np.bincount(features, values * (whitening @ weights)[owners])

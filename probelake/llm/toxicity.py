@@ -8,7 +8,9 @@ margins into a score. Insults spelled with gaps, punctuation or extra letters ar
 """
 
 import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,13 +22,14 @@ from pyspark.sql import functions as F
 from probelake.llm import arrays
 from probelake.llm.corpus import in_fold, one_per_id, read_corpus, read_documents, whole_text
 from probelake.llm.string_kernel import SubsequenceKernel, WordMachine, train_machine
-from probelake.llm.words import Words, indexed, split_at_white_space
+from probelake.llm.words import Words, split_at_white_space
 from probelake.schemas import INT, LONG
 from probelake.scratch import staged
 from probelake.sources.literals import literal_frame
 
 _SENTENCE_END = r"[.?]\s+|\n"
 _SPACE = ord(" ")
+_WORDS_AT_ONCE = 2**16
 
 # A text is judged by the margins of this many of its worst words.
 _WORST = 3
@@ -34,6 +37,10 @@ _WORST = 3
 # Before there is a machine, a word is suspect if it takes this much blame per text that has it.
 _FIRST_FLOOR = 0.1
 
+# How often blame is shared out anew, and how fast a word's claim falls if clean texts have it too.
+_BLAME_PASSES = 4
+_PURITY_POWER = 8
+
 # What all the misspellings of an insult weigh together, beside the insult itself.
 _MISSPELLING_WEIGHT = 0.5
 
@@ -64,8 +71,15 @@ def plain_words(texts: pa.Array) -> Words:
     "I.D.I.O.T", "i d i o t" and "idiooot" all become "idiot".
     """
     portions = arrays.text_portions(texts, arrays.SMALL_SLICE_BYTES)
-    plain = pa.concat_arrays([_plain_texts(texts[portion]) for portion in portions])
-    return indexed(*split_at_white_space(plain))
+    return _plain_words(texts[portion] for portion in portions)
+
+
+def _plain_words(portions: Iterable[pa.Array]) -> Words:
+    words, offsets = zip(*(split_at_white_space(_plain_texts(texts)) for texts in portions))
+    encoded = pa.chunked_array(words).dictionary_encode()
+    indices = np.concatenate([chunk.indices for chunk in encoded.chunks] or [np.zeros(0, int)])
+    distinct = encoded.chunks[-1].dictionary if encoded.chunks else words[0]
+    return Words(distinct, indices, arrays.offsets_of(np.concatenate([*map(np.diff, offsets)])))
 
 
 def _plain_texts(texts: pa.Array) -> pa.Array:
@@ -129,27 +143,65 @@ class ToxicityModel(NamedTuple):
         return pa.array(_sigmoid(_evidence(margins, words.offsets) @ self.curve))
 
 
-class _Sentences:
-    """Labelled texts, cut into sentences of numbered words."""
+class _Texts(NamedTuple):
+    """A few labelled texts: the word, sentence and text at each place, and each text's label."""
 
-    def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        sentences = pc.split_pattern_regex(texts, _SENTENCE_END)
-        self.distinct, self.words, offsets = plain_words(sentences.flatten())
-        self.text_offsets = offsets[arrays.offsets_in(sentences)]
-        self.toxic = toxic
-        self._sentences = arrays.owners_of(offsets)
-        self._texts = arrays.owners_of(self.text_offsets)
-        self._held = self._pairs(np.arange(len(self.words)))
-        self.in_toxic, self.in_clean = self._holders(*self._held)
-
-    def _pairs(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (text, word) at ``places``."""
-        pairs = np.sort(self._texts[places].astype(np.int64) << 32 | self.words[places])
+    words: np.ndarray
+    sentences: np.ndarray
+    texts: np.ndarray
+    toxic: np.ndarray
+
+    def pairs(self, places: np.ndarray, toxic: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct (text, word) at those of ``places`` that are in texts with this label."""
+        places = places[self.toxic[self.texts[places]] == toxic]
+        pairs = np.sort(self.texts[places].astype(np.int64) << 32 | self.words[places])
         return np.divmod(pairs[arrays.run_starts(pairs)], 2**32)
 
-    def _holders(self, texts: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
-        sides = self.toxic[texts], ~self.toxic[texts]
-        return [np.bincount(words[side], minlength=len(self.distinct)) for side in sides]
+    def everywhere(self) -> np.ndarray:
+        return np.arange(len(self.words))
+
+    def witnesses(self, margins: np.ndarray, floor: float) -> np.ndarray:
+        """The place of the worst word in each sentence that has its text's label.
+
+        A toxic text's worst sentence is toxic, and its next worst ones if above ``floor``.
+        """
+        placed, starts = margins[self.words], arrays.run_starts(self.sentences)
+        sizes = np.diff(starts, append=len(placed))
+        worst = np.flatnonzero(placed == np.repeat(np.maximum.reduceat(placed, starts), sizes))
+        worst = worst[arrays.run_starts(self.sentences[worst])]
+        worst = worst[np.lexsort((-placed[worst], self.texts[worst]))]
+        texts = self.texts[worst]
+        ranks = np.arange(len(texts)) - np.searchsorted(texts, texts)
+        return worst[~self.toxic[texts] | (ranks == 0) | (ranks < _WORST) & (placed[worst] > floor)]
+
+
+class _Sample:
+    """Labelled texts, cut into sentences of numbered words and gone through a few at a time."""
+
+    def __init__(self, texts: pa.Array, toxic: np.ndarray):
+        portions = arrays.text_portions(texts, arrays.SMALL_SLICE_BYTES)
+        cut = (pc.split_pattern_regex(texts[each], _SENTENCE_END).flatten() for each in portions)
+        self.distinct, self.words, self._offsets = _plain_words(cut)
+        ends = pc.count_substring_regex(texts, _SENTENCE_END).to_numpy()
+        self._firsts, self._toxic = arrays.offsets_of(ends + 1), toxic
+        self.text_offsets = self._offsets[self._firsts]
+        self.in_toxic, self.in_clean = self.holders(_Texts.everywhere)
+
+    def _parts(self) -> Iterator[_Texts]:
+        for part in arrays.portions(np.diff(self.text_offsets), _WORDS_AT_ONCE):
+            texts = self.text_offsets[part.start : part.stop + 1]
+            sentences = self._offsets[self._firsts[part.start] : self._firsts[part.stop] + 1]
+            owners = arrays.owners_of(sentences), arrays.owners_of(texts)
+            yield _Texts(self.words[texts[0] : texts[-1]], *owners, self._toxic[part])
+
+    def holders(self, pick: Callable[[_Texts], np.ndarray]) -> np.ndarray:
+        """How many toxic and how many clean texts have each word at a place that is picked."""
+        counts = np.zeros((2, len(self.distinct)), np.int64)
+        for part in self._parts():
+            places = pick(part)
+            for row, toxic in zip(counts, (True, False)):
+                np.add.at(row, part.pairs(places, toxic)[1], 1)
+        return counts
 
     def blame(self) -> np.ndarray:
         """How many toxic texts each word accounts for.
@@ -157,32 +209,16 @@ class _Sentences:
         Each toxic text shares out one unit among its words, by how well they have accounted for
         texts so far. A word that only ever occurs beside real insults is left with nearly none.
         """
-        texts, words = (column[self.toxic[self._held[0]]] for column in self._held)
-        rates = self.in_toxic / self.toxic.sum(), (self.in_clean + 0.5) / (~self.toxic).sum()
-        purity = (rates[0] / (rates[0] + rates[1])) ** 8
+        rates = self.in_toxic / self._toxic.sum(), (self.in_clean + 0.5) / (~self._toxic).sum()
+        purity = (rates[0] / (rates[0] + rates[1])) ** _PURITY_POWER
         blame = self.in_toxic.astype(np.float64)
-        for _ in range(4):
-            claims = (purity * np.sqrt(blame) * blame / (self.in_toxic + 1))[words]
-            blame = np.bincount(words, claims / np.bincount(texts, claims)[texts], len(purity))
+        for _ in range(_BLAME_PASSES):
+            claims = purity * np.sqrt(blame) * blame / (self.in_toxic + 1)
+            blame = np.zeros_like(blame)
+            for texts, words in (part.pairs(part.everywhere(), True) for part in self._parts()):
+                np.add.at(blame, words, claims[words] / np.bincount(texts, claims[words])[texts])
         return blame
 
-    def witnesses(self, margins: np.ndarray, floor: float) -> list[np.ndarray]:
-        """In how many texts each word is the witness of a toxic, and of a clean sentence.
-
-        A toxic text's worst sentence is toxic, and its next worst ones if above ``floor``.
-        """
-        placed = margins[self.words]
-        starts = arrays.run_starts(self._sentences)
-        sizes = np.diff(starts, append=len(placed))
-        highest = np.repeat(np.maximum.reduceat(placed, starts), sizes)
-        worst = np.flatnonzero(placed == highest)
-        worst = worst[arrays.run_starts(self._sentences[worst])]
-        worst = worst[np.lexsort((-placed[worst], self._texts[worst]))]
-        texts = self._texts[worst]
-        places = np.arange(len(texts)) - np.searchsorted(texts, texts)
-        counted = ~self.toxic[texts] | (places == 0) | (places < _WORST) & (placed[worst] > floor)
-        return self._holders(*self._pairs(worst[counted]))
-
 
 def _highest(values: np.ndarray, count: int) -> np.ndarray:
     """Where the ``count`` highest positive values are."""
@@ -196,14 +232,14 @@ def _misspellings(word: str) -> list[str]:
     return padded + [word[:cut] + word[cut + 1 :] for cut in range(2, len(word) - 1) if word[5:]]
 
 
-def _fit_machine(sample: _Sentences, training: ToxicityTraining) -> WordMachine:
+def _fit_machine(sample: _Sample, training: ToxicityTraining) -> WordMachine:
     """Alternate between choosing witnesses and fitting the machine to them."""
     rng, half = np.random.default_rng(0), training.landmarks // 2
     margins, floor = sample.blame() / (sample.in_toxic + sample.in_clean + 2), _FIRST_FLOOR
     innocence = sample.in_clean / (1 + sample.in_toxic)
     clean = _highest(innocence * rng.random(len(margins)), training.examples)
     for _ in range(training.passes):
-        against, cleared = sample.witnesses(margins, floor)
+        against, cleared = sample.holders(partial(_Texts.witnesses, margins=margins, floor=floor))
         hard = _highest((cleared > 0) * np.exp(margins), training.examples // training.passes)
         bad, clean = _highest(against, training.examples), np.union1d(clean, hard)
         landmarks = sample.distinct.take(np.union1d(bad[:half], hard[:half]))
@@ -230,7 +266,8 @@ def fit_toxicity(
     """Fit a model to sentences or whole texts, drawn from where a share ``prior`` is toxic."""
     if toxic.all() or not toxic.any():
         return ToxicityModel(prior=prior)
-    sample = _Sentences(texts, toxic)
+    sample = _Sample(texts, toxic)
+    pa.default_memory_pool().release_unused()
     if not sample.in_toxic.any():
         return ToxicityModel(prior=prior)
     machine = _fit_machine(sample, training)
@@ -265,6 +302,7 @@ def train_toxicity_model(
     chosen = F.broadcast(literal_frame(docs.sparkSession, drawn, {"doc_id": LONG, "toxic": INT}))
     sample = texts.join(chosen, "doc_id").select("text", "toxic").toArrow()
     sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
+    pa.default_memory_pool().release_unused()
     prior = counts.get(1, 0) / max(counts.get(0, 0) + counts.get(1, 0), 1)
     toxic = sample["toxic"].to_numpy() == 1
     return fit_toxicity(sample["text"].combine_chunks(), toxic, prior, training)
