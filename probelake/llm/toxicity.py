@@ -31,6 +31,9 @@ _SENTENCE_END = r"[.?]\s+|\n"
 _SPACE = ord(" ")
 _WORDS_AT_ONCE = 2**16
 
+# A longer run of letters, as in writing without spaces, is cut into words of this length.
+_LONGEST_WORD = 32
+
 # A text is judged by the margins of this many of its worst words.
 _WORST = 3
 
@@ -86,12 +89,17 @@ def _plain_texts(texts: pa.Array) -> pa.Array:
     points, offsets = arrays.code_points(texts)
     letters = np.insert(arrays.translated(points, _plain), offsets, ord("\n"))
     letters = letters[letters > 0]
+    # Texts now lie between line feeds. Runs of one letter or of spaces shrink to one.
     letters = letters[np.append(True, (letters[1:] != letters[:-1]) | (letters[1:] == ord("\n")))]
+    # Three or more lone letters in a row lose the spaces between them.
     gap = letters <= _SPACE
     lone = np.pad(gap[:-2] & ~gap[1:-1] & gap[2:], 1)
     between = np.pad(lone[:-2] & (letters[1:-1] == _SPACE) & lone[2:], 3)
     letters = letters[~(between[2:-2] & (between[:-4] | between[4:]))]
-    return pa.array(str(letters, "utf-32-le").split("\n")[1:-1], pa.string())
+    plain = str(letters, "utf-32-le")
+    if np.diff(np.flatnonzero(letters <= _SPACE)).max() > _LONGEST_WORD:
+        plain = re.sub(rf"\S{{{_LONGEST_WORD}}}", r"\g<0> ", plain)
+    return pa.array(plain.split("\n")[1:-1], pa.string())
 
 
 def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -77,6 +77,12 @@ def test_disguises_are_taken_out_of_words():
     assert words.offsets.tolist() == [0, 1, 1, 2, 6]
 
 
+def test_a_text_without_spaces_is_cut_into_words_and_none_is_lost():
+    words = toxicity.plain_words(pa.array(["abc" * 5000]))
+    spelled = words.distinct.take(words.indices).to_pylist()
+    assert "".join(spelled) == "abc" * 5000 and max(map(len, spelled)) == 32
+
+
 def test_gapped_and_padded_insults_are_found_in_new_sentences(spark, model):
     hidden = [
         "dimwit", "BUFFOON!!", "w i n d b a g", "numb-skull", "dimxwit", "nuqmbskuzll", "windbg"
