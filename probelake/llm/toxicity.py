@@ -96,9 +96,10 @@ def _plain_texts(texts: pa.Array) -> pa.Array:
     lone = np.pad(gap[:-2] & ~gap[1:-1] & gap[2:], 1)
     between = np.pad(lone[:-2] & (letters[1:-1] == _SPACE) & lone[2:], 3)
     letters = letters[~(between[2:-2] & (between[:-4] | between[4:]))]
-    plain = str(letters, "utf-32-le")
-    if np.diff(np.flatnonzero(letters <= _SPACE)).max() > _LONGEST_WORD:
-        plain = re.sub(rf"\S{{{_LONGEST_WORD}}}", r"\g<0> ", plain)
+    gaps = np.flatnonzero(letters <= _SPACE)
+    cuts = (np.diff(gaps) - 1) // _LONGEST_WORD
+    places = np.repeat(gaps[:-1] + 1, cuts) + _LONGEST_WORD * arrays.ranges(1, cuts)
+    plain = str(np.insert(letters, places, _SPACE), "utf-32-le")
     return pa.array(plain.split("\n")[1:-1], pa.string())
 
 
