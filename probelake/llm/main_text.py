@@ -33,6 +33,10 @@ HOST_PARTS = 64
 # Tables with a row per layout are broadcast if they are measured to be at most this large.
 BROADCAST_BYTES = 32 * 2**20
 
+# Varying text weighs this many times as much as constant text, which still has to win on a host
+# whose pages are copies of one article.
+VARYING_WEIGHT = 10
+
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _BLOCK = pa.struct({"node": pa.int32(), "text": pa.string(), "linked": pa.int32()})
 
@@ -123,9 +127,10 @@ def _slot_texts(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
     fillings = pages.select("host", "host_pages", blocks)
     fillings = fillings.groupBy(*fillings.columns).count()
     is_constant = F.col("count") >= F.col("host_pages") / 2 + 1
+    weight = F.when(is_constant, 1).otherwise(VARYING_WEIGHT)
     slots = fillings.groupBy("host", "slot").agg(
-        F.sum("plain").alias("plain"),
-        F.sum("linked").alias("linked"),
+        F.sum(weight * F.col("plain")).alias("plain"),
+        F.sum(weight * F.col("linked")).alias("linked"),
         F.collect_list(F.when(is_constant, F.col("filling"))).alias("constants"),
     )
     # Constants are on over half of a host's pages, so they are at most twice a page's blocks.

@@ -55,9 +55,8 @@ def test_overlapping_windows_predict_each_token_and_the_end_once(network):
     offsets = np.cumsum([0, *map(len, texts)])
     rows, real, bounds = network.windows(np.array(sum(texts, [])), offsets)
     targets = [row[-3:][:count].tolist() for row, count in zip(rows, real)]
-    assert [
-        sum(targets[a:b], []) for a, b in zip(bounds, bounds[1:])
-    ] == [[*text, 2] for text in texts]
+    predicted = [sum(targets[first:end], []) for first, end in zip(bounds, bounds[1:])]
+    assert predicted == [[*text, 2] for text in texts]
     assert rows[-2].tolist() == [3, 4, 5, 6, 7, 8]
 
 

@@ -103,7 +103,8 @@ def test_any_broken_markup_can_be_parsed(parts):
 def test_constants_menus_and_comments_go_without_any_hint(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(main_text, "BROADCAST_BYTES", broadcast_bytes)
     hosts = ("http://plain.example", "HTTPS://www.Plain.example:8")
-    assert_extracted(spark, [(f"{hosts[n % 2]}/{n}", *unmarked_site(n)) for n in range(1, 9)])
+    cases = [(f"{hosts[n % 2]}/{n}", *unmarked_site(n)) for n in range(1, 9)]
+    assert_extracted(spark, cases + [("http://two.example", *unmarked_site(n)) for n in (3, 6)])
 
 
 def test_marked_lone_copied_odd_and_very_long_pages(spark):

@@ -99,9 +99,7 @@ def test_the_sample_is_packed_without_gaps_and_with_little_padding(spark, sample
     texts = column_by_id(sample_data, "documents", "text")
     ids = {number: np.array([*ids_of(text), 1], "<u4") for number, text in texts.items()}
     fills, covered = Counter(), Counter()
-    for row in sorted(
-        packing.packed_documents(spark, sample_data).collect(), key=lambda r: r.offset
-    ):
+    for row in packing.packed_documents(spark, sample_data).orderBy("offset").collect():
         assert row.offset == fills[row.sequence_id] and row.doc_tokens == len(ids[row.doc_id])
         assert row.ids_crc32 == zlib.crc32(ids[row.doc_id][row.start : row.start + row.length])
         fills[row.sequence_id] += row.length

@@ -61,9 +61,8 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, sample_data, pla
     )
     docs, remaining = spark.read.parquet(f"{data_dir}/documents.parquet"), set(planted)
     *filters, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), gone in zip(
-        filters, [{NULL, EMPTY, FOREIGN}, {TOXIC}, {COPY, NEAR_COPY}, set()]
-    ):
+    losses = [{NULL, EMPTY, FOREIGN}, {TOXIC}, {COPY, NEAR_COPY}, set()]
+    for (name, stage), gone in zip(filters, losses):
         docs, remaining = staged(stage(spark, with_clashes(docs), data_dir), name), remaining - gone
         texts = dict(docs.select("doc_id", "text").collect())
         assert tuple(docs.columns) == COLUMNS["documents"]
