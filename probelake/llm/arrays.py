@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, which bounds its memory.
@@ -14,6 +14,7 @@ SLICE_BYTES = 8 * 2**20
 # Work that keeps several numbers per byte takes smaller slices, which stay in the CPU's cache.
 SMALL_SLICE_BYTES = 2**17
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,6 +119,20 @@ def text_portions(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 32, limit)
 
 
+def release_memory() -> None:
+    """Hand Arrow's spare memory back. A worker lives on, and would keep its peak for good."""
+    pa.default_memory_pool().release_unused()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python no more than a slice at once, unless the session has its own limit.
+
+    Spark's default is eight times that, and it holds several copies of a batch outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -125,6 +140,7 @@ def text_slices(
     for batch in batches:
         for portion in text_portions(batch["text"], limit):
             yield batch[portion]
+    release_memory()
 
 
 def map_texts(
@@ -136,5 +152,6 @@ def map_texts(
         for texts in batches:
             for portion in text_portions(texts, limit):
                 yield function(texts[portion])
+        release_memory()
 
     return F.arrow_udf(in_slices, returns)(text)

@@ -1,6 +1,7 @@
 """Byte-level BPE ids as the ``tokenizers`` library gives them, at a fraction of its cost."""
 
 import json
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     extras = [spec[name] for name in ("normalizer", "truncation", "padding")]
     extras += [splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
+    extras += [" " in token["content"] or token["rstrip"] for token in spec["added_tokens"]]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(extras):
         return None
     vocabulary = model["vocab"]
@@ -51,17 +53,22 @@ class BytePairEncoder:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._json, self._ranks = tokenizer_json, _merge_ranks(spec)
         self._added = [token["content"] for token in spec["added_tokens"]]
-        self._ranks = _merge_ranks(spec)
-        if any(" " in token["content"] or token["rstrip"] for token in spec["added_tokens"]):
-            self._ranks = None
-        if self._ranks:
-            self._merger = tiktoken.Encoding(
-                "plain words", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
-            )
-            self._token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int32)
-            self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer.from_str(self._json)
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "plain words", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+        )
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount([*self._ranks.values()], [*map(len, self._ranks)]).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of ``texts``, which has no nulls."""

@@ -35,6 +35,7 @@ REJECT_BELOW = 0.4
 _FEATURES = 1 << FEATURE_BITS
 _SIZE_BANDS = FEATURE_BITS + 1
 _CLUSTERING_STEPS = 8
+_SLICE_BYTES = 2**20
 
 
 def _letter(character: str) -> int:
@@ -143,7 +144,7 @@ def _summed(texts: DataFrame, tally: partial, size: int) -> np.ndarray:
 
 def _tally_documents(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(size)
-    for docs in arrays.text_slices(batches):
+    for docs in arrays.text_slices(batches, _SLICE_BYTES):
         totals += np.bincount(_Vectors.counted(docs["text"]).features, minlength=size)
     yield _cells(totals)
 
@@ -155,7 +156,7 @@ def _tally_members(
     sums, bands = np.zeros(model.centroids.shape), np.zeros((2, _SIZE_BANDS))
     own = {lang: np.flatnonzero(np.equal(model.languages, lang)) for lang in model.languages}
     centroids = {lang: model.centroids.take(columns, axis=1) for lang, columns in own.items()}
-    for docs in arrays.text_slices(batches):
+    for docs in arrays.text_slices(batches, _SLICE_BYTES):
         languages = docs["lang"].dictionary_encode()
         for number, lang in enumerate(languages.dictionary.to_pylist()):
             texts = docs["text"].filter(languages.indices.to_numpy() == number)
@@ -246,7 +247,7 @@ def identify_language(
     """
     judge = partial(model.judge, reject_below=reject_below)
     returns = "struct<lang: string, score: double, rejected: boolean>"
-    return arrays.map_texts(judge, whole_text(text), returns)
+    return arrays.map_texts(judge, whole_text(text), returns, _SLICE_BYTES)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

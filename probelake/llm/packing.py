@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from probelake.llm.arrays import binary_of, offsets_in, offsets_of, ranges, text_slices
+from probelake.llm import arrays
 from probelake.llm.byte_pairs import BytePairEncoder
 from probelake.llm.corpus import one_per_id, read_documents, tokenizer_file, whole_text
 from probelake.schemas import LONG
@@ -91,18 +91,16 @@ def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
 
 
 def _cut_into_pieces(
-    tokenizer_json: str, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
+    encoder: BytePairEncoder, max_length: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
-    for docs in text_slices(batches):
-        encoder = encoder or BytePairEncoder(tokenizer_json)
+    for docs in arrays.text_slices(batches, arrays.SLICE_BYTES // 2):
         encoded = encoder.encode(docs["text"])
-        offsets = offsets_in(encoded)
+        offsets = arrays.offsets_in(encoded)
         ids = np.insert(encoded.flatten().to_numpy(), offsets[1:], end_id).astype("<u4")
         tokens = np.diff(offsets) + 1
         pieces = -(-tokens // max_length)
         owners = np.repeat(np.arange(len(docs)), pieces)
-        starts = ranges(0, pieces) * max_length
+        starts = arrays.ranges(0, pieces) * max_length
         lengths = np.minimum(tokens[owners] - starts, max_length)
         yield pa.record_batch(
             {
@@ -110,7 +108,7 @@ def _cut_into_pieces(
                 "start": starts,
                 "length": lengths,
                 "doc_tokens": tokens[owners],
-                "ids": binary_of(ids, offsets_of(lengths)),
+                "ids": arrays.binary_of(ids, arrays.offsets_of(lengths)),
             }
         )
 
@@ -125,7 +123,8 @@ def token_pieces(
     Null and repeated ids follow ``one_per_id``, and other columns are ignored.
     """
     texts = one_per_id(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
-    cut = partial(_cut_into_pieces, Path(tokenizer_path).read_text("utf-8"), max_length, end_id)
+    encoder = BytePairEncoder(Path(tokenizer_path).read_text("utf-8"))
+    cut = partial(_cut_into_pieces, encoder, max_length, end_id)
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
     return texts.mapInArrow(cut, schema)
 

@@ -239,6 +239,7 @@ def _compare_windows(
         counts = np.diff(arrays.bytes_of(batch["text"])[1]) - window + 1
         for block in arrays.portions(counts * window, limit):
             yield from _compare_block(batch[block], window)
+    arrays.release_memory()
 
 
 def _edges(suspects: DataFrame, proven: DataFrame, window: int, work: Workspace) -> DataFrame:

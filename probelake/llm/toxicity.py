@@ -276,7 +276,7 @@ def fit_toxicity(
     if toxic.all() or not toxic.any():
         return ToxicityModel(prior=prior)
     sample = _Sample(texts, toxic)
-    pa.default_memory_pool().release_unused()
+    arrays.release_memory()
     if not sample.in_toxic.any():
         return ToxicityModel(prior=prior)
     machine = _fit_machine(sample, training)
@@ -311,7 +311,7 @@ def train_toxicity_model(
     chosen = F.broadcast(literal_frame(docs.sparkSession, drawn, {"doc_id": LONG, "toxic": INT}))
     sample = texts.join(chosen, "doc_id").select("text", "toxic").toArrow()
     sample = sample.sort_by([("text", "ascending"), ("toxic", "ascending")])
-    pa.default_memory_pool().release_unused()
+    arrays.release_memory()
     prior = counts.get(1, 0) / max(counts.get(0, 0) + counts.get(1, 0), 1)
     toxic = sample["toxic"].to_numpy() == 1
     return fit_toxicity(sample["text"].combine_chunks(), toxic, prior, training)
