@@ -11,6 +11,7 @@ From the third on, rows without an id go, and rows that share an id are one docu
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.llm.arrays import limit_batches
 from probelake.llm.corpus import COLUMNS, one_per_id, read_corpus, read_documents, tokenizer_file
 from probelake.llm.language_id import identify_language, train_language_model
 from probelake.llm.near_duplicates import similarity_classes
@@ -23,17 +24,23 @@ from probelake.scratch import staged
 DOCUMENT_COLUMNS = COLUMNS["documents"]
 
 
+def _taken_in(docs: DataFrame) -> DataFrame:
+    """The known columns of a stage's input, in a session whose batches suit small executors."""
+    limit_batches(docs.sparkSession)
+    return docs.select(*DOCUMENT_COLUMNS)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are null, have no letter, or are far from every language."""
     model = train_language_model(read_documents(spark, sf_dir))
-    return docs.select(*DOCUMENT_COLUMNS).where(~identify_language("text", model)["rejected"])
+    return _taken_in(docs).where(~identify_language("text", model)["rejected"])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Null and empty ones stay."""
     labels = read_corpus(spark, sf_dir, "labels")
     model = train_toxicity_model(read_documents(spark, sf_dir), labels)
-    return docs.select(*DOCUMENT_COLUMNS).where(toxicity_score("text", model) < 0.5)
+    return _taken_in(docs).where(toxicity_score("text", model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +48,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null, empty and blank texts are copies of each other.
     """
-    docs = one_per_id(docs.select(*DOCUMENT_COLUMNS))
+    docs = one_per_id(_taken_in(docs))
     copies = similarity_classes(docs).where("doc_id <> class_id")
     return docs.join(copies, "doc_id", "left_anti")
 
@@ -51,13 +58,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without such a passage stay as they are, also null and empty ones.
     """
-    cut = remove_repeats(docs.select(*DOCUMENT_COLUMNS), whole_characters=True)
+    cut = remove_repeats(_taken_in(docs), whole_characters=True)
     untouched, text = F.size("spans") == 0, F.col("kept").cast("string")
     changes = {
         "text": F.when(untouched, F.col("text")).otherwise(text),
         "n_chars": F.when(untouched, F.col("n_chars")).otherwise(F.length(text)),
     }
-    return cut.withColumns(changes).where(untouched | (text != "")).select(*DOCUMENT_COLUMNS)
+    # Filtering on the kept text would compute it twice, in a second Python worker.
+    first = F.get("spans", 0)
+    has_rest = untouched | (first["end"] - first["start"] < F.octet_length("text"))
+    return cut.where(has_rest).withColumns(changes).select(*DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +75,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is just the end id.
     """
-    return place_pieces(token_pieces(docs, tokenizer_file(TOKENIZER)))
+    return place_pieces(token_pieces(_taken_in(docs), tokenizer_file(TOKENIZER)))
 
 
 STAGES = [
