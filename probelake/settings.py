@@ -1,4 +1,4 @@
-"""Session settings that suit the lake's jobs. No result depends on them, and no job sets them."""
+"""Session settings that suit the lake's jobs. No result depends on them."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
