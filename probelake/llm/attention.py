@@ -17,8 +17,11 @@ from probelake.llm import arrays
 Weights = dict[str, np.ndarray]
 
 # Logits are held within this bound, so that no exponential overflows.
-_LOGIT_BOUND = 40
-_WINDOWS_AT_ONCE = 256
+_LOGIT_BOUND = 30
+
+# Layers take few enough windows to stay in the CPU's cache. Classes take more, to share each call.
+_WINDOWS_PER_PASS = 128
+_WINDOWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
@@ -139,31 +142,40 @@ class AttentionModel:
         states += mixed
         return _Pass(embedded, current, queries, attention, context, mixed, hidden, states)
 
-    def _choices(self, targets: np.ndarray) -> Iterator[tuple[str, slice, np.ndarray, np.ndarray]]:
-        """Each softmax: its weights' name and rows, the positions that use it and their targets."""
-        classes = arrays.owners_of(self.bounds).astype(np.uint16).take(targets)
-        yield "class", slice(None), np.arange(len(targets)), classes
-        order = np.argsort(classes, kind="stable")
-        ends = arrays.offsets_of(np.bincount(classes)).tolist()
-        for number, (start, end) in enumerate(zip(ends, ends[1:])):
-            if start < end:
-                members, places = slice(*self.bounds[number : number + 2]), order[start:end]
-                yield "token", members, places, targets[places] - members.start
-
-    def _odds(self, name: str, members: slice, states: np.ndarray) -> np.ndarray:
-        logits = self.weights[name][members] @ states.T
-        logits += self.weights[f"{name}_bias"][members, None]
-        return _exponentials(logits)
+    def _classes(self, targets: np.ndarray) -> np.ndarray:
+        return arrays.owners_of(self.bounds).astype(np.uint16).take(targets)
+
+    def _by_class(self, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Each class's tokens, the positions whose target is one of them, and which one."""
+        classes, bounds = self._classes(targets), self.bounds.tolist()
+        groups = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
+        for first, end, places in zip(bounds, bounds[1:], groups):
+            if len(places):
+                yield slice(first, end), places, targets.take(places) - first
+
+    def _chances(
+        self, name: str, members: slice, states: np.ndarray, wanted: np.ndarray
+    ) -> np.ndarray:
+        """The softmax probability of each state's ``wanted`` one among some rows of weights."""
+        odds = _exponentials(self.weights[name][members] @ states.T)
+        priors = np.exp(self.weights[f"{name}_bias"][members])
+        cells = wanted * np.int64(len(states)) + np.arange(len(states))
+        return odds.take(cells) * priors.take(wanted) / (priors @ odds)
 
     def window_log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The natural log probability of each window's ``stride`` targets."""
-        states = self._forward(rows[:, :-1]).states
-        logs = np.zeros(len(states), states.dtype)
-        targets = rows[:, -self.architecture.stride :].ravel()
-        for name, members, places, wanted in self._choices(targets):
-            odds = self._odds(name, members, states.take(places, axis=0))
-            logs[places] += np.log(odds[wanted, np.arange(len(places))] / odds.sum(axis=0))
-        return logs.reshape(len(rows), -1)
+        stride, width = self.architecture.stride, self.architecture.width
+        targets = rows[:, -stride:].ravel()
+        classes, kind = self._classes(targets), self.weights["class"].dtype
+        states, chances = np.empty((len(targets), width), kind), np.empty((2, len(targets)), kind)
+        for first in range(0, len(rows), _WINDOWS_PER_PASS):
+            some = slice(first * stride, (first + _WINDOWS_PER_PASS) * stride)
+            states[some] = self._forward(rows[first : first + _WINDOWS_PER_PASS, :-1]).states
+            chances[0, some] = self._chances("class", slice(None), states[some], classes[some])
+        for members, places, wanted in self._by_class(targets):
+            own = states.take(places, axis=0)
+            chances[1, places] = self._chances("token", members, own, wanted)
+        return np.log(chances).sum(axis=0).reshape(len(rows), stride)
 
     def log10_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
@@ -181,9 +193,12 @@ class AttentionModel:
         shares = (np.arange(shape.stride) < real[:, None]).ravel() / np.float32(real.sum())
         d = {name: np.zeros_like(each) for name, each in w.items()}
         d_states = np.zeros_like(seen.states)
-        for name, members, places, wanted in self._choices(rows[:, -shape.stride :].ravel()):
+        targets = rows[:, -shape.stride :].ravel()
+        choices = [("class", slice(None), np.arange(len(targets)), self._classes(targets))]
+        choices += [("token", *choice) for choice in self._by_class(targets)]
+        for name, members, places, wanted in choices:
             states = seen.states[places]
-            errors = self._odds(name, members, states)
+            errors = _exponentials(w[name][members] @ states.T + w[f"{name}_bias"][members, None])
             errors /= errors.sum(axis=0)
             errors[wanted, np.arange(len(places))] -= 1
             errors *= shares[places]
