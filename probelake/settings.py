@@ -1,6 +1,8 @@
 """Session settings that suit the lake's jobs. No result depends on them."""
 
-from pyspark import SparkConf
+import os
+
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # A small write may still go into thousands of folders, and should then occupy all cores.
@@ -16,6 +18,9 @@ ON_ONE_MACHINE = {
 
 def tuned(builder: SparkSession.Builder) -> SparkSession.Builder:
     """``builder`` with those of the settings that Spark's own configuration leaves open."""
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # What spark-submit was given can be read only once Python has connected to its JVM.
+        SparkContext._ensure_initialized()
     given = SparkConf()
     is_local = given.get("spark.master", "local").startswith("local")
     settings = EVERYWHERE | (ON_ONE_MACHINE if is_local else {})
