@@ -14,6 +14,9 @@ COLUMNS = {
     "embeddings": ("vec_id", "embedding"),
 }
 
+# A lookup table is broadcast if it is measured to be at most this large.
+BROADCAST_BYTES = 32 * 2**20
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the known columns of a table. Any others are left behind, so they cannot clash."""
@@ -55,6 +58,12 @@ def one_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return named.groupBy(id_column).agg(F.min(F.struct("*")).alias("_row")).select("_row.*")
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A stored ``lookup``, to be broadcast if it measures small, so that no text is shuffled."""
+    (size,) = lookup.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(lookup) if (size or 0) <= BROADCAST_BYTES else lookup
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, which defaults to ``$TOKENIZER_DIR``."""
     folder = folder or os.environ.get("TOKENIZER_DIR")

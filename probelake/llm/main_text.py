@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from probelake.llm import html_trees
 from probelake.llm.arrays import text_slices
-from probelake.llm.corpus import read_corpus, whole_text
+from probelake.llm.corpus import broadcast_if_small, read_corpus, whole_text
 from probelake.llm.html_regions import Slot, content_nodes
 from probelake.llm.html_trees import Node
 from probelake.llm.workspace import Workspace, workspace
@@ -30,9 +30,6 @@ TEMPLATE_NODES = 2000
 # A host's layouts are first merged in this many parts, since one host may have most of them.
 HOST_PARTS = 64
 
-# Tables with a row per layout are broadcast if they are measured to be at most this large.
-BROADCAST_BYTES = 32 * 2**20
-
 # Varying text weighs this many times as much as constant text, which still has to win on a host
 # whose pages are copies of one article.
 VARYING_WEIGHT = 10
@@ -100,12 +97,6 @@ def _choose_content(
     return pa.array(map(content, *columns), pa.list_(pa.int32()))
 
 
-def _by_layout(pages: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Join each page with its layout's row: by broadcast if those are few, else by shuffle."""
-    (size,) = layouts.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
-    return pages.join(F.broadcast(layouts) if (size or 0) <= BROADCAST_BYTES else layouts, "layout")
-
-
 def _filling(block: Column) -> Column:
     """A hash of a block's text together with the slot that it fills."""
     return F.xxhash64(F.col("slots")[block["node"]], block["text"])
@@ -122,7 +113,8 @@ def _slot_texts(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
             block["linked"].alias("linked"),
         )
 
-    pages = _by_layout(parsed, aligned.select("layout", "slots", "host_pages"))
+    lookup = broadcast_if_small(aligned.select("layout", "slots", "host_pages"))
+    pages = parsed.join(lookup, "layout")
     blocks = F.inline(F.array_distinct(F.transform("blocks", measured)))
     fillings = pages.select("host", "host_pages", blocks)
     fillings = fillings.groupBy(*fillings.columns).count()
@@ -191,7 +183,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = lasting.stage(parsed)
     with workspace(spark, "wrappers") as work:
         wrappers = lasting.stage(_wrappers(parsed, work))
-    return _by_layout(parsed, wrappers).select("page_id", "url", _article().alias("text"))
+    wrapped = parsed.join(broadcast_if_small(wrappers), "layout")
+    return wrapped.select("page_id", "url", _article().alias("text"))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from probelake.llm import arrays
-from probelake.llm.corpus import one_per_id, read_documents
+from probelake.llm.corpus import broadcast_if_small, one_per_id, read_documents
 from probelake.llm.suffix_ranks import repeated_prefixes
 from probelake.llm.workspace import Workspace, workspace
 from probelake.scratch import staged
@@ -31,7 +31,7 @@ from probelake.scratch import staged
 WINDOW_BYTES = 200
 
 # A task holds about this many bytes of windows while it compares them.
-COMPARED_BYTES = 48 * 2**20
+COMPARED_BYTES = 32 * 2**20
 
 # A seed's hash, where it starts, and the stretch of text made up by the windows that pick it.
 _SEED = ("at", "start", "end", "seed")
@@ -317,7 +317,7 @@ def remove_repeats(
         return pa.array(kept, pa.binary(), size=len(texts))
 
     docs = one_per_id(docs.drop("spans", "kept"))
-    marked = docs.join(repeated_spans(docs, window), "doc_id", "left")
+    marked = docs.join(broadcast_if_small(repeated_spans(docs, window)), "doc_id", "left")
     marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
     kept = F.arrow_udf(without_spans, "binary")(_bytes_of_text(), "spans")
     return marked.withColumn("kept", kept)
@@ -325,6 +325,7 @@ def remove_repeats(
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated 200-byte strings, and a digest of the rest."""
+    arrays.limit_batches(spark)
     return remove_repeats(read_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
         F.length(_bytes_of_text()).cast("long").alias("n_bytes"),

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from probelake.llm import html_trees, main_text
+from probelake.llm import corpus, html_trees, main_text
 from probelake.llm.html_trees import Node
 from tests.compare import assert_rows
 from tests.llm.texts import column_by_id, prose, with_clashes
@@ -99,9 +99,9 @@ def test_any_broken_markup_can_be_parsed(parts):
     assert all(block.text and block.node < len(list(shape.walk())) for block in blocks)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [main_text.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [corpus.BROADCAST_BYTES, 0])
 def test_constants_menus_and_comments_go_without_any_hint(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(main_text, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
     hosts = ("http://plain.example", "HTTPS://www.Plain.example:8")
     cases = [(f"{hosts[n % 2]}/{n}", *unmarked_site(n)) for n in range(1, 9)]
     assert_extracted(spark, cases + [("http://two.example", *unmarked_site(n)) for n in (3, 6)])

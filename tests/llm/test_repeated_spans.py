@@ -47,6 +47,8 @@ def fragmenting(spark, monkeypatch):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 5)
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 23)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("probelake.llm.corpus.BROADCAST_BYTES", 0)
     monkeypatch.setattr(repeats, "COMPARED_BYTES", 300)
     return session
 
