@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.llm.arrays import limit_batches
-from probelake.llm.corpus import COLUMNS, one_per_id, read_corpus, read_documents, tokenizer_file
+from probelake.llm.corpus import (
+    COLUMNS,
+    broadcast_if_small,
+    one_per_id,
+    read_corpus,
+    read_documents,
+    tokenizer_file,
+)
 from probelake.llm.language_id import identify_language, train_language_model
 from probelake.llm.near_duplicates import similarity_classes
 from probelake.llm.packing import TOKENIZER, place_pieces, token_pieces
@@ -50,7 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     docs = one_per_id(_taken_in(docs))
     copies = similarity_classes(docs).where("doc_id <> class_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    return docs.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
