@@ -40,7 +40,9 @@ class Architecture:
 class _Pass(NamedTuple):
     """What the layers computed for a batch of windows, as the gradients need it."""
 
+    inputs: np.ndarray
     embedded: np.ndarray
+    keys: np.ndarray
     current: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
@@ -50,6 +52,36 @@ class _Pass(NamedTuple):
     states: np.ndarray
 
 
+class _Choice(NamedTuple):
+    """A softmax over the ``members`` of the weights of this ``name``, and each state's target."""
+
+    name: str
+    members: slice
+    wanted: np.ndarray
+
+    def cells(self) -> np.ndarray:
+        """Where the targets are in a flat matrix with a row per member and a column per state."""
+        return self.wanted * np.int64(len(self.wanted)) + np.arange(len(self.wanted))
+
+
+def dealt_out(windows: int, steps: int, batch: int, seed: int) -> list[np.ndarray]:
+    """All windows shuffled and shared among ``steps``; repeatedly, until each has a ``batch``."""
+    rng, wanted = np.random.default_rng(seed), max(windows, steps * batch)
+    orders = rng.permuted(np.tile(np.arange(windows), (-(-wanted // windows), 1)), axis=1)
+    return np.array_split(orders.ravel()[:wanted], steps)
+
+
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A copy with the last two axes swapped. Small products are much slower with a mere view."""
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))
+
+
+def _row_totals(values: np.ndarray) -> np.ndarray:
+    """The sums along the last axis. As a product, they are fast even if the rows are short."""
+    size = values.shape[-1]
+    return (values.reshape(-1, size) @ np.ones(size, values.dtype)).reshape(values.shape[:-1])
+
+
 def _exponentials(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=logits)
 
@@ -129,10 +161,10 @@ class AttentionModel:
         embedded = w["embedding"].take(inputs, axis=0)
         current = embedded[:, -shape.stride :].reshape(-1, shape.width)
         queries = (current @ w["query"]).reshape(-1, shape.stride, shape.width)
-        attention = _exponentials(queries @ embedded.transpose(0, 2, 1))
+        keys = _transposed(embedded)
+        attention = _exponentials(queries @ keys)
         attention *= (distances >= 0) * np.exp(w["distance"][distances])
-        totals = attention.reshape(-1, shape.window) @ np.ones(shape.window, np.float32)
-        attention /= totals.reshape(-1, shape.stride, 1)
+        attention /= _row_totals(attention)[..., None]
         context = (attention @ embedded).reshape(-1, shape.width)
         mixed = context @ w["value"]
         mixed += current
@@ -140,27 +172,33 @@ class AttentionModel:
         hidden *= hidden > 0
         states = hidden @ w["contract"]
         states += mixed
-        return _Pass(embedded, current, queries, attention, context, mixed, hidden, states)
+        attended = inputs, embedded, keys, current, queries, attention, context
+        return _Pass(*attended, mixed, hidden, states)
+
+    def _passes(self, rows: np.ndarray) -> Iterator[tuple[slice, _Pass]]:
+        """A few windows at a time: the places of their targets, and what the layers compute."""
+        stride = self.architecture.stride
+        for first in range(0, len(rows), _WINDOWS_PER_PASS):
+            end = first + _WINDOWS_PER_PASS
+            yield slice(first * stride, end * stride), self._forward(rows[first:end, :-1])
 
     def _classes(self, targets: np.ndarray) -> np.ndarray:
         return arrays.owners_of(self.bounds).astype(np.uint16).take(targets)
 
-    def _by_class(self, targets: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Each class's tokens, the positions whose target is one of them, and which one."""
+    def _by_class(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, _Choice]]:
+        """For each class, the places whose target is in it, and their choice among its tokens."""
         classes, bounds = self._classes(targets), self.bounds.tolist()
         groups = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
         for first, end, places in zip(bounds, bounds[1:], groups):
             if len(places):
-                yield slice(first, end), places, targets.take(places) - first
+                yield places, _Choice("token", slice(first, end), targets.take(places) - first)
 
-    def _chances(
-        self, name: str, members: slice, states: np.ndarray, wanted: np.ndarray
-    ) -> np.ndarray:
-        """The softmax probability of each state's ``wanted`` one among some rows of weights."""
+    def _chances(self, choice: _Choice, states: np.ndarray) -> np.ndarray:
+        """The softmax probability of each state's target."""
+        name, members, wanted = choice
         odds = _exponentials(self.weights[name][members] @ states.T)
         priors = np.exp(self.weights[f"{name}_bias"][members])
-        cells = wanted * np.int64(len(states)) + np.arange(len(states))
-        return odds.take(cells) * priors.take(wanted) / (priors @ odds)
+        return odds.take(choice.cells()) * priors.take(wanted) / (priors @ odds)
 
     def window_log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The natural log probability of each window's ``stride`` targets."""
@@ -168,13 +206,11 @@ class AttentionModel:
         targets = rows[:, -stride:].ravel()
         classes, kind = self._classes(targets), self.weights["class"].dtype
         states, chances = np.empty((len(targets), width), kind), np.empty((2, len(targets)), kind)
-        for first in range(0, len(rows), _WINDOWS_PER_PASS):
-            some = slice(first * stride, (first + _WINDOWS_PER_PASS) * stride)
-            states[some] = self._forward(rows[first : first + _WINDOWS_PER_PASS, :-1]).states
-            chances[0, some] = self._chances("class", slice(None), states[some], classes[some])
-        for members, places, wanted in self._by_class(targets):
-            own = states.take(places, axis=0)
-            chances[1, places] = self._chances("token", members, own, wanted)
+        for some, seen in self._passes(rows):
+            choice = _Choice("class", slice(None), classes[some])
+            states[some], chances[0, some] = seen.states, self._chances(choice, seen.states)
+        for places, choice in self._by_class(targets):
+            chances[1, places] = self._chances(choice, states.take(places, axis=0))
         return np.log(chances).sum(axis=0).reshape(len(rows), stride)
 
     def log10_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -187,53 +223,71 @@ class AttentionModel:
             sums[batch] = (self.window_log_probabilities(rows[batch]) * counted).sum(axis=1)
         return arrays.row_sums(sums, window_offsets) / np.log(10)
 
-    def gradients(self, rows: np.ndarray, real: np.ndarray) -> Weights:
-        """The gradient of the mean negative log probability of the windows' real targets."""
-        w, shape, seen = self.weights, self.architecture, self._forward(rows[:, :-1])
-        shares = (np.arange(shape.stride) < real[:, None]).ravel() / np.float32(real.sum())
-        d = {name: np.zeros_like(each) for name, each in w.items()}
-        d_states = np.zeros_like(seen.states)
-        targets = rows[:, -shape.stride :].ravel()
-        choices = [("class", slice(None), np.arange(len(targets)), self._classes(targets))]
-        choices += [("token", *choice) for choice in self._by_class(targets)]
-        for name, members, places, wanted in choices:
-            states = seen.states[places]
-            errors = _exponentials(w[name][members] @ states.T + w[f"{name}_bias"][members, None])
-            errors /= errors.sum(axis=0)
-            errors[wanted, np.arange(len(places))] -= 1
-            errors *= shares[places]
-            d[name][members], d[f"{name}_bias"][members] = errors @ states, errors.sum(axis=1)
-            d_states[places] += errors.T @ w[name][members]
-
-        d_hidden = d_states @ w["contract"].T * (seen.hidden > 0)
-        d_mixed = d_states + d_hidden @ w["expand"].T
-        d["contract"], d["expand"] = seen.hidden.T @ d_states, seen.mixed.T @ d_hidden
-        d["value"] = seen.context.T @ d_mixed
-
-        d_context = (d_mixed @ w["value"].T).reshape(seen.queries.shape)
-        d_logits = d_context @ seen.embedded.transpose(0, 2, 1) * seen.attention
-        d_logits -= seen.attention * d_logits.sum(axis=2, keepdims=True)
+    def _choice_slopes(
+        self, d: Weights, choice: _Choice, states: np.ndarray, shares: np.ndarray
+    ) -> np.ndarray:
+        """Add the gradient of one softmax to ``d``, and return that of its ``states``."""
+        name, members, wanted = choice
+        weights = self.weights[name][members]
+        priors = np.exp(self.weights[f"{name}_bias"][members])
+        # The priors are multiplied into the small matrices, and not into this large one.
+        errors = _exponentials(weights @ states.T)
+        errors *= shares / (priors @ errors)
+        errors.ravel()[choice.cells()] -= shares / priors.take(wanted)
+        d[name][members] += priors[:, None] * (errors @ states)
+        d[f"{name}_bias"][members] += priors * _row_totals(errors)
+        return errors.T @ (priors[:, None] * weights)
+
+    def _backward(self, d: Weights, seen: _Pass, d_states: np.ndarray) -> None:
+        """Add the gradients of the layers to ``d``."""
+        w, shape = self.weights, self.architecture
+        d_hidden = d_states @ _transposed(w["contract"])
+        d_hidden *= seen.hidden > 0
+        d_mixed = d_hidden @ _transposed(w["expand"])
+        d_mixed += d_states
+        d["contract"] += seen.hidden.T @ d_states
+        d["expand"] += seen.mixed.T @ d_hidden
+        d["value"] += seen.context.T @ d_mixed
+
+        d_context = (d_mixed @ _transposed(w["value"])).reshape(seen.queries.shape)
+        d_logits = d_context @ seen.keys
+        d_logits *= seen.attention
+        d_logits -= seen.attention * _row_totals(d_logits)[..., None]
         np.add.at(d["distance"], self._distances(), d_logits.sum(axis=0))
         d_queries = (d_logits @ seen.embedded).reshape(-1, shape.width)
-        d["query"] = seen.current.T @ d_queries
+        d["query"] += seen.current.T @ d_queries
 
         d_embedded = seen.attention.transpose(0, 2, 1) @ d_context
         d_embedded += d_logits.transpose(0, 2, 1) @ seen.queries
-        d_current = d_mixed + d_queries @ w["query"].T
-        d_embedded[:, -shape.stride :] += d_current.reshape(d_context.shape)
-        cells = rows[:, :-1, None] * shape.width + np.arange(shape.width)
+        d_mixed += d_queries @ _transposed(w["query"])
+        d_embedded[:, -shape.stride :] += d_mixed.reshape(d_context.shape)
+        cells = seen.inputs[..., None] * np.int64(shape.width) + np.arange(shape.width)
         np.add.at(d["embedding"].reshape(-1), cells.ravel(), d_embedded.ravel())
+
+    def gradients(self, rows: np.ndarray, real: np.ndarray) -> Weights:
+        """The gradient of the mean negative log probability of the windows' real targets."""
+        stride, d = self.architecture.stride, self.with_flat(np.zeros_like(self.flat())).weights
+        shares = (np.arange(stride) < real[:, None]).ravel() / np.float32(real.sum())
+        targets, passes = rows[:, -stride:].ravel(), list(self._passes(rows))
+        states = np.concatenate([seen.states for _, seen in passes])
+        d_states, classes = np.empty_like(states), self._classes(targets)
+        for places, choice in self._by_class(targets):
+            own = states.take(places, axis=0)
+            d_states[places] = self._choice_slopes(d, choice, own, shares.take(places))
+        for some, seen in passes:
+            choice = _Choice("class", slice(None), classes[some])
+            d_states[some] += self._choice_slopes(d, choice, seen.states, shares[some])
+            self._backward(d, seen, d_states[some])
         return d
 
     def trained(
         self, tokens: np.ndarray, offsets: np.ndarray, rates: np.ndarray, batch: int, seed: int
     ) -> "AttentionModel":
-        """This model after one Adam step at each of ``rates``, on ``batch`` random windows each."""
+        """This model after one Adam step at each of ``rates``, which together see every window."""
         rows, real, _ = self.windows(tokens, offsets)
-        flat, rng = self.flat(), np.random.default_rng(seed)
+        flat, batches = self.flat(), dealt_out(len(rows), len(rates), batch, seed)
         model, mean, spread = self.with_flat(flat), np.zeros_like(flat), np.zeros_like(flat)
-        for step, rate in enumerate(rates.tolist(), 1):
-            drawn = rng.integers(len(rows), size=batch)
+        for step, (rate, drawn) in enumerate(zip(rates.tolist(), batches), 1):
             slope = replace(model, weights=model.gradients(rows[drawn], real[drawn])).flat()
             # The tiny shift keeps the averages of unused weights from becoming slow denormals.
             slope += 1e-15

@@ -3,7 +3,8 @@
 The model reads a text as the subword pieces of its lower-cased words, then one end. Its vocabulary,
 classes and starting point come from the exact piece counts of all training documents. Gradient
 steps then run as local SGD: replicas train on their own shards, and their weights are averaged
-after each phase. The shards are a fixed share of the corpus, so a larger one has more replicas.
+after each phase. Every training document is in one shard of one phase, so the steps see every
+training token, and a larger corpus has more replicas.
 """
 
 from collections.abc import Iterator
@@ -28,19 +29,18 @@ from probelake.llm.corpus import (
 )
 from probelake.llm.sentence_pieces import PIECE_MODEL, PieceVocabulary
 from probelake.llm.word_counts import lower_words, score_unigrams
-from probelake.llm.workspace import Workspace, workspace
+from probelake.llm.workspace import workspace
 
 
 @dataclass(frozen=True)
 class ModelTraining:
-    """Shards of about ``shard_bytes`` hold a ``share`` of the training text, plus one more shard.
+    """The training text is dealt to ``phases``, and in each to shards of about ``shard_bytes``.
 
-    Each replica takes ``steps`` steps on ``batch`` windows in each of ``phases``. With the defaults
-    that is about one pass over its shard, so a share of 1 is one pass over the corpus.
+    A replica divides all the windows of its shard among ``steps`` steps. A shard that is too small
+    to give each step ``batch`` windows is gone through more than once.
     """
 
-    share: float = 0.02
-    shard_bytes: int = 4 * 2**20
+    shard_bytes: int = arrays.SLICE_BYTES
     phases: int = 3
     steps: int = 400
     batch: int = 96
@@ -107,38 +107,44 @@ def _untrained(
 
 
 def _averaged_phase(
-    network: AttentionModel, shards: DataFrame, rates: np.ndarray, batch: int, seed: int
-) -> AttentionModel:
+    model: TextModel, shards: DataFrame, rates: np.ndarray, batch: int, seed: int
+) -> TextModel:
     """The mean of the replicas after each has taken a step at each of ``rates`` on its shard."""
 
     def train(shard: pa.Table) -> pa.Table:
-        texts = shard.sort_by("doc_id")["tokens"].combine_chunks()
-        tokens, offsets = texts.flatten().to_numpy(), arrays.offsets_in(texts)
-        weights = network.trained(tokens, offsets, rates, batch, seed).flat()
+        tokens, offsets = model.tokenized(shard["text"].combine_chunks().sort())
+        arrays.release_memory()
+        weights = model.network.trained(tokens, offsets, rates, batch, seed).flat()
         return pa.table({"place": np.arange(len(weights)), "weight": weights})
 
     replicas = shards.groupBy("replica").applyInArrow(train, "place long, weight float")
     means = replicas.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()
     if not len(means):
-        return network
-    return network.with_flat(means.sort_by("place")["weight"].to_numpy().astype(np.float32))
+        return model
+    weights = means.sort_by("place")["weight"].to_numpy().astype(np.float32)
+    return replace(model, network=model.network.with_flat(weights))
+
+
+def phase_shards(
+    docs: DataFrame, corpus_bytes: int, training: ModelTraining
+) -> Iterator[DataFrame]:
+    """For each phase, the ``text`` of its documents and the ``replica`` that trains on each."""
+    replicas = 1 + corpus_bytes // (training.phases * training.shard_bytes)
+    shard = F.floor(lot("doc_id") * training.phases * replicas)
+    for phase in range(training.phases):
+        own = docs.where(shard % training.phases == phase)
+        own = own.select((shard / training.phases).cast("int").alias("replica"), "text")
+        yield own.repartitionById(replicas, "replica")
 
 
 def _trained(
-    model: TextModel, docs: DataFrame, corpus_bytes: int, training: ModelTraining, work: Workspace
+    model: TextModel, docs: DataFrame, corpus_bytes: int, training: ModelTraining
 ) -> TextModel:
-    def tokenize(texts: pa.Array) -> pa.Array:
-        return arrays.lists_of(*model.tokenized(texts))
-
-    replicas = 1 + int(training.share * corpus_bytes / training.shard_bytes)
-    replica = F.floor(lot("doc_id") * corpus_bytes / training.shard_bytes)
-    tokens = arrays.map_texts(tokenize, F.col("text"), "array<int>").alias("tokens")
-    shards = docs.where(replica < replicas).select("doc_id", replica.alias("replica"), tokens)
-    shards, network = work.stage(shards), model.network
     rates = np.linspace(training.rate, 0, training.phases * training.steps, endpoint=False)
-    for number, phase_rates in enumerate(rates.reshape(training.phases, -1)):
-        network = _averaged_phase(network, shards, phase_rates, training.batch, number)
-    return replace(model, network=network)
+    rates = rates.reshape(training.phases, -1)
+    for phase, shards in enumerate(phase_shards(docs, corpus_bytes, training)):
+        model = _averaged_phase(model, shards, rates[phase], training.batch, phase)
+    return model
 
 
 def log10_probability(text: Column | str, model: TextModel) -> Column:
@@ -161,8 +167,7 @@ def learn_corpus(
     with workspace(docs.sparkSession, "word-counts") as work:
         unigrams = score_unigrams(docs, corpus_bytes, ends, work)
         model = _untrained(unigrams.vocabulary, ends, pieces, training.architecture)
-        model = _trained(model, docs.where("is_training"), training_bytes, training, work)
-        return model, unigrams.scores
+    return _trained(model, docs.where("is_training"), training_bytes, training), unigrams.scores
 
 
 def score_documents(

@@ -8,15 +8,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from probelake.llm.attention import Architecture, AttentionModel
+from probelake.llm.attention import Architecture, AttentionModel, dealt_out
 from probelake.llm.corpus import tokenizer_file
-from probelake.llm.language_scores import ModelTraining, document_log_probabilities, score_documents
+from probelake.llm.language_scores import (
+    ModelTraining,
+    document_log_probabilities,
+    phase_shards,
+    score_documents,
+)
 from probelake.llm.sentence_pieces import PIECE_MODEL, PieceVocabulary
 from tests.compare import assert_rows
 from tests.llm.texts import ODD_TEXTS, column_by_id, documents, prose
 
 TOKENS = 11
-BRIEF = ModelTraining(share=1, shard_bytes=60_000, phases=2, steps=10)
+BRIEF = ModelTraining(shard_bytes=60_000, phases=2, steps=10)
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +78,30 @@ def test_gradients_are_the_slopes_of_the_loss(network):
     np.testing.assert_allclose(found, slopes, atol=1e-6)
 
 
+def test_the_gradient_of_many_windows_is_the_mean_of_that_of_its_parts(network):
+    tokens = np.random.default_rng(4).integers(TOKENS, size=899)
+    rows, real, _ = network.windows(tokens, np.array([0, len(tokens)]))
+    parts = list(map(network.gradients, np.split(rows, 3), np.split(real, 3)))
+    for name, whole in network.gradients(rows, real).items():
+        np.testing.assert_allclose(whole, sum(part[name] for part in parts) / 3, atol=1e-6)
+
+
+@pytest.mark.parametrize("windows", [1, 7, 40, 1003])
+def test_the_steps_see_every_window_equally_often(windows):
+    batches = dealt_out(windows, steps=10, batch=4, seed=0)
+    times = np.bincount(np.concatenate(batches), minlength=windows)
+    assert len(batches) == 10 and min(map(len, batches)) >= 4
+    assert times.min() == max(1, 40 // windows) and times.sum() == max(windows, 40)
+
+
+@pytest.mark.parametrize("corpus_bytes, replicas", [(0, 1), (300_000, 3)])
+def test_every_training_document_is_in_one_shard(spark, corpus_bytes, replicas):
+    texts = [f"text {number}" for number in range(200)]
+    phases = [each.collect() for each in phase_shards(documents(spark, texts), corpus_bytes, BRIEF)]
+    assert sorted(row.text for rows in phases for row in rows) == sorted(texts)
+    assert [{row.replica for row in rows} for rows in phases] == [set(range(replicas))] * 2
+
+
 def test_attention_learns_what_the_previous_token_cannot_tell():
     # Each text is a random token, two fixed ones, and the random one again.
     first = np.random.default_rng(3).integers(3, TOKENS, 400)
