@@ -26,12 +26,13 @@ from probelake.llm.words import Words, cut_before_spaces
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_MARK = "▁"
 
-# One text in this many of each Arrow batch is also encoded by the sentencepiece library.
+# The sentencepiece library checks every word of an Arrow batch, and one whole text in this many.
 CHECK_EVERY = 16
 
 # Words of up to this many characters work off their agendas side by side, as rows of a matrix.
 MATRIX_WIDTH = 48
 
+_WORDS_AT_ONCE = 2**13
 _NO_PAIR = np.iinfo(np.int32).max
 _PROBE = "  The Ａ unbelievable\tre-tokenization of 1234 naïve  words \U0001f9ec "
 
@@ -182,7 +183,7 @@ class PieceVocabulary:
         return Words(pa.array(distinct), indices, offsets).spelled(spellings)
 
     def encode(self, texts: pa.Array, check_every: int = 0) -> pa.ListArray:
-        """The ids of texts without nulls. Every ``check_every``-th is held against the library."""
+        """The ids of texts without nulls, checked as ``encode_pieces`` describes."""
         texts = texts.cast(pa.string())
         marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
         if self._words_stand_alone:
@@ -190,12 +191,23 @@ class PieceVocabulary:
         else:
             filled = np.asarray(pc.not_equal(marked, ""))
             words = Words(marked.filter(filled), np.arange(filled.sum()), arrays.offsets_of(filled))
-        ids = words.spelled(self.encode_words(words.distinct))
+        spellings = self.encode_words(words.distinct)
+        ids = words.spelled(spellings)
         if check_every:
-            self._check(texts[::check_every], ids[::check_every])
+            self._check_words(words.distinct, spellings)
+            self._check_texts(texts[::check_every], ids[::check_every])
         return ids
 
-    def _check(self, texts: pa.Array, ids: pa.ListArray) -> None:
+    def _check_words(self, words: pa.Array, spellings: pa.ListArray) -> None:
+        # The library puts the first space back itself, unless nothing follows it.
+        bare = pc.binary_replace_slice(words, 0, 1, b"")
+        filled = np.flatnonzero(pc.binary_length(bare))
+        for some in np.array_split(filled, 1 + len(filled) // _WORDS_AT_ONCE):
+            expected = self.library.encode(bare.take(some).to_pylist(), num_threads=1)
+            if not spellings.take(some).equals(pa.array(expected, spellings.type)):
+                raise ValueError("a word's pieces differ from those of the sentencepiece library")
+
+    def _check_texts(self, texts: pa.Array, ids: pa.ListArray) -> None:
         expected = self.library.encode(texts.to_pylist(), num_threads=1)
         decoded = [self.library.decode(row) for row in expected]
         if not ids.equals(pa.array(expected, ids.type)) or self.decode(ids).to_pylist() != decoded:
@@ -240,9 +252,10 @@ def encode_pieces(
 ) -> Column:
     """The ids of a whole text, without begin or end ids. A null or empty text has none.
 
-    Every ``check_every``-th text of each Arrow batch also goes through the sentencepiece library,
-    and a difference fails the job; 1 checks all texts and 0 none. As a column function it leaves
-    other columns alone, and gives repeated rows the same result.
+    Every distinct word of each Arrow batch also goes through the sentencepiece library, which
+    covers all merges. So does every ``check_every``-th text as a whole, which covers the cuts
+    between words and the decoding. A difference fails the job, and 0 turns both checks off. As a
+    column function it leaves other columns alone, and gives repeated rows the same result.
     """
     encode = partial(vocabulary.encode, check_every=check_every)
     return arrays.map_texts(encode, whole_text(text), "array<int>")

@@ -21,7 +21,8 @@ def vocabulary():
 @settings(database=None, deadline=None)
 @given(texts=st.lists(st.text(" \n▁ath") | st.text("ath=", min_size=40) | st.text(), min_size=1))
 def test_ids_are_those_of_the_library(vocabulary, texts):
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == vocabulary.library.encode(texts)
+    ids = vocabulary.encode(pa.array(texts), check_every=2)
+    assert ids.to_pylist() == vocabulary.library.encode(texts)
 
 
 @settings(database=None, deadline=None)
@@ -45,6 +46,12 @@ def test_the_check_notices_a_difference_from_the_library(vocabulary, monkeypatch
         vocabulary.encode(pa.array(["nothing merges now"]), check_every=1)
 
 
+def test_the_check_covers_the_words_of_texts_that_it_does_not_read_whole(vocabulary, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_turns", vocabulary._turns * 0 + vocabulary._turns[-1])
+    with pytest.raises(ValueError, match="word's pieces differ"):
+        vocabulary.encode(pa.array(["", "nothing merges now"]), check_every=2)
+
+
 def test_odd_very_long_and_repeated_rows_round_trip(spark, vocabulary):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 50_000), prose(2, 3000).replace(" ", "")]
     ids = pieces.encode_pieces("text", vocabulary, check_every=1)
