@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html.parser import HTMLParser
 from itertools import count
 from typing import NamedTuple
@@ -265,15 +266,29 @@ def pruned(template: Node, most_nodes: int) -> Node:
     return kept(template)
 
 
+def _own_slot(*path: object) -> int:
+    """A 64-bit hash that is negative, unlike the numbers of a template's nodes."""
+    return ~(int.from_bytes(blake2b(repr(path).encode(), digest_size=8).digest(), "big") >> 1)
+
+
 def slots_of(shape: Node, template: Node) -> list[int]:
-    """The template node that each node of ``shape`` aligns with, or else that of its parent."""
+    """A slot for each node of ``shape``: the number of the template node that it aligns with.
+
+    A node without a partner has a negative slot, named by its parent's slot, its kind and its place
+    among such siblings. So it shares the slot with its like on other pages, and none on its own.
+    """
     numbers = {id(node): number for number, node in enumerate(template.walk())}
 
-    def slots(ours: Node, theirs: Node, match: Match) -> Iterator[int]:
-        yield numbers[id(ours)]
-        aligned = {j: (ours.children[i], below) for i, j, below in match.children}
+    def slots(slot: int, ours: Node | None, theirs: Node, match: Match) -> Iterator[int]:
+        yield slot
+        aligned, kinds = {j: (ours.children[i], below) for i, j, below in match.children}, Counter()
         for j, child in enumerate(theirs.children):
-            partner, below = aligned.get(j, (ours, Match(0)))
-            yield from slots(partner, child, below)
-
-    return list(slots(template, shape, match_trees(template, shape)))
+            if j in aligned:
+                partner, below = aligned[j]
+                yield from slots(numbers[id(partner)], partner, child, below)
+            else:
+                kind = child.tag, child.label, child.is_marked
+                kinds[kind] += 1
+                yield from slots(_own_slot(slot, kind, kinds[kind]), None, child, Match(0))
+
+    return list(slots(0, template, shape, match_trees(template, shape)))

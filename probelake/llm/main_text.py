@@ -24,7 +24,7 @@ from probelake.llm.html_regions import Slot, content_nodes
 from probelake.llm.html_trees import Node
 from probelake.llm.workspace import Workspace, workspace
 
-# A template keeps its most common nodes. Text in the others counts towards the node above.
+# A template keeps its most common nodes. The others have slots too, named by their paths.
 TEMPLATE_NODES = 2000
 
 # A host's layouts are first merged in this many parts, since one host may have most of them.
@@ -36,6 +36,7 @@ VARYING_WEIGHT = 10
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _BLOCK = pa.struct({"node": pa.int32(), "text": pa.string(), "linked": pa.int32()})
+_PLACE = pa.struct({"slot": pa.int64(), "is_repeated": pa.bool_()})
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -80,21 +81,22 @@ def _trees(described: pa.Array) -> Iterator[Node]:
 
 
 def _align(shapes: pa.Array, templates: pa.Array) -> pa.Array:
-    slots = map(html_trees.slots_of, _trees(shapes), _trees(templates))
-    return pa.array(slots, pa.list_(pa.int32()))
+    def places(shape: Node, template: Node) -> list[tuple[int, bool]]:
+        nodes, slots = list(template.walk()), html_trees.slots_of(shape, template)
+        return [
+            (slot, (node if slot < 0 else nodes[slot]).is_repeated)
+            for slot, node in zip(slots, shape.walk())
+        ]
 
+    return pa.array(map(places, _trees(shapes), _trees(templates)), pa.list_(_PLACE))
 
-def _choose_content(
-    shapes: pa.Array, templates: pa.Array, slots: pa.Array, fillings: pa.Array
-) -> pa.Array:
-    def content(shape: Node, template: Node, aligned: list[int], filling: list[dict] | None):
-        texts = {each["slot"]: (each["plain"], each["linked"]) for each in filling or ()}
-        nodes = list(template.walk())
-        seen = [Slot(*texts.get(slot, (0, 0)), nodes[slot].is_repeated) for slot in aligned]
-        return content_nodes(shape, seen)
 
-    columns = _trees(shapes), _trees(templates), slots.to_pylist(), fillings.to_pylist()
-    return pa.array(map(content, *columns), pa.list_(pa.int32()))
+def _choose_content(shapes: pa.Array, fillings: pa.Array) -> pa.Array:
+    def content(shape: Node, filling: pa.ListScalar) -> list[int]:
+        fields = (filling.values.field(name).to_pylist() for name in Slot._fields)
+        return content_nodes(shape, list(map(Slot, *fields)))
+
+    return pa.array(map(content, _trees(shapes), fillings), pa.list_(pa.int32()))
 
 
 def _filling(block: Column) -> Column:
@@ -103,7 +105,7 @@ def _filling(block: Column) -> Column:
 
 
 def _slot_texts(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
-    """Per host, the ``constants`` that most pages have, and the distinct text in each slot."""
+    """Per slot of a host: its distinct text, the ``constants`` of most pages, if it repeats."""
 
     def measured(block: Column) -> Column:
         return F.struct(
@@ -113,23 +115,21 @@ def _slot_texts(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
             block["linked"].alias("linked"),
         )
 
-    lookup = broadcast_if_small(aligned.select("layout", "slots", "host_pages"))
+    lookup = broadcast_if_small(aligned.selectExpr("layout", "places.slot AS slots", "host_pages"))
     pages = parsed.join(lookup, "layout")
     blocks = F.inline(F.array_distinct(F.transform("blocks", measured)))
     fillings = pages.select("host", "host_pages", blocks)
     fillings = fillings.groupBy(*fillings.columns).count()
     is_constant = F.col("count") >= F.col("host_pages") / 2 + 1
     weight = F.when(is_constant, 1).otherwise(VARYING_WEIGHT)
-    slots = fillings.groupBy("host", "slot").agg(
+    texts = fillings.groupBy("host", "slot").agg(
         F.sum(weight * F.col("plain")).alias("plain"),
         F.sum(weight * F.col("linked")).alias("linked"),
         F.collect_list(F.when(is_constant, F.col("filling"))).alias("constants"),
     )
-    # Constants are on over half of a host's pages, so they are at most twice a page's blocks.
-    return slots.groupBy("host").agg(
-        F.collect_list(F.struct("slot", "plain", "linked")).alias("texts"),
-        F.flatten(F.collect_list("constants")).alias("constants"),
-    )
+    slots = aligned.select("host", F.inline("places")).groupBy("host", "slot")
+    slots = slots.agg(F.max("is_repeated").alias("is_repeated"))
+    return slots.join(texts, ["host", "slot"], "left").fillna(0, ["plain", "linked"])
 
 
 def _wrappers(parsed: DataFrame, work: Workspace) -> DataFrame:
@@ -138,11 +138,20 @@ def _wrappers(parsed: DataFrame, work: Workspace) -> DataFrame:
     layouts = work.stage(layouts)
     sizes = layouts.groupBy("host").agg(F.sum("pages").alias("host_pages"))
     hosts = work.stage(_templates(layouts).join(sizes, "host"))
-    slots = F.arrow_udf(_align, "array<int>")("shape", "template")
-    aligned = work.stage(layouts.join(hosts, "host").withColumn("slots", slots))
-    filled = aligned.join(work.stage(_slot_texts(parsed, aligned)), "host", "left")
-    content = F.arrow_udf(_choose_content, "array<int>")("shape", "template", "slots", "texts")
-    return filled.select("layout", "slots", content.alias("content"), "constants")
+    align = F.arrow_udf(_align, "array<struct<slot: long, is_repeated: boolean>>")
+    aligned = layouts.join(hosts, "host").withColumn("places", align("shape", "template"))
+    aligned = work.stage(aligned.drop("template"))
+    texts = work.stage(_slot_texts(parsed, aligned))
+    # A host may have any number of slots, so each layout is given only its own.
+    nodes = aligned.select("host", "layout", F.posexplode("places.slot").alias("node", "slot"))
+    nodes = nodes.join(broadcast_if_small(texts.drop("constants")), ["host", "slot"])
+    in_order = F.sort_array(F.collect_list(F.struct("node", *Slot._fields)))
+    filled = aligned.join(nodes.groupBy("layout").agg(in_order.alias("texts")), "layout")
+    content = F.arrow_udf(_choose_content, "array<int>")("shape", "texts").alias("content")
+    chosen = filled.select("host", "layout", F.col("places.slot").alias("slots"), content)
+    # Constants are on over half of a host's pages, so they are at most twice a page's blocks.
+    constants = texts.groupBy("host").agg(F.flatten(F.collect_list("constants")).alias("constants"))
+    return chosen.join(constants, "host").drop("host")
 
 
 def _article() -> Column:

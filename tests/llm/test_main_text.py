@@ -58,6 +58,13 @@ def marked_site(seed, body):
     )
 
 
+def template_filler():
+    """Empty elements of more nodes than a template keeps."""
+    filler = "".join("<dl>" * depth + "</dl>" * depth for depth in range(50, 85))
+    assert len(list(html_trees.parse_page(filler)[0].walk())) > main_text.TEMPLATE_NODES
+    return filler
+
+
 def assert_extracted(spark, cases):
     rows = [(number % 5 or None, url, page) for number, (url, page, _) in enumerate(cases)]
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, url string, html string"))
@@ -87,7 +94,10 @@ def test_a_pruned_template_still_gives_every_node_a_slot():
     common, rare = node("a", [node("b")]), node("a", [node("b", [node("c")]), node("d")])
     template = html_trees.pruned(html_trees.merged(common, rare), 2)
     assert [each.tag for each in template.walk()] == ["a", "b"]
-    assert html_trees.slots_of(rare, template) == [0, 1, 1, 0]
+    a, b, c, d = html_trees.slots_of(rare, template)
+    assert (a, b) == (0, 1) and c != d and max(c, d) < 0
+    *shared, second = html_trees.slots_of(node("a", [node("b"), node("d"), node("d")]), template)
+    assert shared == [a, b, d] and second not in (a, b, c, d)
 
 
 @settings(database=None, deadline=None)
@@ -146,6 +156,23 @@ def test_an_article_in_several_boxes_or_a_table_is_whole_and_without_inserts(spa
     )
 
 
+def test_an_article_beyond_the_template_is_whole_and_alone(spark):
+    def lone(links):
+        body = paragraphs(links, 3)
+        menu = "".join(f'<li class={"x" * n}><a href="/">{prose(n, 20)}</a>' for n in range(links))
+        page = f"{filler}<div><ul>{menu}</ul></div><div><p>{'<p>'.join(body)}</div>"
+        return f"http://wide{links}.example", page, " ".join(body)
+
+    filler = template_filler()
+    sites = [unmarked_site(seed) for seed in range(1, 7)]
+    # Only the other pages show that this page's single long remark is a record.
+    remark = f"<div class=t><div class=k><h4>Name</h4><p>{prose(7, 900)}</div></div></div>"
+    page, text = unmarked_site(7)
+    sites.append((page[: page.index("<div class=t>")] + remark, text))
+    nameless = [(None, filler + page, text) for page, text in sites]
+    assert_extracted(spark, [lone(5), lone(60), *nameless])
+
+
 def test_no_pages_give_no_rows(spark):
     assert_extracted(spark, [])
 
