@@ -4,8 +4,10 @@ Two words are alike if they share subsequences of a few letters, each counting l
 that it skips (Lodhi and others, 2002). So "idixot" and "idot" stay close to "idiot". The machine is
 trained in the space spanned by some landmark words (Nyström; Williams and Seeger, 2001), and then
 folded into one weight per subsequence, so that scoring a word does not depend on the landmarks.
+A *phrase* of neighbouring words is read as the one word that they spell without their spaces.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +24,9 @@ _LETTERS_AT_ONCE = 2**16
 _WORDS_AT_ONCE = 1024
 _NEWTON_STEPS = 20
 
+# Running sums are whole numbers of this unit, so that what precedes a phrase cancels exactly.
+_UNIT = 2.0**-24
+
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
@@ -30,20 +35,33 @@ class SubsequenceKernel:
     skips: tuple[tuple[int, int], ...] = ((3, 2), (4, 1), (5, 1), (6, 0))
     decay: float = 0.7
 
+    @property
+    def reach(self) -> int:
+        """The most letters that a subsequence spans."""
+        return max(map(sum, self.skips))
+
     def _patterns(self, letters: np.ndarray) -> Iterator[tuple[int, float, np.ndarray]]:
         """For each way of skipping: its span, its weight, and the feature from each position."""
-        allowed, size = dict(self.skips), len(letters)
-        padded = np.pad(letters, (0, max(map(sum, self.skips))))
-        pending = [(1, 1, letters * np.uint32(0x9E3779B1))]
+        padded = np.pad(letters, (0, self.reach))
+        return self._patterns_in([padded[step:][: len(letters)] for step in range(self.reach)])
+
+    def _patterns_in(self, columns: list[np.ndarray]) -> Iterator[tuple[int, float, np.ndarray]]:
+        """The patterns that start in the first of some ``columns`` of letters, and end in any."""
+        allowed = dict(self.skips)
+        pending = [(1, 1, columns[0] * np.uint32(0x9E3779B1))]
         while pending:
             length, span, hashes = pending.pop()
             if span - length <= allowed.get(length, -1):
                 yield span, self.decay ** (span - length), hashes >> 32 - _FEATURE_BITS
             spare = max((most for longer, most in self.skips if longer > length), default=-1)
-            for step in range(span, length + spare + 1):
-                grown = ((hashes ^ hashes >> 15) + padded[step : step + size]) * 0x9E3779B1
+            for step in range(span, min(length + spare + 1, len(columns))):
+                grown = ((hashes ^ hashes >> 15) + columns[step]) * 0x9E3779B1
                 pending.append((length + 1, step + 1, grown))
 
+    def _norms(self, sizes: np.ndarray) -> np.ndarray:
+        patterns = self._patterns(np.zeros(0, np.uint32))
+        return np.sqrt(sum(w**2 * (sizes - span + 1).clip(0) for span, w, _ in patterns).clip(1))
+
     def _spelled(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Letters between word marks, their offsets, the room after each, and each word's norm.
 
@@ -54,8 +72,7 @@ class SubsequenceKernel:
         letters = np.insert(points, np.repeat(offsets, 2)[1:-1], marks).view(np.uint32)
         sizes = np.diff(offsets) + 2
         room = (np.repeat(sizes, sizes) - arrays.ranges(0, sizes)).astype(np.int32)
-        squares = (w**2 * (sizes - span + 1).clip(0) for span, w, _ in self._patterns(letters[:0]))
-        return letters, arrays.offsets_of(sizes), room, np.sqrt(sum(squares).clip(1))
+        return letters, arrays.offsets_of(sizes), room, self._norms(sizes)
 
     def features(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word, feature and normalised weight of every occurrence of a subsequence."""
@@ -78,6 +95,60 @@ class SubsequenceKernel:
             products[portion] = arrays.row_sums(totals, offsets) / norms
         return products
 
+    def _edges(self, letters: np.ndarray, joints: np.ndarray, table: np.ndarray) -> np.ndarray:
+        """What starting and what ending at each joint add to a phrase's product, in ``_UNIT``.
+
+        The two make up the whole product, unless a subsequence reaches from one mark to the other.
+        """
+        start, end = (np.full(len(joints), mark, np.uint32) for mark in (_WORD_START, _WORD_END))
+        before = [letters.take(joints + step, mode="clip") for step in range(1 - self.reach, 0)]
+        after = [letters.take(joints + step, mode="clip") for step in range(self.reach - 1)]
+        inner, marked = defaultdict(int), np.zeros((2, len(joints)))
+        for span, weight, features in self._patterns(letters):
+            inner[span] += table.take(features) * weight
+        for _, weight, features in self._patterns_in([start, *after]):
+            marked[0] += table.take(features) * weight
+        for first in range(self.reach):
+            for span, weight, features in self._patterns_in([*before[first:], end]):
+                if first + span == self.reach:
+                    marked[1] += table.take(features) * weight
+        edges = (marked / _UNIT).astype(np.int64)
+        for span, totals in inner.items():
+            running = arrays.offsets_of((totals / _UNIT).astype(np.int64))
+            edges += -running[joints], running.take(joints - span + 1, mode="clip")
+        return edges
+
+    def _short_products(self, columns: list[np.ndarray], table: np.ndarray) -> np.ndarray:
+        """The products, not normalised, of equally long words given as ``columns`` of letters."""
+        start, end = (np.full_like(columns[0], mark) for mark in (_WORD_START, _WORD_END))
+        marked = [start, *columns, end]
+        found = (each for first in range(len(marked)) for each in self._patterns_in(marked[first:]))
+        return sum(table.take(features) * weight for _, weight, features in found)
+
+    def best_phrases(
+        self, letters: np.ndarray, joints: np.ndarray, counts: np.ndarray, table: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The highest product among the phrases from each word on, and its number of words.
+
+        The words are the ``letters`` between ``joints``, and a phrase has up to ``counts`` of them.
+        Each subsequence is looked up once, however many phrases have it.
+        """
+        letters, offsets = letters.view(np.uint32), arrays.offsets_of(counts)
+        opens, closes = self._edges(letters, joints, table)
+        stops = arrays.ranges(np.arange(len(counts)) + 1, counts)
+        lengths = joints[stops] - np.repeat(joints[: len(counts)], counts)
+        products = (np.repeat(opens[: len(counts)], counts) + closes[stops]) * _UNIT
+        short = np.flatnonzero(lengths < self.reach - 1)
+        for length in range(1, self.reach - 1):
+            some = short[lengths[short] == length]
+            ends = joints[stops[some]]
+            columns = [letters[ends + step] for step in range(-length, 0)]
+            products[some] = self._short_products(columns, table)
+        products /= self._norms(np.arange(lengths.max() + 1) + 2)[lengths]
+        best = np.maximum.reduceat(products, offsets[:-1])
+        places = np.flatnonzero(products == np.repeat(best, counts))
+        return best, places[np.searchsorted(places, offsets[:-1])] - offsets[:-1] + 1
+
     def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel between each of ``words`` and each of ``landmarks``."""
         columns, known, strengths = self.features(landmarks)
@@ -104,11 +175,15 @@ class WordMachine(NamedTuple):
     weights: np.ndarray
     bias: float
 
-    def margins(self, words: pa.Array) -> np.ndarray:
-        """The decision value of each word."""
+    def table(self) -> np.ndarray:
+        """The weight of every feature."""
         table = np.zeros(1 << _FEATURE_BITS, np.float32)
         table[self.features] = self.weights
-        return self.kernel.products(words, table) + self.bias
+        return table
+
+    def margins(self, words: pa.Array) -> np.ndarray:
+        """The decision value of each word."""
+        return self.kernel.products(words, self.table()) + self.bias
 
 
 def _squared_hinge(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -1,10 +1,11 @@
 """Toxicity scores from a subsequence-kernel support vector machine.
 
-A sentence is as toxic as its worst word, its *witness* (the multiple-instance machine of Andrews
-and others, 2002). Labelled texts are cut into sentences. All those of a clean text are clean, and
-the worst few of a toxic one are toxic. Training alternates between fitting the machine to the
-sentences' witnesses and choosing the witnesses anew. A logistic curve then turns a text's worst
-margins into a score. Insults spelled with gaps, punctuation or extra letters are still found.
+A sentence is as toxic as its worst word or phrase, its *witness* (the multiple-instance
+machine of Andrews and others, 2002). Labelled texts are cut into sentences. All those of a clean
+text are clean, and the worst few of a toxic one are toxic. Training alternates between fitting the
+machine to the sentences' witnesses and choosing the witnesses anew. A logistic curve then turns a
+text's worst margins into a score. Insults spelled with gaps, punctuation or extra letters are still
+found, and so are those made of harmless words.
 """
 
 import unicodedata
@@ -28,13 +29,15 @@ from probelake.scratch import staged
 from probelake.sources.literals import literal_frame
 
 _SENTENCE_END = r"[.?]\s+|\n"
+_SPELLED_OUT = r"((?:^|\s)\pL)(?:[.?]\s+|\s*\n\s*)"
 _SPACE = ord(" ")
 _WORDS_AT_ONCE = 2**16
+_PHRASES_AT_ONCE = 2**18
 
 # A longer run of letters, as in writing without spaces, is cut into words of this length.
 _LONGEST_WORD = 32
 
-# A text is judged by the margins of this many of its worst words.
+# A text is judged by the margins of this many of its worst phrases.
 _WORST = 3
 
 # Before there is a machine, a word is suspect if it takes this much blame per text that has it.
@@ -103,6 +106,66 @@ def _plain_texts(texts: pa.Array) -> pa.Array:
     return pa.array(plain.split("\n")[1:-1], pa.string())
 
 
+def _sentences(texts: pa.Array) -> pa.ListArray:
+    """The sentences of each text. None ends at a lone letter, which may be spelling out a word."""
+    # A match takes the space that the next one needs, so one pass finds every other letter.
+    for _ in range(2):
+        texts = pc.replace_substring_regex(texts, _SPELLED_OUT, r"\1 ")
+    return pc.split_pattern_regex(texts, _SENTENCE_END)
+
+
+def _phrase_counts(joints: np.ndarray, sentences: np.ndarray, reach: int) -> np.ndarray:
+    """How many phrases start at each of the words between ``joints``.
+
+    A phrase lies in one sentence. It is no longer than a word may be, or else a subsequence can
+    ``reach`` from its first word to its last. So every subsequence of a sentence is in a phrase.
+    """
+    fitting = np.searchsorted(joints, joints[:-1] + _LONGEST_WORD, "right") - 1
+    reached = np.searchsorted(joints, joints[1:] + reach - 2, "right")
+    stops = np.minimum(np.maximum(fitting, reached), np.repeat(sentences[1:], np.diff(sentences)))
+    return stops - np.arange(len(stops))
+
+
+class _Reading(NamedTuple):
+    """Texts as rows of ``words``, with the margin and size of the worst phrase from each on."""
+
+    words: pa.Array
+    offsets: np.ndarray
+    margins: np.ndarray
+    sizes: np.ndarray
+
+    def peaks(self) -> np.ndarray:
+        """The margins, but -1 where a worse phrase overlaps, so that an insult counts once."""
+        raised = np.flatnonzero(self.margins > -1)
+        covered = arrays.ranges(raised, self.sizes[raised])
+        owners, worst = np.repeat(raised, self.sizes[raised]), np.full(len(self.margins), -1.0)
+        np.maximum.at(worst, covered, self.margins[owners])
+        peaks = self.margins.copy()
+        peaks[owners[worst[covered] > self.margins[owners]]] = -1
+        return peaks
+
+    def phrases(self, places: np.ndarray) -> pa.Array:
+        sizes = self.sizes[places]
+        words = self.words.take(arrays.ranges(places, sizes))
+        return pc.binary_join(arrays.lists_of(words, arrays.offsets_of(sizes)), "")
+
+
+def _readings(machine: WordMachine, texts: pa.Array) -> Iterator[_Reading]:
+    """Judge every phrase of ``texts``, a few texts at a time."""
+    kernel, table = machine.kernel, machine.table()
+    for portion in arrays.text_portions(texts, arrays.SMALL_SLICE_BYTES):
+        sentences = _sentences(texts[portion])
+        words, offsets = split_at_white_space(_plain_texts(sentences.flatten()))
+        letters, joints = arrays.code_points(words)
+        counts = _phrase_counts(joints, offsets, kernel.reach)
+        products, sizes = np.zeros(len(words)), np.zeros(len(words), int)
+        for some in arrays.portions(counts, _PHRASES_AT_ONCE):
+            near = joints[some.start : some.stop + counts[some].max()]
+            found = letters[near[0] : near[-1]], near - near[0], counts[some]
+            products[some], sizes[some] = kernel.best_phrases(*found, table)
+        yield _Reading(words, offsets[arrays.offsets_in(sentences)], products + machine.bias, sizes)
+
+
 def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text: its worst margins, how much all its words offend together, and its length."""
     sizes = np.diff(offsets)
@@ -118,6 +181,10 @@ def _evidence(margins: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.column_stack([worst, np.log1p(offence), np.log1p(sizes / 100), np.ones(len(sizes))])
 
 
+def _text_evidence(machine: WordMachine, texts: pa.Array) -> np.ndarray:
+    return np.vstack([_evidence(each.peaks(), each.offsets) for each in _readings(machine, texts)])
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2
 
@@ -134,7 +201,7 @@ def _logistic_fit(evidence: np.ndarray, toxic: np.ndarray, weights: np.ndarray)
 
 
 class ToxicityModel(NamedTuple):
-    """The machine that judges words, and the ``curve`` that turns a text's evidence into a score.
+    """The machine that judges phrases, and the ``curve`` that turns evidence into a text's score.
 
     Without a machine, every text scores the ``prior``.
     """
@@ -147,9 +214,7 @@ class ToxicityModel(NamedTuple):
         """The scores of texts without nulls."""
         if self.machine is None:
             return pa.repeat(self.prior, len(texts))
-        words = plain_words(texts)
-        margins = self.machine.margins(words.distinct)[words.indices]
-        return pa.array(_sigmoid(_evidence(margins, words.offsets) @ self.curve))
+        return pa.array(_sigmoid(_text_evidence(self.machine, texts) @ self.curve))
 
 
 class _Texts(NamedTuple):
@@ -185,17 +250,69 @@ class _Texts(NamedTuple):
 
 
 class _Sample:
-    """Labelled texts, cut into sentences of numbered words and gone through a few at a time."""
+    """Labelled texts, cut into sentences of numbered words and gone through a few at a time.
+
+    A phrase that tells more than its parts is numbered too, and follows its first word.
+    """
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        portions = arrays.text_portions(texts, arrays.SMALL_SLICE_BYTES)
-        cut = (pc.split_pattern_regex(texts[each], _SENTENCE_END).flatten() for each in portions)
-        self.distinct, self.words, self._offsets = _plain_words(cut)
-        ends = pc.count_substring_regex(texts, _SENTENCE_END).to_numpy()
-        self._firsts, self._toxic = arrays.offsets_of(ends + 1), toxic
+        sentences = _sentences(texts)
+        self._firsts, self._toxic = arrays.offsets_in(sentences), toxic
+        self.distinct, self.words, self._offsets = plain_words(sentences.flatten())
+        del sentences
+        arrays.release_memory()
+        self._count()
+        self._add_phrases()
+        self._count()
+
+    def _count(self) -> None:
         self.text_offsets = self._offsets[self._firsts]
         self.in_toxic, self.in_clean = self.holders(_Texts.everywhere)
 
+    def _add_phrases(self) -> None:
+        distinct, places, numbers = [self.distinct], [self.words[:0]], [self.words[:0]]
+        for spelled, starts, phrases in self._telling_phrases():
+            places.append(starts)
+            numbers.append(phrases + sum(map(len, distinct)))
+            distinct.append(spelled)
+        places = np.concatenate(places)
+        self.distinct = pa.concat_arrays(distinct)
+        self.words = np.insert(self.words, places + 1, np.concatenate(numbers))
+        self._offsets = self._offsets + np.searchsorted(np.sort(places), self._offsets)
+
+    def _telling_phrases(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        """By rising size: such phrases, the places where one starts, and which one it is.
+
+        They recur in toxic texts, at higher odds than without their first or their last word. That
+        needs both those parts to recur too and to be in a clean text, so phrases grow from such.
+        """
+        texts, sentences = arrays.owners_of(self.text_offsets), arrays.owners_of(self._offsets)
+        places, phrases = np.arange(len(self.words), dtype=np.int32), self.words
+        spelled, lasts = self.distinct, self.distinct
+        in_toxic, in_clean = self.in_toxic, self.in_clean
+        while len(places):
+            has_room = pc.utf8_length(spelled).to_numpy() < _LONGEST_WORD
+            grows = ((in_toxic > 1) & (in_clean > 0) & has_room)[phrases]
+            joins = grows[:-1] & grows[1:] & (np.diff(places) == 1)
+            joins &= np.diff(sentences[places]) == 0
+            keys = phrases[:-1][joins].astype(np.int64) << 32 | phrases[1:][joins]
+            places = places[:-1][joins]
+            known, times = np.unique(keys[self._toxic[texts[places]]], return_counts=True)
+            phrases = pc.index_in(keys, pa.array(known[times > 1])).fill_null(-1).to_numpy()
+            places, phrases = places[phrases >= 0], phrases[phrases >= 0]
+            heads, tails = np.divmod(known[times > 1], 2**32)
+            lasts, odds = lasts.take(tails), in_toxic / (in_clean + 1)
+            spelled = pc.binary_join_element_wise(spelled.take(heads), lasts, "")
+            found = _Texts(phrases, sentences[places], texts[places], self._toxic)
+            in_toxic, in_clean = (
+                np.bincount(found.pairs(found.everywhere(), toxic)[1], minlength=len(spelled))
+                for toxic in (True, False)
+            )
+            tells = in_toxic / (in_clean + 1) > np.maximum(odds[heads], odds[tails])
+            tells &= in_toxic > 1
+            kept = tells[phrases]
+            yield spelled.filter(tells), places[kept], arrays.offsets_of(tells)[phrases[kept]]
+
     def _parts(self) -> Iterator[_Texts]:
         for part in arrays.portions(np.diff(self.text_offsets), _WORDS_AT_ONCE):
             texts = self.text_offsets[part.start : part.stop + 1]
@@ -241,13 +358,32 @@ def _misspellings(word: str) -> list[str]:
     return padded + [word[:cut] + word[cut + 1 :] for cut in range(2, len(word) - 1) if word[5:]]
 
 
-def _fit_machine(sample: _Sample, training: ToxicityTraining) -> WordMachine:
+def _false_alarms(machine: WordMachine, clean_texts: pa.Array, count: int) -> dict[str, int]:
+    """The ``count`` worst phrases of several words, and in how many texts each stands out."""
+    found = []
+    for reading in _readings(machine, clean_texts):
+        places = np.flatnonzero((reading.peaks() > -1) & (reading.sizes > 1))
+        texts = np.searchsorted(reading.offsets, places, "right")
+        columns = [reading.phrases(places), reading.margins[places], texts]
+        alarms = pa.table(columns, names=["phrase", "margin", "text"])
+        found.append(alarms.group_by(alarms.column_names, use_threads=False).aggregate([]))
+    alarms = pa.concat_tables(found).group_by(["phrase", "margin"], use_threads=False)
+    alarms = alarms.aggregate([("text", "count")])
+    alarms = alarms.take(_highest(alarms["margin"].to_numpy() + 1, count))
+    return dict(zip(alarms["phrase"].to_pylist(), alarms["text_count"].to_pylist()))
+
+
+def _fit_machine(sample: _Sample, clean_texts: pa.Array, training: ToxicityTraining) -> WordMachine:
     """Alternate between choosing witnesses and fitting the machine to them."""
     rng, half = np.random.default_rng(0), training.landmarks // 2
     margins, floor = sample.blame() / (sample.in_toxic + sample.in_clean + 2), _FIRST_FLOOR
     innocence = sample.in_clean / (1 + sample.in_toxic)
     clean = _highest(innocence * rng.random(len(margins)), training.examples)
+    machine, alarms = None, {}
     for _ in range(training.passes):
+        # Harmless neighbours that together look like an insult are examples too.
+        if machine:
+            alarms |= _false_alarms(machine, clean_texts, training.examples // training.passes)
         against, cleared = sample.holders(partial(_Texts.witnesses, margins=margins, floor=floor))
         hard = _highest((cleared > 0) * np.exp(margins), training.examples // training.passes)
         bad, clean = _highest(against, training.examples), np.union1d(clean, hard)
@@ -259,8 +395,10 @@ def _fit_machine(sample: _Sample, training: ToxicityTraining) -> WordMachine:
         sizes = np.diff(arrays.offsets_in(misspelled))
         shares = np.repeat(_MISSPELLING_WEIGHT * against[common] / sizes.clip(1), sizes)
         words = [sample.distinct.take(bad), misspelled.flatten(), sample.distinct.take(clean)]
-        signs = np.repeat([1, 1, -1], [len(each) for each in words])
-        costs = training.cost * np.concatenate([against[bad], shares, sample.in_clean[clean]])
+        words.append(pa.array(list(alarms), pa.string()))
+        signs = np.repeat([1, 1, -1, -1], [len(each) for each in words])
+        holders = [against[bad], shares, sample.in_clean[clean], list(alarms.values())]
+        costs = training.cost * np.concatenate(holders)
         machine = train_machine(training.kernel, pa.concat_arrays(words), signs, costs, landmarks)
         margins, floor = machine.margins(sample.distinct), 0.0
     return machine
@@ -279,8 +417,9 @@ def fit_toxicity(
     arrays.release_memory()
     if not sample.in_toxic.any():
         return ToxicityModel(prior=prior)
-    machine = _fit_machine(sample, training)
-    evidence = _evidence(machine.margins(sample.distinct)[sample.words], sample.text_offsets)
+    machine = _fit_machine(sample, texts.filter(~toxic), training)
+    evidence = _text_evidence(machine, texts)
+    arrays.release_memory()
     weights = np.where(toxic, prior / toxic.mean(), (1 - prior) / (~toxic).mean())
     return ToxicityModel(machine, _logistic_fit(evidence, toxic, weights), prior)
 

@@ -91,6 +91,36 @@ def test_gapped_and_padded_insults_are_found_in_new_sentences(spark, model):
     assert max(scores(spark, model, [sentence(seed) for seed in range(900, 950)])) < 0.5
 
 
+def test_an_insult_gapped_by_spaces_is_found_but_not_across_sentences(spark, model):
+    gapped = [f"{word[:cut]} {word[cut:]}" for word in INSULTS for cut in range(1, len(word))]
+    gapped += ["di mw it", "nu mb sk ull", "d. i. m. w. i. t.", "d\ni\nm\nw\ni\nt"]
+    assert min(scores(spark, model, [sentence(900, words) for words in gapped])) >= 0.5
+    assert max(scores(spark, model, [sentence(900, "di. mw. it")])) < 0.5
+
+
+def test_an_insult_made_of_harmless_words_is_learned():
+    insults = ["wet blanket", "waste of space"]
+    harmless = ["wet grass", "warm blanket", "waste of paper", "lots of space", "wet", "blanket"]
+    texts = [sentence(seed, (insults + harmless)[seed % 8]) for seed in range(480)]
+    model = toxicity.fit_toxicity(pa.array(texts), np.arange(480) % 8 < 2, 1 / 4)
+    for words in [*insults, *harmless, "blanket wet", "space of waste"]:
+        found = model.scores(pa.array([sentence(seed, words) for seed in range(900, 920)]))
+        assert ((found.to_numpy() >= 0.5) == (words in insults)).all(), words
+
+
+@pytest.mark.parametrize("at_once", [7, 2**18])
+def test_phrases_have_the_margins_of_their_joined_words(model, monkeypatch, at_once):
+    monkeypatch.setattr(toxicity, "_PHRASES_AT_ONCE", at_once)
+    text = sentence(1, "a dim wit of ba g", "windbag" * 3, "is", "dimwit" * 4)
+    (reading,) = toxicity._readings(model.machine, pa.array([text]))
+    words = reading.words.to_pylist()
+    for first, (margin, size) in enumerate(zip(reading.margins, reading.sizes)):
+        runs = [words[first : last + 1] for last in range(first, len(words))]
+        runs = [run for run in runs if len("".join(run)) <= 32 or len("".join(run[1:-1])) <= 4]
+        margins = model.machine.margins(pa.array(map("".join, runs)))
+        assert [margins.max(), margins[size - 1]] == pytest.approx([margin] * 2, abs=1e-5)
+
+
 def test_odd_texts_are_clean_and_a_very_long_one_is_read_to_its_end(spark, model):
     long = " ".join(sentence(seed % 400) for seed in range(3000))
     *odd, clean, insulting = scores(spark, model, [*ODD_TEXTS * 2, long, f"{long} dimwit, windbag"])
