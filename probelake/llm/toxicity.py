@@ -34,7 +34,8 @@ _SPACE = ord(" ")
 _WORDS_AT_ONCE = 2**16
 _PHRASES_AT_ONCE = 2**18
 
-# A longer run of letters, as in writing without spaces, is cut into words of this length.
+# In a longer run of letters, as in writing without spaces, a word may start and end anywhere. So
+# each of its letters counts as a word, and its phrases overlap at every offset.
 _LONGEST_WORD = 32
 
 # A text is judged by the margins of this many of its worst phrases.
@@ -100,8 +101,8 @@ def _plain_texts(texts: pa.Array) -> pa.Array:
     between = np.pad(lone[:-2] & (letters[1:-1] == _SPACE) & lone[2:], 3)
     letters = letters[~(between[2:-2] & (between[:-4] | between[4:]))]
     gaps = np.flatnonzero(letters <= _SPACE)
-    cuts = (np.diff(gaps) - 1) // _LONGEST_WORD
-    places = np.repeat(gaps[:-1] + 1, cuts) + _LONGEST_WORD * arrays.ranges(1, cuts)
+    sizes = np.diff(gaps) - 1
+    places = arrays.ranges(gaps[:-1] + 2, np.where(sizes > _LONGEST_WORD, sizes - 1, 0))
     plain = str(np.insert(letters, places, _SPACE), "utf-32-le")
     return pa.array(plain.split("\n")[1:-1], pa.string())
 

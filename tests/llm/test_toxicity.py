@@ -80,7 +80,15 @@ def test_disguises_are_taken_out_of_words():
 def test_a_text_without_spaces_is_cut_into_words_and_none_is_lost():
     words = toxicity.plain_words(pa.array(["abc" * 5000]))
     spelled = words.distinct.take(words.indices).to_pylist()
-    assert "".join(spelled) == "abc" * 5000 and max(map(len, spelled)) == 32
+    assert spelled == list("abc" * 5000)
+
+
+@pytest.mark.parametrize("joint", ["", "-", " "])
+def test_an_insult_is_found_at_every_offset_of_a_long_run(model, joint):
+    run = "etaoinshrdlu" * 8
+    runs = [run[:at] + word + run[at:] for word in INSULTS for at in range(len(run) + 1)]
+    clean, *insulting = model.scores(pa.array(map(joint.join, [run, *runs]))).to_pylist()
+    assert clean < 0.5 <= min(insulting)
 
 
 def test_gapped_and_padded_insults_are_found_in_new_sentences(spark, model):
