@@ -7,6 +7,8 @@ That keeps the cost per token far below the size of the vocabulary, as scoring a
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
+from itertools import compress, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +25,9 @@ _LOGIT_BOUND = 30
 _WINDOWS_PER_PASS = 128
 _WINDOWS_AT_ONCE = 2048
 
+# An Adam step goes over each weight a dozen times, so it too takes what fits the cache.
+_WEIGHTS_AT_ONCE = 2**14
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -52,16 +57,17 @@ class _Pass(NamedTuple):
     states: np.ndarray
 
 
-class _Choice(NamedTuple):
-    """A softmax over the ``members`` of the weights of this ``name``, and each state's target."""
+class _Choices(NamedTuple):
+    """Softmaxes over the weights of this ``name``, and the target that each state ``wanted``.
+
+    ``runs`` pairs consecutive states with the members among which they choose. ``cells`` is where
+    each target is in its run's flat matrix, with a row per member and a column per state.
+    """
 
     name: str
-    members: slice
+    runs: list[tuple[slice, slice]]
     wanted: np.ndarray
-
-    def cells(self) -> np.ndarray:
-        """Where the targets are in a flat matrix with a row per member and a column per state."""
-        return self.wanted * np.int64(len(self.wanted)) + np.arange(len(self.wanted))
+    cells: np.ndarray
 
 
 def dealt_out(windows: int, steps: int, batch: int, seed: int) -> list[np.ndarray]:
@@ -86,6 +92,27 @@ def _exponentials(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-_LOGIT_BOUND, _LOGIT_BOUND, out=logits), out=logits)
 
 
+def _slices(offsets: np.ndarray) -> list[slice]:
+    return [slice(*ends) for ends in pairwise(offsets.tolist())]
+
+
+def _paired(rows: np.ndarray) -> np.ndarray:
+    """A view of rows of even width as complex numbers, so that one addition serves two columns."""
+    return rows if rows.shape[-1] % 2 else rows.view(np.result_type(rows, np.complex64))
+
+
+def _adam_step(state: np.ndarray, size: float) -> None:
+    """Step the rows of ``state`` in place: weights, slopes (left at zero), means and spreads."""
+    for first in range(0, state.shape[1], _WEIGHTS_AT_ONCE):
+        flat, slope, mean, spread = state[:, first : first + _WEIGHTS_AT_ONCE]
+        # The tiny shift keeps the averages of unused weights from becoming slow denormals.
+        slope += 1e-15
+        mean += 0.1 * (slope - mean)
+        spread += 0.01 * (slope * slope - spread)
+        flat -= size * mean / (np.sqrt(spread) + 1e-4)
+        slope.fill(0)
+
+
 @dataclass(frozen=True)
 class AttentionModel:
     """Tokens are numbered from the most frequent, and ``bounds`` cuts them into classes.
@@ -151,67 +178,96 @@ class AttentionModel:
         real = (np.repeat(lengths + 1, counts) - done).clip(max=stride)
         return rows, real, arrays.offsets_of(counts)
 
+    @cached_property
     def _distances(self) -> np.ndarray:
         """How far each position of a window lies before each of its predicting positions."""
         places = np.arange(self.architecture.window)
         return places[-self.architecture.stride :, None] - places
 
-    def _forward(self, inputs: np.ndarray) -> _Pass:
-        w, shape, distances = self.weights, self.architecture, self._distances()
+    @cached_property
+    def _classes(self) -> np.ndarray:
+        """The class of each token."""
+        return arrays.owners_of(self.bounds).astype(np.min_scalar_type(len(self.bounds)))
+
+    @cached_property
+    def _embedding_cells(self) -> np.ndarray:
+        """The flat places of each token's row in the paired embedding."""
+        pairs = _paired(self.weights["embedding"])
+        return np.arange(pairs.size).reshape(pairs.shape)
+
+    @cached_property
+    def _floor(self) -> np.ndarray:
+        """Zeros for a pass's hidden layer. A maximum with an array is faster than with a number."""
+        shape, kind = self.architecture, self.weights["expand"].dtype
+        return np.zeros((_WINDOWS_PER_PASS * shape.stride, shape.hidden), kind)
+
+    def _forward(self, inputs: np.ndarray, nearness: np.ndarray, states: np.ndarray) -> _Pass:
+        w, shape = self.weights, self.architecture
         embedded = w["embedding"].take(inputs, axis=0)
         current = embedded[:, -shape.stride :].reshape(-1, shape.width)
         queries = (current @ w["query"]).reshape(-1, shape.stride, shape.width)
         keys = _transposed(embedded)
         attention = _exponentials(queries @ keys)
-        attention *= (distances >= 0) * np.exp(w["distance"][distances])
+        attention *= nearness
         attention /= _row_totals(attention)[..., None]
         context = (attention @ embedded).reshape(-1, shape.width)
         mixed = context @ w["value"]
         mixed += current
         hidden = mixed @ w["expand"]
-        hidden *= hidden > 0
-        states = hidden @ w["contract"]
+        np.maximum(hidden, self._floor[: len(hidden)], out=hidden)
+        np.matmul(hidden, w["contract"], out=states)
         states += mixed
         attended = inputs, embedded, keys, current, queries, attention, context
         return _Pass(*attended, mixed, hidden, states)
 
-    def _passes(self, rows: np.ndarray) -> Iterator[tuple[slice, _Pass]]:
-        """A few windows at a time: the places of their targets, and what the layers compute."""
-        stride = self.architecture.stride
+    def _passes(self, rows: np.ndarray, states: np.ndarray) -> Iterator[tuple[slice, _Pass]]:
+        """Fill ``states`` a few windows at a time, giving their places and what the layers saw."""
+        stride, distances = self.architecture.stride, self._distances
+        nearness = (distances >= 0) * np.exp(self.weights["distance"][distances])
         for first in range(0, len(rows), _WINDOWS_PER_PASS):
             end = first + _WINDOWS_PER_PASS
-            yield slice(first * stride, end * stride), self._forward(rows[first:end, :-1])
-
-    def _classes(self, targets: np.ndarray) -> np.ndarray:
-        return arrays.owners_of(self.bounds).astype(np.uint16).take(targets)
-
-    def _by_class(self, targets: np.ndarray) -> Iterator[tuple[np.ndarray, _Choice]]:
-        """For each class, the places whose target is in it, and their choice among its tokens."""
-        classes, bounds = self._classes(targets), self.bounds.tolist()
-        groups = np.split(np.argsort(classes, kind="stable"), np.cumsum(np.bincount(classes)))
-        for first, end, places in zip(bounds, bounds[1:], groups):
-            if len(places):
-                yield places, _Choice("token", slice(first, end), targets.take(places) - first)
-
-    def _chances(self, choice: _Choice, states: np.ndarray) -> np.ndarray:
+            some = slice(first * stride, end * stride)
+            yield some, self._forward(rows[first:end, :-1], nearness, states[some])
+
+    def _targets(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The flat targets of windows, their classes, and room for the states that predict them."""
+        targets = rows[:, -self.architecture.stride :].astype(np.int64).ravel()
+        states = np.empty((len(targets), self.architecture.width), self.weights["class"].dtype)
+        return targets, self._classes.take(targets), states
+
+    def _among_classes(self, classes: np.ndarray) -> _Choices:
+        wanted = classes.astype(np.int64)
+        cells = wanted * len(wanted) + np.arange(len(wanted))
+        return _Choices("class", [(slice(None), slice(None))], wanted, cells)
+
+    def _by_class(self, targets: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, _Choices]:
+        """The places of targets in the order of their classes, and their choices within those."""
+        order, sizes = np.argsort(classes, kind="stable"), np.bincount(classes)
+        wanted, starts = targets.take(order), arrays.offsets_of(sizes)
+        skipped = self.bounds[: len(sizes)] * sizes
+        cells = wanted * sizes.repeat(sizes) + arrays.ranges(-skipped, sizes)
+        runs = zip(_slices(starts), _slices(self.bounds))
+        return order, _Choices("token", list(compress(runs, sizes)), wanted, cells)
+
+    def _chances(self, choices: _Choices, states: np.ndarray) -> np.ndarray:
         """The softmax probability of each state's target."""
-        name, members, wanted = choice
-        odds = _exponentials(self.weights[name][members] @ states.T)
-        priors = np.exp(self.weights[f"{name}_bias"][members])
-        return odds.take(choice.cells()) * priors.take(wanted) / (priors @ odds)
+        name, runs, wanted, cells = choices
+        weights, priors = self.weights[name], np.exp(self.weights[f"{name}_bias"])
+        own, totals = np.empty((2, len(states)), states.dtype)
+        for run, members in runs:
+            odds = _exponentials(weights[members] @ states[run].T)
+            own[run], totals[run] = odds.take(cells[run]), priors[members] @ odds
+        return own * priors.take(wanted) / totals
 
     def window_log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The natural log probability of each window's ``stride`` targets."""
-        stride, width = self.architecture.stride, self.architecture.width
-        targets = rows[:, -stride:].ravel()
-        classes, kind = self._classes(targets), self.weights["class"].dtype
-        states, chances = np.empty((len(targets), width), kind), np.empty((2, len(targets)), kind)
-        for some, seen in self._passes(rows):
-            choice = _Choice("class", slice(None), classes[some])
-            states[some], chances[0, some] = seen.states, self._chances(choice, seen.states)
-        for places, choice in self._by_class(targets):
-            chances[1, places] = self._chances(choice, states.take(places, axis=0))
-        return np.log(chances).sum(axis=0).reshape(len(rows), stride)
+        targets, classes, states = self._targets(rows)
+        chances = np.empty((2, len(targets)), states.dtype)
+        for some, seen in self._passes(rows, states):
+            chances[0, some] = self._chances(self._among_classes(classes[some]), seen.states)
+        order, choices = self._by_class(targets, classes)
+        chances[1][order] = self._chances(choices, states.take(order, axis=0))
+        return np.log(chances).sum(axis=0).reshape(len(rows), self.architecture.stride)
 
     def log10_probabilities(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, its end included."""
@@ -224,19 +280,22 @@ class AttentionModel:
         return arrays.row_sums(sums, window_offsets) / np.log(10)
 
     def _choice_slopes(
-        self, d: Weights, choice: _Choice, states: np.ndarray, shares: np.ndarray
+        self, d: Weights, choices: _Choices, states: np.ndarray, shares: np.ndarray
     ) -> np.ndarray:
-        """Add the gradient of one softmax to ``d``, and return that of its ``states``."""
-        name, members, wanted = choice
-        weights = self.weights[name][members]
-        priors = np.exp(self.weights[f"{name}_bias"][members])
-        # The priors are multiplied into the small matrices, and not into this large one.
-        errors = _exponentials(weights @ states.T)
-        errors *= shares / (priors @ errors)
-        errors.ravel()[choice.cells()] -= shares / priors.take(wanted)
-        d[name][members] += priors[:, None] * (errors @ states)
-        d[f"{name}_bias"][members] += priors * _row_totals(errors)
-        return errors.T @ (priors[:, None] * weights)
+        """Add the gradient of the softmaxes to ``d``, and overwrite ``states`` with theirs."""
+        name, runs, wanted, cells = choices
+        priors = np.exp(self.weights[f"{name}_bias"])
+        pulls, ones = shares / priors.take(wanted), np.ones(len(states), states.dtype)
+        for run, members in runs:
+            weights, own, prior = self.weights[name][members], states[run], priors[members]
+            # The priors are multiplied into the small matrices, and not into this large one.
+            errors = _exponentials(weights @ own.T)
+            errors *= shares[run] / (prior @ errors)
+            np.subtract.at(errors.ravel(), cells[run], pulls[run])
+            d[name][members] += prior[:, None] * (errors @ own)
+            d[f"{name}_bias"][members] += prior * (errors @ ones[run])
+            np.matmul(errors.T, prior[:, None] * weights, out=own)
+        return states
 
     def _backward(self, d: Weights, seen: _Pass, d_states: np.ndarray) -> None:
         """Add the gradients of the layers to ``d``."""
@@ -253,7 +312,7 @@ class AttentionModel:
         d_logits = d_context @ seen.keys
         d_logits *= seen.attention
         d_logits -= seen.attention * _row_totals(d_logits)[..., None]
-        np.add.at(d["distance"], self._distances(), d_logits.sum(axis=0))
+        np.add.at(d["distance"], self._distances.ravel(), d_logits.sum(axis=0).ravel())
         d_queries = (d_logits @ seen.embedded).reshape(-1, shape.width)
         d["query"] += seen.current.T @ d_queries
 
@@ -261,23 +320,28 @@ class AttentionModel:
         d_embedded += d_logits.transpose(0, 2, 1) @ seen.queries
         d_mixed += d_queries @ _transposed(w["query"])
         d_embedded[:, -shape.stride :] += d_mixed.reshape(d_context.shape)
-        cells = seen.inputs[..., None] * np.int64(shape.width) + np.arange(shape.width)
-        np.add.at(d["embedding"].reshape(-1), cells.ravel(), d_embedded.ravel())
+        cells = self._embedding_cells.take(seen.inputs, axis=0)
+        np.add.at(_paired(d["embedding"]).ravel(), cells.ravel(), _paired(d_embedded).ravel())
+
+    def _add_gradients(self, d: Weights, rows: np.ndarray, real: np.ndarray) -> None:
+        counted = np.arange(self.architecture.stride) < real[:, None]
+        shares = counted.ravel() / np.float32(real.sum())
+        targets, classes, states = self._targets(rows)
+        passes = list(self._passes(rows, states))
+        order, choices = self._by_class(targets, classes)
+        d_ordered = self._choice_slopes(d, choices, states.take(order, axis=0), shares.take(order))
+        ranks = np.empty_like(order)
+        ranks[order] = np.arange(len(order))
+        for some, seen in passes:
+            choices = self._among_classes(classes[some])
+            d_states = self._choice_slopes(d, choices, seen.states, shares[some])
+            d_states += d_ordered.take(ranks[some], axis=0)
+            self._backward(d, seen, d_states)
 
     def gradients(self, rows: np.ndarray, real: np.ndarray) -> Weights:
         """The gradient of the mean negative log probability of the windows' real targets."""
-        stride, d = self.architecture.stride, self.with_flat(np.zeros_like(self.flat())).weights
-        shares = (np.arange(stride) < real[:, None]).ravel() / np.float32(real.sum())
-        targets, passes = rows[:, -stride:].ravel(), list(self._passes(rows))
-        states = np.concatenate([seen.states for _, seen in passes])
-        d_states, classes = np.empty_like(states), self._classes(targets)
-        for places, choice in self._by_class(targets):
-            own = states.take(places, axis=0)
-            d_states[places] = self._choice_slopes(d, choice, own, shares.take(places))
-        for some, seen in passes:
-            choice = _Choice("class", slice(None), classes[some])
-            d_states[some] += self._choice_slopes(d, choice, seen.states, shares[some])
-            self._backward(d, seen, d_states[some])
+        d = self.with_flat(np.zeros_like(self.flat())).weights
+        self._add_gradients(d, rows, real)
         return d
 
     def trained(
@@ -285,13 +349,10 @@ class AttentionModel:
     ) -> "AttentionModel":
         """This model after one Adam step at each of ``rates``, which together see every window."""
         rows, real, _ = self.windows(tokens, offsets)
-        flat, batches = self.flat(), dealt_out(len(rows), len(rates), batch, seed)
-        model, mean, spread = self.with_flat(flat), np.zeros_like(flat), np.zeros_like(flat)
+        batches = dealt_out(len(rows), len(rates), batch, seed)
+        state = np.pad(self.flat()[None], ((0, 3), (0, 0)))
+        model, d = self.with_flat(state[0]), self.with_flat(state[1]).weights
         for step, (rate, drawn) in enumerate(zip(rates.tolist(), batches), 1):
-            slope = replace(model, weights=model.gradients(rows[drawn], real[drawn])).flat()
-            # The tiny shift keeps the averages of unused weights from becoming slow denormals.
-            slope += 1e-15
-            mean += 0.1 * (slope - mean)
-            spread += 0.01 * (slope * slope - spread)
-            flat -= rate * (1 - 0.99**step) ** 0.5 * mean / (np.sqrt(spread) + 1e-4)
-        return model
+            model._add_gradients(d, rows.take(drawn, axis=0), real.take(drawn))
+            _adam_step(state, rate * (1 - 0.99**step) ** 0.5)
+        return self.with_flat(model.flat())

@@ -31,6 +31,11 @@ from probelake.llm.sentence_pieces import PIECE_MODEL, PieceVocabulary
 from probelake.llm.word_counts import lower_words, score_unigrams
 from probelake.llm.workspace import workspace
 
+# Replicas are shuffled in rows of this many weights, as a row costs far more than a number in it.
+BLOCK_WEIGHTS = 1024
+
+_BLOCKS = "place long, weights binary"
+
 
 @dataclass(frozen=True)
 class ModelTraining:
@@ -106,6 +111,32 @@ def _untrained(
     return TextModel(pieces, tokens, network)
 
 
+def weight_blocks(weights: np.ndarray, place: int = 0) -> pa.Table:
+    """Rows of consecutive ``weights``, each with the ``place`` of its first one."""
+    offsets = np.append(np.arange(0, len(weights), BLOCK_WEIGHTS), len(weights))
+    blocks = arrays.binary_of(weights.astype(np.float32), offsets)
+    return pa.table({"place": place + offsets[:-1], "weights": blocks})
+
+
+def _weights_in(blocks: pa.Array) -> np.ndarray:
+    return arrays.bytes_of(blocks)[0].view(np.float32)
+
+
+def _mean_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, replicas = 0.0, 0
+    for blocks in batches:
+        place, weights = blocks["place"][0].as_py(), _weights_in(blocks["weights"])
+        total += weights.reshape(len(blocks), -1).sum(axis=0, dtype=np.float64)
+        replicas += len(blocks)
+    yield from weight_blocks(total / replicas, place).to_batches()
+
+
+def mean_weights(replicas: DataFrame) -> np.ndarray:
+    """The mean of the vectors whose ``weight_blocks`` are the rows of ``replicas``, if any."""
+    means = replicas.groupBy("place").applyInArrow(_mean_block, _BLOCKS).toArrow()
+    return _weights_in(means.sort_by("place")["weights"].combine_chunks()).copy()
+
+
 def _averaged_phase(
     model: TextModel, shards: DataFrame, rates: np.ndarray, batch: int, seed: int
 ) -> TextModel:
@@ -114,14 +145,11 @@ def _averaged_phase(
     def train(shard: pa.Table) -> pa.Table:
         tokens, offsets = model.tokenized(shard["text"].combine_chunks().sort())
         arrays.release_memory()
-        weights = model.network.trained(tokens, offsets, rates, batch, seed).flat()
-        return pa.table({"place": np.arange(len(weights)), "weight": weights})
+        return weight_blocks(model.network.trained(tokens, offsets, rates, batch, seed).flat())
 
-    replicas = shards.groupBy("replica").applyInArrow(train, "place long, weight float")
-    means = replicas.groupBy("place").agg(F.avg("weight").alias("weight")).toArrow()
-    if not len(means):
+    weights = mean_weights(shards.groupBy("replica").applyInArrow(train, _BLOCKS))
+    if not len(weights):
         return model
-    weights = means.sort_by("place")["weight"].to_numpy().astype(np.float32)
     return replace(model, network=model.network.with_flat(weights))
 
 

@@ -1,20 +1,25 @@
 """The attention model against first principles, and the unigram scores against counting."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from probelake.llm.attention import Architecture, AttentionModel, dealt_out
 from probelake.llm.corpus import tokenizer_file
 from probelake.llm.language_scores import (
+    BLOCK_WEIGHTS,
     ModelTraining,
     document_log_probabilities,
+    mean_weights,
     phase_shards,
     score_documents,
+    weight_blocks,
 )
 from probelake.llm.sentence_pieces import PIECE_MODEL, PieceVocabulary
 from tests.compare import assert_rows
@@ -86,6 +91,52 @@ def test_the_gradient_of_many_windows_is_the_mean_of_that_of_its_parts(network):
         np.testing.assert_allclose(whole, sum(part[name] for part in parts) / 3, atol=1e-6)
 
 
+@pytest.mark.parametrize("width", [3, 4])
+def test_gradients_of_any_width_when_some_classes_have_no_target(width):
+    start = AttentionModel.start(np.ones(32), 2, Architecture(width, 6, 5, 3))
+    flat = np.random.default_rng(5).normal(0, 0.6, len(start.flat()))
+    tokens, offsets = np.array([17, 0, 23, 17, 7, 16, 17]), np.array([0, 7])
+    rows, real, _ = start.windows(tokens, offsets)
+
+    def loss(weights):
+        return -start.with_flat(weights).log10_probabilities(tokens, offsets)[0] * math.log(10) / 8
+
+    slopes = [(loss(flat + step) - loss(flat - step)) / 2e-6 for step in np.eye(len(flat)) * 1e-6]
+    found = start.with_flat(flat).gradients(rows, real).values()
+    assert start.bounds.tolist() == [0, 8, 16, 24, 32]
+    np.testing.assert_allclose(np.concatenate([each.ravel() for each in found]), slopes, atol=1e-6)
+
+
+def test_training_is_plain_adam_without_copies_of_the_model_at_each_step():
+    start = AttentionModel.start(np.ones(30_000), 2, Architecture())
+    tokens, offsets = np.random.default_rng(6).integers(30_000, size=191), np.array([0, 191])
+    rows, real, _ = start.windows(tokens, offsets)
+    flat, mean, spread = start.flat(), 0, 0
+    for step, drawn in enumerate(dealt_out(len(rows), steps=3, batch=4, seed=0), 1):
+        slopes = start.with_flat(flat).gradients(rows[drawn], real[drawn]).values()
+        slope = np.concatenate([each.ravel() for each in slopes]) + 1e-15
+        mean, spread = mean + 0.1 * (slope - mean), spread + 0.01 * (slope * slope - spread)
+        flat = flat - 0.02 * (1 - 0.99**step) ** 0.5 * mean / (np.sqrt(spread) + 1e-4)
+
+    tracemalloc.start()
+    try:
+        trained = start.trained(tokens, offsets, np.full(3, 0.02), 4, seed=0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    np.testing.assert_array_equal(trained.flat(), flat)
+    assert peak < 6 * flat.nbytes
+
+
+@pytest.mark.parametrize("replicas", [1, 5])
+def test_replicas_are_averaged_in_blocks_of_weights(spark, replicas):
+    weights = np.random.default_rng(7).random((replicas, 2 * BLOCK_WEIGHTS + 3), np.float32)
+    blocks = spark.createDataFrame(pa.concat_tables(map(weight_blocks, weights)))
+    assert blocks.count() == 3 * replicas
+    np.testing.assert_array_equal(mean_weights(blocks), np.float32(weights.mean(0, np.float64)))
+    assert not len(mean_weights(blocks.where("place < 0")))
+
+
 @pytest.mark.parametrize("windows", [1, 7, 40, 1003])
 def test_the_steps_see_every_window_equally_often(windows):
     batches = dealt_out(windows, steps=10, batch=4, seed=0)
