@@ -201,11 +201,21 @@ class AttentionModel:
         shape, kind = self.architecture, self.weights["expand"].dtype
         return np.zeros((_WINDOWS_PER_PASS * shape.stride, shape.hidden), kind)
 
-    def _forward(self, inputs: np.ndarray, nearness: np.ndarray, states: np.ndarray) -> _Pass:
+    def _queries(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The query of each distinct one of ``tokens``, and the row of each token among those."""
+        embedding = self.weights["embedding"]
+        present = np.zeros(len(embedding), bool)
+        present[tokens] = True
+        distinct, places = np.flatnonzero(present), np.empty(len(embedding), np.int64)
+        places[distinct] = np.arange(len(distinct))
+        return embedding.take(distinct, axis=0) @ self.weights["query"], places.take(tokens)
+
+    def _forward(
+        self, inputs: np.ndarray, queries: np.ndarray, nearness: np.ndarray, states: np.ndarray
+    ) -> _Pass:
         w, shape = self.weights, self.architecture
         embedded = w["embedding"].take(inputs, axis=0)
         current = embedded[:, -shape.stride :].reshape(-1, shape.width)
-        queries = (current @ w["query"]).reshape(-1, shape.stride, shape.width)
         keys = _transposed(embedded)
         attention = _exponentials(queries @ keys)
         attention *= nearness
@@ -224,10 +234,12 @@ class AttentionModel:
         """Fill ``states`` a few windows at a time, giving their places and what the layers saw."""
         stride, distances = self.architecture.stride, self._distances
         nearness = (distances >= 0) * np.exp(self.weights["distance"][distances])
+        distinct, places = self._queries(rows[:, -stride - 1 : -1].astype(np.int64))
         for first in range(0, len(rows), _WINDOWS_PER_PASS):
             end = first + _WINDOWS_PER_PASS
             some = slice(first * stride, end * stride)
-            yield some, self._forward(rows[first:end, :-1], nearness, states[some])
+            queries = distinct.take(places[first:end], axis=0)
+            yield some, self._forward(rows[first:end, :-1], queries, nearness, states[some])
 
     def _targets(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The flat targets of windows, their classes, and room for the states that predict them."""
@@ -304,7 +316,7 @@ class AttentionModel:
         d_hidden *= seen.hidden > 0
         d_mixed = d_hidden @ _transposed(w["expand"])
         d_mixed += d_states
-        d["contract"] += seen.hidden.T @ d_states
+        d["contract"] += (d_states.T @ seen.hidden).T
         d["expand"] += seen.mixed.T @ d_hidden
         d["value"] += seen.context.T @ d_mixed
 

@@ -116,19 +116,21 @@ class PieceVocabulary:
         return np.array([[symbol for symbol in symbols if symbol is not None]], np.int32)
 
     def _merge_at(
-        self, symbols: np.ndarray, agendas: np.ndarray, places: np.ndarray
+        self, symbols: np.ndarray, agendas: np.ndarray, busy: np.ndarray, places: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Merge one pair in every row, and bring the agendas up to date on both sides of it."""
-        height, width = symbols.shape
-        at = np.arange(height) * width + places
+        """The ``busy`` rows with one pair merged, and agendas up to date on both sides of it."""
+        width = symbols.shape[1]
+        at = np.flatnonzero(busy) * width + places
         symbols, agendas = symbols.ravel(), agendas.ravel()
         symbols[at] = self._merged[self._find(symbols[at], symbols[at + 1])]
         agendas[at] = _NO_PAIR
         inner, outer = at[places > 0], at[places < width - 2]
         agendas[inner - 1] = self._turns[self._find(symbols[inner - 1], symbols[inner])]
         agendas[outer] = self._turns[self._find(symbols[outer], symbols[outer + 2])]
-        shape = height, width - 1
-        return np.delete(symbols, at + 1).reshape(shape), np.delete(agendas, at + 1).reshape(shape)
+        stays = busy.repeat(width)
+        stays[at + 1] = False
+        kept = np.flatnonzero(stays).reshape(len(at), width - 1)
+        return symbols.take(kept), agendas.take(kept)
 
     def _merge_together(
         self, letters: np.ndarray, offsets: np.ndarray
@@ -152,7 +154,7 @@ class PieceVocabulary:
             busy = agendas[np.arange(len(rows)), first] != _NO_PAIR
             finished.append((rows[~busy], symbols[~busy]))
             rows = rows[busy]
-            symbols, agendas = self._merge_at(symbols[busy], agendas[busy], first[busy])
+            symbols, agendas = self._merge_at(symbols, agendas, busy, first[busy])
         return finished
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:

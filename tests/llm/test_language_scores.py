@@ -128,6 +128,25 @@ def test_training_is_plain_adam_without_copies_of_the_model_at_each_step():
     assert peak < 6 * flat.nbytes
 
 
+@pytest.mark.parametrize("training", [False, True])
+def test_the_query_of_a_token_is_computed_once_for_a_batch(network, training):
+    tokens, offsets = np.random.default_rng(8).choice([0, 2, 7, 10], 899), np.array([0, 899])
+    rows, real, _ = network.windows(tokens, offsets)
+    projected = []
+
+    class Counting(np.ndarray):
+        def __rmatmul__(self, embedded):
+            projected.append(len(embedded))
+            return embedded @ np.asarray(self)
+
+    network.weights["query"] = network.weights["query"].view(Counting)
+    if training:
+        network.gradients(rows, real)
+    else:
+        network.log10_probabilities(tokens, offsets)
+    assert projected == [4]
+
+
 @pytest.mark.parametrize("replicas", [1, 5])
 def test_replicas_are_averaged_in_blocks_of_weights(spark, replicas):
     weights = np.random.default_rng(7).random((replicas, 2 * BLOCK_WEIGHTS + 3), np.float32)
