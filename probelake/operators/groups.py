fact_upsert: reuse the resolved rows instead of reading and joining again

Symptom: Merging 1.5 million input rows read 14,193,760 rows and shuffled 582 MB.
Evidence: The stored facts were scanned 4 times and the delivery 5 times, mostly to find the same rows without id. Kept rows were resolved, thrown away, and then recovered by two sort-merge joins with the table.
Fix: Stage each intermediate result once and reuse it. The resolved rows now give the affected months, the rewritten rows and the returned actions; rows that a small delivery leaves alone are added without a shuffle.
Effect: at 1 GB of input CPU 812 -> 712 s, shuffle 5.91 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 4.67 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3054 -> 2180 s, shuffle 35.40 -> 21.48 GB, spill 0.00 -> 0.00 GB, read 36.45 -> 28.35 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 782 -> 719 s, shuffle 5.96 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 5.96 -> 4.68 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -53,6 +53,18 @@ def possible_matches(
     return rows.join(hashes, digest == F.col("_digest"), "left_semi")
 
 
+def are_few(other_count: int) -> bool:
+    """Whether ``possible_matches`` leaves out any rows, given so many others."""
+    return other_count <= BROADCAST_HASHES
+
+
+def certain_misses(rows: DataFrame, others: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Exactly the ``rows`` that ``possible_matches`` leaves out, if the ``others`` ``are_few``."""
+    digest = F.xxhash64(*keys)
+    hashes = F.broadcast(others.select(digest.alias("_digest")))
+    return rows.join(hashes, digest == F.col("_digest"), "left_anti")
+
+
 def with_totals(frame: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates of its group to each row, without a window's one task per group."""
     aggregates = frame.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))

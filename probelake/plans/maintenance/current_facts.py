@@ -1,18 +1,19 @@
 """A table with one current row per measurement, kept up to date by merging deliveries into it."""
 
+import sys
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.operators.groups import possible_matches
+from probelake.operators.groups import are_few, certain_misses, possible_matches
 from probelake.operators.measurements import of_tests
 from probelake.operators.star import fact_rows
 from probelake.parallel import concurrently
 from probelake.schemas import FACT_COLUMNS, FACT_FIELDS, STRING
 from probelake.scratch import new_folder, staged
 from probelake.sources.dataset import read_tables
-from probelake.sources.tables import KeyedTable, PartitionedTable
+from probelake.sources.tables import KeyedTable, PartitionedTable, Scope
 
 _FIELDS = {"test_name": STRING, **FACT_FIELDS, "bucket_month": STRING}
 
@@ -54,14 +55,26 @@ def resolve_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def changes_for(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The rows that ``incoming`` inserts or updates among ``stored`` ones with a row per key.
+def changes_for(stored: DataFrame, incoming: DataFrame, count: int | None = None) -> DataFrame:
+    """What ``count`` ``incoming`` rows insert, update or keep among ``stored`` ones, one per key.
 
-    Only stored rows under the delivery's keys are resolved. If the delivery is small, its hashes
-    pick them out in the scan, before any shuffle.
+    If the delivery is small, its hashes pick out the stored rows to resolve in the scan, before
+    any shuffle. If it is large, the result has every key of either side.
     """
-    touched = possible_matches(stored, incoming, _KEY, incoming.count())
-    return resolve_facts(touched, incoming).where(F.col("action") != "kept")
+    count = incoming.count() if count is None else count
+    return resolve_facts(possible_matches(stored, incoming, _KEY, count), incoming)
+
+
+def _staged_with_months(resolved: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Stage ``resolved`` rows, and note on the way which months gain or lose a row."""
+    seen, is_change = Observation(), F.col("action") != "kept"
+    affected = [
+        F.collect_set(F.when(is_change, F.col(name))).alias(name)
+        for name in ("bucket_month", "former_month")
+    ]
+    rows = staged(resolved.observe(seen, *affected).select(*_FIELDS, "action"), "fact-changes")
+    # The table, too, gives a missing month back as empty text.
+    return rows.fillna("", ["bucket_month"]), sorted(set().union(*seen.get.values()))
 
 
 class CurrentFacts:
@@ -77,20 +90,36 @@ class CurrentFacts:
         Only months that gain or lose a row are rewritten. A merge that stopped at any point can
         be run again.
         """
-        anonymous = fact_rows(delivery.where(F.isnull("id")))
-        steps = [partial(self._merge_ids, delivery), partial(self.without_id.append_new, anonymous)]
+        steps = [partial(self._merge_ids, delivery), partial(self._set_aside, delivery)]
         merged, _ = concurrently(delivery.sparkSession, steps)
         return merged
 
+    def _set_aside(self, delivery: DataFrame) -> None:
+        # These rows are read up to three times, and each would be a scan of the whole delivery.
+        anonymous = staged(fact_rows(delivery.where(F.isnull("id"))), "facts-without-id")
+        self.without_id.append_new(anonymous)
+
     def _merge_ids(self, delivery: DataFrame) -> DataFrame:
         self.current.recover()
-        changes = staged(changes_for(self.current.read(), delivery), "fact-changes")
-        affected = F.explode(F.array_compact(F.array("bucket_month", "former_month")))
-        months = [tuple(row) for row in changes.select(affected).distinct().collect()]
-        unchanged = self.current.read(months).join(changes, list(_KEY), "left_anti")
-        self.current.rewrite(unchanged.unionByName(changes.select(*_FIELDS)), months)
-        actions = self.current.read().join(changes.select(*_KEY, "action"), list(_KEY), "left")
-        return actions.select(*_FIELDS, F.coalesce("action", F.lit("kept")).alias("action"))
+        # A new table has no rows to pick out, so any delivery passes for large without a count.
+        count = delivery.count() if self.current.exists() else sys.maxsize
+        resolved, months = _staged_with_months(changes_for(self.current.read(), delivery, count))
+        if not months:
+            return self._kept()
+
+        def with_untouched(rows: DataFrame, scope: Scope | None = None) -> DataFrame:
+            """Add the stored rows that were not resolved. A large delivery leaves none."""
+            if not are_few(count):
+                return rows
+            return rows.unionByName(certain_misses(self._kept(scope), resolved, _KEY))
+
+        scope = [(month,) for month in months]
+        affected = resolved.where((F.col("action") != "kept") | F.col("bucket_month").isin(months))
+        self.current.rewrite(with_untouched(affected, scope), scope)
+        return with_untouched(resolved)
+
+    def _kept(self, scope: Scope | None = None) -> DataFrame:
+        return self.current.read(scope).withColumn("action", F.lit("kept"))
 
 
 def fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

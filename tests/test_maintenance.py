@@ -3,12 +3,14 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from probelake.catalog import TOR
+from probelake.operators import groups
 from probelake.operators.star import build_star
 from probelake.plans.audits.lake import audit_integrity
 from probelake.plans.maintenance.compaction import CompactionError, check_complete, compact_facts
-from probelake.plans.maintenance.current_facts import CurrentFacts
+from probelake.plans.maintenance.current_facts import CurrentFacts, fact_upsert
 from probelake.plans.maintenance.retention import purge
 from probelake.plans.maintenance.shared_times import merge_times
 from probelake.plans.maintenance.time_repair import repair_times
@@ -69,6 +71,53 @@ def test_a_merge_that_stopped_halfway_can_be_run_again(spark, facts, monkeypatch
     assert facts.without_id.read().count() == 2
 
 
+def test_a_merge_reads_a_delivery_once_for_each_of_its_tables(spark, facts):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        reads.add(1)
+        return name
+
+    delivery = frame(spark, "measurements", DELIVERY)
+    facts.merge(delivery.withColumn("report_id", F.udf(counted)("report_id"))).collect()
+    # Each table takes its own share of the rows: those with an id, or those without.
+    assert reads.value == len(DELIVERY)
+
+
+@pytest.mark.parametrize("hashes", [0, groups.BROADCAST_HASHES])
+def test_a_merge_returns_the_whole_table_without_shuffling_it(
+    spark, tmp_path, monkeypatch, capsys, hashes
+):
+    monkeypatch.setattr(groups, "BROADCAST_HASHES", hashes)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    facts = CurrentFacts(session, str(tmp_path))
+    others = [measurement(id="beside"), measurement(id="apart", bucket_month="2016-06")]
+    facts.merge(frame(session, "lake_facts", STORED + others))
+    spared = data_files(tmp_path, "=2016-06")
+    merged = facts.merge(frame(session, "measurements", DELIVERY * 2))
+    merged.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    expected = [*MERGED, ("beside", "AA", "2016-04", "kept"), ("apart", "AA", "2016-06", "kept")]
+    assert_rows(merged.select(*SHOWN, "action"), expected)
+    assert_rows(facts.current.read(), merged.drop("action").collect())
+    assert data_files(tmp_path, "=2016-06") == spared
+
+
+def test_an_empty_delivery_keeps_repeated_and_odd_stored_rows_once(answer):
+    odd = [measurement(test_name=None), measurement(id="", bucket_month=""), measurement(id=None)]
+    merged = answer(fact_upsert, lake_facts=odd * 2).select("id", "bucket_month", "action")
+    assert_rows(merged, [("m1", "2016-04", "kept"), ("", "", "kept")])
+
+
+def test_stored_rows_that_only_share_a_hash_with_a_delivery_stay(spark, facts, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *_: F.length(F.nvl(first, F.lit(""))))
+    merged = facts.merge(frame(spark, "measurements", [measurement(id="four")]))
+    kept = [(name, "kept") for name in ("same", "changed", "moved", "idle")]
+    assert_rows(merged.select("id", "action"), [*kept, ("four", "inserted")])
+    assert_rows(facts.current.read(), merged.drop("action").collect())
+
+
 def test_the_shared_time_dimension_is_repaired_and_gains_each_instant_once(spark, tmp_path):
     late, new = datetime(2016, 4, 30, 23), datetime(2017, 1, 1)
     rows = [time_row(NOON), time_row(late), time_row(late, late + timedelta(hours=2))]
