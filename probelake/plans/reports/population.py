@@ -20,11 +20,12 @@ from probelake.parallel import concurrently
 from probelake.plans.loading.load import load
 from probelake.plans.loading.restore import restored_lake
 from probelake.plans.loading.star_tables import read_times
-from probelake.schemas import FACT_COLUMNS, FACT_TABLE, TIME_COLUMNS, TIME_TABLE
+from probelake.schemas import FACT_COLUMNS, FACT_TABLE, STRING, TIME_COLUMNS, TIME_TABLE
 from probelake.scratch import new_folder
 from probelake.sources import csv_files
 from probelake.sources.dataset import STAR_EXPORTS, read_table, table_path
 from probelake.sources.lake import Lake
+from probelake.sources.literals import literal_frame
 from probelake.sources.monthly_folders import MonthlyFolders
 from probelake.sources.raw import PackedSource, RawSource
 
@@ -63,13 +64,19 @@ class PopulationReport:
     top: int = TOP_COUNTRIES
     ranking_year: int = RANKING_YEAR
 
-    def counts(self, lake: Lake | MonthlyFolders) -> DataFrame:
-        """The report's rows, from all of the test's facts and the time rows of ``months``."""
-        population = lake.spark.read.parquet(self.indicator_path)
-        countries = csv_files.read_country_codes(lake.spark, self.countries_path)
-        reported = reported_countries(population, countries, self.top, self.ranking_year)
+    def counts(self, lake: Lake | MonthlyFolders, reported: DataFrame | None = None) -> DataFrame:
+        """The report's rows, from all of the test's facts and the time rows of ``months``.
+
+        The ``reported`` countries are ranked here unless they are given.
+        """
+        reported = self._reported(lake.spark) if reported is None else reported
         return count_by_country_and_year(*self._facts_and_times(lake), reported)
 
+    def _reported(self, spark: SparkSession) -> DataFrame:
+        population = spark.read.parquet(self.indicator_path)
+        countries = csv_files.read_country_codes(spark, self.countries_path)
+        return reported_countries(population, countries, self.top, self.ranking_year)
+
     def _facts_and_times(self, lake: Lake | MonthlyFolders) -> tuple[DataFrame, DataFrame]:
         if isinstance(lake, Lake):
             return lake.facts.read([(self.test,)]), read_times(lake, self.test, self.months)
@@ -77,17 +84,20 @@ class PopulationReport:
         times = lake.read(TIME_TABLE, units_of([self.test], self.months))
         return lake.read(FACT_TABLE, stored), times.select(*TIME_COLUMNS).distinct()
 
-    def write(self, lake: Lake | MonthlyFolders) -> DataFrame:
+    def write(self, lake: Lake | MonthlyFolders, reported: DataFrame | None = None) -> DataFrame:
         """Overwrite any earlier report, and return the new one as read from its file."""
-        csv_files.write_report(self.counts(lake), self.output_path, REPORT_ORDER)
+        csv_files.write_report(self.counts(lake, reported), self.output_path, REPORT_ORDER)
         return csv_files.read_report(lake.spark, self.output_path, REPORT_SCHEMA)
 
     def write_each(self, lake: Lake | MonthlyFolders, tests: Collection[str] = TESTS) -> DataFrame:
         """``write`` a report per test, in a subfolder of its name, and return them all."""
+        # All tests share one ranking, which is ``top`` codes and that of the unknown country.
+        codes = self._reported(lake.spark).collect()
+        reported = literal_frame(lake.spark, codes, {"probe_cc": STRING})
 
         def write(test: str) -> DataFrame:
             own = replace(self, test=test, output_path=f"{self.output_path}/{test}")
-            return own.write(lake).select(F.lit(test).alias("test_name"), "*")
+            return own.write(lake, reported).select(F.lit(test).alias("test_name"), "*")
 
         return stack(concurrently(lake.spark, [partial(write, test) for test in tests]))
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.catalog import Unit
@@ -26,6 +26,16 @@ from probelake.sources.lake import Lake, Star
 from probelake.sources.literals import literal_frame
 
 
+def _folder_number(name: str) -> Column:
+    """The number of the innermost folder ``name=number`` above a row's file, or null.
+
+    This is worked out for every row, where a regular expression costs far more than the scan.
+    """
+    path = F.col("_metadata.file_path")
+    folder = F.left(path, F.length(path) - F.length("_metadata.file_name"))
+    return F.substring_index(F.substring_index(folder, f"/{name}=", -1), "/", 1).try_cast(INT)
+
+
 @dataclass(frozen=True)
 class MonthlyFolders:
     """The star tables under ``root``."""
@@ -57,9 +67,7 @@ class MonthlyFolders:
             for group, name in enumerate(UNIT_FIELDS, 1)
         }
         if table == TIME_TABLE:
-            for name in ("year", "month"):
-                value = F.regexp_extract("_metadata.file_path", f".*/{name}=([^/]*)/", 1)
-                in_path[name] = value.try_cast(INT)
+            in_path |= {name: _folder_number(name) for name in ("year", "month")}
         reader = self.spark.read.schema(struct_of(fields)).option("recursiveFileLookup", True)
         folders = [f"{self.root}/{test}/{table}/{month}.parquet" for test, month in stored]
         return reader.parquet(*folders).withColumns(in_path)

@@ -10,7 +10,9 @@ from probelake.operators.countries import reported_countries
 from probelake.operators.star import build_star
 from probelake.plans.loading.restore import import_monthly_folders
 from probelake.plans.loading.star_tables import read_times
+from probelake.plans.reports import population as reporting
 from probelake.plans.reports.population import PopulationReport
+from probelake.schemas import TIME_TABLE
 from probelake.sources.csv_files import read_country_codes
 from probelake.sources.dataset import table_path
 from probelake.sources.lake import Lake
@@ -94,3 +96,39 @@ def test_monthly_folders_give_in_place_what_they_give_after_an_import(
         texts += [file.read_text() for file in Path(report.output_path).glob("*.csv")]
     assert texts == ["probe_cc,year,count\nAA,2015,1\nAA,2016,2\nNA,2016,1\nZZ,2016,1\n"] * 2
     assert data_files(folders.root) == before
+
+
+def test_the_reports_of_all_tests_share_one_ranking(report, lake, monkeypatch):
+    rankings = []
+
+    def ranked(*inputs):
+        rankings.append(reported_countries(*inputs))
+        return rankings[-1]
+
+    monkeypatch.setattr(reporting, "reported_countries", ranked)
+    web = [("AA", 2015, 1), ("AA", 2016, 2), ("NA", 2016, 1), ("ZZ", 2016, 1)]
+    expected = [*((HTTP_REQUESTS, *row) for row in web), (TOR, "AA", 2016, 1)]
+    assert_rows(report.write_each(lake), expected)
+    assert len(rankings) == 1
+
+
+def test_year_and_month_are_cut_out_of_odd_folders_without_a_pattern(spark, tmp_path, capsys):
+    # The malformed folder names are made up for the test.
+    places = {
+        "year=2016/month=4": (2016, 4),
+        "year=-1/month=04": (-1, 4),
+        "month=5/year=1/year=2017": (2017, 5),
+        "year=__HIVE_DEFAULT_PARTITION__/month=": (None, None),
+        "year=99999999999/bucket_month=3": (None, None),
+        "": (None, None),
+    }
+    folders = MonthlyFolders(spark, f"{tmp_path}/an old lake")
+    stored = add_file(tmp_path, "lake_times", [time_row(NOON)]).read_bytes()
+    for place in places:
+        folder = Path(folders.root, HTTP_REQUESTS, TIME_TABLE, "2016-04.parquet", place)
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "year=7 and more.parquet").write_bytes(stored)
+    times = folders.read(TIME_TABLE, units_of()).select("year", "month")
+    assert_rows(times, places.values())
+    times.explain()
+    assert "regexp" not in capsys.readouterr().out
