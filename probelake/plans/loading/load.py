@@ -139,21 +139,36 @@ def _steps(tallies: Tallies, step_bytes: int) -> Iterator[Tallies]:
 def _load_step(source: RawSource, lake: Lake, keys: DataFrame, step: Tallies, store: Store) -> None:
     """Fetch, parse and store one step. A key listed twice counts twice, and so do its records."""
     skipped = keys.where(F.isnull("size_bytes")).select(*_OBJECT, F.lit("absent").alias("reason"))
-    with cached(source.attempt(keys)) as records:
+    records, broken = source.attempt(keys), None
+    if source.finds_broken_without_parsing():
+        # Left out before the cache, these objects cost no join in each of its readers.
+        records, broken = _without_broken(records)
+    with cached(records):
         # Counting fills the cache. The three writes would otherwise race to parse the same lines.
-        listed = F.sum("times_listed")
-        _tally(step, records, record_count=listed, unreadable_count=F.count_if("is_broken"))
-        if any(tally["unreadable_count"] for tally in step.values()):
-            broken = staged(records.where("is_broken").select(*_OBJECT).distinct(), "unreadable")
-            records = records.join(broken, _OBJECT, "left_anti")
+        _tally_records(step, records, broken)
+        if broken is None and any(tally["unreadable_count"] for tally in step.values()):
+            records, broken = _without_broken(records)
+            _tally_records(step, records, broken)
+        if broken is not None:
             skipped = skipped.unionByName(broken.withColumn("reason", F.lit("unreadable")))
-            _tally(step, broken, unreadable_count=F.count("*"))
-            _tally(step, records, record_count=listed)
         writes = [partial(store, build_star(records), step), partial(_report, lake, skipped, step)]
         sizes, _ = concurrently(lake.spark, writes)
         _tally(step, sizes, **{name: F.sum(name) for name in SIZE_COLUMNS.values()})
 
 
+def _without_broken(attempted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the objects that were read to their end, and the objects that were not."""
+    broken = staged(attempted.where("is_broken").select(*_OBJECT).distinct(), "unreadable")
+    return attempted.where("NOT is_broken").join(broken, _OBJECT, "left_anti"), broken
+
+
+def _tally_records(step: Tallies, rows: DataFrame, broken: DataFrame | None) -> None:
+    """Count each unit's records, and its unreadable objects among ``rows`` or in ``broken``."""
+    if broken is not None:
+        rows = stack([rows, broken.withColumn("is_broken", F.lit(True))])
+    _tally(step, rows, record_count=F.sum("times_listed"), unreadable_count=F.count_if("is_broken"))
+
+
 def _report(lake: Lake, skipped: DataFrame, step: Tallies) -> None:
     if count := sum(tally["absent_count"] + tally["unreadable_count"] for tally in step.values()):
         lake.skipped_objects.append(skipped.withColumn("logged_at", instant(utc_now())))

@@ -52,6 +52,10 @@ class RawSource(ABC):
         have records besides.
         """
 
+    def finds_broken_without_parsing(self) -> bool:
+        """Whether the ``is_broken`` rows of an ``attempt`` can be had without its records."""
+        return False
+
     def require_months(self, months: Collection[str]) -> None:
         """Raise if one of ``months`` would pass for empty only because it is missing."""
 
@@ -120,6 +124,9 @@ class PackedSource(RawSource):
         records = self.records(present, (*STAR_INPUTS, "object_key"))
         return stack([records, broken]).fillna({"is_broken": False})
 
+    def finds_broken_without_parsing(self) -> bool:
+        return self.check_sizes
+
     def require_months(self, months: Collection[str]) -> None:
         note = filesystem.read_note(self.spark, f"{self.data_dir}/{PACKED_MONTHS}")
         if note and (missing := sorted(set(months) - set(json.loads(note)))):

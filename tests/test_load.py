@@ -216,6 +216,27 @@ def test_an_unreadable_object_holds_up_only_its_own_unit(files, packed, lake, mo
     assert_rows(lake.slice_sizes(), SIZES)
 
 
+def test_short_objects_are_left_out_once_for_all_tables(spark, lake, tmp_path, monkeypatch, capsys):
+    def explained(records):
+        records.explain()
+        return build_star(records)
+
+    empty, lost, build_star = "f-http_requests-6", "g-http_requests-7", loading.build_star
+    manifests = {**MANIFESTS, "2016-05": [FIRST, empty, lost]}
+    tables = packed_tables(manifests, {**OBJECTS, SECOND: OBJECTS[SECOND] * 2, empty: [], lost: []})
+    # The missing bytes are made up for the test.
+    for listed in tables["object_listing"]:
+        listed["size_bytes"] += listed["object_key"] in (FIRST, lost)
+    source = PackedSource(spark, write_dataset(tmp_path, **tables), check_sizes=True)
+    monkeypatch.setattr(loading, "build_star", explained)
+    with pytest.raises(UnreadableObjects) as raised:
+        load_units(source, lake, [APRIL, MAY])
+    counts = [(*APRIL, 4, 3, 1, 1, 2, 1, 2, 1), (*MAY, 3, 3, 0, 2, 0, 0, 0, 0)]
+    assert_rows(raised.value.audit.drop("logged_at"), counts)
+    for_each_table, cache, once = capsys.readouterr().out.partition("InMemoryTableScan")
+    assert cache and "Join" not in for_each_table and "packed_bytes" not in once
+
+
 def test_an_append_takes_only_new_objects_and_rewrites_no_file(files, lake):
     load_units(files, lake, [APRIL, MAY])
     before, since = data_files(lake.root), datetime(2020, 1, 1, tzinfo=timezone.utc)
